@@ -1,0 +1,42 @@
+"""Random draws that depend only on a seed and a row's keys.
+
+Unlike ``rand``, they come out the same under any partitioning and when a task is retried.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STEPS = 2**52
+
+
+class Draws:
+    """Independent draws for each combination of key values; ``purpose`` tells a row's draws apart."""
+
+    def __init__(self, seed: int, *keys: Column | str) -> None:
+        self._seed = seed
+        self._keys = keys
+
+    def uniform(self, purpose: str, low: float = 0.0, high: float = 1.0) -> Column:
+        """A number strictly between ``low`` and ``high``."""
+        return low + (high - low) * (F.pmod(self._hash(purpose), _STEPS) + 0.5) / _STEPS
+
+    def integer(self, purpose: str, low: Column | int, high: Column) -> Column:
+        """A whole number from ``low`` to ``high``, both included; ``low`` if that range is empty."""
+        choices = F.greatest(high - low + 1, F.lit(1))
+        return (low + F.pmod(self._hash(purpose), choices)).cast("int")
+
+    def day(self, purpose: str, first: Column, last: Column) -> Column:
+        """A day from ``first`` to ``last``, both included; ``first`` if that range is empty."""
+        return F.date_add(first, self.integer(purpose, 0, F.datediff(last, first)))
+
+    def normal(self, purpose: str, mean: Column, deviation: Column) -> Column:
+        """A normally distributed number, by the Box-Muller transform."""
+        radius = F.sqrt(-2 * F.log(self.uniform(f"{purpose} radius")))
+        return mean + deviation * radius * F.cos(self.uniform(f"{purpose} angle", 0, math.tau))
+
+    def _hash(self, purpose: str) -> Column:
+        return F.xxhash64(F.lit(self._seed), F.lit(purpose), *self._keys)

@@ -75,8 +75,8 @@ def fit(histories: DataFrame) -> Parameters:
     trials = {start: points[[start]] for start in range(len(points))}
     for _ in range(_MAX_PASSES):
         around = np.stack(list(trials.values()))[:, :, None, :] + _STENCIL
-        surveyed = zip(list(trials.items()), _mean_log_likelihood(patterns, around))
-        for (start, tried), values in surveyed:
+        measured = zip(list(trials.items()), _mean_log_likelihood(patterns, around))
+        for (start, tried), values in measured:
             best = values[:, 0].argmax()
             gain = values[best, 0] - heights[start]
             if gain > 0:

@@ -138,14 +138,18 @@ def usage_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in USAGE_PARTS]
 
 
-def with_targets(series: DataFrame, measures: Sequence[str], growth: Decimal) -> DataFrame:
-    """For measures like "revenue", add the target on the previous month and the relative gap to it."""
-    targets = {
+def targets(names: Sequence[str], growth: Decimal = TARGET_GROWTH) -> dict[str, Column]:
+    """For measures named like "revenue", their target: ``growth`` times the previous month."""
+    return {
         f"{name}_target": (F.col(f"previous_month_{name}") * growth).cast("decimal(24,3)")
-        for name in measures
+        for name in names
     }
+
+
+def with_targets(series: DataFrame, names: Sequence[str], growth: Decimal) -> DataFrame:
+    """Add the ``targets`` and the gap to each, as a fraction of it."""
     gaps = {
         f"{name}_gap": ratio(F.expr(f"total_{name} - {name}_target"), f"{name}_target")
-        for name in measures
+        for name in names
     }
-    return series.withColumns(targets).withColumns(gaps)
+    return series.withColumns(targets(names, growth)).withColumns(gaps)

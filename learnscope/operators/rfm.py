@@ -26,6 +26,8 @@ RFM_COLUMNS = [
     "rfm_score",
 ]
 
+_TILED = {"f_score": "total_purchases", "m_score": "total_spent"}
+
 
 @dataclass(frozen=True)
 class RfmScale:
@@ -55,35 +57,49 @@ def buyer_totals(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def score_totals(
+def with_recency(
+    totals: DataFrame, as_of: date | Column, scale: RfmScale = STANDARD_SCALE
+) -> DataFrame:
+    """Add the days from the last purchase to ``as_of``, possibly negative, and their r_score."""
+    days = F.datediff(F.lit(as_of), "last_purchase_date")
+    return totals.withColumns({"days_since_last_purchase": days, "r_score": scale.recency_score(days)})
+
+
+def with_tiles(
     totals: DataFrame,
-    as_of: date | Column,
+    scores: Sequence[str],
     by: Sequence[str] = (),
     scale: RfmScale = STANDARD_SCALE,
 ) -> DataFrame:
-    """Score ``buyer_totals`` within each ``by`` group, keeping the row of the null buyer.
+    """Add f_score, m_score or both, worked out within each ``by`` group.
 
-    Tiles split ties by customer_id, so the scores are repeatable. Each buyer is entered once per
-    measure, which lets a single distributed sort serve both orders.
+    Ties are split by customer_id, so the scores are repeatable. Each buyer is entered once per
+    score, which lets a single distributed sort serve both orders.
     """
-    entries = totals.selectExpr(
-        "*",
-        f"stack(2, 'f', CAST(total_purchases AS {MONEY.simpleString()}), 'm', total_spent)"
-        " AS (measure, value)",
-    )
+    listed = ", ".join(f"'{score}', CAST({_TILED[score]} AS DECIMAL(22, 2))" for score in scores)
+    entries = totals.selectExpr("*", f"stack({len(scores)}, {listed}) AS (score, value)")
     order = [F.asc_nulls_last("value"), F.asc_nulls_last("customer_id")]
-    tiled = with_position(entries, order, [*by, "measure"]).withColumn("tile", tile(scale.tiles))
+    buyer = [*by, "customer_id"]
     return (
-        tiled.groupBy(*by, "customer_id")
+        with_position(entries, order, [*by, "score"])
+        .withColumn("tile", tile(scale.tiles))
+        .groupBy(*buyer)
         .agg(
-            F.max("last_purchase_date").alias("last_purchase_date"),
-            F.max("total_purchases").alias("total_purchases"),
-            F.max("total_spent").alias("total_spent"),
-            F.expr("max(tile) FILTER (WHERE measure = 'f') AS f_score"),
-            F.expr("max(tile) FILTER (WHERE measure = 'm') AS m_score"),
+            *(F.expr(f"max({name}) AS {name}") for name in totals.columns if name not in buyer),
+            *(F.expr(f"max(tile) FILTER (WHERE score = '{name}') AS {name}") for name in scores),
         )
-        .withColumn("days_since_last_purchase", F.datediff(F.lit(as_of), "last_purchase_date"))
-        .withColumn("r_score", scale.recency_score(F.col("days_since_last_purchase")))
+    )
+
+
+def score_totals(
+    totals: DataFrame,
+    as_of: date | Column,
+    by: Sequence[str] = (),
+    scale: RfmScale = STANDARD_SCALE,
+) -> DataFrame:
+    """Give ``buyer_totals`` all three scores and their sum, keeping the row of the null buyer."""
+    return (
+        with_recency(with_tiles(totals, list(_TILED), by, scale), as_of, scale)
         .withColumn("rfm_score", F.expr("r_score + f_score + m_score"))
         .select(*by, *RFM_COLUMNS)
     )
@@ -106,7 +122,8 @@ def rfm_scores(
 
 def recency_table(scores: DataFrame) -> DataFrame:
     """The recency part of ``score_totals``, in customer order."""
-    return _part(scores, "r_score AS recency_score", "last_purchase_date", "days_since_last_purchase")
+    values = ("last_purchase_date", "days_since_last_purchase")
+    return _part(scores, "r_score AS recency_score", *values)
 
 
 def frequency_table(scores: DataFrame) -> DataFrame:

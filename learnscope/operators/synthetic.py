@@ -1,0 +1,202 @@
+"""Seeded activity for any number of accounts, for demonstrations and load tests.
+
+Every account follows a hidden behavioural profile, which the segmentation should then recover. The
+generated frames carry that profile along; ``generate_shop`` cuts them down to the base tables.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date, timedelta
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from learnscope.functions.draws import Draws
+from learnscope.operators.ranking import with_position
+from learnscope.sources.schemas import PRICE, TABLES
+from learnscope.sources.storage import materialize
+
+
+class Profile(NamedTuple):
+    """How one kind of customer behaves. Pairs are inclusive ranges."""
+
+    name: str
+    weight: float
+    purchases: tuple[int, int]
+    days_since_purchase: tuple[int, int]
+    completion_chance: float
+    rating_mean: float
+    rating_deviation: float
+    sessions_per_course: tuple[int, int]
+    session_minutes: tuple[int, int]
+
+
+# The standard mix of customers, one profile per segment.
+PROFILES = (
+    Profile("Champion", 0.20, (5, 12), (1, 60), 0.85, 4.5, 0.4, (10, 20), (30, 150)),
+    Profile("Loyal", 0.25, (3, 7), (1, 120), 0.70, 4.0, 0.5, (8, 16), (20, 120)),
+    Profile("Collector", 0.20, (4, 10), (30, 180), 0.15, 3.5, 0.7, (1, 5), (5, 30)),
+    Profile("At Risk", 0.15, (2, 5), (120, 365), 0.55, 3.8, 0.6, (4, 12), (15, 60)),
+    Profile("Hibernating", 0.10, (1, 2), (365, 730), 0.35, 3.2, 0.8, (1, 10), (5, 25)),
+    Profile("New", 0.10, (1, 3), (1, 30), 0.40, 4.0, 0.5, (1, 10), (10, 60)),
+)
+
+
+@dataclass(frozen=True)
+class Scenario:
+    """Everything that decides the generated rows, apart from the accounts and the catalogue."""
+
+    seed: int = 60
+    start: date = date(2022, 1, 1)
+    end: date = date(2024, 12, 31)
+    profiles: tuple[Profile, ...] = PROFILES
+    study_days: int = 180
+    rating_chance: float = 0.70
+
+
+def numbered_accounts(spark: SparkSession, count: int) -> DataFrame:
+    """The customer ids U0001, U0002 and so on."""
+    return spark.range(1, count + 1).select(F.format_string("U%04d", "id").alias("customer_id"))
+
+
+def costs_from_margins(catalogue: DataFrame) -> DataFrame:
+    """Complete a price list that has a ``margin_pct`` with the profit and the cost of one sale."""
+    profit = F.expr("course_price * margin_pct").cast(PRICE)
+    cost = (F.col("course_price") - profit).cast(PRICE)
+    return catalogue.withColumns({"profit_per_sale": profit, "cogs_per_sale": cost})
+
+
+def generate_shop(accounts: DataFrame, courses: DataFrame, scenario: Scenario) -> dict[str, DataFrame]:
+    """The five base tables for the given customer ids and catalogue."""
+    customers = generate_customers(accounts, courses.count(), scenario)
+    purchases = generate_purchases(customers, courses, scenario)
+    tables = {
+        "customers": customers,
+        "courses": courses,
+        "purchases": purchases,
+        "assessments": generate_assessments(purchases, scenario),
+        "logins": generate_logins(purchases, scenario),
+    }
+    return {name: rows.select(*TABLES[name].names) for name, rows in tables.items()}
+
+
+def generate_customers(accounts: DataFrame, catalogue_size: int, scenario: Scenario) -> DataFrame:
+    """Give each account a profile, a number of purchases, the day of the last and a joining date."""
+    draws = Draws(scenario.seed, "customer_id")
+    last_purchase = F.date_sub(F.lit(scenario.end), _within(draws, "days_since_purchase"))
+    latest_joining = F.date_sub("last_purchase", "purchase_count")
+    return (
+        accounts.select("customer_id", _pick_profile(draws, scenario.profiles).alias("profile"))
+        .withColumns(
+            {
+                "catalogue_size": F.lit(catalogue_size),
+                "purchase_count": F.least(_within(draws, "purchases"), F.lit(catalogue_size)),
+                "last_purchase": F.greatest(last_purchase, F.lit(scenario.start + timedelta(30))),
+            }
+        )
+        .withColumn("joining_date", draws.day("joining", F.lit(scenario.start), latest_joining))
+    )
+
+
+def generate_purchases(customers: DataFrame, courses: DataFrame, scenario: Scenario) -> DataFrame:
+    """Different courses at list price for ``generate_customers``, one of them on the last day.
+
+    Courses may bring their own ``rating_bonus`` and ``completion_bonus``; otherwise these are drawn.
+    """
+    quality = Draws(scenario.seed, "course_id")
+    bonuses = {
+        "rating_bonus": quality.uniform("rating bonus", -0.30, 0.30),
+        "completion_bonus": quality.uniform("completion bonus", -0.15, 0.20),
+    }
+    missing = {name: bonus for name, bonus in bonuses.items() if name not in courses.columns}
+    catalogue = materialize(with_position(courses.withColumns(missing), ["course_id"]))
+
+    final = Draws(scenario.seed, "customer_id").integer("final", 0, F.col("purchase_count") - 1)
+    any_day = Draws(scenario.seed, "purchase_id").day(
+        "purchase", F.date_add("joining_date", 1), F.col("last_purchase")
+    )
+    return (
+        customers.select("*", F.posexplode(_pick_courses(scenario.seed)).alias("pick", "position"))
+        .join(catalogue, "position")
+        .withColumn("purchase_id", F.expr("concat('P-', customer_id, '-', pick + 1)"))
+        .withColumn(
+            "purchase_date", F.when(F.col("pick") == final, F.col("last_purchase")).otherwise(any_day)
+        )
+        .withColumn("amount_paid", F.col("course_price"))
+    )
+
+
+def generate_logins(purchases: DataFrame, scenario: Scenario) -> DataFrame:
+    """Sessions spread over the study period of each of ``generate_purchases``."""
+    sessions = _within(Draws(scenario.seed, "purchase_id"), "sessions_per_course")
+    draws = Draws(scenario.seed, "login_id")
+    return (
+        purchases.withColumn("session", F.explode(F.when(sessions > 0, F.sequence(F.lit(1), sessions))))
+        .withColumn("login_id", F.expr("concat('L', substr(purchase_id, 2), '-', session)"))
+        .withColumn("login_date", draws.day("login", F.col("purchase_date"), _study_ends(scenario)))
+        .withColumn("login_duration", _within(draws, "session_minutes"))
+    )
+
+
+def generate_assessments(purchases: DataFrame, scenario: Scenario) -> DataFrame:
+    """One assessment for each of ``generate_purchases``, shifted by the course's bonuses."""
+    draws = Draws(scenario.seed, "purchase_id")
+    is_finished = draws.uniform("finished") < F.col("profile.completion_chance")
+    is_rated = draws.uniform("rated") < scenario.rating_chance
+    progress = F.when(is_finished, draws.uniform("progress", 0.80, 1.00)).otherwise(
+        draws.uniform("progress", 0.02, 0.79)
+    )
+    opinion = draws.normal("rating", F.col("profile.rating_mean"), F.col("profile.rating_deviation"))
+    half_stars = _clamp(F.bround(2 * (opinion + F.col("rating_bonus"))), 1, 10)
+    finished_on = draws.day("completion", F.date_add("purchase_date", 1), _study_ends(scenario))
+    return purchases.withColumns(
+        {
+            "assessment_id": F.expr("concat('A', substr(purchase_id, 2))"),
+            "completion_rate": _clamp(progress + F.col("completion_bonus"), 0, 1).cast("decimal(3,2)"),
+            "rating": F.when(is_rated, half_stars / 2).cast("decimal(2,1)"),
+            "completion_date": F.when(is_finished, finished_on),
+        }
+    )
+
+
+def _pick_profile(draws: Draws, profiles: tuple[Profile, ...]) -> Column:
+    *borders, total = accumulate(profile.weight for profile in profiles)
+    point = draws.uniform("profile", 0, total)
+    index = sum(((point > border).cast("int") for border in borders), F.lit(0))
+    options = [
+        F.struct(
+            *(
+                F.lit(list(value) if isinstance(value, tuple) else value).alias(name)
+                for name, value in profile._asdict().items()
+            )
+        )
+        for profile in profiles
+    ]
+    return F.get(F.array(*options), index)
+
+
+def _pick_courses(seed: int) -> Column:
+    """Catalogue positions drawn without replacement by Floyd's method, in one step per pick."""
+
+    def pick(chosen: Column, highest: Column) -> Column:
+        drawn = Draws(seed, "customer_id", highest).integer("course", 1, highest)
+        return F.array_append(chosen, F.when(F.array_contains(chosen, drawn), highest).otherwise(drawn))
+
+    limits = F.expr("sequence(catalogue_size - purchase_count + 1, catalogue_size)")
+    return F.when(F.col("purchase_count") > 0, F.aggregate(limits, F.array().cast("array<int>"), pick))
+
+
+def _within(draws: Draws, profile_range: str) -> Column:
+    bounds = F.col(f"profile.{profile_range}")
+    return draws.integer(profile_range, bounds[0], bounds[1])
+
+
+def _study_ends(scenario: Scenario) -> Column:
+    return F.least(F.date_add("purchase_date", scenario.study_days), F.lit(scenario.end))
+
+
+def _clamp(value: Column, low: float, high: float) -> Column:
+    return F.greatest(F.lit(low), F.least(value, F.lit(high)))

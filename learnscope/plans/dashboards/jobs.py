@@ -6,6 +6,7 @@ one reads that segmentation instead of working it out again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -15,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from learnscope.operators import periods, sales_reports, segment_reports
 from learnscope.operators.measures import TARGET_GROWTH
 from learnscope.operators.rfm import DEFAULT_AS_OF
-from learnscope.plans.steps import segmentation_of
+from learnscope.operators.slicing import Slice
+from learnscope.plans.steps import segmentation_of, stored_segmentation_of
 from learnscope.sources.output import Output
 from learnscope.sources.shop import Shop
-from learnscope.sources.storage import materialize
 
 
 def executive_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,9 +107,7 @@ def segment_dashboard(
     Writes this table and the scorecard from one and the same segmentation.
     """
     shop = Shop(spark, data_dir)
-    segmentation = segmentation_of(shop, as_of, segments_dir)
-    if not segments_dir:
-        segmentation = materialize(segmentation)
+    segmentation = stored_segmentation_of(shop, as_of, segments_dir)
     tables = {
         "segment_dashboard": lambda: segment_reports.segment_dashboard(
             segmentation, shop.purchases, shop.courses, shop.logins
@@ -164,3 +163,25 @@ def segment_course_affinity(
     shop = Shop(spark, data_dir)
     segmentation = segmentation_of(shop, as_of, segments_dir)
     return segment_reports.segment_course_affinity(segmentation, shop.purchases)
+
+
+def kpi_report(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Sequence[str] = (),
+    by: Sequence[str] = ("quarter", "segment"),
+    where: Sequence[str] = (),
+    as_of: date = DEFAULT_AS_OF,
+    segments_dir: str | None = None,
+) -> DataFrame:
+    """Evaluate any dashboard measures, by default all, for any slice of period, course and segment.
+
+    ``where`` holds filters such as ``year=2024``; several on one dimension allow any of the values.
+    """
+    allowed: dict[str, list[str]] = {}
+    for condition in where:
+        dimension, value = condition.split("=", 1)
+        allowed.setdefault(dimension, []).append(value)
+    shop = Shop(spark, data_dir)
+    segmentation = stored_segmentation_of(shop, as_of, segments_dir)
+    return Slice(shop, segmentation, by, allowed).report(measures)

@@ -27,6 +27,26 @@ def rfm_scoring(
     return write_rfm(Shop(spark, data_dir).purchases, as_of, Output.at(spark, out_dir, "rfm_scoring"))
 
 
+def recency_score(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Score only the days since each buyer's last purchase."""
+    totals = rfm.buyer_totals(Shop(spark, data_dir).purchases)
+    return rfm.recency_table(rfm.with_recency(totals, as_of))
+
+
+def frequency_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score only each buyer's number of purchases."""
+    totals = rfm.buyer_totals(Shop(spark, data_dir).purchases)
+    counts = totals.select("customer_id", "total_purchases")
+    return rfm.frequency_table(rfm.with_tiles(counts, ["f_score"]))
+
+
+def monetary_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score only each buyer's spend."""
+    totals = rfm.buyer_totals(Shop(spark, data_dir).purchases)
+    spend = totals.select("customer_id", "total_spent")
+    return rfm.monetary_table(rfm.with_tiles(spend, ["m_score"]))
+
+
 def category_rfm(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Score buyers separately within each course category."""
     shop = Shop(spark, data_dir)

@@ -61,3 +61,9 @@ def segmentation_of(shop: Shop, as_of: date, segments_dir: str | None) -> DataFr
         return Output(shop.spark, segments_dir).read("segmentation")
     features = segments.customer_features(shop.purchases, shop.assessments, shop.logins, as_of)
     return segments.assign_segments(features)
+
+
+def stored_segmentation_of(shop: Shop, as_of: date, segments_dir: str | None) -> DataFrame:
+    """``segmentation_of`` for a job that reads it more than once."""
+    segmentation = segmentation_of(shop, as_of, segments_dir)
+    return segmentation if segments_dir else materialize(segmentation)

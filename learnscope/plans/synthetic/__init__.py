@@ -1,0 +1 @@
+"""Seeded stand-in tables of any size."""

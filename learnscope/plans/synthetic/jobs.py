@@ -1,0 +1,29 @@
+"""The job that generates a shop."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from learnscope.operators import profiling, synthetic
+from learnscope.sources.output import Output
+from learnscope.sources.shop import Shop
+
+
+def synthetic_shop(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = synthetic.Scenario.seed,
+    accounts: int | None = None,
+) -> DataFrame:
+    """Generate clean, seeded purchases, assessments and logins for the accounts and catalogue.
+
+    With ``accounts``, that many numbered accounts replace the customers table. Writes the five
+    tables to ``tables/`` and returns their sizes and first ids.
+    """
+    shop = Shop(spark, data_dir)
+    ids = shop.customers if accounts is None else synthetic.numbered_accounts(spark, accounts)
+    out = Output.at(spark, out_dir, "synthetic_shop").within("tables")
+    tables = out.write_all(synthetic.generate_shop(ids, shop.courses, synthetic.Scenario(seed)))
+    previews = {name: profiling.preview(rows) for name, rows in tables.items()}
+    return profiling.table_overview(tables, previews)
