@@ -54,6 +54,16 @@ def write_shop(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def read_shop(data_dir: str) -> dict[str, list[tuple]]:
+    """The rows of the six tables in a folder."""
+    return {name: rows_of(pq.read_table(Path(data_dir) / f"{name}.parquet")) for name in SCHEMAS}
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """The data files below a folder with their modification times, to tell what was rewritten."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
