@@ -16,17 +16,17 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def raw_fields(text: Column) -> Column:
-    """The fields of a record with their quotes still on; null if it is not one sound record."""
+def split_record(text: Column) -> Column:
+    """The texts of a record's fields; null if it is not exactly one sound record."""
     is_plain = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(is_plain, F.split(text, ",")).when(text.rlike(_RECORD), quoted)
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    unquoted = F.transform(fields, _unquote)
+    return F.when(is_plain, F.split(text, ",")).when(text.rlike(_RECORD), unquoted)
 
 
-def unquote(field: Column) -> Column:
-    """The text that a raw field stands for; null if that is empty."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def typed(text: Column, kind: DataType) -> Column:

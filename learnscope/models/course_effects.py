@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from learnscope.functions.exact import hundredths, ratio
 from learnscope.operators.frames import stack
+from learnscope.session import cached
 from learnscope.sources.schemas import ENROLMENT
 from learnscope.sources.storage import materialize
 
@@ -27,13 +28,10 @@ def adjusted_ratings(assessments: DataFrame, penalty: float = 5.0) -> DataFrame:
         .groupBy(*ENROLMENT)
         .agg(F.count("*").alias("times"), F.sum(hundredths("rating")).alias("total"))
         .withColumn("pull", F.col("times") / (F.sum("times").over(_customer()) + penalty))
-        .persist()
     )
-    try:
+    with cached(rated):
         mean = rated.agg(ratio(F.sum("total"), F.sum("times") * 100)).first()[0] or 0.0
         courses = _solve(rated, _starting_point(rated, mean, penalty))
-    finally:
-        rated.unpersist()
     adjusted = (F.col("effect") + mean).alias("adjusted_rating")
     return courses.select("course_id", "ratings", "average_rating", adjusted)
 

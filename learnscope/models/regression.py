@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnscope.operators.frames import literal_rows
-from learnscope.session import in_parallel
+from learnscope.session import cached, in_parallel
 
 # Just enough of a ridge penalty to keep constant or duplicate features from breaking the fit.
 _RIDGE = 1e-4
@@ -44,7 +44,9 @@ def _fit_linear_part(
         F.expr(f"double({outcome}) AS label"),
         F.expr(f"double({weight}) AS weight"),
     )
-    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, weightCol="weight").fit(examples)
+    regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, weightCol="weight")
+    with cached(examples):
+        model = regression.fit(examples)
     terms = (value * float(slope) for value, slope in zip(inputs, model.coefficients))
     return sum(terms, F.lit(model.intercept))
 

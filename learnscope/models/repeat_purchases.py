@@ -7,6 +7,7 @@ trial parameters per pass, so Newton's method needs about ten passes.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from datetime import date
 from itertools import product
@@ -14,11 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnscope.sources.storage import materialize
 
+# Tasks receive this module's functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class Parameters(NamedTuple):
     """The shapes and scale of the two distributions."""
@@ -67,7 +72,9 @@ def buying_histories(purchases: DataFrame, as_of: date) -> DataFrame:
 
 def fit(histories: DataFrame) -> Parameters:
     """The maximum-likelihood parameters for all ``buying_histories``."""
-    patterns = materialize(histories.groupBy("frequency", "last_day", "age").count())
+    cores = histories.sparkSession.sparkContext.defaultParallelism
+    patterns = histories.groupBy("frequency", "last_day", "age").count()
+    patterns = materialize(patterns.repartition(cores, "last_day", "age"))
     if patterns.isEmpty():
         return _STARTS[0]
     points = np.log(_STARTS)

@@ -136,10 +136,9 @@ def _course_means(study: DataFrame, cutoffs: Cutoffs) -> DataFrame:
 
     The result is stored, so the join back to the sessions is planned from its real size.
     """
-    days = ["login_date"] if cutoffs.days else []
     sums = (
         study.where("course_id IS NOT NULL")
-        .groupBy("course_id", *days)
+        .groupBy("course_id", cutoffs.coarsen("login_date"))
         .agg(F.sum("minutes").alias("minutes"), F.sum("timed").alias("timed"))
     )
     return materialize(

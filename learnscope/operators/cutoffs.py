@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Cutoffs:
-    """The days up to which history is viewed; each view is a group of its own, keyed ``as_of``.
+    """The ascending days up to which history is viewed; each view is a group, keyed ``as_of``.
 
     Without days there is one view that holds every row, undated ones too, and needs no key.
     """
@@ -27,6 +27,11 @@ class Cutoffs:
         """For each view, whether it holds a row dated by the column ``day``."""
         return [F.expr(f"{day} <= DATE '{cutoff}'") for cutoff in self.days] or [F.lit(True)]
 
+    def coarsen(self, day: str) -> Column:
+        """Move a date to the first cutoff on or after it, which keeps it in the same views."""
+        options = (f"IF({day} <= DATE '{cutoff}', DATE '{cutoff}', NULL)" for cutoff in self.days)
+        return F.expr(f"coalesce({', '.join([*options, 'date(NULL)'])}) AS {day}")
+
     def spread(self, rows: DataFrame, day: str) -> DataFrame:
         """Repeat each row for the views that hold it, adding their keys and ``view``, from 0."""
         if not self.days:

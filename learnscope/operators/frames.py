@@ -25,6 +25,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than cores before costly work; a larger one stays as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores // 2 else rows
+
+
 def any_null(columns: Iterable[str]) -> Column:
     """Whether at least one of the columns is null."""
     return reduce(operator.or_, (F.isnull(name) for name in columns))

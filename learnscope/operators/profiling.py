@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from learnscope.functions import exact
 from learnscope.functions.dates import quarter_label, quarter_of
 from learnscope.operators.behavior import assessment_sums, learning_means
-from learnscope.operators.frames import side_by_side
+from learnscope.operators.frames import checksum, side_by_side
 from learnscope.operators.ranking import sum_before
 
 _QUARTILES = {"p25": 1, "p50": 2, "p75": 3}
@@ -99,7 +99,10 @@ def table_overview(tables: Mapping[str, DataFrame], previews: Mapping[str, DataF
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column: the table's rows, the nulls, the distinct values and, for text, its characters."""
+    """Per column: the table's rows, the nulls, the distinct values and, for text, its characters.
+
+    The table's ``checksum`` comes with them, from the same scan.
+    """
     figures = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -112,7 +115,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
         )
         for name, kind in rows.dtypes
     ]
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    table = rows.agg(F.array(*figures).alias("figures"), checksum(rows.columns).alias("checksum"))
+    return table.select(F.inline("figures"), "checksum")
 
 
 def completion_status(assessments: DataFrame) -> DataFrame:

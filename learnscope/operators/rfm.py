@@ -52,7 +52,7 @@ def buyer_totals(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each buyer's latest purchase date, number of purchases and spend."""
     return purchases.groupBy(*by, "customer_id").agg(
         F.max("purchase_date").alias("last_purchase_date"),
-        F.count("*").alias("total_purchases"),
+        F.count("purchase_id").alias("total_purchases"),
         F.sum("amount_paid").cast(MONEY).alias("total_spent"),
     )
 

@@ -15,6 +15,7 @@ from learnscope.operators import behavior
 from learnscope.operators.cutoffs import Cutoffs
 from learnscope.operators.rfm import RFM_COLUMNS, rfm_scores
 from learnscope.session import in_parallel
+from learnscope.sources.storage import materialize
 
 SEGMENTS = ("Champion", "Collector", "At Risk", "Loyal", "New", "Hibernating")
 
@@ -115,8 +116,8 @@ def behavior_tables(
     return in_parallel(
         purchases.sparkSession,
         lambda: behavior.learning_behavior(assessments),
-        lambda: behavior.session_features(logins),
-        lambda: behavior.rating_trend(purchases, assessments),
+        lambda: materialize(behavior.session_features(logins)),
+        lambda: materialize(behavior.rating_trend(purchases, assessments)),
     )
 
 
@@ -151,8 +152,8 @@ def segment_snapshots(
     scores, sessions, courses = in_parallel(
         purchases.sparkSession,
         lambda: rfm_scores(cutoffs.spread(purchases, "purchase_date"), F.col("as_of"), ["as_of"]),
-        lambda: behavior.session_features(logins, cutoffs),
-        lambda: behavior.bought_course_sums(purchases, assessments, cutoffs),
+        lambda: materialize(behavior.session_features(logins, cutoffs)),
+        lambda: materialize(behavior.bought_course_sums(purchases, assessments, cutoffs)),
     )
     learning = courses.select("*", *behavior.learning_means())
     features = attach_features(scores, sessions, learning, by=["as_of"])

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from learnscope.functions.exact import ratio
 from learnscope.operators import measures
 from learnscope.operators.frames import join_null_safe, side_by_side
 from learnscope.operators.skew import join_lookup
+from learnscope.session import in_parallel
 from learnscope.sources.shop import Shop
 
 DIMENSIONS = ("year", "quarter", "month", "course_id", "course_name", "course_category", "segment")
@@ -46,24 +48,22 @@ class Slice:
         unknown = [name for name in names if name not in MEASURES]
         if unknown:
             raise ValueError(f"unknown measures {unknown}; choose from {MEASURES}")
-        exact, wider = [], []
-        for family in _FAMILIES:
-            if set(family.measures) & set(names):
-                cells = self.limited_to(family.dimensions)
-                figures = family.evaluate(cells).select(*cells.by, *family.measures)
-                (exact if len(cells.by) == len(self.by) else wider).append(figures)
-        report = side_by_side(exact or [_sales(self)], self.by)
-        for figures in wider:
-            report = _repeat_over(report, figures)
+        families = [family for family in _FAMILIES if set(family.measures) & set(names)]
+        parts = in_parallel(self.shop.spark, *(partial(family.over, self) for family in families))
+        exact = [part for part in parts if set(self.by) <= set(part.columns)]
+        wider = [part for part in parts if not set(self.by) <= set(part.columns)]
+        report = reduce(_repeat_over, wider, side_by_side(exact or [_sales(self)], self.by))
         return report.select(*self.by, *names)
 
     def facts(self, table: str, day: str, months_later: int = 0) -> DataFrame:
         """The rows of a fact table inside the filter, with their dimensions.
 
         Dating the rows a month later turns any measure into that of the previous month, even where
-        that month lies outside the filter.
+        that month lies outside the filter. Undated rows precede no month.
         """
         rows = measures.with_course(getattr(self.shop, table), self.shop.courses)
+        if months_later:
+            rows = rows.where(F.isnotnull(day))
         if "segment" in (*self.by, *self.where):
             segments = self.segmentation.select("customer_id", "segment")
             rows = join_lookup(rows, segments, ["customer_id"], "left")
@@ -148,6 +148,10 @@ class _Family(NamedTuple):
     measures: tuple[str, ...]
     dimensions: tuple[str, ...] = DIMENSIONS
 
+    def over(self, cells: Slice) -> DataFrame:
+        cells = cells.limited_to(self.dimensions)
+        return self.evaluate(cells).select(*cells.by, *self.measures)
+
 
 _FAMILIES = (
     _Family(

@@ -4,6 +4,7 @@ bought AS (
     SELECT * EXCLUDE (quarter), month + to_months(shift) AS moved,
            strftime(moved, '%Y-Q') || quarter(moved) AS quarter
     FROM ${sales} LEFT JOIN members USING (customer_id), unnest([0, 1]) AS t(shift)
+    WHERE shift = 0 OR month IS NOT NULL
 ), sold AS (
     SELECT [quarter, segment] AS cell, shift, sum(paid)::DECIMAL(22, 2) AS revenue,
            sum(cogs)::DECIMAL(22, 2) AS cost, sum(earned)::DECIMAL(22, 2) AS profit,
@@ -24,7 +25,7 @@ bought AS (
     SELECT [strftime(moved, '%Y-Q') || quarter(moved), segment] AS cell, shift, avg(rating) AS rating
     FROM (SELECT *, completion_date + to_months(shift) AS moved
           FROM assessments LEFT JOIN members USING (customer_id), unnest([0, 1]) AS t(shift))
-    GROUP BY ALL
+    WHERE shift = 0 OR moved IS NOT NULL GROUP BY ALL
 ), platform AS (
     SELECT strftime(login_date, '%Y-Q') || quarter(login_date) AS quarter,
            sum(login_duration) / count(DISTINCT login_id) AS platform_avg_session_duration,

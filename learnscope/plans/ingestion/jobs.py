@@ -24,12 +24,11 @@ def csv_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
     Writes ``tables/`` and the quarantine, and returns every line's status and typed fields.
     """
-    parsed = _parse(Shop(spark, data_dir).csv_lines)
+    parsed = deliveries.parse_lines(Shop(spark, data_dir).csv_lines)
     tables = {f"tables/{name}": deliveries.loaded_rows(parsed, name) for name in TABLES}
     out = Output.at(spark, out_dir, "csv_import")
     out.write_all({**tables, "quarantine": deliveries.rejected_lines(parsed)})
-    records = parsed.where("status != 'header'")
-    return records.select("line_id", "table_name", "status", *deliveries.FIELD_TYPES)
+    return deliveries.line_report(parsed)
 
 
 def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,10 +41,13 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     def export(name: str, rows: DataFrame) -> DataFrame:
         text = [column for column, kind in rows.dtypes if kind == "string"]
         expected = rows.withColumns({column: F.nullif(column, F.lit("")) for column in text})
-        read_back = materialize(out.export(name, rows, quote_all=False))
-        if fingerprint(read_back) != fingerprint(expected):
+        read_back, content = in_parallel(
+            spark, lambda: out.export(name, rows, quote_all=False), lambda: fingerprint(expected)
+        )
+        profile = materialize(profiling.column_profile(read_back))
+        if profile.first().checksum != content:
             raise RuntimeError(f"the CSV files of {name} in {out.folder} differ from the table")
-        return profiling.column_profile(read_back).select(F.lit(name).alias("table_name"), "*")
+        return profile.select(F.lit(name).alias("table_name"), "*").drop("checksum")
 
     tables = Shop(spark, data_dir).tables()
     return stack(in_parallel(spark, *(partial(export, *table) for table in tables.items())))
@@ -63,7 +65,7 @@ def csv_to_segments(
     loaded = Shop(spark, out.within("tables").folder)
 
     def load() -> None:
-        parsed = _parse(lines)
+        parsed = deliveries.parse_lines(lines)
         tables = {
             f"tables/{name}": deliveries.winners(parsed, name).select(*schema.names)
             for name, schema in TABLES.items()
@@ -94,7 +96,7 @@ def delivery_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     simply run again.
     """
     shop, out = Shop(spark, data_dir), Output.at(spark, out_dir, "delivery_upsert")
-    parsed = _parse(shop.csv_lines)
+    parsed = deliveries.parse_lines(shop.csv_lines)
 
     def merge(name: str, stored: DataFrame) -> DataFrame:
         delivered = materialize(deliveries.winners(parsed, name))
@@ -122,23 +124,25 @@ def incremental_rfm_refresh(
     delivery that is new, unfinished or has gained lines.
     """
     shop, out = Shop(spark, data_dir), Output.at(spark, out_dir, "incremental_rfm_refresh")
-    lines = deliveries.loaded_rows(_parse_purchases(shop), "purchases", "export_date", "line_id")
-    delivered = materialize(latest(lines, ["export_date", "purchase_id"], ["line_id"]))
-    opening = rfm.buyer_totals(shop.purchases)
+    opening, content = rfm.buyer_totals(shop.purchases), checksum(shop.purchases.columns)
+    applied = {}
+
+    def total_stored_purchases() -> None:
+        applied["opening"] = fingerprint(shop.purchases)
+        out.once("opening", applied, lambda: out.write("totals/opening", opening))
+
+    def read_deliveries() -> DataFrame:
+        lines = deliveries.loaded_rows(_parse_purchases(shop), "purchases", "export_date", "line_id")
+        delivered = materialize(latest(lines, ["export_date", "purchase_id"], ["line_id"]))
+        return materialize(deliveries.purchase_versions(shop.purchases, delivered))
 
     def apply_delivery(day: date) -> None:
-        earlier = latest(delivered.where(F.col("export_date") < day), ["purchase_id"], ["export_date"])
-        totals = deliveries.retotal_touched_buyers(
-            deliveries.upsert(shop.purchases, earlier), delivered.where(F.col("export_date") == day)
-        )
-        out.write(f"totals/{day}", totals)
-
-    applied = {"opening": fingerprint(shop.purchases)}
-    out.once("opening", applied, lambda: out.write("totals/opening", opening))
-    for day, content in sorted(
-        delivered.groupBy("export_date").agg(checksum(shop.purchases.columns)).collect()
-    ):
-        applied[str(day)] = content
+        out.write(f"totals/{day}", deliveries.retotal_touched_buyers(changes, day))
+
+    _, changes = in_parallel(spark, total_stored_purchases, read_deliveries)
+    days = changes.dropna(subset="export_date").groupBy("export_date").agg(content)
+    for day, delivered in sorted(days.collect()):
+        applied[str(day)] = delivered
         out.once(str(day), applied, partial(apply_delivery, day))
 
     versions = stack(
@@ -176,10 +180,5 @@ def monthly_kpi_restatement(
     return report
 
 
-def _parse(lines: DataFrame) -> DataFrame:
-    """Parse once; all that follows filters the stored result."""
-    return materialize(deliveries.parse_lines(lines))
-
-
 def _parse_purchases(shop: Shop) -> DataFrame:
-    return _parse(shop.csv_lines.where("table_name = 'purchases'"))
+    return deliveries.parse_lines(shop.csv_lines.where("table_name = 'purchases'"))

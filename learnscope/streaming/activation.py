@@ -10,29 +10,18 @@ from learnscope.operators.skew import join_lookup, per_customer
 from learnscope.sources.output import Output
 from learnscope.sources.schemas import ENROLMENT
 from learnscope.streaming.batch_table import BatchTable
-from learnscope.streaming.runner import first_sightings
+from learnscope.streaming.runner import rows_of
 
 ACTIVATION_DAYS = 180
 
 _ENROLMENT_DAY = [*ENROLMENT, "day"]
 
 
-def purchases_and_new_sessions(purchases: DataFrame, logins: DataFrame) -> DataFrame:
-    """One stream of all purchases and of each matchable session, once."""
-    sessions = first_sightings(logins.drop("login_duration").dropna())
-    return stack(
-        [
-            purchases.selectExpr(*ENROLMENT, "purchase_date AS day", "purchase_id", "0L AS sessions"),
-            sessions.selectExpr(*ENROLMENT, "login_date AS day", "1L AS sessions"),
-        ]
-    )
-
-
 class PurchaseActivation:
     """The table ``purchase_activation``; a batch reworks only the enrolments that it touches.
 
     Spark's own stream-stream join would keep all logins of an enrolment in one task's state. Here
-    they are kept as one count per day.
+    each login enters a timeline once, and is counted per day before it meets the purchases.
     """
 
     def __init__(self, out: Output, days: int = ACTIVATION_DAYS) -> None:
@@ -40,8 +29,8 @@ class PurchaseActivation:
         self._timeline = BatchTable(
             out,
             "state/timeline",
-            "customer_id string, course_id string, day date, purchase_id string, sessions long",
-            _per_day,
+            "customer_id string, course_id string, day date, purchase_id string, login_id string",
+            lambda rows: rows,
         )
         self._activation = BatchTable(
             out,
@@ -51,11 +40,16 @@ class PurchaseActivation:
         )
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        """Take in a batch of ``purchases_and_new_sessions``."""
-        fresh = self._timeline.append(_per_day(events), batch_id)
+        """Take in a batch of purchases and logins."""
+        bought = rows_of(events, "purchases").withColumnRenamed("purchase_date", "day")
+        logins = rows_of(events, "logins").selectExpr(*ENROLMENT, "login_date AS day", "login_id")
+        resent = self._timeline.earlier_rows_for(logins, ["login_id"], batch_id)
+        sessions = logins.dropna().distinct().join(resent, "login_id", "left_anti")
+        fresh = self._timeline.append(stack([bought, sessions]), batch_id)
+
         earlier = self._timeline.earlier_rows_for(fresh.dropna(subset=ENROLMENT), ENROLMENT, batch_id)
         timeline = fresh.unionByName(earlier)
-        purchases = timeline.where("purchase_id IS NOT NULL").drop("sessions")
+        purchases = timeline.where("purchase_id IS NOT NULL")
         ahead = per_customer(timeline.dropna(subset=_ENROLMENT_DAY), self._look_ahead)
         activation = join_lookup(purchases, ahead, _ENROLMENT_DAY, "left").selectExpr(
             "purchase_id",
@@ -72,7 +66,7 @@ class PurchaseActivation:
     def _look_ahead(self, timeline: DataFrame) -> DataFrame:
         """For each day with a purchase, the sessions from then until the period ends."""
         days = timeline.groupBy(*_ENROLMENT_DAY).agg(
-            F.sum("sessions").alias("studied"), F.count("purchase_id").alias("bought")
+            F.count("login_id").alias("studied"), F.count("purchase_id").alias("bought")
         )
         period = Window.partitionBy(*ENROLMENT).orderBy(F.unix_date("day")).rangeBetween(0, self._days)
         return (
@@ -87,10 +81,6 @@ class PurchaseActivation:
         )
 
 
-def _per_day(events: DataFrame) -> DataFrame:
-    return events.groupBy(*_ENROLMENT_DAY, "purchase_id").agg(F.sum("sessions").alias("sessions"))
-
-
 def _furthest(versions: DataFrame) -> DataFrame:
     """Sessions only ever grow and the start only ever moves earlier."""
     return versions.groupBy("purchase_id").agg(

@@ -13,7 +13,6 @@ from learnscope.operators.frames import stack
 from learnscope.session import in_parallel
 from learnscope.sources.output import Output
 from learnscope.sources.schemas import CSV_LINES, TABLES, id_column
-from learnscope.sources.storage import materialize
 from learnscope.streaming.batch_table import BatchTable
 
 _FILE = ["table_name", "file_name"]
@@ -44,9 +43,9 @@ class CsvIngest:
         counts = ", ".join(f"{name} long" for name in _COUNTS)
         self._tally = BatchTable(out, "file_tally", f"{file}, {counts}", _add_up)
 
-    def apply(self, parsed: DataFrame, batch_id: int) -> None:
-        """Take in a batch of ``deliveries.parse_lines``."""
-        parsed = materialize(parsed)
+    def apply(self, lines: DataFrame, batch_id: int) -> None:
+        """Take in a batch of lines."""
+        parsed = deliveries.parse_lines(lines)
         additions = [
             *((table, deliveries.loaded_rows(parsed, name, *_ORIGIN)) for name, table in self._tables.items()),
             (self._quarantine, deliveries.rejected_lines(parsed)),
@@ -68,7 +67,7 @@ class CsvIngest:
             )
             for name, table in self._tables.items()
         ).join(resent, _FILE, "left_semi")
-        ids = parsed.select(*_FILE, "row_id").dropna().distinct()
+        ids = parsed.where("status = 'loaded'").select(*_FILE, "row_id").distinct()
         new_ids = ids.join(known_ids, ids.columns, "left_anti")
         statuses = [f"int(status = '{status}') AS {name}" for name, status in _COUNTED_STATUS.items()]
         marks = [parsed.selectExpr(*_FILE, *statuses), new_ids.selectExpr(*_FILE, "1 AS distinct_ids")]

@@ -55,9 +55,9 @@ def test_records_are_split_strictly(spark):
     long_field = '"' + '""x' * 100_000 + '"'
     cases = {
         "a,,b": ["a", "", "b"],
-        '"a,b","",': ['"a,b"', '""', ""],
-        '"two\nlines",é': ['"two\nlines"', "é"],
-        f"{long_field},b": [long_field, "b"],
+        '"a,b","",': ["a,b", "", ""],
+        '"two\nlines",é': ["two\nlines", "é"],
+        f"{long_field},b": ['"x' * 100_000, "b"],
         '"open,b': None,
         'st"ray,b': None,
         '"a" ,b': None,
@@ -65,7 +65,7 @@ def test_records_are_split_strictly(spark):
         "a,b\r": None,
     }
     lines = [(line,) for line in cases]
-    assert apply(spark, csv_fields.raw_fields, lines, "text string") == list(cases.values())
+    assert apply(spark, csv_fields.split_record, lines, "text string") == list(cases.values())
 
 
 @pytest.mark.parametrize(
