@@ -1,6 +1,6 @@
 """Enforcing the validation rules: which fact rows are kept and which are set aside, and why.
 
-Each ``judge_*`` function returns the table's distinct rows with a ``reason``, null for a sound row,
+Each ``screen_*`` function returns the table's distinct rows with a ``reason``, null for a sound row,
 and ``copies``, the number of input rows that the row sets aside.
 """
 
@@ -14,12 +14,12 @@ from learnscope.operators.skew import join_lookup
 from learnscope.sources.schemas import ENROLMENT, required_columns
 
 
-def judge_purchases(purchases: DataFrame) -> DataFrame:
+def screen_purchases(purchases: DataFrame) -> DataFrame:
     """A purchase only needs all its fields."""
-    return _judged(purchases, purchases.columns, _null_field("purchases"), F.lit(1))
+    return _screened(purchases, purchases.columns, _null_field("purchases"), F.lit(1))
 
 
-def judge_assessments(assessments: DataFrame, kept_purchases: DataFrame) -> DataFrame:
+def screen_assessments(assessments: DataFrame, kept_purchases: DataFrame) -> DataFrame:
     """An assessment also needs a purchase, and must not be completed before the first one."""
     enrolments = kept_purchases.groupBy(*ENROLMENT).agg(F.min("purchase_date").alias("bought_on"))
     reason = (
@@ -28,10 +28,10 @@ def judge_assessments(assessments: DataFrame, kept_purchases: DataFrame) -> Data
         .when(F.expr("completion_date < bought_on"), "before_purchase")
     )
     matched = join_lookup(assessments, enrolments, ENROLMENT, "left")
-    return _judged(matched, assessments.columns, reason, F.lit(1))
+    return _screened(matched, assessments.columns, reason, F.lit(1))
 
 
-def judge_logins(logins: DataFrame, kept_purchases: DataFrame, customers: DataFrame) -> DataFrame:
+def screen_logins(logins: DataFrame, kept_purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """A login also needs a purchase, must not precede the joining date, and is kept only once."""
     enrolments = kept_purchases.select(*ENROLMENT).distinct().withColumn("is_bought", F.lit(True))
     lookup = enrolments.join(customers, "customer_id", "left")
@@ -46,17 +46,17 @@ def judge_logins(logins: DataFrame, kept_purchases: DataFrame, customers: DataFr
         .when(F.expr("login_date < joining_date"), "before_joining")
         .when(F.col("occurrences") > 1, "repeat")
     )
-    return _judged(counted, logins.columns, reason, F.col("occurrences"))
+    return _screened(counted, logins.columns, reason, F.col("occurrences"))
 
 
-def kept(judged: DataFrame) -> DataFrame:
+def kept(screened: DataFrame) -> DataFrame:
     """The clean table."""
-    return judged.where(_keeps_one()).drop("reason", "copies")
+    return screened.where(_keeps_one()).drop("reason", "copies")
 
 
-def set_aside(judged: DataFrame) -> DataFrame:
+def set_aside(screened: DataFrame) -> DataFrame:
     """The quarantined rows with all their columns, their reason and their number of copies."""
-    return judged.where("reason IS NOT NULL")
+    return screened.where("reason IS NOT NULL")
 
 
 def reconcile(source: DataFrame, clean: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -79,6 +79,6 @@ def _keeps_one() -> Column:
     return F.expr("reason IS NULL OR reason = 'repeat'")
 
 
-def _judged(rows: DataFrame, columns: list[str], reason: Column, occurrences: Column) -> DataFrame:
+def _screened(rows: DataFrame, columns: list[str], reason: Column, occurrences: Column) -> DataFrame:
     copies = occurrences.cast("long") - _keeps_one().cast("long")
     return rows.withColumn("reason", reason).select(*columns, "reason", copies.alias("copies"))

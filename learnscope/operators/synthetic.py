@@ -36,12 +36,12 @@ class Profile(NamedTuple):
 
 # The standard mix of customers, one profile per segment.
 PROFILES = (
-    Profile("Champion", 0.20, (5, 12), (1, 60), 0.85, 4.5, 0.4, (10, 20), (30, 150)),
-    Profile("Loyal", 0.25, (3, 7), (1, 120), 0.70, 4.0, 0.5, (8, 16), (20, 120)),
-    Profile("Collector", 0.20, (4, 10), (30, 180), 0.15, 3.5, 0.7, (1, 5), (5, 30)),
-    Profile("At Risk", 0.15, (2, 5), (120, 365), 0.55, 3.8, 0.6, (4, 12), (15, 60)),
-    Profile("Hibernating", 0.10, (1, 2), (365, 730), 0.35, 3.2, 0.8, (1, 10), (5, 25)),
-    Profile("New", 0.10, (1, 3), (1, 30), 0.40, 4.0, 0.5, (1, 10), (10, 60)),
+    Profile("champion", 0.20, (5, 12), (1, 60), 0.85, 4.5, 0.4, (10, 20), (30, 150)),
+    Profile("loyal", 0.25, (3, 7), (1, 120), 0.70, 4.0, 0.5, (8, 16), (20, 120)),
+    Profile("collector", 0.20, (4, 10), (30, 180), 0.15, 3.5, 0.7, (1, 5), (5, 30)),
+    Profile("at_risk", 0.15, (2, 5), (120, 365), 0.55, 3.8, 0.6, (4, 12), (15, 60)),
+    Profile("hibernating", 0.10, (1, 2), (365, 730), 0.35, 3.2, 0.8, (1, 10), (5, 25)),
+    Profile("new", 0.10, (1, 3), (1, 30), 0.40, 4.0, 0.5, (1, 10), (10, 60)),
 )
 
 

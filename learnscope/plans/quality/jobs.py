@@ -66,20 +66,20 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``clean/``, ``quarantine/`` and a reconciliation, and fails if a row went missing.
     """
     shop, out = Shop(spark, data_dir), Output.at(spark, out_dir, "quarantine_bad_rows")
-    purchases = quarantine.judge_purchases(shop.purchases)
+    purchases = quarantine.screen_purchases(shop.purchases)
     bought = quarantine.kept(purchases)
-    judges = {
+    screens = {
         "purchases": lambda: purchases,
-        "assessments": lambda: materialize(quarantine.judge_assessments(shop.assessments, bought)),
-        "logins": lambda: materialize(quarantine.judge_logins(shop.logins, bought, shop.customers)),
+        "assessments": lambda: materialize(quarantine.screen_assessments(shop.assessments, bought)),
+        "logins": lambda: materialize(quarantine.screen_logins(shop.logins, bought, shop.customers)),
     }
 
     def split(name: str) -> tuple[DataFrame, DataFrame]:
-        judged, label = judges[name](), F.lit(name).alias("table_name")
+        screened, label = screens[name](), F.lit(name).alias("table_name")
         clean, aside = out.write_all(
             {
-                f"clean/{name}": quarantine.kept(judged),
-                f"quarantine/{name}": quarantine.set_aside(judged),
+                f"clean/{name}": quarantine.kept(screened),
+                f"quarantine/{name}": quarantine.set_aside(screened),
             }
         ).values()
         return (
@@ -87,7 +87,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, out_dir: str | None
             quarantine.reconcile(getattr(shop, name), clean, aside).select(label, "*"),
         )
 
-    listings, counts = zip(*in_parallel(spark, *(partial(split, name) for name in judges)))
+    listings, counts = zip(*in_parallel(spark, *(partial(split, name) for name in screens)))
     unbalanced = out.write("reconciliation", stack(counts)).where("NOT balanced").collect()
     if unbalanced:
         raise RuntimeError(f"kept and quarantined rows do not add up to the input: {unbalanced}")

@@ -1,7 +1,7 @@
 WITH kept AS (
     SELECT customer_id, course_id, min(purchase_date) AS bought_on
     FROM purchases WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL
-), judged AS (
+), screened AS (
     SELECT 'purchases' AS table_name, purchase_id AS row_id, 'null_field' AS reason
     FROM purchases WHERE customer_id || course_id || purchase_date || amount_paid IS NULL
     UNION ALL
@@ -20,4 +20,4 @@ WITH kept AS (
     FROM logins LEFT JOIN kept USING (customer_id, course_id) LEFT JOIN customers USING (customer_id)
 )
 SELECT table_name, row_id, reason, count(*) AS copies
-FROM judged WHERE reason IS NOT NULL GROUP BY ALL
+FROM screened WHERE reason IS NOT NULL GROUP BY ALL

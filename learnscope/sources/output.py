@@ -14,6 +14,8 @@ from learnscope.session import in_parallel
 from learnscope.sources import storage
 from learnscope.sources.csv_files import read_export, write_csv
 
+_OWNER_MARKER = "_learnscope"
+
 
 @dataclass(frozen=True)
 class Output:
@@ -28,8 +30,17 @@ class Output:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None, job: str) -> Output:
-        """The given folder or, without one, a new folder in the cluster's shared storage."""
-        return cls(spark, str(folder or storage.fresh_folder(spark, job)).rstrip("/"))
+        """The given folder or, without one, a new folder in the cluster's shared storage.
+
+        The folder must be new, empty or an earlier job's, so that a job never replaces other data.
+        """
+        folder = str(folder or storage.fresh_folder(spark, job)).rstrip("/")
+        contents = storage.children(spark, folder)
+        if not contents:
+            storage.touch(spark, f"{folder}/{_OWNER_MARKER}")
+        elif _OWNER_MARKER not in contents:
+            raise FileExistsError(f"{folder} holds files that no learnscope job wrote")
+        return cls(spark, folder)
 
     def within(self, name: str) -> Output:
         """A subfolder."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from learnscope.sources import storage
 from learnscope.sources.csv_files import read_csv
+from learnscope.sources.delivery_files import read_delivery_files
 from learnscope.sources.schemas import CSV_LINES, TABLES
 
 
@@ -50,13 +51,20 @@ class Shop:
 
     @cached_property
     def csv_lines(self) -> DataFrame:
-        """The unparsed lines of delivered CSV files."""
+        """The unparsed lines of the CSV files in ``deliveries/``, or else a table of such lines."""
+        if storage.exists(self.spark, f"{self.folder}/deliveries"):
+            return read_delivery_files(self.spark, f"{self.folder}/deliveries")
         return self._open("csv_lines", CSV_LINES)
 
     def tables(self) -> dict[str, DataFrame]:
         """The five base tables by name."""
         return {name: getattr(self, name) for name in TABLES}
 
+    def create_views(self) -> None:
+        """Make the base tables available to ``spark.sql`` under their names."""
+        for name, rows in self.tables().items():
+            rows.createOrReplaceTempView(name)
+
     def _open(self, name: str, schema: StructType) -> DataFrame:
         stem = f"{self.folder}/{name}"
         if storage.exists(self.spark, f"{stem}.parquet"):

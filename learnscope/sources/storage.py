@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,11 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write or rewrite a Parquet table, ending with the marker that ``is_complete`` looks for."""
+    file_system, location = _locate(rows.sparkSession, path)
+    if file_system.exists(location):
+        inside = f"{file_system.makeQualified(location).toUri().getRawPath()}/"
+        if any(urlsplit(file).path.startswith(inside) for file in rows.inputFiles()):
+            raise ValueError(f"{path} cannot be replaced by rows that are read from it")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
 

@@ -128,7 +128,7 @@ def test_exported_tables_are_read_back_exactly_by_another_parser(spark, awkward_
 def test_a_dashboard_refresh_replaces_the_earlier_tables(spark, small_dir, awkward_dir, out):
     for data_dir in (small_dir, awkward_dir):
         dashboards.executive_overview(spark, data_dir, out.folder)
-    names = {path.stem for path in Path(out.folder).iterdir()} - {"kpis"}
+    names = {path.stem for path in Path(out.folder).glob("*.parquet")} - {"kpis"}
     assert len(names) == 8
     for name in names:
         assert_matches_definition(out.read(name), name, awkward_dir)

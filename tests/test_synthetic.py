@@ -22,8 +22,9 @@ CATALOGUE = [(f"C{n:02d}", f"Course {n}", f"Subject {n % 3}", 20 + 5 * n, 10) fo
 @pytest.fixture(scope="module")
 def shop(spark, tmp_path_factory) -> Shop:
     folder = tmp_path_factory.mktemp("generated")
-    synthetic_shop(spark, write_shop(folder / "in", courses=CATALOGUE), str(folder), accounts=ACCOUNTS)
-    return Shop(spark, str(folder / "tables"))
+    catalogue_dir = write_shop(folder / "in", courses=CATALOGUE)
+    synthetic_shop(spark, catalogue_dir, str(folder / "out"), accounts=ACCOUNTS)
+    return Shop(spark, str(folder / "out" / "tables"))
 
 
 def test_generated_tables_pass_every_check(spark, shop):
@@ -60,7 +61,7 @@ def test_segments_recover_the_planted_profiles(spark, shop):
     planted = synthetic.generate_customers(shop.customers, len(CATALOGUE), synthetic.Scenario())
     members = segment_customers(spark, shop.folder).join(planted, "customer_id")
     usual = dict(rows_of(members.groupBy("segment").agg(F.mode("profile.name"))))
-    assert all(usual[name] == name for name in ("Champion", "Collector", "Loyal", "New"))
+    assert all(usual[name] == name.lower() for name in ("Champion", "Collector", "Loyal", "New"))
 
 
 def test_a_small_catalogue_caps_purchases_and_brings_its_own_bonuses(spark):
