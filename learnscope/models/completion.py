@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from learnscope.models import regression
 from learnscope.operators.frames import stack
 from learnscope.operators.measures import with_course
-from learnscope.operators.skew import per_customer
+from learnscope.operators.skew import join_lookup
 from learnscope.sources.schemas import ENROLMENT
 from learnscope.sources.storage import materialize
 
@@ -35,13 +35,14 @@ def predict_completion(
     courses: DataFrame, purchases: DataFrame, assessments: DataFrame, logins: DataFrame, split: date
 ) -> DataFrame:
     """Train on the enrolments that start before ``split`` and predict all others."""
-    enrolments = materialize(_enrolments(purchases, assessments, logins, split))
+    enrolments = materialize(_enrolments(purchases, assessments, split))
     course_records = materialize(
         enrolments.groupBy("course_id").agg(
             F.expr("sum(own_record) AS course_record"), F.expr("sum(abs(own_record)) AS course_trials")
         )
     )
-    examples = with_course(enrolments.join(course_records, "course_id"), courses)
+    studied = enrolments.join(_early_study(logins, enrolments), ENROLMENT, "left").fillna(0)
+    examples = materialize(with_course(studied.join(course_records, "course_id"), courses))
     is_training = F.col("start") < split
     probability = regression.fit_probability(examples.where(is_training), _FEATURES, "completed")
     return examples.where(~is_training).select(
@@ -55,46 +56,33 @@ def completion_quality(predictions: DataFrame) -> DataFrame:
     return regression.ranking_quality(predictions, "completed", predictors)
 
 
-def _enrolments(
-    purchases: DataFrame, assessments: DataFrame, logins: DataFrame, split: date
-) -> DataFrame:
-    """Per enrolment: its start, early study and outcome, and its customer's track record."""
-    events = stack(
-        [
-            logins.withColumnRenamed("login_date", "day"),
-            purchases.selectExpr(*ENROLMENT, "purchase_date AS day", "true AS bought"),
-            assessments.selectExpr(*ENROLMENT, "completion_date AS day", "true AS finished"),
-        ]
+def _enrolments(purchases: DataFrame, assessments: DataFrame, split: date) -> DataFrame:
+    """Per enrolment: its start and outcome, and its customer's track record."""
+    events = stack([purchases, assessments]).dropna(subset=ENROLMENT)
+    outcome = F.when(F.col("start") < split, F.expr("IF(completed, 1, -1)")).otherwise(0)
+    customer = Window.partitionBy("customer_id")
+    return (
+        events.groupBy(*ENROLMENT)
+        .agg(F.min("purchase_date").alias("start"), F.expr("count(completion_date) > 0 AS completed"))
+        .where("start IS NOT NULL")
+        .withColumn("own_record", outcome)
+        .withColumn("customer_record", F.sum("own_record").over(customer))
+        .withColumn("customer_trials", F.sum(F.abs("own_record")).over(customer))
     )
 
-    def summarize(rows: DataFrame) -> DataFrame:
-        days = (
-            rows.distinct()
-            .groupBy(*ENROLMENT, "day")
-            .agg(
-                F.count("login_id").alias("sessions"),
-                F.expr("coalesce(sum(login_duration), 0) AS minutes"),
-                F.max("bought").alias("bought"),
-                F.max("finished").alias("finished"),
-            )
-            .withColumn("start", F.expr("min(IF(bought, day, NULL))").over(Window.partitionBy(*ENROLMENT)))
-            .where("start IS NOT NULL")
-        )
-        early = f"datediff(day, start) BETWEEN 0 AND {EARLY_DAYS - 1}"
-        outcome = F.when(F.col("start") < split, F.expr("IF(completed, 1, -1)")).otherwise(0)
-        customer = Window.partitionBy("customer_id")
-        return (
-            days.groupBy(*ENROLMENT, "start")
-            .agg(
-                F.expr(f"sum(IF({early}, minutes, 0)) AS early_minutes"),
-                F.expr(f"sum(IF({early} AND day >= start + 7, minutes, 0)) AS second_week_minutes"),
-                F.expr(f"sum(IF({early}, sessions, 0)) AS early_sessions"),
-                F.expr(f"count_if({early} AND sessions > 0) AS early_days"),
-                F.expr("count(finished) > 0 AS completed"),
-            )
-            .withColumn("own_record", outcome)
-            .withColumn("customer_record", F.sum("own_record").over(customer))
-            .withColumn("customer_trials", F.sum(F.abs("own_record")).over(customer))
-        )
 
-    return per_customer(events.dropna(subset=[*ENROLMENT, "day"]), summarize)
+def _early_study(logins: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """The study in each enrolment's first days; only those logins need their copies removed."""
+    return (
+        join_lookup(logins, enrolments.select(*ENROLMENT, "start"), ENROLMENT, "inner")
+        .withColumn("day", F.datediff("login_date", "start"))
+        .where(F.col("day").between(0, EARLY_DAYS - 1))
+        .distinct()
+        .groupBy(*ENROLMENT)
+        .agg(
+            F.sum("login_duration").alias("early_minutes"),
+            F.expr("sum(login_duration) FILTER (WHERE day >= 7) AS second_week_minutes"),
+            F.count("*").alias("early_sessions"),
+            F.expr("bit_count(bit_or(shiftleft(1, day))) AS early_days"),
+        )
+    )

@@ -96,22 +96,21 @@ def study_streaks(logins: DataFrame) -> DataFrame:
 
     def streaks_of(days: DataFrame) -> DataFrame:
         history = Window.partitionBy("customer_id").orderBy("day")
-        marked = days.distinct().select(
-            "*",
-            F.date_sub("day", F.row_number().over(history)).alias("streak"),
-            (F.datediff("day", F.lag("day").over(history)) - 1).alias("days_off"),
-        )
-        streaks = marked.groupBy("customer_id", "streak").agg(
-            F.count("*").alias("length"),
-            F.min("day").alias("start"),
-            F.max("days_off").alias("days_off"),
-        )
-        return streaks.groupBy("customer_id").agg(
-            F.sum("length").alias("active_days"),
-            F.count("*").alias("streaks"),
-            F.expr("int(max(length)) AS longest_streak"),
-            F.expr("min_by(start, struct(-length, start)) AS longest_streak_start"),
-            F.expr("coalesce(max(days_off), 0) AS longest_break"),
+        start = F.expr("max(IF(days_off = 0, NULL, day))").over(history)
+        # Longer streaks first, and among equally long ones the earliest.
+        merit = "datediff(day, start) * 4294967296L - unix_date(start)"
+        return (
+            days.distinct()
+            .withColumn("days_off", F.datediff("day", F.lag("day").over(history)) - 1)
+            .withColumn("start", start)
+            .groupBy("customer_id")
+            .agg(
+                F.count("*").alias("active_days"),
+                F.expr("count_if(day = start) AS streaks"),
+                F.expr("max(datediff(day, start)) + 1 AS longest_streak"),
+                F.expr(f"max_by(start, {merit}) AS longest_streak_start"),
+                F.expr("coalesce(max(days_off), 0) AS longest_break"),
+            )
         )
 
     return per_customer(study_days(logins), streaks_of)

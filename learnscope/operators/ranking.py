@@ -53,14 +53,10 @@ def with_weight_before(
 
 
 def _with_offsets(slices: DataFrame, by: Sequence[str]) -> DataFrame:
-    """These windows see one row per slice, however large the group."""
+    """These windows see one row per slice. Storing the result lets the join broadcast it."""
     group = Window.partitionBy(*by)
-    return slices.withColumns(
-        {
-            "_offset": sum_before("_size", group.orderBy("_slice")),
-            "group_size": F.sum("_size").over(group),
-        }
-    )
+    offset, size = sum_before("_size", group.orderBy("_slice")), F.sum("_size").over(group)
+    return materialize(slices.withColumns({"_offset": offset, "group_size": size}))
 
 
 def sum_before(column: str, window: WindowSpec) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnscope.functions.draws import Draws
+from learnscope.operators.frames import use_all_cores
 from learnscope.operators.ranking import with_position
 from learnscope.sources.schemas import PRICE, TABLES
 from learnscope.sources.storage import materialize
@@ -71,7 +72,7 @@ def costs_from_margins(catalogue: DataFrame) -> DataFrame:
 
 def generate_shop(accounts: DataFrame, courses: DataFrame, scenario: Scenario) -> dict[str, DataFrame]:
     """The five base tables for the given customer ids and catalogue."""
-    customers = generate_customers(accounts, courses.count(), scenario)
+    customers = generate_customers(use_all_cores(accounts), courses.count(), scenario)
     purchases = generate_purchases(customers, courses, scenario)
     tables = {
         "customers": customers,

@@ -113,14 +113,15 @@ def key_integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _audit_enrolments(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows are counted per enrolment and then per customer, so neither lookup meets a hot key."""
+    """Rows are counted per customer before that lookup; only logins may repeat an enrolment."""
+    if name == "logins":
+        counted = tables[name].withColumn("n", F.lit(1))
+    else:
+        counted = tables[name].groupBy(*ENROLMENT).agg(F.count("*").alias("n"))
     courses = tables["courses"].selectExpr("course_id", "true AS course_known")
     customers = tables["customers"].selectExpr("customer_id", "true AS customer_known")
     per_customer = (
-        tables[name]
-        .groupBy(*ENROLMENT)
-        .agg(F.count("*").alias("n"))
-        .join(courses, "course_id", "left")
+        counted.join(courses, "course_id", "left")
         .groupBy("customer_id")
         .agg(
             F.expr("sum(n) AS n"),

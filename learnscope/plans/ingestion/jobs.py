@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnscope.operators import deliveries, profiling, rfm, segments
-from learnscope.operators.frames import checksum, fingerprint, latest, stack
+from learnscope.operators.frames import checksum, fingerprint, latest, stack, use_all_cores
 from learnscope.operators.rfm import DEFAULT_AS_OF
 from learnscope.plans.steps import write_rfm, write_segmentation, write_validation
 from learnscope.session import in_parallel
@@ -42,7 +42,9 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         text = [column for column, kind in rows.dtypes if kind == "string"]
         expected = rows.withColumns({column: F.nullif(column, F.lit("")) for column in text})
         read_back, content = in_parallel(
-            spark, lambda: out.export(name, rows, quote_all=False), lambda: fingerprint(expected)
+            spark,
+            lambda: out.export(name, use_all_cores(rows), quote_all=False),
+            lambda: fingerprint(expected),
         )
         profile = materialize(profiling.column_profile(read_back))
         if profile.first().checksum != content:

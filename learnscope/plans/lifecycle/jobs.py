@@ -37,9 +37,19 @@ def segment_snapshots(
 
 
 def segment_migration(
-    spark: SparkSession, data_dir: str, since: date = DEFAULT_SINCE, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    since: date = DEFAULT_SINCE,
+    as_of: date = DEFAULT_AS_OF,
+    snapshots_dir: str | None = None,
 ) -> DataFrame:
-    """Show how many customers move between segments from one quarter end to the next."""
+    """Count the moves between segments at each quarter end, to see where customers drift.
+
+    ``snapshots_dir`` names the ``out_dir`` of a ``segment_snapshots`` run to read them from.
+    """
+    if snapshots_dir:
+        stored = Output(spark, snapshots_dir).read("segment_snapshots")
+        return history.segment_migration(stored.where(F.col("as_of").between(since, as_of)))
     return history.segment_migration(_snapshots(spark, data_dir, quarter_ends(since, as_of)))
 
 
@@ -49,9 +59,10 @@ def segment_projection(
     quarters: int = 8,
     since: date = DEFAULT_SINCE,
     as_of: date = DEFAULT_AS_OF,
+    snapshots_dir: str | None = None,
 ) -> DataFrame:
-    """Project today's buyers across the segments for the next quarters if past migration holds."""
-    migration = segment_migration(spark, data_dir, since, as_of)
+    """Carry the past rates of ``segment_migration`` forward to the expected size of each segment."""
+    migration = segment_migration(spark, data_dir, since, as_of, snapshots_dir)
     return history.segment_projection(migration, quarter_ends(since, as_of)[-1], quarters)
 
 

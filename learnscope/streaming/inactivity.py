@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from learnscope.operators.skew import per_customer
+from learnscope.operators.frames import stack
 from learnscope.sources.output import Output
 from learnscope.sources.storage import materialize
 from learnscope.streaming.batch_table import BatchTable
@@ -28,14 +28,12 @@ class InactivityAlerts:
 
     def apply(self, study_days: DataFrame, batch_id: int) -> None:
         """Take in a batch of ``activity.study_days``."""
-        visits = study_days.selectExpr("customer_id", "day AS first_login_date", "day AS last_login_date")
-        spells = per_customer(visits, self._merge)
-        known = self._spells.before(batch_id)
-        if not known.isEmpty():
-            fresh = materialize(spells)
-            touched = self._spells.earlier_rows_for(fresh, ["customer_id"], batch_id)
-            untouched = known.join(fresh, "customer_id", "left_anti")
-            spells = untouched.unionByName(self._merge(fresh.unionByName(touched)))
+        # No silence fits between two days of the same short block, so a block is already a spell.
+        block = F.floor(F.unix_date("day") / (self._days + 1))
+        fresh = materialize(_span(study_days.groupBy("customer_id", block), "day", "day"))
+        touched = self._spells.earlier_rows_for(fresh, ["customer_id"], batch_id)
+        untouched = self._spells.before(batch_id).join(fresh, "customer_id", "left_anti")
+        spells = untouched.unionByName(self._merge(stack([fresh, touched])))
         spells = self._spells.replace(spells, batch_id)
 
         # Open silences are measured to the newest login of anyone, so they grow without new rows.
@@ -53,16 +51,13 @@ class InactivityAlerts:
         in_order = Window.partitionBy("customer_id").orderBy("first_login_date", "last_login_date")
         reached = F.max("last_login_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         starts_anew = F.datediff("first_login_date", reached) > self._days
-        return (
-            spells.drop("returned_on")
-            .distinct()
-            .withColumn("starts_anew", starts_anew)
-            .withColumn("spell", F.count_if("starts_anew").over(in_order))
-            .groupBy("customer_id", "spell")
-            .agg(
-                F.min("first_login_date").alias("first_login_date"),
-                F.max("last_login_date").alias("last_login_date"),
-            )
-            .withColumn("returned_on", F.lead("first_login_date").over(in_order))
-            .drop("spell")
+        numbered = spells.withColumn("starts_anew", starts_anew).withColumn(
+            "spell", F.count_if("starts_anew").over(in_order)
         )
+        merged = _span(numbered.groupBy("customer_id", "spell"), "first_login_date", "last_login_date")
+        return merged.withColumn("returned_on", F.lead("first_login_date").over(in_order))
+
+
+def _span(groups: GroupedData, first: str, last: str) -> DataFrame:
+    spans = groups.agg(F.min(first).alias("first_login_date"), F.max(last).alias("last_login_date"))
+    return spans.select("customer_id", "first_login_date", "last_login_date")

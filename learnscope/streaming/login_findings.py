@@ -32,13 +32,12 @@ class LoginFindings:
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Take in a batch of logins and purchases."""
-        events = materialize(events)
         logins = rows_of(events, "logins")
         enrolments = rows_of(events, "purchases").select(*ENROLMENT).dropna().distinct()
         just_bought = self._bought.append(enrolments, batch_id)
         bought = just_bought.union(self._bought.earlier_rows_for(logins, ENROLMENT, batch_id))
 
-        context = (
+        context = materialize(
             logins.select(*ENROLMENT)
             .distinct()
             .join(bought.distinct().withColumn("is_bought", F.lit(True)), ENROLMENT, "left")

@@ -212,6 +212,8 @@ def test_redoing_one_snapshot_replaces_only_that_one(spark, awkward_dir, out):
     changed = before.keys() ^ files_of(out, "segment_snapshots.parquet").keys()
     assert {path.parent.name for path in changed} == {f"as_of={day}"}
     assert_matches_definition(out.read("segment_snapshots", schema), "segment_snapshots", awkward_dir)
+    migration = lifecycle.segment_migration(spark, awkward_dir, snapshots_dir=out.folder)
+    assert_matches_definition(migration, "segment_migration", awkward_dir)
 
 
 def test_history_built_in_steps_equals_history_built_at_once(spark, out, tmp_path, monkeypatch):
