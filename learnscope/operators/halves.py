@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from learnscope.operators.cutoffs import WHOLE_HISTORY, Cutoffs
-from learnscope.operators.frames import join_null_safe
+from learnscope.operators.frames import join_null_safe, stack
 from learnscope.operators.ranking import sum_before, with_weight_before
 from learnscope.operators.skew import find_hot_keys
 from learnscope.sources.storage import materialize
@@ -77,10 +77,9 @@ def _place_by_day(events: DataFrame, day: str, event_id: str, cutoffs: Cutoffs)
         .groupBy(*events.columns, "is_split")
         .agg(F.count("*").alias("events"))
     )
-    within_day = with_weight_before(
-        blocks.where("is_split"), "events", [event_id], customer_day
-    ).unionByName(blocks.where("is_split IS NULL").withColumn("weight_before", F.lit(0)))
-    return join_null_safe(within_day, days, customer_day).select(
+    ordered = with_weight_before(blocks.where("is_split"), "events", [event_id], customer_day)
+    unordered = blocks.where("is_split IS NULL").withColumn("weight_before", F.lit(0))
+    return join_null_safe(stack([ordered, unordered]), days, customer_day).select(
         *events.columns,
         "events",
         F.expr("events_before + weight_before").alias("events_before"),

@@ -40,7 +40,7 @@ def with_position(
 def with_weight_before(
     rows: DataFrame, weight: str, order: Sequence[Column | str], by: Sequence[str]
 ) -> DataFrame:
-    """Add ``weight_before``: the total ``weight`` of the earlier rows of the same group."""
+    """Add the total ``weight`` of a group's earlier rows, ``weight_before``, and ``group_size``."""
     sliced = materialize(
         rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
     )
@@ -48,7 +48,7 @@ def with_weight_before(
     in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
     running = sliced.withColumn("_within", sum_before(weight, in_slice))
     return join_null_safe(running, _with_offsets(slices, by), [*by, "_slice"]).select(
-        *rows.columns, F.expr("_offset + _within").alias("weight_before")
+        *rows.columns, F.expr("_offset + _within").alias("weight_before"), "group_size"
     )
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnscope.functions.dates import month_label, quarter_label, year_label
 from learnscope.operators.periods import by_month
+from learnscope.operators.ranking import with_weight_before
 
 # Ranks are off by at most 1 / accuracy of the rows.
 _RANK_ACCURACY = 10_000
@@ -18,7 +21,7 @@ _SKETCH_PRECISION = 14
 def quintile_cuts(totals: DataFrame) -> DataFrame:
     """One row with the four approximate cut points of frequency and of spend in ``buyer_totals``."""
     fifths = [0.2, 0.4, 0.6, 0.8]
-    return totals.agg(
+    return _one_task_per_core(totals).agg(
         F.percentile_approx("total_purchases", fifths, _RANK_ACCURACY).alias("f_cuts"),
         F.percentile_approx("total_spent", fifths, _RANK_ACCURACY).alias("m_cuts"),
     )
@@ -61,14 +64,20 @@ def active_learners(sketches: DataFrame) -> DataFrame:
     )
 
 
-def session_quantiles(logins: DataFrame) -> DataFrame:
-    """The approximate median, 90th and 99th percentile of session length per course."""
-    quantiles = F.percentile_approx("login_duration", [0.5, 0.9, 0.99], _RANK_ACCURACY)
+def session_quantiles(logins: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Per course, the shortest session length that covers each percentage of its sessions.
+
+    Lengths are whole minutes, so a histogram is a smaller summary than a quantile sketch, and exact.
+    """
+    histogram = logins.where("login_duration IS NOT NULL").groupBy("course_id", "login_duration").count()
+    quantiles = [
+        f"max(login_duration) FILTER (WHERE weight_before * 100 < group_size * {percent}) AS p{percent}"
+        for percent in percents
+    ]
     return (
-        logins.where("login_duration IS NOT NULL")
+        with_weight_before(histogram, "count", ["login_duration"], ["course_id"])
         .groupBy("course_id")
-        .agg(F.count("*").alias("sessions"), quantiles.alias("q"))
-        .selectExpr("course_id", "sessions", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+        .agg(F.sum("count").alias("sessions"), *map(F.expr, quantiles))
     )
 
 
@@ -79,7 +88,7 @@ def heavy_accounts(logins: DataFrame, share: float = 0.001) -> DataFrame:
     customer and bounds the broadcast. A second pass counts the candidates and everyone else as one.
     """
     known = logins.select("customer_id").dropna()
-    summary = known.freqItems(["customer_id"], share / 2)
+    summary = _one_task_per_core(known).freqItems(["customer_id"], share / 2)
     candidates = summary.select(F.explode("customer_id_freqItems").alias("candidate"))
     return (
         known.join(F.broadcast(candidates), F.expr("customer_id = candidate"), "left")
@@ -88,3 +97,8 @@ def heavy_accounts(logins: DataFrame, share: float = 0.001) -> DataFrame:
         .withColumn("total_logins", F.sum("estimated_logins").over(Window.partitionBy()))
         .where(F.isnotnull("customer_id") & (F.expr("estimated_logins / total_logins") >= share))
     )
+
+
+def _one_task_per_core(rows: DataFrame) -> DataFrame:
+    """One task merges the summaries of all others, so their number must not grow with the data."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)

@@ -20,14 +20,14 @@ from learnscope.sources.shop import Shop
 def at_risk_signals(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, segments_dir: str | None = None
 ) -> DataFrame:
-    """Explain which warning signals each frequent buyer shows, whatever their segment."""
+    """The frequent buyers who are drifting away, and by which of the three signs."""
     return campaigns.at_risk_signals(segmentation_of(Shop(spark, data_dir), as_of, segments_dir))
 
 
 def reactivation_targets(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, segments_dir: str | None = None
 ) -> DataFrame:
-    """Order all At Risk and Hibernating customers by past profit, for a win-back campaign."""
+    """The call list for winning back At Risk and Hibernating buyers, most profitable first."""
     shop = Shop(spark, data_dir)
     segmentation = segmentation_of(shop, as_of, segments_dir)
     return campaigns.reactivation_targets(segmentation, shop.purchases, shop.courses, shop.logins)
@@ -36,7 +36,7 @@ def reactivation_targets(
 def collector_nudges(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, segments_dir: str | None = None
 ) -> DataFrame:
-    """Pick for each Collector the unfinished course closest to completion, for a reminder."""
+    """The course to remind each Collector of: the open one that they have got furthest in."""
     shop = Shop(spark, data_dir)
     segmentation = segmentation_of(shop, as_of, segments_dir)
     return campaigns.collector_nudges(segmentation, shop.purchases, shop.assessments)
@@ -50,6 +50,6 @@ def segment_holdout_sample(
     as_of: date = DEFAULT_AS_OF,
     segments_dir: str | None = None,
 ) -> DataFrame:
-    """Draw a repeatable random share of each segment as the control group of a campaign."""
+    """A seeded control group from every segment, against which a campaign can be measured."""
     segmentation = segmentation_of(Shop(spark, data_dir), as_of, segments_dir)
     return campaigns.holdout_sample(segmentation, share, seed)

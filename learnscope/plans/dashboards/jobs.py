@@ -23,7 +23,7 @@ from learnscope.sources.shop import Shop
 
 
 def executive_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh all tables behind the executive dashboard and return its platform-wide KPIs."""
+    """Rebuild the nine tables of the executive dashboard and return its row of headline figures."""
     shop = Shop(spark, data_dir)
     reports = (
         calendar_days,
@@ -43,7 +43,7 @@ def executive_overview(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the gap-free date dimension that monthly and quarterly measures rest on."""
+    """A date table for BI tools, covering every day between the first and the last activity."""
     shop = Shop(spark, data_dir)
     return periods.calendar_days([shop.customers, shop.purchases, shop.assessments, shop.logins])
 
@@ -51,46 +51,46 @@ def calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_vs_target(
     spark: SparkSession, data_dir: str, growth: Decimal = TARGET_GROWTH
 ) -> DataFrame:
-    """Compare each month's revenue, profit and purchases with a target set on the month before."""
+    """Whether sales grew enough: each month against ``growth`` times the month before it."""
     shop = Shop(spark, data_dir)
     return sales_reports.monthly_vs_target(shop.purchases, shop.courses, growth)
 
 
 def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track one-time and returning buyers and the repeat purchase rate month over month."""
+    """Per month, how many buyers bought once or more often, and how the repeat rate moved."""
     return sales_reports.monthly_retention(Shop(spark, data_dir).purchases)
 
 
 def monthly_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the mean course rating month over month."""
+    """Satisfaction over time, by the month in which courses were finished."""
     return sales_reports.monthly_rating(Shop(spark, data_dir).assessments)
 
 
 def new_vs_returning_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each quarter's buyers into one-time and returning ones."""
+    """Per quarter, the buyers who bought once and those who bought again within it."""
     return sales_reports.new_vs_returning_by_quarter(Shop(spark, data_dir).purchases)
 
 
 def top_courses_by_profit(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
-    """List the most profitable courses."""
+    """The ``size`` courses that have earned the most."""
     shop = Shop(spark, data_dir)
     return sales_reports.top_courses_by_profit(shop.purchases, shop.courses, size)
 
 
 def top_courses_by_rating(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
-    """List the best-rated courses."""
+    """The ``size`` courses with the highest mean rating."""
     shop = Shop(spark, data_dir)
     return sales_reports.top_courses_by_rating(shop.assessments, shop.courses, size)
 
 
 def profit_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break profit down by course category."""
+    """What each subject contributes to the profit."""
     shop = Shop(spark, data_dir)
     return sales_reports.profit_by_category(shop.purchases, shop.courses)
 
 
 def profit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of the profit comes from the best 1%, 2% and so on of buyers."""
+    """How much the profit depends on a few buyers, as a running share by percentile."""
     shop = Shop(spark, data_dir)
     return sales_reports.profit_concentration(shop.purchases, shop.courses)
 
@@ -102,7 +102,7 @@ def segment_dashboard(
     as_of: date = DEFAULT_AS_OF,
     segments_dir: str | None = None,
 ) -> DataFrame:
-    """Refresh the segment dashboard: profit and study per segment, beside the platform's figures.
+    """What each segment earns and how it studies, with the platform's figures for comparison.
 
     Writes this table and the scorecard from one and the same segmentation.
     """
@@ -120,7 +120,7 @@ def segment_dashboard(
 def segment_scorecard(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, segments_dir: str | None = None
 ) -> DataFrame:
-    """Give the figures behind each segment's persona card."""
+    """The typical member of each segment, for its persona card."""
     segmentation = segmentation_of(Shop(spark, data_dir), as_of, segments_dir)
     return segment_reports.segment_scorecard(segmentation)
 
@@ -128,7 +128,7 @@ def segment_scorecard(
 def kpi_cube(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, segments_dir: str | None = None
 ) -> DataFrame:
-    """Precompute the sales measures for every filter on quarter, category and segment."""
+    """Sales measures by quarter, category and segment with all subtotals, ready for a BI tool."""
     shop = Shop(spark, data_dir)
     segmentation = segmentation_of(shop, as_of, segments_dir)
     return segment_reports.kpi_cube(segmentation, shop.purchases, shop.courses)
@@ -141,7 +141,7 @@ def segment_monthly_targets(
     as_of: date = DEFAULT_AS_OF,
     segments_dir: str | None = None,
 ) -> DataFrame:
-    """Compare each segment's monthly revenue in one year with its target."""
+    """One year of revenue per segment and month, against a target set on the month before."""
     shop = Shop(spark, data_dir)
     segmentation = segmentation_of(shop, as_of, segments_dir)
     return segment_reports.segment_monthly_targets(segmentation, shop.purchases, year)
@@ -150,7 +150,7 @@ def segment_monthly_targets(
 def segment_sessions_in_context(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, segments_dir: str | None = None
 ) -> DataFrame:
-    """Compare each segment's sessions with the platform's for the same quarter and category."""
+    """Per quarter and category, whether a segment studies more or less than everyone else."""
     shop = Shop(spark, data_dir)
     segmentation = segmentation_of(shop, as_of, segments_dir)
     return segment_reports.segment_sessions_in_context(segmentation, shop.logins, shop.courses)
@@ -159,7 +159,7 @@ def segment_sessions_in_context(
 def segment_course_affinity(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, segments_dir: str | None = None
 ) -> DataFrame:
-    """Show which courses each segment buys more or less often than buyers as a whole."""
+    """Each segment's taste: how widely it buys a course, and its lift over all buyers."""
     shop = Shop(spark, data_dir)
     segmentation = segmentation_of(shop, as_of, segments_dir)
     return segment_reports.segment_course_affinity(segmentation, shop.purchases)

@@ -11,7 +11,7 @@ from learnscope.sources.storage import materialize
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score frequency and spend from approximate cut points, so equal buyers get equal scores.
+    """Frequency and spend scores from sketched quintile borders, which never split a tie.
 
     Writes the cut points, with which later buyers can be scored without ranking anyone again.
     """
@@ -23,7 +23,7 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
 def approx_active_learners(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate distinct learners per course for every month, quarter and year.
+    """Learner counts per course and period, within about 1%, without shuffling the logins.
 
     Writes one small sketch per month and course, and answers every period from those.
     """
@@ -33,10 +33,10 @@ def approx_active_learners(
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the typical and the extreme session length of each course."""
+    """Per course, the median, 90th and 99th percentile of session length, from a histogram."""
     return sketches.session_quantiles(Shop(spark, data_dir).logins)
 
 
 def heavy_login_accounts(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """Find shared or automated accounts with enough sessions to distort the averages."""
+    """The accounts behind at least ``share`` of all logins, usually schools or scripts."""
     return sketches.heavy_accounts(Shop(spark, data_dir).logins, share)

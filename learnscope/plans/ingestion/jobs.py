@@ -20,7 +20,7 @@ from learnscope.sources.storage import materialize
 
 
 def csv_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the delivered CSV lines into the five typed tables, setting unreadable lines aside.
+    """Turn untrusted CSV lines into typed tables without letting one bad line stop the load.
 
     Writes ``tables/`` and the quarantine, and returns every line's status and typed fields.
     """
@@ -32,7 +32,7 @@ def csv_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the five base tables as CSV, check that nothing was lost, and profile the files.
+    """Hand the base tables to other tools as CSV, proving by checksum that the files match.
 
     Empty text is the one thing that CSV cannot tell from null.
     """
@@ -58,7 +58,7 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def csv_to_segments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Run the whole analysis on the delivered lines: load, validate, score, segment and export.
+    """Go from delivered lines to exported segments in one run that can be resumed.
 
     Started again with the same ``out_dir``, it skips the stages that have finished on the same
     lines and as-of date. Returns the scores and segments as read back from the export.
@@ -92,7 +92,7 @@ def csv_to_segments(
 
 
 def delivery_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge delivered rows and corrections into the five tables, and report what changed.
+    """Apply the newest delivered version of each row to the stored tables, listing every change.
 
     The merged tables go to ``merged/`` and the inputs stay as they are, so a stopped merge is
     simply run again.
@@ -119,7 +119,7 @@ def delivery_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def incremental_rfm_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Keep the RFM scores current as late and corrected purchases are delivered.
+    """Bring RFM scores up to date from deliveries, far more cheaply than by starting over.
 
     The stored purchases are totalled once. Each export date, oldest first, then adds new totals for
     just the buyers that it touches. A later run with the same ``out_dir`` starts at the first
@@ -159,7 +159,7 @@ def incremental_rfm_refresh(
 def monthly_kpi_restatement(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Restate the published monthly sales after late and corrected purchases arrive.
+    """Correct published monthly sales for a delivery, showing each month before and after.
 
     Keeps the figures as they stood, and rewrites only those months of the published table that are
     out of date; a month that lost all its purchases is published as zeros.

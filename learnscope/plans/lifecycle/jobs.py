@@ -26,7 +26,7 @@ def segment_snapshots(
     since: date = DEFAULT_SINCE,
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Backfill every buyer's scores and segment as they stood at each quarter end.
+    """Replay the segmentation at each quarter end, using only what was known by then.
 
     The table is partitioned by day, so a run for a single quarter end replaces only that one.
     """
@@ -73,7 +73,7 @@ def segment_history(
     since: date = DEFAULT_SINCE,
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Maintain a dated history of each customer's segment, with a new period at every change.
+    """Keep a slowly changing table of the periods that each customer spent in each segment.
 
     A run merges the snapshots that the stored history lacks; the first run backfills it. The merged
     history is a new table named after its last day, so a stopped merge never harms its own input.
@@ -101,47 +101,47 @@ def _snapshots(spark: SparkSession, data_dir: str, days: Sequence[date]) -> Data
 
 
 def monthly_learner_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track study per month, and how many learners start, stay, come back or fall silent."""
+    """Where each month's learners came from, and how many of last month's went missing."""
     return activity.monthly_learner_flow(Shop(spark, data_dir).logins)
 
 
 def rolling_active_learners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact daily, weekly and monthly active learners for every day."""
+    """Per day, the distinct learners of the last 1, 7 and 30 days, counted exactly."""
     return activity.rolling_active_learners(Shop(spark, data_dir).logins)
 
 
 def study_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each learner's habit: active days, longest run of days and longest break."""
+    """How regularly each learner studies, in streaks of consecutive days and the breaks between."""
     return activity.study_streaks(Shop(spark, data_dir).logins)
 
 
 def course_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where each course loses its buyers: before starting, finishing or rating."""
+    """Per course, how many buyers go on to start, finish and rate it, and how long that takes."""
     shop = Shop(spark, data_dir)
     return activity.course_funnel(shop.courses, shop.purchases, shop.assessments, shop.logins)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, per sign-up month, how many customers still study and buy in each later month."""
+    """The retention triangle: who of each month's sign-ups studies or buys as the months pass."""
     shop = Shop(spark, data_dir)
     return cohorts.cohort_retention(shop.customers, shop.purchases, shop.logins)
 
 
 def cohort_lifetime_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how profit per buyer builds up in the months after the first purchase."""
+    """The payback curve of each month's first-time buyers."""
     shop = Shop(spark, data_dir)
     return cohorts.cohort_lifetime_profit(shop.purchases, shop.courses)
 
 
 def repurchase_survival(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Estimate how long first-time buyers take to buy again, allowing for those who have not yet."""
+    """Survival curves of the wait for a second purchase, per year of the first."""
     return cohorts.repurchase_survival(Shop(spark, data_dir).purchases, as_of)
 
 
 def engagement_decay(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, segments_dir: str | None = None
 ) -> DataFrame:
-    """Show how study falls off week by week after a purchase, per segment."""
+    """Per segment, the study that happens in each week after a course is bought."""
     shop = Shop(spark, data_dir)
     segmentation = segmentation_of(shop, as_of, segments_dir)
     return segment_reports.engagement_decay(segmentation, shop.purchases, shop.logins)
@@ -150,7 +150,7 @@ def engagement_decay(
 def segment_purchase_gaps(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, segments_dir: str | None = None
 ) -> DataFrame:
-    """Measure how many days pass between purchases in each segment."""
+    """The buying rhythm of each segment, to time its offers."""
     shop = Shop(spark, data_dir)
     segmentation = segmentation_of(shop, as_of, segments_dir)
     return segment_reports.segment_purchase_gaps(segmentation, shop.purchases)

@@ -12,7 +12,7 @@ from learnscope.sources.shop import Shop
 def table_overview(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = 5
 ) -> DataFrame:
-    """Show the size and first ids of each base table, and write those first rows in full."""
+    """A glance at a fresh load: each table's row count and first ids; writes those rows in full."""
     tables = Shop(spark, data_dir).tables()
     previews = {name: profiling.preview(rows, size) for name, rows in tables.items()}
     out = Output.at(spark, out_dir, "table_overview").within("previews")
@@ -20,37 +20,37 @@ def table_overview(
 
 
 def course_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean rating and completion of each course among those who rated it."""
+    """Per course, how its raters scored it and how far they got."""
     shop = Shop(spark, data_dir)
     return profiling.course_quality(shop.assessments, shop.courses)
 
 
 def signups_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count new accounts per joining quarter."""
+    """The growth of the customer base, as accounts opened in each quarter."""
     return profiling.signups_by_quarter(Shop(spark, data_dir).customers)
 
 
 def purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise all purchases: buyers, orders, mean order value and date range."""
+    """One row on the size of the business: buyers, orders, order value and the period covered."""
     return profiling.purchase_summary(Shop(spark, data_dir).purchases)
 
 
 def course_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank course titles from most to least bought."""
+    """The best-seller list, with equal sales sharing a rank."""
     shop = Shop(spark, data_dir)
     return profiling.course_popularity(shop.purchases, shop.courses)
 
 
 def describe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the spread of completion rates and ratings."""
+    """Exact summary statistics of completion and rating, to check them before setting thresholds."""
     return profiling.describe_scores(Shop(spark, data_dir).assessments)
 
 
 def completion_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count completed and incomplete courses."""
+    """How many assessments have a completion date and how many do not."""
     return profiling.completion_status(Shop(spark, data_dir).assessments)
 
 
 def course_economics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the catalogue with the profit per sale and the margin."""
+    """What one sale of each course earns, as an amount and as a share of its price."""
     return profiling.course_economics(Shop(spark, data_dir).courses)

@@ -18,7 +18,7 @@ from learnscope.sources.storage import materialize
 
 
 def data_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check dates, nulls and orphaned records, and report the findings with the basic profiles.
+    """Run all ten data checks, so that faults are known before anyone trusts the segments.
 
     Writes the report, the offending rows and four profiles. Findings stop nothing.
     """
@@ -32,36 +32,36 @@ def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logins_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the study sessions dated before the customer joined."""
+    """One row per login that is older than its account, a sign of a wrong date on either."""
     shop = Shop(spark, data_dir)
     return validation.logins_before_joining(shop.customers, shop.logins)
 
 
 def completions_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the course completions dated before a purchase of that course."""
+    """One row per purchase and assessment in which the course was finished before it was bought."""
     shop = Shop(spark, data_dir)
     return validation.completions_before_purchase(shop.purchases, shop.assessments)
 
 
 def orphan_logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the study sessions on a course that the customer never bought."""
+    """One row per login that no purchase accounts for: free access, or a broken id."""
     shop = Shop(spark, data_dir)
     return validation.orphans(shop.logins, shop.purchases, "login_id")
 
 
 def orphan_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the progress records for a course that the customer never bought."""
+    """One row per assessment that no purchase accounts for."""
     shop = Shop(spark, data_dir)
     return validation.orphans(shop.assessments, shop.purchases, "assessment_id")
 
 
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check what the analysis takes for granted: unique keys and references that exist."""
+    """Count repeated keys and dangling ids per table, since joins would multiply or lose them."""
     return validation.key_integrity_audit(Shop(spark, data_dir).tables())
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the three fact tables into clean tables and a quarantine, and list what was set aside.
+    """Make clean copies of the fact tables, and list each row left out with its reason.
 
     Writes ``clean/``, ``quarantine/`` and a reconciliation, and fails if a row went missing.
     """

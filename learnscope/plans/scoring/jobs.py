@@ -20,7 +20,7 @@ from learnscope.sources.shop import Shop
 def rfm_scoring(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Score every buyer from 1 to 5 on recency, frequency and spend, and add the scores up.
+    """Rate each buyer on how recently, how often and how much they buy; the sum runs from 3 to 15.
 
     Writes one table per score and the combined scores, highest first.
     """
@@ -48,35 +48,35 @@ def monetary_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_rfm(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Score buyers separately within each course category."""
+    """RFM scores against the other buyers of the same category, to find each subject's best."""
     shop = Shop(spark, data_dir)
     sales = measures.with_course(shop.purchases, shop.courses)
     return rfm.rfm_scores(sales, as_of, by=["course_category"])
 
 
 def rfm_grid(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Map customers and spend over all combinations of the three scores."""
+    """Where buyers and money sit among the 125 score combinations, for a heat map."""
     return segment_reports.rfm_grid(rfm.rfm_scores(Shop(spark, data_dir).purchases, as_of))
 
 
 def learning_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each customer's mean course completion and mean rating."""
+    """Per customer, how far they get in their courses and how they rate them."""
     return behavior.learning_behavior(Shop(spark, data_dir).assessments)
 
 
 def session_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each customer's session lengths with the usual length for the same courses."""
+    """Per customer, their sessions and whether these run longer (over 1) than is usual there."""
     return behavior.session_engagement(Shop(spark, data_dir).logins)
 
 
 def session_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each customer's early and late session lengths, to reveal fading engagement."""
+    """Mean session length in the first and the second half of each customer's sessions."""
     trend = behavior.session_trend(Shop(spark, data_dir).logins)
     return trend.select("customer_id", "early_avg_duration", "late_avg_duration")
 
 
 def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the ratings of each customer's early and late purchases, to reveal discontent."""
+    """Mean rating of the first and the second half of each customer's purchases."""
     shop = Shop(spark, data_dir)
     trend = behavior.rating_trend(shop.purchases, shop.assessments)
     return trend.select("customer_id", "early_avg_rating", "late_avg_rating")
@@ -85,7 +85,7 @@ def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_customers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Enrich each buyer's RFM scores with their behaviour and assign one of six segments.
+    """Place every buyer in one of six segments, with the scores and behaviour that decided it.
 
     Writes the segmentation table that the reports read, and exports it as CSV.
     """
@@ -102,7 +102,7 @@ def segment_distribution(
     as_of: date = DEFAULT_AS_OF,
     segments_dir: str | None = None,
 ) -> DataFrame:
-    """Report the size and share of each segment, and export them as CSV."""
+    """How the buyers divide among the segments; also exported as CSV."""
     segmentation = segmentation_of(Shop(spark, data_dir), as_of, segments_dir)
     out = Output.at(spark, out_dir, "segment_distribution")
     return out.export("segment_distribution", segments.segment_distribution(segmentation))
@@ -111,13 +111,13 @@ def segment_distribution(
 def segment_threshold_sweep(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, segments_dir: str | None = None
 ) -> DataFrame:
-    """Show how segment sizes respond when the hand-set thresholds are moved."""
+    """Segment sizes under 27 nearby rule settings, to see how much the chosen ones matter."""
     return sensitivity.threshold_sweep(segmentation_of(Shop(spark, data_dir), as_of, segments_dir))
 
 
 def segment_tie_sensitivity(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, segments_dir: str | None = None
 ) -> DataFrame:
-    """Find the customers whose segment rests on how ties in the frequency quintiles were broken."""
+    """Per buyer, how many segments they could have had if equal purchase counts had tiled otherwise."""
     shop = Shop(spark, data_dir)
     return sensitivity.tie_sensitivity(segmentation_of(shop, as_of, segments_dir), shop.purchases)

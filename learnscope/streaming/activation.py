@@ -30,7 +30,6 @@ class PurchaseActivation:
             out,
             "state/timeline",
             "customer_id string, course_id string, day date, purchase_id string, login_id string",
-            lambda rows: rows,
         )
         self._activation = BatchTable(
             out,

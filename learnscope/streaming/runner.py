@@ -26,6 +26,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     files = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
     # As a pattern, the path may be a single file as well as a folder.
     path = f"{data_dir}/{{{name}.parquet}}"
+    # By default Spark would skip a file that is dated a week before the newest one.
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files, maxFileAge="36500d")
     return reader.parquet(path, recursiveFileLookup=True)
 

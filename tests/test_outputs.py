@@ -9,7 +9,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from learnscope import Shop
 from learnscope.plans.dashboards import jobs as dashboards
 from learnscope.plans.ingestion import jobs as ingestion
 from learnscope.plans.lifecycle import jobs as lifecycle

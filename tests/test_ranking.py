@@ -38,7 +38,7 @@ def test_positions_and_running_weights_equal_a_window(spark, as_if_large, entrie
     )
     assert_same_rows(
         with_weight_before(rows, "weight", order, ["team"]),
-        rows.select("*", F.sum("weight").over(ordered) - F.col("weight")),
+        rows.select("*", F.sum("weight").over(ordered) - F.col("weight"), F.sum("weight").over(team)),
     )
 
 
