@@ -1,4 +1,4 @@
-"""Study activity over time. Windows by customer only ever see one row per day or month."""
+"""Study activity over time."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from learnscope.functions.dates import months_from
 from learnscope.functions.exact import ratio
 from learnscope.operators.frames import stack
 from learnscope.operators.periods import by_month, fill_days, fill_months, with_previous_month
-from learnscope.operators.skew import per_customer
+from learnscope.operators.skew import condense_hot, per_customer
 from learnscope.sources.schemas import ENROLMENT
 
 
@@ -62,58 +62,52 @@ def rolling_active_learners(logins: DataFrame, spans: Sequence[int] = (1, 7, 30)
     the shortest span over that for the longest.
     """
     names = {span: f"active_{span}d" for span in sorted(spans)}
-
-    def pauses_of(days: DataFrame) -> DataFrame:
-        next_day = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
-        pause = F.least(F.datediff(next_day, "day"), F.lit(max(spans)))
-        return days.distinct().select("day", pause.alias("pause"))
-
-    pauses = per_customer(study_days(logins), pauses_of).groupBy("day", "pause").count()
+    next_day = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    pauses = (
+        condense_hot(study_days(logins), lambda days: days.distinct())
+        .select("day", F.least(F.datediff(next_day, "day"), F.lit(max(spans))).alias("pause"))
+        .groupBy("day", "pause")
+        .count()
+    )
+    entry_and_exit = "stack(2, day, count, day + least(pause, span), -count) AS (day, change)"
+    per_span = [f"sum(IF(span = {span}, change, 0)) AS {name}" for span, name in names.items()]
     changes = (
         pauses.withColumn("span", F.explode(F.lit(list(names))))
-        .selectExpr(
-            "span", "stack(2, day, count, date_add(day, least(pause, span)), -count) AS (day, change)"
-        )
+        .selectExpr("span", entry_and_exit)
         .groupBy("day")
-        .agg(
-            F.expr("max(change > 0) AS has_login"),
-            *(F.expr(f"sum(IF(span = {span}, change, 0)) AS {name}") for span, name in names.items()),
-        )
+        .agg(F.expr("max(change > 0) AS has_login"), *map(F.expr, per_span))
     )
-    so_far = Window.orderBy("day")
     last_day = F.max(F.when(F.col("has_login"), F.col("day"))).over(Window.partitionBy())
+    stickiness = ratio(names[min(spans)], names[max(spans)])
     return (
         fill_days(changes)
-        .withColumns({name: F.sum(name).over(so_far) for name in names.values()})
+        .withColumns({name: F.sum(name).over(Window.orderBy("day")) for name in names.values()})
         .withColumn("last_day", last_day)
         .where("day <= last_day")
-        .select("day", *names.values(), ratio(names[min(spans)], names[max(spans)]).alias("stickiness"))
+        .select("day", *names.values(), stickiness.alias("stickiness"))
     )
 
 
 def study_streaks(logins: DataFrame) -> DataFrame:
     """Each learner's active days, runs of consecutive days, longest run and longest break."""
-
-    def streaks_of(days: DataFrame) -> DataFrame:
-        history = Window.partitionBy("customer_id").orderBy("day")
-        start = F.expr("max(IF(days_off = 0, NULL, day))").over(history)
-        # Longer streaks first, and among equally long ones the earliest.
-        merit = "datediff(day, start) * 4294967296L - unix_date(start)"
-        return (
-            days.distinct()
-            .withColumn("days_off", F.datediff("day", F.lag("day").over(history)) - 1)
-            .withColumn("start", start)
-            .groupBy("customer_id")
-            .agg(
-                F.count("*").alias("active_days"),
-                F.expr("count_if(day = start) AS streaks"),
-                F.expr("max(datediff(day, start)) + 1 AS longest_streak"),
-                F.expr(f"max_by(start, {merit}) AS longest_streak_start"),
-                F.expr("coalesce(max(days_off), 0) AS longest_break"),
-            )
+    history = Window.partitionBy("customer_id").orderBy("day")
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Longer streaks first, and among equally long ones the earliest.
+    merit = "datediff(day, start) * 4294967296L - unix_date(start)"
+    return (
+        condense_hot(study_days(logins), lambda days: days.distinct())
+        .withColumn("days_off", F.datediff("day", F.lag("day").over(history)) - 1)
+        .where("days_off IS NULL OR days_off >= 0")
+        .withColumn("start", F.expr("max(IF(days_off = 0, NULL, day))").over(so_far))
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("active_days"),
+            F.expr("count_if(day = start) AS streaks"),
+            F.expr("max(datediff(day, start)) + 1 AS longest_streak"),
+            F.expr(f"max_by(start, {merit}) AS longest_streak_start"),
+            F.expr("coalesce(max(days_off), 0) AS longest_break"),
         )
-
-    return per_customer(study_days(logins), streaks_of)
+    )
 
 
 def course_funnel(

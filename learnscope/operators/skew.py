@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnscope.operators.frames import join_null_safe
+from learnscope.operators.frames import join_null_safe, stack
 from learnscope.sources.storage import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.learnscope.hotKeyRows"
@@ -56,6 +56,17 @@ def per_customer(rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -
     return ordinary.unionByName(summarize(rows.where(is_hot)))
 
 
+def condense_hot(rows: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Make rows safe for a window by customer, by condensing those of hot customers, say per day.
+
+    Ordinary customers have about one row a day anyway, so aggregating theirs would only cost time.
+    """
+    is_hot = find_hot_keys(rows, ["customer_id"])
+    if is_hot is None:
+        return rows
+    return stack([rows.where(~is_hot), condense(rows.where(is_hot))])
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, null_is_key: bool = False
 ) -> DataFrame:
@@ -66,7 +77,9 @@ def join_lookup(
     """
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        return join_null_safe(left, right, on, how) if null_is_key else left.join(right, list(on), how)
+        if null_is_key:
+            return join_null_safe(left, right, on, how)
+        return left.join(right, list(on), how)
 
     is_hot = find_hot_keys(facts, on)
     if is_hot is None:

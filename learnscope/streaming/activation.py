@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnscope.operators.frames import stack
-from learnscope.operators.skew import join_lookup, per_customer
+from learnscope.operators.skew import condense_hot, join_lookup
 from learnscope.sources.output import Output
 from learnscope.sources.schemas import ENROLMENT
 from learnscope.streaming.batch_table import BatchTable
@@ -21,7 +21,7 @@ class PurchaseActivation:
     """The table ``purchase_activation``; a batch reworks only the enrolments that it touches.
 
     Spark's own stream-stream join would keep all logins of an enrolment in one task's state. Here
-    each login enters a timeline once, and is counted per day before it meets the purchases.
+    purchases and logins share a timeline, in which those of hot customers are counted per day.
     """
 
     def __init__(self, out: Output, days: int = ACTIVATION_DAYS) -> None:
@@ -46,10 +46,10 @@ class PurchaseActivation:
         sessions = logins.dropna().distinct().join(resent, "login_id", "left_anti")
         fresh = self._timeline.append(stack([bought, sessions]), batch_id)
 
-        earlier = self._timeline.earlier_rows_for(fresh.dropna(subset=ENROLMENT), ENROLMENT, batch_id)
-        timeline = fresh.unionByName(earlier)
+        touched = fresh.dropna(subset=ENROLMENT)
+        timeline = fresh.unionByName(self._timeline.earlier_rows_for(touched, ENROLMENT, batch_id))
         purchases = timeline.where("purchase_id IS NOT NULL")
-        ahead = per_customer(timeline.dropna(subset=_ENROLMENT_DAY), self._look_ahead)
+        ahead = self._look_ahead(timeline.dropna(subset=_ENROLMENT_DAY))
         activation = join_lookup(purchases, ahead, _ENROLMENT_DAY, "left").selectExpr(
             "purchase_id",
             "coalesce(sessions, 0) AS sessions",
@@ -63,20 +63,29 @@ class PurchaseActivation:
         return self._activation.current()
 
     def _look_ahead(self, timeline: DataFrame) -> DataFrame:
-        """For each day with a purchase, the sessions from then until the period ends."""
-        days = timeline.groupBy(*_ENROLMENT_DAY).agg(
-            F.count("login_id").alias("studied"), F.count("purchase_id").alias("bought")
+        """For each day with a purchase, the sessions from then until the period ends.
+
+        Going back in time, they are the difference of two running sums, which takes a single sweep.
+        """
+        marks = timeline.selectExpr(
+            *_ENROLMENT_DAY, "login_id IS NULL AS bought", "int(login_id IS NOT NULL) AS studied"
         )
-        period = Window.partitionBy(*ENROLMENT).orderBy(F.unix_date("day")).rangeBetween(0, self._days)
+        per_day = F.sum("studied").alias("studied")
+        backwards = Window.partitionBy(*ENROLMENT).orderBy("days_back")
+        from_day = backwards.rangeBetween(Window.unboundedPreceding, 0)
+        after_period = backwards.rangeBetween(Window.unboundedPreceding, -self._days - 1)
+        too_late = F.coalesce(F.sum("studied").over(after_period), F.lit(0))
+        sessions = F.sum("studied").over(from_day) - too_late
+        next_login = F.expr("min(IF(bought, NULL, day))").over(from_day)
         return (
-            days.withColumns(
-                {
-                    "sessions": F.sum("studied").over(period),
-                    "first_login_date": F.expr("min(IF(studied > 0, day, NULL))").over(period),
-                }
+            condense_hot(marks, lambda rows: rows.groupBy(*_ENROLMENT_DAY, "bought").agg(per_day))
+            .withColumn("days_back", -F.unix_date("day"))
+            .withColumns({"sessions": sessions, "next_login": next_login})
+            .where("bought")
+            .selectExpr(
+                *_ENROLMENT_DAY, "sessions", "IF(sessions > 0, next_login, NULL) AS first_login_date"
             )
-            .where("bought > 0")
-            .drop("studied", "bought")
+            .distinct()
         )
 
 
