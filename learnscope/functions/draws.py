@@ -14,7 +14,7 @@ _STEPS = 2**52
 
 
 class Draws:
-    """Independent draws for each combination of key values; ``purpose`` tells a row's draws apart."""
+    """Independent draws for each value of the keys; ``purpose`` tells a row's draws apart."""
 
     def __init__(self, seed: int, *keys: Column | str) -> None:
         self._seed = seed
@@ -25,12 +25,12 @@ class Draws:
         return low + (high - low) * (F.pmod(self._hash(purpose), _STEPS) + 0.5) / _STEPS
 
     def integer(self, purpose: str, low: Column | int, high: Column) -> Column:
-        """A whole number from ``low`` to ``high``, both included; ``low`` if that range is empty."""
+        """A whole number from ``low`` to ``high``, both included; ``low`` if there is none."""
         choices = F.greatest(high - low + 1, F.lit(1))
         return (low + F.pmod(self._hash(purpose), choices)).cast("int")
 
     def day(self, purpose: str, first: Column, last: Column) -> Column:
-        """A day from ``first`` to ``last``, both included; ``first`` if that range is empty."""
+        """A day from ``first`` to ``last``, both included; ``first`` if there is none."""
         return F.date_add(first, self.integer(purpose, 0, F.datediff(last, first)))
 
     def normal(self, purpose: str, mean: Column, deviation: Column) -> Column:

@@ -1,6 +1,6 @@
 """Arithmetic that stays exact, because segment thresholds are tested on rounded means.
 
-The mean of 0.52 and 0.57 is 0.545. Doubles round that to 0.54, which would turn a Loyal customer
+The mean of 0.52 and 0.57 is 0.545. In doubles that ends as 0.54, which would turn a Loyal customer
 into a Collector, so means are kept as an integer sum and a count for as long as possible.
 """
 
@@ -66,7 +66,7 @@ def ratio(dividend: Column | str, divisor: Column | str) -> Column:
 
 
 def decimal_mean(column: str) -> Column:
-    """Aggregate: the unrounded mean of a decimal column, which ``avg`` would cut to a few places."""
+    """Aggregate: the unrounded mean of a decimal column; ``avg`` keeps only a few places."""
     return ratio(F.sum(hundredths(column)), F.count(column) * 100)
 
 

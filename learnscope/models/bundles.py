@@ -33,13 +33,15 @@ def frequent_bundles(
         .where("size(items) >= 2")
     )
     support = F.col("buyers") / everyone
+    by_chance = F.product(F.col("count") / everyone)
     return (
         _frequent_sets(baskets, needed)
         .where("size(items) >= 2")
-        .selectExpr("array_sort(items) AS course_ids", "freq AS buyers", "explode(items) AS course_id")
+        .selectExpr("array_sort(items) AS course_ids", "freq AS buyers")
+        .withColumn("course_id", F.explode("course_ids"))
         .join(singles, "course_id")
         .groupBy("course_ids", "buyers")
-        .agg(support.alias("support"), (support / F.product(F.col("count") / everyone)).alias("lift"))
+        .agg(support.alias("support"), (support / by_chance).alias("lift"))
     )
 
 
@@ -47,5 +49,5 @@ def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
     available = baskets.count()
     if available < needed:
         return literal_rows(baskets.sparkSession, [], "items array<string>, freq long")
-    # FP-growth rounds its share up to a count; half a basket less makes that exactly ``needed``.
+    # FP-growth takes the ceiling of share * baskets; half a basket less makes that ``needed``.
     return FPGrowth(minSupport=(needed - 0.5) / available).fit(baskets).freqItemsets

@@ -29,7 +29,8 @@ _LAPSE_FEATURES = (
     "ln(1 + coalesce(days_since_login, days_as_buyer))",
     "ln(purchases)",
     "ln(buying_months)",
-    *(f"ln(1 + {figure}_{months}m)" for figure in ("purchases", "logins") for months in _RECENT_MONTHS),
+    *(f"ln(1 + purchases_{months}m)" for months in _RECENT_MONTHS),
+    *(f"ln(1 + logins_{months}m)" for months in _RECENT_MONTHS),
 )
 
 # Spend stays linear in past purchases and spend, so that a team account's forecast grows with it.
@@ -70,7 +71,8 @@ def forecast_spend(purchases: DataFrame, logins: DataFrame, cutoff: date) -> Dat
     Frequent buyers vary more, so they weigh less in the fit.
     """
     training, present = _training_and_present(purchases, logins, cutoff, months=6)
-    spend = regression.fit_amount(training, _SPEND_FEATURES, "next_spend", "1 / (2 + purchases_12m)")
+    weight = "1 / (2 + purchases_12m)"
+    spend = regression.fit_amount(training, _SPEND_FEATURES, "next_spend", weight)
     return _with_actuals(present, purchases, cutoff, months=6).select(
         "customer_id",
         F.col("spend_6m").cast(MONEY).alias("previous_spend"),
@@ -95,7 +97,8 @@ def _training_and_present(
     if cutoff != month_end(cutoff):
         raise ValueError(f"the cutoff must be the last day of a month, not {cutoff}")
     activity = _monthly_activity(
-        purchases.where(F.col("purchase_date") <= cutoff), logins.where(F.col("login_date") <= cutoff)
+        purchases.where(F.col("purchase_date") <= cutoff),
+        logins.where(F.col("login_date") <= cutoff),
     )
     cutoffs = [month_end(cutoff, -months * back) for back in range(_TRAINING_PERIODS + 1)]
     histories = materialize(_buyer_histories(activity, cutoffs, months))
@@ -119,7 +122,7 @@ def _monthly_activity(purchases: DataFrame, logins: DataFrame) -> DataFrame:
 
 
 def _buyer_histories(activity: DataFrame, cutoffs: Sequence[date], months: int) -> DataFrame:
-    """Per cutoff and buyer by then: their past, and their purchases and spend in the next months."""
+    """Per cutoff and buyer by then: their past, and what they bought in the next months."""
 
     def total(figure: str, newest: int, oldest: int) -> str:
         return f"coalesce(sum({figure}) FILTER (WHERE age BETWEEN {newest} AND {oldest}), 0)"

@@ -38,7 +38,8 @@ def predict_completion(
     enrolments = materialize(_enrolments(purchases, assessments, split))
     course_records = materialize(
         enrolments.groupBy("course_id").agg(
-            F.expr("sum(own_record) AS course_record"), F.expr("sum(abs(own_record)) AS course_trials")
+            F.expr("sum(own_record) AS course_record"),
+            F.expr("sum(abs(own_record)) AS course_trials"),
         )
     )
     studied = enrolments.join(_early_study(logins, enrolments), ENROLMENT, "left").fillna(0)
@@ -63,7 +64,10 @@ def _enrolments(purchases: DataFrame, assessments: DataFrame, split: date) -> Da
     customer = Window.partitionBy("customer_id")
     return (
         events.groupBy(*ENROLMENT)
-        .agg(F.min("purchase_date").alias("start"), F.expr("count(completion_date) > 0 AS completed"))
+        .agg(
+            F.min("purchase_date").alias("start"),
+            F.expr("count(completion_date) > 0 AS completed"),
+        )
         .where("start IS NOT NULL")
         .withColumn("own_record", outcome)
         .withColumn("customer_record", F.sum("own_record").over(customer))

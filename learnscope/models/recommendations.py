@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnscope.operators.frames import stack
@@ -61,9 +61,8 @@ def recommend_courses(
         )
         .where("score IS NOT NULL")
     )
-    best_first = Window.partitionBy("customer_id", "predictor").orderBy(F.desc("score"), "course_id")
     return (
-        options.withColumn("position", F.row_number().over(best_first))
+        options.withColumn("position", _place_by_score("customer_id", "predictor"))
         .where(F.col("position") <= size)
         .select("predictor", "customer_id", "position", "course_id", "score", "bought_later")
     )
@@ -76,6 +75,10 @@ def recommendation_hits(lists: DataFrame) -> DataFrame:
     )
 
 
+def _place_by_score(*within: str) -> Column:
+    return F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("score"), "course_id"))
+
+
 def _smoothed(taken: str, steps: str) -> str:
     return f"({taken} + {_PRIOR_STEPS} * popularity) / ({steps} + {_PRIOR_STEPS})"
 
@@ -106,13 +109,12 @@ def _best_sellers(owned: DataFrame, courses: DataFrame) -> DataFrame:
 
 def _successors(owned: DataFrame, best_sellers: DataFrame) -> DataFrame:
     """The courses seen to follow each ``latest`` course, placed by score."""
-    after_course = Window.partitionBy("latest")
     return (
         owned.selectExpr("course_id AS latest", "next_course AS course_id")
         .groupBy("latest", "course_id")
         .agg(F.count("*").alias("taken"))
         .join(best_sellers.drop("place"), "course_id")
-        .withColumn("steps", F.sum("taken").over(after_course))
+        .withColumn("steps", F.sum("taken").over(Window.partitionBy("latest")))
         .withColumn("score", F.expr(_smoothed("taken", "steps")))
-        .withColumn("place", F.row_number().over(after_course.orderBy(F.desc("score"), "course_id")))
+        .withColumn("place", _place_by_score("latest"))
     )

@@ -47,17 +47,19 @@ def _fit_linear_part(
     regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, weightCol="weight")
     with cached(examples):
         model = regression.fit(examples)
-    terms = (value * float(slope) for value, slope in zip(inputs, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+    # The last digits depend on the order in which tasks finish; without them reruns agree exactly.
+    intercept, *slopes = (round(float(c), 8) for c in (model.intercept, *model.coefficients))
+    return sum((value * slope for value, slope in zip(inputs, slopes)), F.lit(intercept))
 
 
 def ranking_quality(rows: DataFrame, outcome: str, predictors: Mapping[str, str]) -> DataFrame:
-    """The exact area under the ROC curve of each named predictor; null unless both outcomes occur."""
+    """The exact area under each predictor's ROC curve; null unless both outcomes occur."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
     has_both = rows.select(outcome).distinct().count() == 2
 
     def measure(name: str) -> tuple[str, float | None]:
-        scored = rows.selectExpr(f"double({outcome}) AS label", f"double({predictors[name]}) AS score")
+        score = predictors[name]
+        scored = rows.selectExpr(f"double({outcome}) AS label", f"double({score}) AS score")
         return name, evaluator.copy().evaluate(scored) if has_both else None
 
     areas = in_parallel(rows.sparkSession, *(partial(measure, name) for name in predictors))

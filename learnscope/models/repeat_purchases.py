@@ -108,7 +108,8 @@ def predict(histories: DataFrame, parameters: Parameters, days: int = 90) -> Dat
 
     @F.pandas_udf("double")
     def if_active(frequency: pd.Series, age: pd.Series) -> pd.Series:
-        return pd.Series(_expected_if_active(frequency.to_numpy(), age.to_numpy(), parameters, days))
+        expected = _expected_if_active(frequency.to_numpy(), age.to_numpy(), parameters, days)
+        return pd.Series(expected)
 
     return histories.select(
         "*",
@@ -151,7 +152,7 @@ def _log_likelihood(
 
 
 def _newton_step(values: np.ndarray) -> np.ndarray:
-    """An uphill step from the values on ``_STENCIL``, also where the surface is flat or not concave."""
+    """An uphill step from the values on ``_STENCIL``, even where they are not concave."""
     up, down = np.split(values[1:], 2)
     slopes = dict(zip(_AXIS_PAIRS, (up - down) / (2 * _NUDGE)))
     bends = dict(zip(_AXIS_PAIRS, (up + down - 2 * values[0]) / _NUDGE**2))
@@ -166,7 +167,7 @@ def _newton_step(values: np.ndarray) -> np.ndarray:
 def _expected_if_active(
     repeats: np.ndarray, age: np.ndarray, parameters: Parameters, days: int
 ) -> np.ndarray:
-    """Sum, over k, the chance that a k-th purchase falls due and the customer has not lapsed before.
+    """Sum, over k, the chance that a k-th purchase falls due before the customer lapses.
 
     The count that falls due is negative binomial. Unlike the usual hypergeometric formula, this
     series has only positive terms and no pole at a = 1.

@@ -51,7 +51,7 @@ def monthly_learner_flow(logins: DataFrame) -> DataFrame:
     )
     counts = [name for name in months.columns if name not in ("month", "avg_duration")]
     series = with_previous_month(fill_months(months).fillna(0, counts), {"was_active": "active"})
-    return series.select(*months.columns, F.expr("coalesce(was_active, 0) - retained AS fell_silent"))
+    return series.selectExpr(*months.columns, "coalesce(was_active, 0) - retained AS fell_silent")
 
 
 def rolling_active_learners(logins: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
@@ -141,7 +141,7 @@ def course_funnel(
             F.count_if("started").alias("started"),
             F.count_if("completed").alias("completed"),
             F.expr("count_if(completed AND rated) AS rated"),
-            F.expr("median(days) FILTER (WHERE completed AND days >= 0) AS median_days_to_complete"),
+            F.expr("median(IF(completed AND days >= 0, days, NULL)) AS median_days_to_complete"),
         )
     )
     funnel = courses.select("course_id").join(steps, "course_id", "left")

@@ -51,7 +51,7 @@ def cohort_retention(customers: DataFrame, purchases: DataFrame, logins: DataFra
 
 
 def cohort_lifetime_profit(purchases: DataFrame, courses: DataFrame) -> DataFrame:
-    """Per month of first purchase and month since, the profit made and its running sum per buyer."""
+    """Per month of first purchase and month since, the profit and its running sum per buyer."""
     known = by_month(purchases.where("customer_id IS NOT NULL"), "purchase_date")
     cells = (
         measures.with_course(known, courses)

@@ -29,7 +29,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than cores before costly work; a larger one stays as it is."""
+    """Before costly work, spread out a scan if it would leave most cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores // 2 else rows
 
@@ -49,7 +49,7 @@ def join_null_safe(
 
 
 def sharing_a_key(history: DataFrame, recent: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a long ``history`` whose key, null or not, occurs in the far fewer ``recent`` rows.
+    """The rows of a long ``history`` whose key, null or not, occurs in the ``recent`` rows.
 
     The recent keys may be too many to broadcast, so their hashes are first packed into a bit set of
     fixed size. That is broadcast, and only the history rows that it lets through are shuffled.

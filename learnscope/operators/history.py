@@ -78,7 +78,7 @@ def segment_periods(snapshots: DataFrame) -> DataFrame:
 def merge_snapshots(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Extend ``segment_periods`` by later snapshots, closing the periods whose segment changed.
 
-    Closed periods pass through without a shuffle. Merging the latest snapshot again changes nothing.
+    Closed periods are not shuffled. Merging the latest snapshot again changes nothing.
     """
     opened = history.where("is_current").selectExpr("customer_id", "valid_from AS as_of", "segment")
     continued = segment_periods(opened.unionByName(snapshots.select(*opened.columns)))

@@ -88,7 +88,7 @@ def merge_buyer_sales(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def sales_and_buyer_measures(buyers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``sales_measures`` and ``buyer_measures`` together, from ``buyer_sales`` of the same groups."""
+    """``sales_measures`` and ``buyer_measures`` from the ``buyer_sales`` of the same groups."""
     purchases = F.expr("coalesce(sum(purchases), 0)")
     sales = _sales_figures(F.sum("revenue"), F.sum("cost"), purchases)
     return buyers.groupBy(*by).agg(*sales, *_buyer_figures())

@@ -60,6 +60,6 @@ def _fill(series: DataFrame, key: str, until: Column, steps: Column) -> DataFram
 def with_previous_month(
     series: DataFrame, columns: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the value a month earlier of each of ``columns`` (new name: source) to a gap-free series."""
+    """Add last month's value of each of ``columns`` (new name: source) to a gap-free series."""
     in_time = Window.partitionBy(*by).orderBy("month")
-    return series.withColumns({name: F.lag(source).over(in_time) for name, source in columns.items()})
+    return series.withColumns({name: F.lag(columns[name]).over(in_time) for name in columns})

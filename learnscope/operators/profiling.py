@@ -62,8 +62,8 @@ def course_popularity(purchases: DataFrame, courses: DataFrame) -> DataFrame:
         .groupBy("course_name", "course_category")
         .agg(F.sum("count").alias(sales))
     )
-    titles_ahead = sum_before("count", Window.orderBy(F.desc(sales)))
-    ranks = titles.groupBy(sales).count().select(sales, (titles_ahead + 1).cast("int").alias("rank"))
+    rank = sum_before("count", Window.orderBy(F.desc(sales))) + 1
+    ranks = titles.groupBy(sales).count().select(sales, rank.cast("int").alias("rank"))
     return titles.join(ranks, sales).select(*titles.columns, "rank").orderBy("rank")
 
 
@@ -162,7 +162,7 @@ def describe_scores(assessments: DataFrame) -> DataFrame:
     return both.join(sums, "column_name", "left").select(
         "column_name",
         F.coalesce("count", F.lit(0)).alias("count"),
-        *(exact.from_hundredths(value, "decimal(5,2)").alias(name) for name, value in figures.items()),
+        *(exact.from_hundredths(figures[name], "decimal(5,2)").alias(name) for name in figures),
     )
 
 

@@ -1,7 +1,7 @@
 """Enforcing the validation rules: which fact rows are kept and which are set aside, and why.
 
-Each ``screen_*`` function returns the table's distinct rows with a ``reason``, null for a sound row,
-and ``copies``, the number of input rows that the row sets aside.
+Each ``screen_*`` function returns the table's distinct rows with a ``reason``, null for a sound
+row, and ``copies``, the number of input rows that the row sets aside.
 """
 
 from __future__ import annotations
@@ -79,6 +79,8 @@ def _keeps_one() -> Column:
     return F.expr("reason IS NULL OR reason = 'repeat'")
 
 
-def _screened(rows: DataFrame, columns: list[str], reason: Column, occurrences: Column) -> DataFrame:
+def _screened(
+    rows: DataFrame, columns: list[str], reason: Column, occurrences: Column
+) -> DataFrame:
     copies = occurrences.cast("long") - _keeps_one().cast("long")
     return rows.withColumn("reason", reason).select(*columns, "reason", copies.alias("copies"))

@@ -62,7 +62,8 @@ def with_recency(
 ) -> DataFrame:
     """Add the days from the last purchase to ``as_of``, possibly negative, and their r_score."""
     days = F.datediff(F.lit(as_of), "last_purchase_date")
-    return totals.withColumns({"days_since_last_purchase": days, "r_score": scale.recency_score(days)})
+    score = scale.recency_score(days)
+    return totals.withColumns({"days_since_last_purchase": days, "r_score": score})
 
 
 def with_tiles(

@@ -18,7 +18,7 @@ from learnscope.sources.storage import materialize
 
 
 def platform_kpis(purchases: DataFrame, courses: DataFrame, assessments: DataFrame) -> DataFrame:
-    """One row of headline figures. Months in which nobody returns are left out of the monthly mean."""
+    """One row of headline figures. The monthly mean skips months in which nobody returns."""
     buyers = measures.buyer_sales(measures.with_course(purchases, courses))
     months = measures.buyer_measures(by_month(purchases, "purchase_date"), ["month"])
     figures = [
@@ -52,7 +52,8 @@ def monthly_vs_target(
 def monthly_retention(purchases: DataFrame) -> DataFrame:
     """One-time and returning buyers per month, and how the repeat rate moved, in points."""
     months = measures.buyer_measures(by_month(purchases, "purchase_date"), ["month"])
-    previous = {f"previous_month_{name}": name for name in ("new_customers", "repeat_purchase_rate")}
+    tracked = ("new_customers", "repeat_purchase_rate")
+    previous = {f"previous_month_{name}": name for name in tracked}
     change = F.expr("100 * (repeat_purchase_rate - previous_month_repeat_purchase_rate)")
     return with_previous_month(fill_months(months), previous).withColumn("change_points", change)
 
@@ -99,7 +100,8 @@ def top_courses_by_rating(assessments: DataFrame, courses: DataFrame, size: int
 def _leaders(courses: DataFrame, best_first: Column, size: int) -> DataFrame:
     """Only the rows that survive the top-k are numbered."""
     position = F.row_number().over(Window.orderBy(best_first, "course_id"))
-    return courses.orderBy(best_first, "course_id").limit(size).select(position.alias("position"), "*")
+    leaders = courses.orderBy(best_first, "course_id").limit(size)
+    return leaders.select(position.alias("position"), "*")
 
 
 def profit_by_category(purchases: DataFrame, courses: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def profit_by_category(purchases: DataFrame, courses: DataFrame) -> DataFrame:
 
 
 def profit_concentration(purchases: DataFrame, courses: DataFrame, runs: int = 100) -> DataFrame:
-    """Buyers cut into equal runs from the most profitable down, with the running share of profit."""
+    """Buyers in equal runs from the most profitable down, with the running share of profit."""
     buyers = (
         measures.with_course(purchases.where("customer_id IS NOT NULL"), courses)
         .groupBy("customer_id")

@@ -71,6 +71,7 @@ class SegmentRules:
             & (completion >= self.champion_completion)
             & (F.col("engagement_ratio") >= self.champion_engagement)
         )
+        # A frequent buyer who gets past At Risk is not absent, so Loyal needs no test of recency.
         frequent_buyer = (
             F.when(is_champion, "Champion")
             .when(completion < self.loyal_completion, "Collector")
@@ -86,7 +87,8 @@ STANDARD_RULES = SegmentRules()
 
 def _on_common_denominator(name: str) -> tuple[Column, Column, Column]:
     """The numerators of the early and the late mean, and the denominator that they share."""
-    early_count, late_count = (f"CAST({half}_{name}_count AS DECIMAL(14))" for half in ("early", "late"))
+    early_count = f"CAST(early_{name}_count AS DECIMAL(14))"
+    late_count = f"CAST(late_{name}_count AS DECIMAL(14))"
     return (
         F.expr(f"early_{name}_total * {late_count}"),
         F.expr(f"late_{name}_total * {early_count}"),
@@ -166,5 +168,6 @@ def segment_distribution(segmentation: DataFrame) -> DataFrame:
     """The size and two-place percentage of each segment, largest first."""
     sizes = segmentation.groupBy("segment").agg(F.count("*").alias("segment_count"))
     everyone = F.sum("segment_count").over(Window.partitionBy())
-    share = from_hundredths(divide_half_up(F.col("segment_count") * 10_000, everyone), "decimal(5,2)")
-    return sizes.withColumn("segment_percentage", share).orderBy(F.desc("segment_count"), "segment")
+    basis_points = divide_half_up(F.col("segment_count") * 10_000, everyone)
+    shares = sizes.withColumn("segment_percentage", from_hundredths(basis_points, "decimal(5,2)"))
+    return shares.orderBy(F.desc("segment_count"), "segment")

@@ -48,7 +48,7 @@ def threshold_sweep(
 def tie_sensitivity(
     segmentation: DataFrame, purchases: DataFrame, rules: SegmentRules = STANDARD_RULES
 ) -> DataFrame:
-    """For each customer, the f_scores given to equally frequent buyers and how many segments result."""
+    """Per customer, the f_scores of equally frequent buyers and how many segments they give."""
     outcomes = [
         F.when(F.expr(f"{score} BETWEEN f_low AND f_high"), rules.segment(F.lit(score)))
         for score in range(1, STANDARD_SCALE.tiles + 1)

@@ -19,7 +19,7 @@ _SKETCH_PRECISION = 14
 
 
 def quintile_cuts(totals: DataFrame) -> DataFrame:
-    """One row with the four approximate cut points of frequency and of spend in ``buyer_totals``."""
+    """One row with four approximate cut points each for the frequency and spend of buyers."""
     fifths = [0.2, 0.4, 0.6, 0.8]
     return _one_task_per_core(totals).agg(
         F.percentile_approx("total_purchases", fifths, _RANK_ACCURACY).alias("f_cuts"),
@@ -56,7 +56,8 @@ def learner_sketches(logins: DataFrame) -> DataFrame:
 
 def active_learners(sketches: DataFrame) -> DataFrame:
     """Learners per month, quarter, year and overall, per course and (null) for all courses."""
-    periods = F.array(month_label("month"), quarter_label("month"), year_label("month"), F.lit("all"))
+    labels = [label("month") for label in (month_label, quarter_label, year_label)]
+    periods = F.array(*labels, F.lit("all"))
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupingSets([["period", "course_id"], ["period"]], "period", "course_id")
@@ -67,12 +68,13 @@ def active_learners(sketches: DataFrame) -> DataFrame:
 def session_quantiles(logins: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per course, the shortest session length that covers each percentage of its sessions.
 
-    Lengths are whole minutes, so a histogram is a smaller summary than a quantile sketch, and exact.
+    Lengths are whole minutes, so a histogram is smaller than a quantile sketch, and exact.
     """
-    histogram = logins.where("login_duration IS NOT NULL").groupBy("course_id", "login_duration").count()
+    timed = logins.where("login_duration IS NOT NULL")
+    histogram = timed.groupBy("course_id", "login_duration").count()
     quantiles = [
-        f"max(login_duration) FILTER (WHERE weight_before * 100 < group_size * {percent}) AS p{percent}"
-        for percent in percents
+        f"max(login_duration) FILTER (WHERE weight_before * 100 < group_size * {p}) AS p{p}"
+        for p in percents
     ]
     return (
         with_weight_before(histogram, "count", ["login_duration"], ["course_id"])

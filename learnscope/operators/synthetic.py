@@ -70,7 +70,9 @@ def costs_from_margins(catalogue: DataFrame) -> DataFrame:
     return catalogue.withColumns({"profit_per_sale": profit, "cogs_per_sale": cost})
 
 
-def generate_shop(accounts: DataFrame, courses: DataFrame, scenario: Scenario) -> dict[str, DataFrame]:
+def generate_shop(
+    accounts: DataFrame, courses: DataFrame, scenario: Scenario
+) -> dict[str, DataFrame]:
     """The five base tables for the given customer ids and catalogue."""
     customers = generate_customers(use_all_cores(accounts), courses.count(), scenario)
     purchases = generate_purchases(customers, courses, scenario)
@@ -85,7 +87,7 @@ def generate_shop(accounts: DataFrame, courses: DataFrame, scenario: Scenario) -
 
 
 def generate_customers(accounts: DataFrame, catalogue_size: int, scenario: Scenario) -> DataFrame:
-    """Give each account a profile, a number of purchases, the day of the last and a joining date."""
+    """Give each account a profile, a purchase count, a last purchase day and a joining date."""
     draws = Draws(scenario.seed, "customer_id")
     last_purchase = F.date_sub(F.lit(scenario.end), _within(draws, "days_since_purchase"))
     latest_joining = F.date_sub("last_purchase", "purchase_count")
@@ -105,7 +107,7 @@ def generate_customers(accounts: DataFrame, catalogue_size: int, scenario: Scena
 def generate_purchases(customers: DataFrame, courses: DataFrame, scenario: Scenario) -> DataFrame:
     """Different courses at list price for ``generate_customers``, one of them on the last day.
 
-    Courses may bring their own ``rating_bonus`` and ``completion_bonus``; otherwise these are drawn.
+    Courses may bring a ``rating_bonus`` and a ``completion_bonus``; otherwise these are drawn.
     """
     quality = Draws(scenario.seed, "course_id")
     bonuses = {
@@ -119,13 +121,12 @@ def generate_purchases(customers: DataFrame, courses: DataFrame, scenario: Scena
     any_day = Draws(scenario.seed, "purchase_id").day(
         "purchase", F.date_add("joining_date", 1), F.col("last_purchase")
     )
+    day = F.when(F.col("pick") == final, F.col("last_purchase")).otherwise(any_day)
     return (
         customers.select("*", F.posexplode(_pick_courses(scenario.seed)).alias("pick", "position"))
         .join(catalogue, "position")
         .withColumn("purchase_id", F.expr("concat('P-', customer_id, '-', pick + 1)"))
-        .withColumn(
-            "purchase_date", F.when(F.col("pick") == final, F.col("last_purchase")).otherwise(any_day)
-        )
+        .withColumn("purchase_date", day)
         .withColumn("amount_paid", F.col("course_price"))
     )
 
@@ -133,9 +134,10 @@ def generate_purchases(customers: DataFrame, courses: DataFrame, scenario: Scena
 def generate_logins(purchases: DataFrame, scenario: Scenario) -> DataFrame:
     """Sessions spread over the study period of each of ``generate_purchases``."""
     sessions = _within(Draws(scenario.seed, "purchase_id"), "sessions_per_course")
+    numbers = F.when(sessions > 0, F.sequence(F.lit(1), sessions))
     draws = Draws(scenario.seed, "login_id")
     return (
-        purchases.withColumn("session", F.explode(F.when(sessions > 0, F.sequence(F.lit(1), sessions))))
+        purchases.withColumn("session", F.explode(numbers))
         .withColumn("login_id", F.expr("concat('L', substr(purchase_id, 2), '-', session)"))
         .withColumn("login_date", draws.day("login", F.col("purchase_date"), _study_ends(scenario)))
         .withColumn("login_duration", _within(draws, "session_minutes"))
@@ -144,19 +146,20 @@ def generate_logins(purchases: DataFrame, scenario: Scenario) -> DataFrame:
 
 def generate_assessments(purchases: DataFrame, scenario: Scenario) -> DataFrame:
     """One assessment for each of ``generate_purchases``, shifted by the course's bonuses."""
-    draws = Draws(scenario.seed, "purchase_id")
-    is_finished = draws.uniform("finished") < F.col("profile.completion_chance")
+    draws, profile = Draws(scenario.seed, "purchase_id"), F.col("profile")
+    is_finished = draws.uniform("finished") < profile.completion_chance
     is_rated = draws.uniform("rated") < scenario.rating_chance
     progress = F.when(is_finished, draws.uniform("progress", 0.80, 1.00)).otherwise(
         draws.uniform("progress", 0.02, 0.79)
     )
-    opinion = draws.normal("rating", F.col("profile.rating_mean"), F.col("profile.rating_deviation"))
+    rate = _clamp(progress + F.col("completion_bonus"), 0, 1)
+    opinion = draws.normal("rating", profile.rating_mean, profile.rating_deviation)
     half_stars = _clamp(F.bround(2 * (opinion + F.col("rating_bonus"))), 1, 10)
     finished_on = draws.day("completion", F.date_add("purchase_date", 1), _study_ends(scenario))
     return purchases.withColumns(
         {
             "assessment_id": F.expr("concat('A', substr(purchase_id, 2))"),
-            "completion_rate": _clamp(progress + F.col("completion_bonus"), 0, 1).cast("decimal(3,2)"),
+            "completion_rate": rate.cast("decimal(3,2)"),
             "rating": F.when(is_rated, half_stars / 2).cast("decimal(2,1)"),
             "completion_date": F.when(is_finished, finished_on),
         }
@@ -184,10 +187,12 @@ def _pick_courses(seed: int) -> Column:
 
     def pick(chosen: Column, highest: Column) -> Column:
         drawn = Draws(seed, "customer_id", highest).integer("course", 1, highest)
-        return F.array_append(chosen, F.when(F.array_contains(chosen, drawn), highest).otherwise(drawn))
+        is_taken = F.array_contains(chosen, drawn)
+        return F.array_append(chosen, F.when(is_taken, highest).otherwise(drawn))
 
     limits = F.expr("sequence(catalogue_size - purchase_count + 1, catalogue_size)")
-    return F.when(F.col("purchase_count") > 0, F.aggregate(limits, F.array().cast("array<int>"), pick))
+    picks = F.aggregate(limits, F.array().cast("array<int>"), pick)
+    return F.when(F.col("purchase_count") > 0, picks)
 
 
 def _within(draws: Draws, profile_range: str) -> Column:

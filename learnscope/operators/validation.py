@@ -47,16 +47,16 @@ def premature_completions(purchases: DataFrame, assessments: DataFrame) -> DataF
     retaken.
     """
     bought = purchases.groupBy(*ENROLMENT, "purchase_date").agg(F.count("*").alias("bought"))
-    finished = assessments.groupBy(*ENROLMENT, "completion_date").agg(F.count("*").alias("finished"))
+    done = assessments.groupBy(*ENROLMENT, "completion_date").agg(F.count("*").alias("done"))
     return (
-        bought.join(finished, ENROLMENT)
+        bought.join(done, ENROLMENT)
         .where("completion_date < purchase_date")
         .selectExpr(
             "purchase_date",
             "completion_date",
             "course_id",
             "customer_id",
-            "bought * finished AS pairs",
+            "bought * done AS pairs",
         )
     )
 
@@ -83,7 +83,7 @@ def orphans(activity: DataFrame, purchases: DataFrame, row_id: str) -> DataFrame
 def null_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each of ``NULL_CHECKS``, the rows with a null in its columns; one scan per table."""
     return stack(
-        _tally(tables[table], {name: F.count_if(any_null(columns)) for name, columns in checks.items()})
+        _tally(tables[table], {name: F.count_if(any_null(checks[name])) for name in checks})
         for table, checks in NULL_CHECKS.items()
     )
 
@@ -126,7 +126,7 @@ def _audit_enrolments(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
         .agg(
             F.expr("sum(n) AS n"),
             F.expr("sum(n - 1) FILTER (WHERE course_id IS NOT NULL) AS repeats"),
-            F.expr("sum(n) FILTER (WHERE course_id IS NOT NULL AND course_known IS NULL) AS strays"),
+            F.expr("sum(IF(course_known OR course_id IS NULL, 0, n)) AS strays"),
         )
         .join(customers, "customer_id", "left")
     )

@@ -36,7 +36,7 @@ def executive_overview(spark: SparkSession, data_dir: str, out_dir: str | None =
         profit_by_category,
     )
     tables = {
-        "kpis": partial(sales_reports.platform_kpis, shop.purchases, shop.courses, shop.assessments),
+        "kpis": lambda: sales_reports.platform_kpis(shop.purchases, shop.courses, shop.assessments),
         **{report.__name__: partial(report, spark, data_dir) for report in reports},
     }
     return Output.at(spark, out_dir, "executive_overview").write_all(tables)["kpis"]

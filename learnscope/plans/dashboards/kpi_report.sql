@@ -22,7 +22,8 @@ bought AS (
           GROUP BY cell, month)
     GROUP BY cell
 ), rated AS (
-    SELECT [strftime(moved, '%Y-Q') || quarter(moved), segment] AS cell, shift, avg(rating) AS rating
+    SELECT [strftime(moved, '%Y-Q') || quarter(moved), segment] AS cell, shift,
+           avg(rating) AS rating
     FROM (SELECT *, completion_date + to_months(shift) AS moved
           FROM assessments LEFT JOIN members USING (customer_id), unnest([0, 1]) AS t(shift))
     WHERE shift = 0 OR moved IS NOT NULL GROUP BY ALL

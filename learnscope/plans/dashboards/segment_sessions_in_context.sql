@@ -3,7 +3,8 @@ WITH figures AS (
            grouping(segment) = 1 AS is_platform,
            sum(login_duration) / count(DISTINCT login_id) AS session_duration,
            count(*) / count(DISTINCT [customer_id]) AS logins_per_user
-    FROM logins LEFT JOIN courses USING (course_id) LEFT JOIN ${customer_segments} USING (customer_id)
+    FROM logins LEFT JOIN courses USING (course_id)
+    LEFT JOIN ${customer_segments} USING (customer_id)
     GROUP BY quarter, course_category, ROLLUP (segment)
 )
 SELECT s.* EXCLUDE (is_platform), p.session_duration AS platform_avg_session_duration,

@@ -17,7 +17,8 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     totals = materialize(rfm.known_buyers(rfm.buyer_totals(Shop(spark, data_dir).purchases)))
     out = Output.at(spark, out_dir, "approx_rfm_scores")
-    return sketches.score_by_cuts(totals, out.write("quintile_cuts", sketches.quintile_cuts(totals)))
+    cuts = out.write("quintile_cuts", sketches.quintile_cuts(totals))
+    return sketches.score_by_cuts(totals, cuts)
 
 
 def approx_active_learners(

@@ -3,7 +3,8 @@ purchases AS (
     SELECT purchase_id, customer_id, course_id, purchase_date, amount_paid
     FROM winners WHERE table_name = 'purchases'
 ), assessments AS (
-    SELECT customer_id, course_id, completion_rate, rating FROM winners WHERE table_name = 'assessments'
+    SELECT customer_id, course_id, completion_rate, rating
+    FROM winners WHERE table_name = 'assessments'
 ), logins AS (
     SELECT login_id, customer_id, course_id, login_date, login_duration
     FROM winners WHERE table_name = 'logins'

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnscope.operators import deliveries, profiling, rfm, segments
-from learnscope.operators.frames import checksum, fingerprint, latest, stack, use_all_cores
+from learnscope.operators.frames import fingerprint, latest, stack, use_all_cores
 from learnscope.operators.rfm import DEFAULT_AS_OF
+from learnscope.plans.ingestion.buyer_ledger import BuyerLedger
 from learnscope.plans.steps import write_rfm, write_segmentation, write_validation
 from learnscope.session import in_parallel
 from learnscope.sources.output import Output
@@ -32,7 +33,7 @@ def csv_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hand the base tables to other tools as CSV, proving by checksum that the files match.
+    """Hand the base tables to other tools as CSV, confirming by checksum that the files match.
 
     Empty text is the one thing that CSV cannot tell from null.
     """
@@ -78,7 +79,7 @@ def csv_to_segments(
         behavior = segments.behavior_tables(loaded.purchases, loaded.assessments, loaded.logins)
         write_segmentation(segments.attach_features(out.read("rfm_scores"), *behavior), out)
 
-    def summarise() -> None:
+    def summarize() -> None:
         out.export("segment_distribution", segments.segment_distribution(out.read("segmentation")))
 
     source = fingerprint(lines)
@@ -86,7 +87,7 @@ def csv_to_segments(
     out.once("validate", source, lambda: write_validation(loaded.tables(), out))
     out.once("score", (source, as_of), lambda: write_rfm(loaded.purchases, as_of, out))
     out.once("segment", (source, as_of), segment)
-    out.once("summarise", (source, as_of), summarise)
+    out.once("summarize", (source, as_of), summarize)
     exported = out.read("segmentation").select(*segments.SEGMENTATION_COLUMNS).schema
     return out.read_export("segmentation", exported).select(*rfm.RFM_COLUMNS, "segment")
 
@@ -119,41 +120,24 @@ def delivery_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def incremental_rfm_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Bring RFM scores up to date from deliveries, far more cheaply than by starting over.
+    """Bring RFM scores up to date with the purchases that deliveries add or correct.
 
     The stored purchases are totalled once. Each export date, oldest first, then adds new totals for
     just the buyers that it touches. A later run with the same ``out_dir`` starts at the first
     delivery that is new, unfinished or has gained lines.
     """
     shop, out = Shop(spark, data_dir), Output.at(spark, out_dir, "incremental_rfm_refresh")
-    opening, content = rfm.buyer_totals(shop.purchases), checksum(shop.purchases.columns)
-    applied = {}
-
-    def total_stored_purchases() -> None:
-        applied["opening"] = fingerprint(shop.purchases)
-        out.once("opening", applied, lambda: out.write("totals/opening", opening))
+    ledger = BuyerLedger(out, shop.purchases)
 
     def read_deliveries() -> DataFrame:
-        lines = deliveries.loaded_rows(_parse_purchases(shop), "purchases", "export_date", "line_id")
+        parsed = _parse_purchases(shop)
+        lines = deliveries.loaded_rows(parsed, "purchases", "export_date", "line_id")
         delivered = materialize(latest(lines, ["export_date", "purchase_id"], ["line_id"]))
         return materialize(deliveries.purchase_versions(shop.purchases, delivered))
 
-    def apply_delivery(day: date) -> None:
-        out.write(f"totals/{day}", deliveries.retotal_touched_buyers(changes, day))
-
-    _, changes = in_parallel(spark, total_stored_purchases, read_deliveries)
-    days = changes.dropna(subset="export_date").groupBy("export_date").agg(content)
-    for day, delivered in sorted(days.collect()):
-        applied[str(day)] = delivered
-        out.once(str(day), applied, partial(apply_delivery, day))
-
-    versions = stack(
-        out.read(f"totals/{step}", opening.schema).withColumn("version", F.lit(version))
-        for version, step in enumerate(applied)
-    )
-    totals = latest(versions, ["customer_id"], ["version"]).where("total_purchases > 0")
-    scores = rfm.known_buyers(rfm.score_totals(totals.drop("version"), as_of))
-    return out.write("rfm_scores", scores)
+    _, versions = in_parallel(spark, ledger.open, read_deliveries)
+    ledger.apply(versions)
+    return out.write("rfm_scores", rfm.known_buyers(rfm.score_totals(ledger.totals(), as_of)))
 
 
 def monthly_kpi_restatement(

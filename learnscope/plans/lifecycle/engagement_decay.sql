@@ -1,5 +1,6 @@
 WITH credited AS (
-    SELECT login_id, customer_id, login_duration, (min(login_date - purchase_date) // 7)::INT AS week
+    SELECT login_id, customer_id, login_duration,
+           (min(login_date - purchase_date) // 7)::INT AS week
     FROM logins JOIN purchases USING (customer_id, course_id)
     WHERE purchase_date <= login_date GROUP BY ALL
 )

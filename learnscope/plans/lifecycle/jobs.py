@@ -61,7 +61,7 @@ def segment_projection(
     as_of: date = DEFAULT_AS_OF,
     snapshots_dir: str | None = None,
 ) -> DataFrame:
-    """Carry the past rates of ``segment_migration`` forward to the expected size of each segment."""
+    """The expected size of each segment if the past rates of ``segment_migration`` go on."""
     migration = segment_migration(spark, data_dir, since, as_of, snapshots_dir)
     return history.segment_projection(migration, quarter_ends(since, as_of)[-1], quarters)
 
@@ -133,7 +133,9 @@ def cohort_lifetime_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_lifetime_profit(shop.purchases, shop.courses)
 
 
-def repurchase_survival(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def repurchase_survival(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Survival curves of the wait for a second purchase, per year of the first."""
     return cohorts.repurchase_survival(Shop(spark, data_dir).purchases, as_of)
 

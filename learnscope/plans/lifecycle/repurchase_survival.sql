@@ -8,5 +8,6 @@ WITH buyers AS (
            count(visits[2]) AS repurchased, count(*) - repurchased AS censored
     FROM buyers GROUP BY cohort_year, days
 )
-SELECT *, product(1 - repurchased / at_risk) OVER (PARTITION BY cohort_year ORDER BY days) AS survival
+SELECT *,
+       product(1 - repurchased / at_risk) OVER (PARTITION BY cohort_year ORDER BY days) AS survival
 FROM steps

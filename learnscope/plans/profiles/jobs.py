@@ -42,7 +42,7 @@ def course_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact summary statistics of completion and rating, to check them before setting thresholds."""
+    """Exact summary statistics of completion and rating, as a guide to the thresholds."""
     return profiling.describe_scores(Shop(spark, data_dir).assessments)
 
 

@@ -60,7 +60,9 @@ def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.key_integrity_audit(Shop(spark, data_dir).tables())
 
 
-def quarantine_bad_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_bad_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Make clean copies of the fact tables, and list each row left out with its reason.
 
     Writes ``clean/``, ``quarantine/`` and a reconciliation, and fails if a row went missing.
@@ -70,12 +72,12 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, out_dir: str | None
     bought = quarantine.kept(purchases)
     screens = {
         "purchases": lambda: purchases,
-        "assessments": lambda: materialize(quarantine.screen_assessments(shop.assessments, bought)),
-        "logins": lambda: materialize(quarantine.screen_logins(shop.logins, bought, shop.customers)),
+        "assessments": lambda: quarantine.screen_assessments(shop.assessments, bought),
+        "logins": lambda: quarantine.screen_logins(shop.logins, bought, shop.customers),
     }
 
     def split(name: str) -> tuple[DataFrame, DataFrame]:
-        screened, label = screens[name](), F.lit(name).alias("table_name")
+        screened, label = materialize(screens[name]()), F.lit(name).alias("table_name")
         clean, aside = out.write_all(
             {
                 f"clean/{name}": quarantine.kept(screened),

@@ -17,7 +17,8 @@ WITH kept AS (
                 WHEN bought_on IS NULL THEN 'orphan'
                 WHEN login_date < joining_date THEN 'before_joining'
                 WHEN row_number() OVER (PARTITION BY login_id) > 1 THEN 'repeat' END
-    FROM logins LEFT JOIN kept USING (customer_id, course_id) LEFT JOIN customers USING (customer_id)
+    FROM logins LEFT JOIN kept USING (customer_id, course_id)
+    LEFT JOIN customers USING (customer_id)
 )
 SELECT table_name, row_id, reason, count(*) AS copies
 FROM screened WHERE reason IS NOT NULL GROUP BY ALL

@@ -24,7 +24,8 @@ def rfm_scoring(
 
     Writes one table per score and the combined scores, highest first.
     """
-    return write_rfm(Shop(spark, data_dir).purchases, as_of, Output.at(spark, out_dir, "rfm_scoring"))
+    out = Output.at(spark, out_dir, "rfm_scoring")
+    return write_rfm(Shop(spark, data_dir).purchases, as_of, out)
 
 
 def recency_score(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -118,6 +119,6 @@ def segment_threshold_sweep(
 def segment_tie_sensitivity(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, segments_dir: str | None = None
 ) -> DataFrame:
-    """Per buyer, how many segments they could have had if equal purchase counts had tiled otherwise."""
+    """Per buyer, how many segments they could have had with ties in frequency split otherwise."""
     shop = Shop(spark, data_dir)
     return sensitivity.tie_sensitivity(segmentation_of(shop, as_of, segments_dir), shop.purchases)

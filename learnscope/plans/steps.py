@@ -14,7 +14,7 @@ from learnscope.sources.storage import materialize
 
 
 def write_validation(tables: Mapping[str, DataFrame], out: Output) -> DataFrame:
-    """Write the offending rows, the four profiles and the report of all checks; return the report."""
+    """Write the offending rows, four profiles and the report of all checks; return the report."""
     customers, courses, purchases = tables["customers"], tables["courses"], tables["purchases"]
     assessments, logins = tables["assessments"], tables["logins"]
     checks = {

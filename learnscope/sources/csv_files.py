@@ -42,7 +42,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     missing = [name for name in schema.names if name not in header]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    layout = StructType(
-        [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    )
+    declared = {field.name: field.dataType for field in schema}
+    layout = StructType([StructField(name, declared.get(name, StringType())) for name in header])
     return spark.read.schema(layout).options(**options).csv(path).select(*schema.names)

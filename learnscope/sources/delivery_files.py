@@ -24,18 +24,18 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
             "value AS line_text",
         )
     )
-    size = F.col("size")
+    through_all = F.sum("size").over(Window.orderBy("arrived", "file_name", "block"))
+    through_file = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
     blocks = materialize(
         lines.groupBy("arrived", "file_name", "block")
-        .agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-        .withColumn("in_all", F.sum(size).over(Window.orderBy("arrived", "file_name", "block")) - size)
-        .withColumn("in_file", F.sum(size).over(Window.partitionBy("file_name").orderBy("block")) - size)
+        .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+        .withColumns({"last_line_id": through_all, "last_line_no": through_file})
     )
     return lines.join(blocks, ["file_name", "block"]).selectExpr(
-        "in_all + serial - first + 1 AS line_id",
+        "last_line_id - (last_serial - serial) AS line_id",
         "file_name",
         "regexp_extract(file_name, '/([^-.]*)') AS table_name",
         "date(substring_index(file_name, '/', 1)) AS export_date",
-        "int(in_file + serial - first + 1) AS line_no",
+        "int(last_line_no - (last_serial - serial)) AS line_no",
         "line_text",
     )

@@ -70,7 +70,8 @@ class Output:
             rows = tables[name]
             return self.write(name, rows if isinstance(rows, DataFrame) else rows())
 
-        return dict(zip(tables, in_parallel(self.spark, *(partial(write, name) for name in tables))))
+        stored = in_parallel(self.spark, *(partial(write, name) for name in tables))
+        return dict(zip(tables, stored))
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace just the partitions that occur in ``rows`` and return the whole table."""

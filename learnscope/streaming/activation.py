@@ -82,9 +82,8 @@ class PurchaseActivation:
             .withColumn("days_back", -F.unix_date("day"))
             .withColumns({"sessions": sessions, "next_login": next_login})
             .where("bought")
-            .selectExpr(
-                *_ENROLMENT_DAY, "sessions", "IF(sessions > 0, next_login, NULL) AS first_login_date"
-            )
+            .withColumn("first_login_date", F.expr("IF(sessions > 0, next_login, NULL)"))
+            .select(*_ENROLMENT_DAY, "sessions", "first_login_date")
             .distinct()
         )
 

@@ -46,12 +46,13 @@ class CsvIngest:
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Take in a batch of lines."""
         parsed = deliveries.parse_lines(lines)
-        additions = [
-            *((table, deliveries.loaded_rows(parsed, name, *_ORIGIN)) for name, table in self._tables.items()),
-            (self._quarantine, deliveries.rejected_lines(parsed)),
-            (self._tally, self._count(parsed, batch_id)),
-        ]
-        writes = (partial(table.append, rows, batch_id) for table, rows in additions)
+        additions = {
+            table: deliveries.loaded_rows(parsed, name, *_ORIGIN)
+            for name, table in self._tables.items()
+        }
+        additions[self._quarantine] = deliveries.rejected_lines(parsed)
+        additions[self._tally] = self._count(parsed, batch_id)
+        writes = (partial(table.append, rows, batch_id) for table, rows in additions.items())
         in_parallel(parsed.sparkSession, *writes)
 
     def current(self) -> DataFrame:
@@ -69,9 +70,9 @@ class CsvIngest:
         ).join(resent, _FILE, "left_semi")
         ids = parsed.where("status = 'loaded'").select(*_FILE, "row_id").distinct()
         new_ids = ids.join(known_ids, ids.columns, "left_anti")
-        statuses = [f"int(status = '{status}') AS {name}" for name, status in _COUNTED_STATUS.items()]
-        marks = [parsed.selectExpr(*_FILE, *statuses), new_ids.selectExpr(*_FILE, "1 AS distinct_ids")]
-        return _add_up(stack(marks).fillna(0))
+        marks = (f"int(status = '{status}') AS {name}" for name, status in _COUNTED_STATUS.items())
+        ones = [parsed.selectExpr(*_FILE, *marks), new_ids.selectExpr(*_FILE, "1 AS distinct_ids")]
+        return _add_up(stack(ones).fillna(0))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

@@ -19,13 +19,15 @@ def new_sessions_and_learners(logins: DataFrame) -> DataFrame:
     Spark's state remembers what was seen, so every figure after this step simply adds up.
     """
     sightings = logins.where("login_date IS NOT NULL").selectExpr(
-        *_CELL, "stack(2, true, login_id, login_duration, false, customer_id, NULL) AS (is_session, id, minutes)"
+        *_CELL,
+        """stack(2, true, login_id, login_duration,
+                    false, customer_id, NULL) AS (is_session, id, minutes)""",
     )
     return first_sightings(sightings.where("id IS NOT NULL"))
 
 
 class DailyEngagement:
-    """The table ``daily_engagement``, partitioned by month; a batch rewrites the months it changes."""
+    """The table ``daily_engagement``, of which a batch rewrites the months that it changes."""
 
     def __init__(self, out: Output) -> None:
         self._out = out

@@ -39,8 +39,8 @@ class InactivityAlerts:
         # Open silences are measured to the newest login of anyone, so they grow without new rows.
         today = spells.agg(F.max("last_login_date")).scalar()
         silent_days = F.datediff(F.coalesce("returned_on", today), "last_login_date")
-        alerts = spells.withColumn("silent_days", silent_days).where(F.col("silent_days") > self._days)
-        self._alerts.replace(alerts, batch_id)
+        silences = spells.withColumn("silent_days", silent_days)
+        self._alerts.replace(silences.where(F.col("silent_days") > self._days), batch_id)
 
     def current(self) -> DataFrame:
         """The alerts after the latest batch."""
@@ -51,10 +51,12 @@ class InactivityAlerts:
         in_order = Window.partitionBy("customer_id").orderBy("first_login_date", "last_login_date")
         reached = F.max("last_login_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         starts_anew = F.datediff("first_login_date", reached) > self._days
-        numbered = spells.withColumn("starts_anew", starts_anew).withColumn(
-            "spell", F.count_if("starts_anew").over(in_order)
+        together = (
+            spells.withColumn("starts_anew", starts_anew)
+            .withColumn("spell", F.count_if("starts_anew").over(in_order))
+            .groupBy("customer_id", "spell")
         )
-        merged = _span(numbered.groupBy("customer_id", "spell"), "first_login_date", "last_login_date")
+        merged = _span(together, "first_login_date", "last_login_date")
         return merged.withColumn("returned_on", F.lead("first_login_date").over(in_order))
 
 

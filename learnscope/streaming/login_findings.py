@@ -17,17 +17,15 @@ _IS_FAULTY = "has_null OR before_joining OR orphan"
 
 
 class LoginFindings:
-    """The table ``login_findings``. Sound logins leave no trace, so it grows only with the faults."""
+    """The table ``login_findings``. Sound logins leave no trace, so only faults are kept."""
 
     def __init__(self, out: Output, customers: DataFrame) -> None:
         self._customers = customers
         enrolment = "customer_id string, course_id string"
         self._bought = BatchTable(out, "state/enrolments", enrolment, lambda rows: rows.distinct())
+        flags = "has_null boolean, before_joining boolean, orphan boolean"
         self._findings = BatchTable(
-            out,
-            "login_findings",
-            f"login_id string, {enrolment}, has_null boolean, before_joining boolean, orphan boolean",
-            _settle,
+            out, "login_findings", f"login_id string, {enrolment}, {flags}", _settle
         )
 
     def apply(self, events: DataFrame, batch_id: int) -> None:

@@ -33,7 +33,10 @@ class MonthlyKpis:
             lambda parts: measures.merge_buyer_sales(parts, ["month"]),
         )
         self._increments = BatchTable(
-            out, "state/monthly_increments", f"month date, {_SALES}, buyers long, repeaters long", _add_up
+            out,
+            "state/monthly_increments",
+            f"month date, {_SALES}, buyers long, repeaters long",
+            _add_up,
         )
 
     def apply(self, purchases: DataFrame, batch_id: int) -> None:

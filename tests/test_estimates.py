@@ -44,7 +44,8 @@ def test_learner_estimates_are_within_five_percent(spark, data_dir):
     learners = defaultdict(set)
     for _, customer, course, day, _ in read_shop(data_dir)["logins"]:
         if None not in (customer, course, day):
-            for period in (f"{day:%Y-%m}", f"{day.year}-Q{(day.month + 2) // 3}", f"{day.year}", "all"):
+            quarter = f"{day.year}-Q{(day.month + 2) // 3}"
+            for period in (f"{day:%Y-%m}", quarter, f"{day.year}", "all"):
                 learners[period, course].add(customer)
                 learners[period, None].add(customer)
     estimates = rows_of(jobs.approx_active_learners(spark, data_dir))

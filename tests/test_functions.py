@@ -23,10 +23,11 @@ def apply(spark, function, arguments: list[tuple], columns: str) -> list:
 def test_divisions_and_roots_equal_decimal_arithmetic(spark):
     tops = [*range(-30, 31), 5 * 10**14 - 1, 5 * 10**14, 25 * 10**13 + 1]
     pairs = list(product(tops, [1, 2, 4, 7, 10**15]))
+    unsigned = [pair for pair in pairs if pair[0] >= 0]
     cases = [
         (exact.divide_half_up, [*pairs, (5, -2), (-5, -2)], Decimal, ROUND_HALF_UP),
         (exact.divide_half_even, pairs, Decimal, ROUND_HALF_EVEN),
-        (exact.root_half_even, [pair for pair in pairs if pair[0] >= 0], Decimal.sqrt, ROUND_HALF_EVEN),
+        (exact.root_half_even, unsigned, Decimal.sqrt, ROUND_HALF_EVEN),
     ]
     for function, arguments, then, mode in cases:
         expected = [then(Decimal(top) / bottom).quantize(1, mode) for top, bottom in arguments]

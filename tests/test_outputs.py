@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -69,7 +70,8 @@ def test_validation_writes_the_offenders_and_profiles(spark, awkward_dir, out):
         "course_popularity",
     ):
         assert_matches_definition(out.read(name), name, awkward_dir)
-    pairs = out.read("completions_before_purchase").selectExpr("*", "explode(sequence(1, pairs)) AS n")
+    counted = out.read("completions_before_purchase")
+    pairs = counted.selectExpr("*", "explode(sequence(1, pairs)) AS n")
     assert_matches_definition(pairs.drop("pairs", "n"), "completions_before_purchase", awkward_dir)
 
 
@@ -95,14 +97,16 @@ def test_rfm_tables_are_stored_in_order(spark, awkward_dir, out, as_if_large):
         *customers, last = stored(name, "customer_id")
         assert last is None and customers == sorted(customers)
         assert_matches_definition(out.read(name), f"{name}_score", awkward_dir)
-    assert stored("rfm_scores", "rfm_score") == sorted(stored("rfm_scores", "rfm_score"), reverse=True)
+    scores = stored("rfm_scores", "rfm_score")
+    assert scores == sorted(scores, reverse=True)
 
 
 def test_exports_are_quoted_and_ordered(spark, awkward_dir, out):
     scoring.segment_customers(spark, awkward_dir, out.folder)
     scoring.segment_distribution(spark, awkward_dir, out.folder, segments_dir=out.folder)
     for name, order in (("segmentation", "rfm_score"), ("segment_distribution", "segment_count")):
-        files = [path.read_text("utf-8").splitlines() for path in sorted(files_of(out, f"{name}.csv"))]
+        paths = sorted(files_of(out, f"{name}.csv"))
+        files = [path.read_text("utf-8").splitlines() for path in paths]
         fields = [field for lines in files for line in lines for field in line.split(",")]
         assert all(field.startswith('"') and field.endswith('"') for field in fields)
         values = [int(row[order]) for lines in files for row in csv.DictReader(lines)]
@@ -134,13 +138,13 @@ def test_a_dashboard_refresh_replaces_the_earlier_tables(spark, small_dir, awkwa
 
 
 def test_the_analysis_resumes_without_redoing_finished_stages(spark, awkward_dir, out, monkeypatch):
-    stop_at(monkeypatch, "recency", lambda: ingestion.csv_to_segments(spark, awkward_dir, out.folder))
+    analyse = partial(ingestion.csv_to_segments, spark, awkward_dir, out.folder)
+    stop_at(monkeypatch, "recency", analyse)
     finished = {name: files_of(out, name) for name in ("tables", "validation_report.parquet")}
 
-    result = ingestion.csv_to_segments(spark, awkward_dir, out.folder)
-    assert_matches_definition(result, "csv_to_segments", awkward_dir)
+    assert_matches_definition(analyse(), "csv_to_segments", awkward_dir)
 
-    later = ingestion.csv_to_segments(spark, awkward_dir, out.folder, as_of=date(2030, 1, 1))
+    later = analyse(as_of=date(2030, 1, 1))
     assert {row.r_score for row in later.collect()} == {1}
     assert {name: files_of(out, name) for name in finished} == finished
 
@@ -210,7 +214,8 @@ def test_redoing_one_snapshot_replaces_only_that_one(spark, awkward_dir, out):
 
     changed = before.keys() ^ files_of(out, "segment_snapshots.parquet").keys()
     assert {path.parent.name for path in changed} == {f"as_of={day}"}
-    assert_matches_definition(out.read("segment_snapshots", schema), "segment_snapshots", awkward_dir)
+    snapshots = out.read("segment_snapshots", schema)
+    assert_matches_definition(snapshots, "segment_snapshots", awkward_dir)
     migration = lifecycle.segment_migration(spark, awkward_dir, snapshots_dir=out.folder)
     assert_matches_definition(migration, "segment_migration", awkward_dir)
 

@@ -37,8 +37,9 @@ def skewed_logins(spark):
 
 def test_segmentation_stays_in_the_jvm_and_joins_on_keys(spark, small_dir, plan_of):
     shop = Shop(spark, small_dir)
-    features = segments.customer_features(shop.purchases, shop.assessments, shop.logins, DEFAULT_AS_OF)
-    plan = plan_of(segments.assign_segments(features)) + plan_of(behavior.session_features(shop.logins))
+    facts = (shop.purchases, shop.assessments, shop.logins)
+    segmentation = segments.assign_segments(segments.customer_features(*facts, DEFAULT_AS_OF))
+    plan = plan_of(segmentation) + plan_of(behavior.session_features(shop.logins))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
@@ -64,6 +65,6 @@ def test_a_sample_finds_the_hot_key_and_only_that(spark, skewed_logins):
 
 def test_no_task_receives_a_whole_hot_key(spark, small_dir, skewed_logins, as_if_large):
     orphans = validation.orphans(skewed_logins, Shop(spark, small_dir).purchases, "login_id")
-    per_task = orphans.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("customer_id") == "hot"))
-    counts = [row[1] for row in per_task.collect()]
+    tasks = orphans.groupBy(F.spark_partition_id()).agg(F.expr("count_if(customer_id = 'hot')"))
+    counts = [row[1] for row in tasks.collect()]
     assert sum(counts) == 10_000 and max(counts) <= 2500

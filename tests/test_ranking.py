@@ -30,7 +30,7 @@ def test_positions_and_running_weights_equal_a_window(spark, as_if_large, entrie
     rows = literal_rows(spark, numbered, "id string, team string, value int, weight long")
     order = [F.desc_nulls_last("value"), "id"]
     team = Window.partitionBy("team")
-    ordered = team.orderBy(*order)
+    ordered, total = team.orderBy(*order), F.sum("weight")
 
     assert_same_rows(
         with_position(rows, order, ["team"]),
@@ -38,7 +38,7 @@ def test_positions_and_running_weights_equal_a_window(spark, as_if_large, entrie
     )
     assert_same_rows(
         with_weight_before(rows, "weight", order, ["team"]),
-        rows.select("*", F.sum("weight").over(ordered) - F.col("weight"), F.sum("weight").over(team)),
+        rows.select("*", total.over(ordered) - F.col("weight"), total.over(team)),
     )
 
 
@@ -49,6 +49,7 @@ def test_one_group_of_tied_values_is_numbered_across_slices(spark, as_if_large):
 
 @pytest.mark.parametrize("tiles", [1, 5, 100])
 def test_tile_equals_ntile_for_every_group_size(spark, tiles):
-    rows = spark.range(1, 230).selectExpr("id AS group_size", "explode(sequence(1, id)) AS position")
+    sizes = spark.range(1, 230)
+    rows = sizes.selectExpr("id AS group_size", "explode(sequence(1, id)) AS position")
     ntile = F.ntile(tiles).over(Window.partitionBy("group_size").orderBy("position"))
     assert rows.select((tile(tiles) == ntile).alias("same")).where("NOT same").isEmpty()

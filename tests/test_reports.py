@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -21,7 +22,7 @@ def four_months(tmp_path_factory) -> str:
     return write_shop(
         tmp_path_factory.mktemp("four_months"),
         courses=[("C1", "Ink", "Drawing", 100, 40)],
-        purchases=[(f"P{n}", u, "C1", date(2024, month, 9), 100) for n, (u, month) in enumerate(sales)],
+        purchases=[(f"P{n}", u, "C1", date(2024, m, 9), 100) for n, (u, m) in enumerate(sales)],
         logins=[("L1", "u1", "C1", "2024-01-09", 30), ("L2", "visitor", "C1", "2024-04-09", 10)],
     )
 
@@ -31,7 +32,7 @@ def report(spark, four_months, tmp_path_factory):
     """``kpi_report`` at the end of April, when u1 is Hibernating and u2 is New."""
     folder = str(tmp_path_factory.mktemp("segments"))
     segment_customers(spark, four_months, folder, date(2024, 4, 30))
-    return lambda *arguments: dashboards.kpi_report(spark, four_months, *arguments, segments_dir=folder)
+    return partial(dashboards.kpi_report, spark, four_months, segments_dir=folder)
 
 
 def test_an_empty_month_is_blank_and_sets_no_target(spark, four_months):

@@ -52,7 +52,7 @@ def test_an_exact_half_goes_up(spark):
 
 def test_engagement_is_a_mean_of_ratios(spark):
     sessions = [("u1", "A", 30), ("u2", "A", 10), ("u1", "B", 60), ("u3", "Z", 0), ("u4", None, 9)]
-    logins = [(f"L{n}", user, course, None, length) for n, (user, course, length) in enumerate(sessions)]
+    logins = [(f"L{n}", *who, None, minutes) for n, (*who, minutes) in enumerate(sessions)]
     assert_same_rows(
         behavior.session_engagement(table(spark, "logins", logins)),
         [("u1", 2, Decimal("1.25")), ("u2", 1, Decimal("0.50")), ("u3", 1, None)],

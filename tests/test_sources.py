@@ -21,7 +21,8 @@ from tests.support import assert_same_rows, rows_of, settings, table
 
 def test_csv_columns_are_found_by_their_header(spark, tmp_path):
     header = "course_id,course_name,course_category,course_price,margin_pct,cogs_per_sale"
-    (tmp_path / "courses.csv").write_bytes(f'{header}\r\nC1,"Ink, wash ",,99,0.57,42.57\r\n'.encode())
+    text = f'{header}\r\nC1,"Ink, wash ",,99,0.57,42.57\r\n'
+    (tmp_path / "courses.csv").write_bytes(text.encode())
     (tmp_path / "customers.csv").write_text("customer_id\nU1\n")
     shop = Shop(spark, str(tmp_path))
 

@@ -66,7 +66,8 @@ def test_segments_recover_the_planted_profiles(spark, shop):
 
 def test_a_small_catalogue_caps_purchases_and_brings_its_own_bonuses(spark):
     courses = table(spark, "courses", CATALOGUE[:2]).withColumn("rating_bonus", F.lit(-9.0))
-    tables = synthetic.generate_shop(synthetic.numbered_accounts(spark, 50), courses, synthetic.Scenario())
+    accounts = synthetic.numbered_accounts(spark, 50)
+    tables = synthetic.generate_shop(accounts, courses, synthetic.Scenario())
     assert {row[1] for row in rows_of(tables["purchases"].groupBy("customer_id").count())} == {1, 2}
     assert {row.rating for row in tables["assessments"].collect()} == {None, Decimal("0.5")}
 
