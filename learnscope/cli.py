@@ -63,7 +63,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job, then save its result or show the first rows of it."""
     options = vars(build_parser().parse_args(arguments))
     job, destination = jobs()[options.pop("job")], options.pop("save")
-    result = job(build_session(), **options)
+    try:
+        result = job(build_session(), **options)
+    except (FileExistsError, FileNotFoundError, ValueError) as mistake:
+        raise SystemExit(f"learnscope: {mistake}") from mistake
     if destination is None:
         result.show(truncate=40)
     elif destination.endswith(".csv"):

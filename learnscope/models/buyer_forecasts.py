@@ -16,6 +16,7 @@ from learnscope.functions.dates import month_end, months_from
 from learnscope.models import regression
 from learnscope.operators.frames import stack
 from learnscope.operators.periods import by_month
+from learnscope.operators.skew import per_customer
 from learnscope.sources.schemas import MONEY
 from learnscope.sources.storage import materialize
 
@@ -96,28 +97,25 @@ def _training_and_present(
 ) -> tuple[DataFrame, DataFrame]:
     if cutoff != month_end(cutoff):
         raise ValueError(f"the cutoff must be the last day of a month, not {cutoff}")
-    activity = _monthly_activity(
-        purchases.where(F.col("purchase_date") <= cutoff),
-        logins.where(F.col("login_date") <= cutoff),
+    past = stack(
+        by_month(rows.where(F.col(day) <= cutoff), day).where("customer_id IS NOT NULL")
+        for rows, day in ((purchases, "purchase_date"), (logins, "login_date"))
     )
     cutoffs = [month_end(cutoff, -months * back) for back in range(_TRAINING_PERIODS + 1)]
-    histories = materialize(_buyer_histories(activity, cutoffs, months))
+    histories = materialize(
+        per_customer(past, lambda rows: _buyer_histories(_monthly_activity(rows), cutoffs, months))
+    )
     return histories.where(F.col("as_of") < cutoff), histories.where(F.col("as_of") == cutoff)
 
 
-def _monthly_activity(purchases: DataFrame, logins: DataFrame) -> DataFrame:
-    events = stack([by_month(purchases, "purchase_date"), by_month(logins, "login_date")])
-    return (
-        events.where("customer_id IS NOT NULL")
-        .groupBy("customer_id", "month")
-        .agg(
-            F.count("purchase_date").alias("purchases"),
-            F.sum("amount_paid").alias("spend"),
-            F.count("login_date").alias("logins"),
-            F.min("purchase_date").alias("first_purchase"),
-            F.max("purchase_date").alias("last_purchase"),
-            F.max("login_date").alias("last_login"),
-        )
+def _monthly_activity(events: DataFrame) -> DataFrame:
+    return events.groupBy("customer_id", "month").agg(
+        F.count("purchase_date").alias("purchases"),
+        F.sum("amount_paid").alias("spend"),
+        F.count("login_date").alias("logins"),
+        F.min("purchase_date").alias("first_purchase"),
+        F.max("purchase_date").alias("last_purchase"),
+        F.max("login_date").alias("last_login"),
     )
 
 

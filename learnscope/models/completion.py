@@ -76,10 +76,15 @@ def _enrolments(purchases: DataFrame, assessments: DataFrame, split: date) -> Da
 
 
 def _early_study(logins: DataFrame, enrolments: DataFrame) -> DataFrame:
-    """The study in each enrolment's first days; only those logins need their copies removed."""
+    """The study in each enrolment's first days."""
+    starts = enrolments.select(*ENROLMENT, "start")
+    return join_lookup(logins, starts, ENROLMENT, "inner", then=_sum_first_days)
+
+
+def _sum_first_days(logins: DataFrame) -> DataFrame:
+    """Only the logins of these days need their copies removed."""
     return (
-        join_lookup(logins, enrolments.select(*ENROLMENT, "start"), ENROLMENT, "inner")
-        .withColumn("day", F.datediff("login_date", "start"))
+        logins.withColumn("day", F.datediff("login_date", "start"))
         .where(F.col("day").between(0, EARLY_DAYS - 1))
         .distinct()
         .groupBy(*ENROLMENT)

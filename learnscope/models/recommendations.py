@@ -32,25 +32,15 @@ def recommend_courses(
         courses, "course_id", "left_semi"
     )
     owned = materialize(_in_buying_order(sales.where(F.col("purchase_date") <= cutoff)))
-    best_sellers = materialize(_best_sellers(owned, courses))
-    successors = materialize(_successors(owned, best_sellers))
-
-    # An owner of k courses finds their best unowned ones within the first size + k of each ranking,
-    # so looking that far is exact.
-    slots = owned.where("next_course IS NULL").selectExpr(
-        "customer_id", "course_id AS latest", f"explode(sequence(1, owns + {size})) AS place"
-    )
-    popular = slots.join(best_sellers, "place")
-    steps = successors.where("place = 1").select("latest", "steps")
-    candidates = [
-        slots.join(successors, ["latest", "place"]).select(*ENROLMENT, "score"),
-        popular.join(steps, "latest", "left").selectExpr(
-            *ENROLMENT, "popularity", f"{_smoothed('0', 'coalesce(steps, 0)')} AS score"
-        ),
+    later = sales.where(F.col("purchase_date") > cutoff).select(*ENROLMENT).distinct()
+    evidence = [
+        _candidates(owned, courses, size),
+        owned.selectExpr(*ENROLMENT, "true AS is_owned"),
+        later.withColumn("is_owned", F.lit(False)),
     ]
-    bought = sales.select(*ENROLMENT, (F.col("purchase_date") <= cutoff).alias("is_owned"))
     options = (
-        stack([*candidates, bought])
+        stack(evidence)
+        .repartition("customer_id")
         .groupBy(*ENROLMENT)
         .agg(*(F.max(name).alias(name) for name in ("score", "popularity", "is_owned")))
         .where("is_owned IS NOT TRUE")
@@ -75,6 +65,26 @@ def recommendation_hits(lists: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(owned: DataFrame, courses: DataFrame, size: int) -> DataFrame:
+    """Each owner's scored candidates: the usual next courses, and the best sellers.
+
+    An owner of k courses finds their best unowned ones within the first size + k of each ranking,
+    so looking that far is exact.
+    """
+    best_sellers = materialize(_best_sellers(owned, courses))
+    successors = materialize(_successors(owned, best_sellers))
+    slots = owned.where("next_course IS NULL").selectExpr(
+        "customer_id", "course_id AS latest", f"explode(sequence(1, owns + {size})) AS place"
+    )
+    usual = slots.join(successors, ["latest", "place"]).select(*ENROLMENT, "score")
+    popular = (
+        slots.join(best_sellers, "place")
+        .join(successors.where("place = 1").select("latest", "steps"), "latest", "left")
+        .selectExpr(*ENROLMENT, "popularity", f"{_smoothed('0', 'coalesce(steps, 0)')} AS score")
+    )
+    return stack([usual, popular])
+
+
 def _place_by_score(*within: str) -> Column:
     return F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("score"), "course_id"))
 

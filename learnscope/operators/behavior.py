@@ -18,7 +18,7 @@ from learnscope.session import in_parallel
 from learnscope.sources.schemas import ENROLMENT
 from learnscope.sources.storage import materialize
 
-ASSESSMENT_SUMS = ["completion_total", "completion_count", "rating_total", "rating_count"]
+_ASSESSMENT_SUMS = ["completion_total", "completion_count", "rating_total", "rating_count"]
 
 
 def assessment_sums(assessments: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -68,8 +68,13 @@ def session_engagement(logins: DataFrame) -> DataFrame:
 
 def session_trend(logins: DataFrame) -> DataFrame:
     """The mean session length in the early and in the late half of each customer's sessions."""
+    return duration_halves(logins).select("customer_id", "early_avg_duration", "late_avg_duration")
+
+
+def duration_halves(logins: DataFrame) -> DataFrame:
+    """``session_trend`` with the exact parts of its means."""
     marked = mark_halves(logins.drop("course_id"), "login_date", "login_id")
-    sums = marked.groupBy("customer_id").agg(*_duration_halves())
+    sums = marked.groupBy("customer_id").agg(*_duration_parts())
     return _with_half_means(sums, "duration")
 
 
@@ -84,7 +89,7 @@ def session_features(logins: DataFrame, cutoffs: Cutoffs = WHOLE_HISTORY) -> Dat
         _as_sessions(marked, weight="events")
         .join(means, [*cutoffs.keys, "course_id"], "left")
         .groupBy(*cutoffs.keys, "customer_id")
-        .agg(*_engagement_aggregates(), *_duration_halves())
+        .agg(*_engagement_aggregates(), *_duration_parts())
     )
     return _with_half_means(sums, "duration")
 
@@ -94,15 +99,17 @@ def rating_trend(purchases: DataFrame, assessments: DataFrame) -> DataFrame:
 
     All purchases are halved, rated or not. A course bought twice counts its ratings twice.
     """
-    sums = bought_course_sums(purchases, assessments).where("rating_count > 0")
-    return sums.drop(*ASSESSMENT_SUMS)
+    features = course_features(purchases, assessments.where("rating IS NOT NULL"))
+    paired = features.where("early_rating_count + late_rating_count > 0")
+    return paired.select("customer_id", "early_avg_rating", "late_avg_rating")
 
 
-def bought_course_sums(
+def course_features(
     purchases: DataFrame, assessments: DataFrame, cutoffs: Cutoffs = WHOLE_HISTORY
 ) -> DataFrame:
-    """Per customer and view, ``assessment_sums`` and the rating trend of the courses bought.
+    """``learning_behavior`` and ``rating_trend`` for every view, from one pass over both tables.
 
+    Assessments have no date, so a view with a cutoff holds those of the courses bought by then.
     Both sides are reduced to one row per enrolment before they meet, so repeated purchases and
     retakes multiply counts instead of rows.
     """
@@ -110,15 +117,17 @@ def bought_course_sums(
     bought = marked.groupBy(*cutoffs.keys, *ENROLMENT).agg(
         F.sum("events").alias("events"), F.sum("early_events").alias("early_events")
     )
+    assessed = assessment_sums(assessments, ENROLMENT)
     sums = (
-        bought.join(assessment_sums(assessments, ENROLMENT), ENROLMENT)
+        assessed.join(bought, ENROLMENT, "inner" if cutoffs.days else "left")
         .groupBy(*cutoffs.keys, "customer_id")
         .agg(
-            *(F.sum(name).alias(name) for name in ASSESSMENT_SUMS),
+            *(F.sum(name).alias(name) for name in _ASSESSMENT_SUMS),
             *_halves("rating", total="rating_total", count="rating_count"),
         )
     )
-    return _with_half_means(sums, "rating", unit=100)
+    features = sums.select("*", *learning_means()).drop(*_ASSESSMENT_SUMS)
+    return _with_half_means(features, "rating", unit=100)
 
 
 def _as_sessions(logins: DataFrame, weight: str) -> DataFrame:
@@ -159,7 +168,7 @@ def _engagement_aggregates() -> list[Column]:
     ]
 
 
-def _duration_halves() -> list[Column]:
+def _duration_parts() -> list[Column]:
     return _halves("duration", total="login_duration", count="int(login_duration IS NOT NULL)")
 
 

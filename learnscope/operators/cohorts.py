@@ -53,11 +53,14 @@ def cohort_retention(customers: DataFrame, purchases: DataFrame, logins: DataFra
 def cohort_lifetime_profit(purchases: DataFrame, courses: DataFrame) -> DataFrame:
     """Per month of first purchase and month since, the profit and its running sum per buyer."""
     known = by_month(purchases.where("customer_id IS NOT NULL"), "purchase_date")
+
+    def months_of(sales: DataFrame) -> DataFrame:
+        months = sales.groupBy("customer_id", "month").agg(measures.total_profit().alias("profit"))
+        first = F.min("month").over(Window.partitionBy("customer_id"))
+        return months.withColumn("cohort_month", first)
+
     cells = (
-        measures.with_course(known, courses)
-        .groupBy("customer_id", "month")
-        .agg(measures.total_profit().alias("profit"))
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        per_customer(measures.with_course(known, courses), months_of)
         .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("active"), F.sum("profit").cast(MONEY).alias("profit"))
     )
@@ -98,19 +101,8 @@ def repurchase_survival(purchases: DataFrame, as_of: date) -> DataFrame:
 
     A buyer who has not come back by ``as_of`` is censored there.
     """
-    history = Window.partitionBy("customer_id").orderBy("purchase_date")
-    buyers = (
-        purchases.where(F.isnotnull("customer_id") & (F.col("purchase_date") <= as_of))
-        .select("customer_id", "purchase_date")
-        .distinct()
-        .withColumn("visit", F.row_number().over(history))
-        .where("visit <= 2")
-        .groupBy("customer_id")
-        .agg(
-            F.min("purchase_date").alias("first_day"),
-            F.expr("max(purchase_date) FILTER (WHERE visit = 2) AS second_day"),
-        )
-    )
+    known = purchases.where(F.isnotnull("customer_id") & (F.col("purchase_date") <= as_of))
+    buyers = per_customer(known.select("customer_id", "purchase_date"), _first_two_days)
     steps = buyers.groupBy(
         F.year("first_day").alias("cohort_year"),
         F.datediff(F.coalesce("second_day", F.lit(as_of)), "first_day").alias("days"),
@@ -124,3 +116,13 @@ def repurchase_survival(purchases: DataFrame, as_of: date) -> DataFrame:
     return steps.withColumn("at_risk", at_risk).select(
         "cohort_year", "days", "at_risk", "repurchased", "censored", survival.alias("survival")
     )
+
+
+def _first_two_days(purchase_days: DataFrame) -> DataFrame:
+    history = Window.partitionBy("customer_id").orderBy("purchase_date")
+    visits = purchase_days.distinct().select(
+        F.row_number().over(history).alias("visit"),
+        F.col("purchase_date").alias("first_day"),
+        F.lead("purchase_date").over(history).alias("second_day"),
+    )
+    return visits.where("visit = 1")

@@ -35,18 +35,16 @@ def screen_logins(logins: DataFrame, kept_purchases: DataFrame, customers: DataF
     """A login also needs a purchase, must not precede the joining date, and is kept only once."""
     enrolments = kept_purchases.select(*ENROLMENT).distinct().withColumn("is_bought", F.lit(True))
     lookup = enrolments.join(customers, "customer_id", "left")
-    counted = (
-        join_lookup(logins, lookup, ENROLMENT, "left")
-        .groupBy(*logins.columns, "is_bought", "joining_date")
-        .agg(F.count("*").alias("occurrences"))
+    counted = join_lookup(
+        logins, lookup, ENROLMENT, "left", then=lambda rows: rows.groupBy(*rows.columns).count()
     )
     reason = (
         _null_field("logins")
         .when(F.isnull("is_bought"), "orphan")
         .when(F.expr("login_date < joining_date"), "before_joining")
-        .when(F.col("occurrences") > 1, "repeat")
+        .when(F.col("count") > 1, "repeat")
     )
-    return _screened(counted, logins.columns, reason, F.col("occurrences"))
+    return _screened(counted, logins.columns, reason, F.col("count"))
 
 
 def kept(screened: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from learnscope.functions.exact import divide_half_up, from_hundredths
 from learnscope.operators import behavior
-from learnscope.operators.cutoffs import Cutoffs
+from learnscope.operators.cutoffs import WHOLE_HISTORY, Cutoffs
 from learnscope.operators.rfm import RFM_COLUMNS, rfm_scores
 from learnscope.session import in_parallel
 from learnscope.sources.storage import materialize
@@ -112,14 +112,16 @@ def customer_features(
 
 
 def behavior_tables(
-    purchases: DataFrame, assessments: DataFrame, logins: DataFrame
+    purchases: DataFrame,
+    assessments: DataFrame,
+    logins: DataFrame,
+    cutoffs: Cutoffs = WHOLE_HISTORY,
 ) -> list[DataFrame]:
-    """The features beyond RFM, in tables of one row per customer."""
+    """The features beyond RFM, in stored tables of one row per customer and view."""
     return in_parallel(
         purchases.sparkSession,
-        lambda: behavior.learning_behavior(assessments),
-        lambda: materialize(behavior.session_features(logins)),
-        lambda: materialize(behavior.rating_trend(purchases, assessments)),
+        lambda: materialize(behavior.session_features(logins, cutoffs)),
+        lambda: materialize(behavior.course_features(purchases, assessments, cutoffs)),
     )
 
 
@@ -151,14 +153,12 @@ def segment_snapshots(
     if not days:
         raise ValueError("at least one snapshot day is needed")
     cutoffs = Cutoffs(tuple(sorted(set(days))))
-    scores, sessions, courses = in_parallel(
+    scores, tables = in_parallel(
         purchases.sparkSession,
         lambda: rfm_scores(cutoffs.spread(purchases, "purchase_date"), F.col("as_of"), ["as_of"]),
-        lambda: materialize(behavior.session_features(logins, cutoffs)),
-        lambda: materialize(behavior.bought_course_sums(purchases, assessments, cutoffs)),
+        lambda: behavior_tables(purchases, assessments, logins, cutoffs),
     )
-    learning = courses.select("*", *behavior.learning_means())
-    features = attach_features(scores, sessions, learning, by=["as_of"])
+    features = attach_features(scores, *tables, by=["as_of"])
     return assign_segments(features, rules).select(
         "as_of", "customer_id", "r_score", "f_score", "m_score", "segment"
     )

@@ -22,6 +22,8 @@ MAX_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A test for the rows of hot keys, null keys included; None if no key is hot."""
@@ -42,7 +44,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return F.expr(f"{key_hash} IN ({', '.join(f'{row[0]}L' for row in hottest)})")
 
 
-def per_customer(rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_customer(rows: DataFrame, summarize: Step) -> DataFrame:
     """Apply a chain of groupings and windows that all include customer_id.
 
     Ordinary customers are brought together once, after which the whole chain needs no further
@@ -56,7 +58,7 @@ def per_customer(rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -
     return ordinary.unionByName(summarize(rows.where(is_hot)))
 
 
-def condense_hot(rows: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def condense_hot(rows: DataFrame, condense: Step) -> DataFrame:
     """Make rows safe for a window by customer, by condensing those of hot customers, say per day.
 
     Ordinary customers have about one row a day anyway, so aggregating theirs would only cost time.
@@ -68,18 +70,24 @@ def condense_hot(rows: DataFrame, condense: Callable[[DataFrame], DataFrame]) ->
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, null_is_key: bool = False
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    then: Step = lambda rows: rows,
+    null_is_key: bool = False,
 ) -> DataFrame:
     """Join raw fact rows to a ``lookup`` that has at most one row per key.
 
     The rows of hot keys are not shuffled at all. They meet a broadcast of just their own lookup
-    rows, of which there are at most ``MAX_HOT_KEYS``.
+    rows, of which there are at most ``MAX_HOT_KEYS``. ``then`` runs on each route by itself, so
+    groupings that include the key reuse the join's shuffle.
     """
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         if null_is_key:
-            return join_null_safe(left, right, on, how)
-        return left.join(right, list(on), how)
+            return then(join_null_safe(left, right, on, how))
+        return then(left.join(right, list(on), how))
 
     is_hot = find_hot_keys(facts, on)
     if is_hot is None:

@@ -72,15 +72,13 @@ def session_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean session length in the first and the second half of each customer's sessions."""
-    trend = behavior.session_trend(Shop(spark, data_dir).logins)
-    return trend.select("customer_id", "early_avg_duration", "late_avg_duration")
+    return behavior.session_trend(Shop(spark, data_dir).logins)
 
 
 def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating of the first and the second half of each customer's purchases."""
     shop = Shop(spark, data_dir)
-    trend = behavior.rating_trend(shop.purchases, shop.assessments)
-    return trend.select("customer_id", "early_avg_rating", "late_avg_rating")
+    return behavior.rating_trend(shop.purchases, shop.assessments)
 
 
 def segment_customers(
