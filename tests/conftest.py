@@ -9,9 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from learnscope import build_session
-from learnscope.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.awkward import awkward_tables
-from tests.support import settings, write_shop
+from tests.support import AS_IF_LARGE, settings, write_shop
 
 
 @pytest.fixture(scope="session")
@@ -54,13 +53,5 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make tiny tables take the routes of huge ones: hot keys, many slices, no broadcasts."""
-    with settings(
-        spark,
-        {
-            HOT_KEY_ROWS_SETTING: 20,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -16,10 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from learnscope.definitions import definition
+from learnscope.operators.skew import HOT_KEY_ROWS_SETTING
 from learnscope.sources.schemas import CSV_LINES, TABLES
 
 SCHEMAS = {**TABLES, "csv_lines": CSV_LINES}
 
+# These make tiny tables take the routes of huge ones: hot keys, many slices and no broadcasts.
+AS_IF_LARGE = {
+    HOT_KEY_ROWS_SETTING: 20,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     """A base table from tuples, in which dates and decimals may be given as text or numbers."""
