@@ -79,10 +79,14 @@ def duration_halves(logins: DataFrame) -> DataFrame:
 
 
 def session_features(logins: DataFrame, cutoffs: Cutoffs = WHOLE_HISTORY) -> DataFrame:
-    """``session_engagement`` and ``session_trend`` for every view, from one shuffle of logins."""
+    """``session_engagement`` and ``session_trend`` for every view, from one shuffle of logins.
+
+    Logins without a customer count towards the course means only.
+    """
+    known = logins.where("customer_id IS NOT NULL")
     marked, means = in_parallel(
         logins.sparkSession,
-        lambda: mark_halves(logins, "login_date", "login_id", cutoffs),
+        lambda: mark_halves(known, "login_date", "login_id", cutoffs),
         lambda: _course_means(_as_sessions(logins, weight="1"), cutoffs),
     )
     sums = (

@@ -16,9 +16,11 @@ from pyspark.sql.types import StructType
 _BIT_SET_WORDS = 2**22
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence], columns: StructType | str
+) -> DataFrame:
     """A small table of constants. Through Arrow it becomes part of the plan, with a known size."""
-    schema = StructType.fromDDL(columns)
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 

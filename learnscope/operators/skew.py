@@ -41,7 +41,8 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     )
     if not hottest:
         return None
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row[0]}L' for row in hottest)})")
+    hashes = ", ".join(f"{hot_hash}L" for hot_hash, _ in hottest)
+    return F.expr(f"{key_hash} IN ({hashes})")
 
 
 def per_customer(rows: DataFrame, summarize: Step) -> DataFrame:

@@ -36,6 +36,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     Columns are found by their header, so their order is free and extra ones are ignored. A value
     that does not fit its type stops the read; ``operators.deliveries`` handles untrusted files.
+    Text may hold line breaks, so each file is read by one task: split a large table over many.
     """
     options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
     header = spark.read.options(**options).csv(path).columns

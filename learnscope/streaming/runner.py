@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -18,6 +19,7 @@ DEFAULT_FILES_PER_BATCH = 10_000
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,7 +74,7 @@ def run_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy).trigger(**trigger)
-    with _state_on_disk(out.spark):
+    with _STARTING, _state_on_disk(out.spark):
         query = writer.start(checkpointLocation=f"{out.folder}/_checkpoint")
     try:
         query.awaitTermination()
