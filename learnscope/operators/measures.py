@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from learnscope.functions.exact import decimal_mean, difference, ratio
 from learnscope.operators.skew import per_customer
-from learnscope.sources.schemas import MONEY, TABLES
+from learnscope.sources.schemas import MONEY
 
 TARGET_GROWTH = Decimal("1.1")
 TOP_RATING = 5
@@ -122,7 +122,7 @@ def learner_usage(logins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
 
     def usage(rows: DataFrame) -> DataFrame:
-        copies = rows.groupBy(*dict.fromkeys([*by, *TABLES["logins"].names])).count()
+        copies = rows.groupBy(*by, "customer_id", "login_id", "login_duration").count()
         return copies.groupBy(*by, "customer_id").agg(
             F.expr("sum(login_duration * count) AS minutes"),
             F.sum("count").alias("rows"),

@@ -14,12 +14,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from learnscope.operators import periods, sales_reports, segment_reports
-from learnscope.operators.measures import TARGET_GROWTH
+from learnscope.operators.measures import TARGET_GROWTH, learner_usage
 from learnscope.operators.rfm import DEFAULT_AS_OF
 from learnscope.operators.slicing import Slice
 from learnscope.plans.steps import segmentation_of, stored_segmentation_of
+from learnscope.session import in_parallel
 from learnscope.sources.output import Output
 from learnscope.sources.shop import Shop
+from learnscope.sources.storage import materialize
 
 
 def executive_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,10 +109,14 @@ def segment_dashboard(
     Writes this table and the scorecard from one and the same segmentation.
     """
     shop = Shop(spark, data_dir)
-    segmentation = stored_segmentation_of(shop, as_of, segments_dir)
+    segmentation, usage = in_parallel(
+        spark,
+        lambda: stored_segmentation_of(shop, as_of, segments_dir),
+        lambda: materialize(learner_usage(shop.logins)),
+    )
     tables = {
-        "segment_dashboard": lambda: segment_reports.segment_dashboard(
-            segmentation, shop.purchases, shop.courses, shop.logins
+        "segment_dashboard": segment_reports.segment_dashboard(
+            segmentation, shop.purchases, shop.courses, usage
         ),
         "segment_scorecard": segment_reports.segment_scorecard(segmentation),
     }

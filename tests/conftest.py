@@ -14,13 +14,12 @@ from tests.support import AS_IF_LARGE, settings, write_shop
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def spark() -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any detour of a date through a timestamp shows.
             "spark.sql.session.timeZone": "Pacific/Apia",

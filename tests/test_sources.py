@@ -81,17 +81,20 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     outer = file_of(spark.range(3))
     with storage.scratch_scope(spark):
         (inner,) = in_parallel(spark, lambda: file_of(spark.range(3)))
-        assert inner.exists() and inner.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+        assert inner.exists() and inner.is_relative_to(urlsplit(storage.shared_folder(spark)).path)
     assert outer.exists() and not inner.exists()
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+def test_a_cluster_uses_its_configured_folder_and_never_a_local_one():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(session)
 
+    session.conf = {"spark.checkpoint.dir": "hdfs:///scratch/"}
+    assert storage.shared_folder(session) == "hdfs:///scratch"
+
 
 def test_a_folder_with_other_data_is_not_taken_as_output(spark, tmp_path):
     (tmp_path / "segmentation.csv").write_text("kept")
