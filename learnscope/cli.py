@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -63,6 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job, then save its result or show the first rows of it."""
     options = vars(build_parser().parse_args(arguments))
     job, destination = jobs()[options.pop("job")], options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("learnscope").setLevel(logging.INFO)
     try:
         result = job(build_session(), **options)
     except (FileExistsError, FileNotFoundError, ValueError) as mistake:

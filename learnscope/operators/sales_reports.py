@@ -13,7 +13,8 @@ from learnscope.operators import measures
 from learnscope.operators.frames import side_by_side
 from learnscope.operators.periods import by_month, fill_months, with_previous_month
 from learnscope.operators.ranking import tile, with_position
-from learnscope.sources.schemas import MONEY
+from learnscope.operators.skew import join_lookup
+from learnscope.sources.schemas import ENROLMENT, MONEY
 from learnscope.sources.storage import materialize
 
 
@@ -58,9 +59,18 @@ def monthly_retention(purchases: DataFrame) -> DataFrame:
     return with_previous_month(fill_months(months), previous).withColumn("change_points", change)
 
 
-def monthly_rating(assessments: DataFrame) -> DataFrame:
-    """The mean rating per month of completion, beside that of the month before."""
-    months = measures.rating_measures(by_month(assessments, "completion_date"), ["month"])
+def monthly_rating(assessments: DataFrame, purchases: DataFrame | None = None) -> DataFrame:
+    """The mean rating per month of completion, beside that of the month before.
+
+    With ``purchases``, a rating falls in the month in which its course was first bought instead,
+    which brings in the ratings of unfinished courses.
+    """
+    if purchases is None:
+        dated = by_month(assessments, "completion_date")
+    else:
+        starts = purchases.groupBy(*ENROLMENT).agg(F.min("purchase_date").alias("start"))
+        dated = by_month(join_lookup(assessments, starts, ENROLMENT, "inner"), "start")
+    months = measures.rating_measures(dated, ["month"])
     series = fill_months(months).fillna({"ratings": 0})
     return with_previous_month(series, {"previous_month_average_rating": "average_rating"})
 

@@ -6,6 +6,7 @@ the sample only chooses a row's route: both routes give the same, whole result.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,8 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 Step = Callable[[DataFrame], DataFrame]
 
+log = logging.getLogger(__name__)
+
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A test for the rows of hot keys, null keys included; None if no key is hot."""
@@ -41,6 +44,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     )
     if not hottest:
         return None
+    log.info("found %d hot values of %s", len(hottest), key)
     hashes = ", ".join(f"{hot_hash}L" for hot_hash, _ in hottest)
     return F.expr(f"{key_hash} IN ({hashes})")
 

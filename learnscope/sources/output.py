@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -16,6 +17,8 @@ from learnscope.sources.csv_files import read_export, write_csv
 
 _OWNER_MARKER = "_learnscope"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Output:
@@ -59,6 +62,7 @@ class Output:
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a whole Parquet table."""
         storage.write_table(rows, self._table(name), partition_by)
+        log.info("wrote %s", self._table(name))
         return self.read(name, rows.schema)
 
     def write_all(
@@ -77,11 +81,13 @@ class Output:
         """Replace just the partitions that occur in ``rows`` and return the whole table."""
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._table(name), mode="overwrite", partitionBy=partition_by)
+        log.info("replaced partitions of %s", self._table(name))
         return self.read(name, rows.schema)
 
     def export(self, name: str, rows: DataFrame, quote_all: bool = True) -> DataFrame:
         """Store a table as headed CSV files, in the order of ``rows``."""
         write_csv(rows, f"{self.folder}/{name}.csv", quote_all, mode="overwrite")
+        log.info("exported %s/%s.csv", self.folder, name)
         return self.read_export(name, rows.schema)
 
     def read_export(self, name: str, schema: StructType) -> DataFrame:
@@ -98,6 +104,7 @@ class Output:
         finished = f"finished-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}"
         markers = storage.children(self.spark, journal)
         if markers and markers[-1].endswith(finished):
+            log.info("skipping step %s, which has already finished", step)
             return
         storage.touch(self.spark, f"{journal}/{len(markers):09d}-started")
         work()

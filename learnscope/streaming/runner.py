@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
 
+log = logging.getLogger(__name__)
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet files of one table as they arrive, under its declared schema."""
@@ -71,6 +74,7 @@ def run_batches(
     def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(out.spark):
             apply_batch(batch, batch_id)
+        log.info("applied batch %d to %s", batch_id, out.folder)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy).trigger(**trigger)

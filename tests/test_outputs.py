@@ -10,9 +10,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from learnscope import Shop
 from learnscope.plans.dashboards import jobs as dashboards
 from learnscope.plans.ingestion import jobs as ingestion
 from learnscope.plans.lifecycle import jobs as lifecycle
+from learnscope.plans.profiles.jobs import table_overview
 from learnscope.plans.quality import jobs as quality
 from learnscope.plans.scoring import jobs as scoring
 from learnscope.sources.output import Output
@@ -58,6 +60,32 @@ def purchase_line(line_id: int, exported: str, text: str) -> tuple:
     return line_id, f"{exported}/purchases.csv", "purchases", exported, 2, text
 
 
+def test_importing_twice_stores_every_line_once(spark, awkward_dir, out):
+    for _ in range(2):
+        lines = ingestion.csv_import(spark, awkward_dir, out.folder)
+    for name, schema in TABLES.items():
+        loaded = lines.where(f"status = 'loaded' AND table_name = '{name}'")
+        assert_same_rows(out.read(f"tables/{name}"), loaded.select(*schema.names))
+    quarantine = out.read("quarantine")
+    rejected = lines.where("status != 'loaded'").select("line_id", "status")
+    expected = rejected.join(Shop(spark, awkward_dir).csv_lines, "line_id")
+    assert_same_rows(quarantine, expected.select(*quarantine.columns))
+
+
+def test_the_overview_writes_the_first_rows_in_full(spark, awkward_dir, out):
+    table_overview(spark, awkward_dir, out.folder)
+    tables = read_shop(awkward_dir)
+    for name in TABLES:
+        first_rows = sorted(tables[name], key=lambda row: row[0])[:5]
+        assert_same_rows(out.read(f"previews/{name}"), first_rows)
+
+
+def test_the_segment_dashboard_writes_the_scorecard_too(spark, awkward_dir, out):
+    dashboards.segment_dashboard(spark, awkward_dir, out.folder)
+    for name in ("segment_dashboard", "segment_scorecard"):
+        assert_matches_definition(out.read(name), name, awkward_dir)
+
+
 def test_validation_writes_the_offenders_and_profiles(spark, awkward_dir, out):
     quality.data_validation(spark, awkward_dir, out.folder)
     for name in (

@@ -8,11 +8,13 @@ from functools import partial
 
 import pytest
 
+from learnscope import Shop
+from learnscope.operators.sales_reports import monthly_rating
 from learnscope.plans.dashboards import jobs as dashboards
 from learnscope.plans.profiles import jobs as profiles
 from learnscope.plans.quality import jobs as quality
 from learnscope.plans.scoring.jobs import segment_customers
-from tests.support import assert_same_rows, rows_of, write_shop
+from tests.support import assert_same_rows, rows_of, table, write_shop
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +52,13 @@ def test_months_without_returning_buyers_are_left_out_of_the_mean(spark, four_mo
     assert rows_of(kpis) == [(600, 240, 360, 0.6, 6, None, 1.0, 0.75)]
 
 
+def test_ratings_can_be_dated_by_the_first_purchase(spark, four_months):
+    assessments = [("A1", "u1", "C1", 1, 5, "2024-04-01"), ("A2", "u2", "C1", 0, 2, None)]
+    purchases = Shop(spark, four_months).purchases
+    months = monthly_rating(table(spark, "assessments", assessments), purchases)
+    assert rows_of(months) == [(date(2024, 1, 1), 2, 3.5, None)]
+
+
 def test_the_previous_month_may_lie_outside_the_filter(report):
     april = report(["total_revenue", "revenue_target"], [], ["month=2024-04-01"])
     assert rows_of(april) == [(200, 110)]

@@ -96,6 +96,18 @@ def test_a_cluster_uses_its_configured_folder_and_never_a_local_one():
     assert storage.shared_folder(session) == "hdfs:///scratch"
 
 
+def test_a_step_is_redone_unless_its_last_attempt_finished_on_the_same_inputs(spark, tmp_path):
+    out, work = Output(spark, str(tmp_path)), Mock()
+    for inputs in ("a", "a", "b"):
+        out.once("step", inputs, work)
+    assert work.call_count == 2
+
+    with pytest.raises(OSError):
+        out.once("step", "c", Mock(side_effect=OSError))
+    out.once("step", "b", work)
+    assert work.call_count == 3
+
+
 def test_a_folder_with_other_data_is_not_taken_as_output(spark, tmp_path):
     (tmp_path / "segmentation.csv").write_text("kept")
     with pytest.raises(FileExistsError):
