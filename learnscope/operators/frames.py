@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# 2**28 bits, which tell up to some 50 million keys apart well.
-_BIT_SET_WORDS = 2**22
-
 
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence], columns: StructType | str
@@ -50,22 +47,6 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def sharing_a_key(history: DataFrame, recent: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a long ``history`` whose key, null or not, occurs in the ``recent`` rows.
-
-    The recent keys may be too many to broadcast, so their hashes are first packed into a bit set of
-    fixed size. That is broadcast, and only the history rows that it lets through are shuffled.
-    """
-    key_hash = f"xxhash64({', '.join(key)})"
-    word = F.expr(f"pmod(shiftright({key_hash}, 6), {_BIT_SET_WORDS})")
-    bit = F.expr(f"shiftleft(1L, int({key_hash} & 63))")
-    keys = recent.select(*key).distinct()
-    bit_set = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    candidates = history.join(F.broadcast(bit_set), is_set, "left_semi")
-    return join_null_safe(candidates, keys, key, "left_semi")
-
-
 def side_by_side(frames: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """One row per key with the columns of all frames, each of which has at most one row per key.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from learnscope.operators import frames
+from learnscope.operators import frames, skew
 from tests.support import assert_same_rows
 
 
@@ -14,12 +14,19 @@ def pairs(spark):
 
 
 def test_shared_keys_are_exact_even_when_the_bit_set_is_full(pairs, monkeypatch):
-    monkeypatch.setattr(frames, "_BIT_SET_WORDS", 1)
+    monkeypatch.setattr(skew, "_BIT_SET_WORDS", 1)
     history = [(None, "x"), *((str(n), "x") for n in range(2000))]
-    found = frames.sharing_a_key(pairs(*history), pairs(*history[::2] * 2), ["key"])
+    found = skew.sharing_a_key(pairs(*history), pairs(*history[::2] * 2), ["key"])
     assert_same_rows(found, history[::2])
 
 
+def test_the_history_of_a_hot_key_stays_spread_over_tasks(spark, pairs, as_if_large):
+    history = spark.range(0, 2400, numPartitions=8).selectExpr("IF(id % 3 = 0, 'hot', hex(id)) key")
+    found = skew.sharing_a_key(history, pairs(("hot", "x")), ["key"])
+    per_task = found.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert [row["count"] for row in per_task] == [100] * 8
+
+
 def test_side_by_side_matches_null_keys_and_keeps_unmatched_ones(pairs):
     right = pairs((None, "r"), ("b", "r")).withColumnRenamed("value", "other")
     joined = frames.side_by_side([pairs((None, "l"), ("a", "l")), right], ["key"])
