@@ -7,11 +7,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-_scratch_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_in_scope", default=None)
+_current_scope: ContextVar[ScratchScope | None] = ContextVar("current_scope", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -59,16 +61,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session in a single process may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="learnscope-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="learnscope-")).as_uri()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -86,24 +92,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
     rows.write.parquet(path)
-    scope = _scratch_in_scope.get()
-    if scope is None:
-        file_system, location = _locate(spark, path)
-        file_system.deleteOnExit(location)
-    else:
-        scope.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _track(path, spark.read.schema(rows.schema).parquet(path), _current_scope.get())
+
+
+class ScratchScope:
+    """The scratch tables that were made inside one ``scratch_scope`` block, by path."""
+
+    def __init__(self, outer: ScratchScope | None) -> None:
+        self.outer = outer
+        self.tables: dict[str, DataFrame] = {}
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that ``materialize`` returned live on as if it were made outside the block."""
+        (path,) = (path for path, made in self.tables.items() if made is table)
+        return _track(path, self.tables.pop(path), self.outer)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, for long-running callers."""
-    made: list[str] = []
-    token = _scratch_in_scope.set(made)
+def scratch_scope(spark: SparkSession) -> Iterator[ScratchScope]:
+    """Remove the scratch tables made inside the block when it ends, but for those it keeps."""
+    scope = ScratchScope(_current_scope.get())
+    token = _current_scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _scratch_in_scope.reset(token)
-        for path in made:
+        _current_scope.reset(token)
+        for path in scope.tables:
             file_system, location = _locate(spark, path)
             file_system.delete(location, True)
+
+
+def _track(path: str, table: DataFrame, scope: ScratchScope | None) -> DataFrame:
+    if scope is None:
+        file_system, location = _locate(table.sparkSession, path)
+        file_system.deleteOnExit(location)
+    else:
+        scope.tables[path] = table
+    return table
