@@ -11,6 +11,9 @@ from learnscope.llm.exact_dedup import find_copies
 from learnscope.llm.katz import train_katz
 from learnscope.llm.licenses import scan_licenses
 from learnscope.llm.mixing import Mix, plan_mix
+from learnscope.llm.pii import find_personal_data, train_tagger
+from learnscope.llm.pii_examples import label_passages
+from learnscope.llm.pii_patterns import KINDS
 from learnscope.llm.simhash import SimHash
 from learnscope.llm.toxicity import ToxicityModel, train_toxicity
 
@@ -30,6 +33,18 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     return train_toxicity(docs, labels.where(~is_held_out(TOXICITY_FOLDS)))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's plain matches, as counts and a checksum, and all its spans as text."""
+    docs = read_table(spark, data_dir, "documents")
+    listed = "concat_ws(',', transform({}, s -> concat_ws(':', s.kind, s.start, s.end)))".format
+    return find_personal_data(docs, train_tagger(label_passages(docs))).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(plain_spans, s -> s.kind = '{k}'))) AS n_{k}" for k in KINDS),
+        f"sha2({listed('plain_spans')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that each document is, and the licence notices among its lines."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
