@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from learnscope.llm.batches import lengths
+from learnscope.llm.batches import as_lists, lengths, offsets_of
 
 _BATCH_ROWS = 256
 _LEAST_STEPS = 600
@@ -61,11 +61,16 @@ def fit_machine(
     values: np.ndarray,
     rank: int = 4,
     epochs: int = 8,
-    lasso: float = 0.3,
+    lasso: float = 0.05,
     ridge: float = 1.0,
+    dropout: float = 0.5,
     seed: int = 0,
 ) -> FactorizationMachine:
-    """Minimise the log loss by proximal AdaGrad, with an L1 penalty on weights and L2 on factors."""
+    """Minimise the log loss by proximal AdaGrad, with L1 on weights and L2 on factors.
+
+    The first half of the epochs hides a ``dropout`` share of every row's features, so that those
+    which usually come together learn to suffice alone. The second half calibrates on whole rows.
+    """
     random = np.random.default_rng(seed)
     prior = (importance @ labels + 0.5) / (importance @ (1 - labels) + 1)
     factors = random.normal(0, 0.05, (rank, len(values)))
@@ -76,9 +81,11 @@ def fit_machine(
     rules = ((_WEIGHT_RATE, 0, 0), (_WEIGHT_RATE, lasso, 0), (_FACTOR_RATE, 0, ridge))
     squares = [np.full_like(parameter, 0.1) for parameter in parameters]
     batches = math.ceil(len(rows) / _BATCH_ROWS)
-    for _ in range(max(epochs, _LEAST_STEPS // batches)):
+    epochs = max(epochs, _LEAST_STEPS // batches)
+    for epoch in range(epochs):
         for batch in np.array_split(random.permutation(len(rows)), batches):
-            gradients = machine.gradients(rows.take(batch), labels[batch], importance[batch])
+            shown = _thinned(rows.take(batch), dropout if 2 * epoch < epochs else 0, random)
+            gradients = machine.gradients(shown, labels[batch], importance[batch])
             for parameter, gradient, square, rule in zip(parameters, gradients, squares, rules):
                 square += gradient**2
                 step = rule[0] / np.sqrt(square)
@@ -88,5 +95,10 @@ def fit_machine(
     return machine
 
 
+def _thinned(rows: pa.ListArray, share: float, random: np.random.Generator) -> pa.ListArray:
+    stays = random.random(len(rows.values)) >= share
+    return as_lists(offsets_of(stays)[rows.offsets.to_numpy()], rows.values.filter(stays))
+
+
 def _entries(rows: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(rows)), lengths(rows)), rows.flatten().to_numpy()
