@@ -1,4 +1,4 @@
-"""Seeded activity for any number of accounts, for demonstrations and load tests.
+"""Made-up, seeded activity for any number of accounts.
 
 Every account follows a hidden behavioural profile, which the segmentation should then recover. The
 generated frames carry that profile along; ``generate_shop`` cuts them down to the base tables.
@@ -14,11 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnscope.functions.draws import Draws
 from learnscope.operators.frames import use_all_cores
 from learnscope.operators.ranking import with_position
 from learnscope.sources.schemas import PRICE, TABLES
 from learnscope.sources.storage import materialize
+from tests.generator.draws import Draws
 
 
 class Profile(NamedTuple):

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnscope import Shop
-from learnscope.operators import synthetic
 from learnscope.operators.frames import fingerprint, literal_rows
 from learnscope.plans.quality.jobs import data_validation, key_integrity_audit
 from learnscope.plans.scoring.jobs import segment_customers
-from learnscope.plans.synthetic.jobs import synthetic_shop
-from tests.support import rows_of, table, write_shop
+from learnscope.sources.output import Output
+from tests.generator import synthetic
+from tests.support import rows_of, table
 
 ACCOUNTS = 3000
 CATALOGUE = [(f"C{n:02d}", f"Course {n}", f"Subject {n % 3}", 20 + 5 * n, 10) for n in range(15)]
@@ -21,10 +21,10 @@ CATALOGUE = [(f"C{n:02d}", f"Course {n}", f"Subject {n % 3}", 20 + 5 * n, 10) fo
 
 @pytest.fixture(scope="module")
 def shop(spark, tmp_path_factory) -> Shop:
-    folder = tmp_path_factory.mktemp("generated")
-    catalogue_dir = write_shop(folder / "in", courses=CATALOGUE)
-    synthetic_shop(spark, catalogue_dir, str(folder / "out"), accounts=ACCOUNTS)
-    return Shop(spark, str(folder / "out" / "tables"))
+    out = Output(spark, str(tmp_path_factory.mktemp("generated")))
+    accounts, courses = synthetic.numbered_accounts(spark, ACCOUNTS), table(spark, "courses", CATALOGUE)
+    out.write_all(synthetic.generate_shop(accounts, courses, synthetic.Scenario()))
+    return Shop(spark, out.folder)
 
 
 def test_generated_tables_pass_every_check(spark, shop):
