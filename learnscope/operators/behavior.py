@@ -14,21 +14,32 @@ from pyspark.sql import functions as F
 from learnscope.functions.exact import hundredths, ratio, rounded_mean
 from learnscope.operators.cutoffs import WHOLE_HISTORY, Cutoffs
 from learnscope.operators.halves import mark_halves
-from learnscope.session import in_parallel
+from learnscope.operators.skew import find_hot_keys, totals_and_hot_keys
 from learnscope.sources.schemas import ENROLMENT
 from learnscope.sources.storage import materialize
 
 _ASSESSMENT_SUMS = ["completion_total", "completion_count", "rating_total", "rating_count"]
+_USAGE_SUMS = (
+    "sum(minutes) AS minutes",
+    "sum(events) AS rows",
+    "sum(new_ids) AS sessions",
+    "1 AS learners",
+)
 
 
 def assessment_sums(assessments: DataFrame, by: Sequence[str]) -> DataFrame:
     """Totals, in hundredths, and counts of the completion rates and ratings in each group."""
-    return assessments.groupBy(*by).agg(
-        F.sum(hundredths("completion_rate")).alias("completion_total"),
-        F.count("completion_rate").alias("completion_count"),
+    return assessments.groupBy(*by).agg(*assessment_aggregates(F.col("completion_rate")))
+
+
+def assessment_aggregates(completion: Column) -> list[Column]:
+    """The aggregates of ``assessment_sums``, over the given completion rates."""
+    return [
+        F.sum(hundredths(completion)).alias("completion_total"),
+        F.count(completion).alias("completion_count"),
         F.sum(hundredths("rating")).alias("rating_total"),
         F.count("rating").alias("rating_count"),
-    )
+    ]
 
 
 def learning_means() -> list[Column]:
@@ -44,26 +55,21 @@ def learning_behavior(assessments: DataFrame) -> DataFrame:
     return assessment_sums(assessments, ["customer_id"]).select("customer_id", *learning_means())
 
 
-def study_time(logins: DataFrame) -> DataFrame:
+def study_time(logins: DataFrame, weight: str = "1") -> DataFrame:
     """Per enrolment: its ``sessions``, how many of them are ``timed``, and their ``minutes``."""
-    return merge_study_time(_as_sessions(logins, weight="1"))
-
-
-def merge_study_time(parts: DataFrame) -> DataFrame:
-    """Add up several rows of ``study_time`` per enrolment."""
-    sums = (F.sum(name).alias(name) for name in ("sessions", "timed", "minutes"))
-    return parts.groupBy(*ENROLMENT).agg(*sums)
+    sums = _sums("sessions", "timed", "minutes")
+    return as_sessions(logins, weight).groupBy(*ENROLMENT).agg(*sums)
 
 
 def engagement_of(study: DataFrame) -> DataFrame:
     """``session_engagement`` from rows with the columns of ``study_time``, merged or not."""
-    compared = study.join(_course_means(study, WHOLE_HISTORY), "course_id")
+    compared = study.join(_course_means(study), "course_id")
     return compared.groupBy("customer_id").agg(*_engagement_aggregates())
 
 
 def session_engagement(logins: DataFrame) -> DataFrame:
     """Each customer's sessions, and the mean ratio of their length to that usual for the course."""
-    return engagement_of(_as_sessions(logins, weight="1"))
+    return engagement_of(as_sessions(logins))
 
 
 def session_trend(logins: DataFrame) -> DataFrame:
@@ -73,29 +79,41 @@ def session_trend(logins: DataFrame) -> DataFrame:
 
 def duration_halves(logins: DataFrame) -> DataFrame:
     """``session_trend`` with the exact parts of its means."""
-    marked = mark_halves(logins.drop("course_id"), "login_date", "login_id")
+    hot = find_hot_keys(logins, ["customer_id"])
+    marked = mark_halves(logins.drop("course_id"), "login_date", "login_id", hot)
     sums = marked.groupBy("customer_id").agg(*_duration_parts())
-    return _with_half_means(sums, "duration")
+    return with_half_means(sums, "duration")
 
 
-def session_features(logins: DataFrame, cutoffs: Cutoffs = WHOLE_HISTORY) -> DataFrame:
+def session_features(
+    logins: DataFrame, cutoffs: Cutoffs = WHOLE_HISTORY, with_usage: bool = False
+) -> DataFrame:
     """``session_engagement`` and ``session_trend`` for every view, from one shuffle of logins.
 
-    Logins without a customer count towards the course means only.
+    A first pass totals the courses and finds the hot customers. Logins without a customer count
+    towards the course means only, unless ``with_usage`` asks for the ``measures.learner_usage`` of
+    all logins too.
     """
-    known = logins.where("customer_id IS NOT NULL")
-    marked, means = in_parallel(
-        logins.sparkSession,
-        lambda: mark_halves(known, "login_date", "login_id", cutoffs),
-        lambda: _course_means(_as_sessions(logins, weight="1"), cutoffs),
+    course_sums, hot = totals_and_hot_keys(
+        as_sessions(logins).withColumn("login_date", cutoffs.coarsen("login_date")),
+        key=["customer_id"],
+        by=["course_id", "login_date"],
+        aggregates=_sums("timed", "minutes"),
     )
+    if cutoffs.days:
+        means = _course_means(cutoffs.spread(course_sums, "login_date"), cutoffs.keys)
+    else:
+        means = course_sums.select("course_id", ratio("minutes", "timed").alias("course_mean"))
+    counted = logins if with_usage else logins.where("customer_id IS NOT NULL")
+    marked = mark_halves(counted, "login_date", "login_id", hot, cutoffs, count_ids=with_usage)
+    usage = map(F.expr, _USAGE_SUMS if with_usage else ())
     sums = (
-        _as_sessions(marked, weight="events")
+        as_sessions(marked, weight="events")
         .join(means, [*cutoffs.keys, "course_id"], "left")
         .groupBy(*cutoffs.keys, "customer_id")
-        .agg(*_engagement_aggregates(), *_duration_parts())
+        .agg(*_engagement_aggregates(), *_duration_parts(), *usage)
     )
-    return _with_half_means(sums, "duration")
+    return with_half_means(sums, "duration")
 
 
 def rating_trend(purchases: DataFrame, assessments: DataFrame) -> DataFrame:
@@ -117,7 +135,8 @@ def course_features(
     Both sides are reduced to one row per enrolment before they meet, so repeated purchases and
     retakes multiply counts instead of rows.
     """
-    marked = mark_halves(purchases.drop("amount_paid"), "purchase_date", "purchase_id", cutoffs)
+    events, hot = purchases.drop("amount_paid"), find_hot_keys(purchases, ["customer_id"])
+    marked = mark_halves(events, "purchase_date", "purchase_id", hot, cutoffs)
     bought = marked.groupBy(*cutoffs.keys, *ENROLMENT).agg(
         F.sum("events").alias("events"), F.sum("early_events").alias("early_events")
     )
@@ -131,10 +150,10 @@ def course_features(
         )
     )
     features = sums.select("*", *learning_means()).drop(*_ASSESSMENT_SUMS)
-    return _with_half_means(features, "rating", unit=100)
+    return with_half_means(features, "rating", unit=100)
 
 
-def _as_sessions(logins: DataFrame, weight: str) -> DataFrame:
+def as_sessions(logins: DataFrame, weight: str = "1") -> DataFrame:
     """Add the columns of ``study_time`` to logins that each stand for ``weight`` sessions."""
     return logins.selectExpr(
         "*",
@@ -144,21 +163,17 @@ def _as_sessions(logins: DataFrame, weight: str) -> DataFrame:
     )
 
 
-def _course_means(study: DataFrame, cutoffs: Cutoffs) -> DataFrame:
-    """The usual session length of each course in each view, as ``course_mean``.
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _course_means(study: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The usual session length of each course, as ``course_mean``.
 
     The result is stored, so the join back to the sessions is planned from its real size.
     """
-    sums = (
-        study.where("course_id IS NOT NULL")
-        .groupBy("course_id", cutoffs.coarsen("login_date"))
-        .agg(F.sum("minutes").alias("minutes"), F.sum("timed").alias("timed"))
-    )
-    return materialize(
-        cutoffs.spread(sums, "login_date")
-        .groupBy(*cutoffs.keys, "course_id")
-        .agg(ratio(F.sum("minutes"), F.sum("timed")).alias("course_mean"))
-    )
+    courses = study.where("course_id IS NOT NULL").groupBy(*by, "course_id")
+    return materialize(courses.agg(ratio(F.sum("minutes"), F.sum("timed")).alias("course_mean")))
 
 
 def _engagement_aggregates() -> list[Column]:
@@ -186,7 +201,8 @@ def _halves(name: str, **parts: str) -> list[Column]:
     ]
 
 
-def _with_half_means(sums: DataFrame, name: str, unit: int = 1) -> DataFrame:
+def with_half_means(sums: DataFrame, name: str, unit: int = 1) -> DataFrame:
+    """Add the early and the late mean to their exact parts, whose totals count 1 / ``unit``."""
     return sums.selectExpr(
         "*",
         *(

@@ -8,32 +8,38 @@ from pyspark.sql import functions as F
 from learnscope.operators.cutoffs import WHOLE_HISTORY, Cutoffs
 from learnscope.operators.frames import join_null_safe, stack
 from learnscope.operators.ranking import sum_before, with_weight_before
-from learnscope.operators.skew import find_hot_keys
+from learnscope.operators.skew import HotKeys
 from learnscope.sources.storage import materialize
 
 
 def mark_halves(
-    events: DataFrame, day: str, event_id: str, cutoffs: Cutoffs = WHOLE_HISTORY
+    events: DataFrame,
+    day: str,
+    event_id: str,
+    hot: HotKeys,
+    cutoffs: Cutoffs = WHOLE_HISTORY,
+    count_ids: bool = False,
 ) -> DataFrame:
     """Tell which of a customer's n events are among the first floor(n/2), in each view.
 
     Events are ordered by ``day``, nulls last, and then by ``event_id``; events that share an id
     must be copies. The result has the other columns of ``events``, and each of its rows stands for
-    ``events`` equal events, of which ``early_events`` are early.
+    ``events`` equal events, of which ``early_events`` are early. ``count_ids`` adds ``new_ids``,
+    which adds up to the number of distinct ids. The rows of ``hot`` customers are extracted once.
     """
-    is_hot = find_hot_keys(events, ["customer_id"])
-    if is_hot is None:
+    if hot is None:
         placed = _place_by_window(events, day, event_id, cutoffs)
     else:
-        placed = _place_by_window(events.where(~is_hot), day, event_id, cutoffs).unionByName(
-            _place_by_day(events.where(is_hot), day, event_id, cutoffs)
-        )
+        extract = materialize(hot.matching(events))
+        by_day = _place_by_day(extract, day, event_id, cutoffs, count_ids)
+        placed = stack([_place_by_window(hot.others(events), day, event_id, cutoffs), by_day])
     early_events = F.expr("greatest(0, least(events, sizes[view] DIV 2 - events_before))")
     return cutoffs.spread(placed, day).select(
         *cutoffs.keys,
         *(name for name in events.columns if name not in (day, event_id)),
         "events",
         early_events.alias("early_events"),
+        *(["new_ids"] if count_ids else []),
     )
 
 
@@ -51,11 +57,14 @@ def _place_by_window(events: DataFrame, day: str, event_id: str, cutoffs: Cutoff
             "events": F.lit(1).cast("long"),
             "events_before": F.row_number().over(history).cast("long") - 1,
             "sizes": _view_sizes(F.lit(1), day, cutoffs, history),
+            "new_ids": (~F.lag(event_id).over(history).eqNullSafe(F.col(event_id))).cast("long"),
         }
     )
 
 
-def _place_by_day(events: DataFrame, day: str, event_id: str, cutoffs: Cutoffs) -> DataFrame:
+def _place_by_day(
+    events: DataFrame, day: str, event_id: str, cutoffs: Cutoffs, count_ids: bool
+) -> DataFrame:
     """Hot customers: count per day, and order by id only inside the days where a half ends."""
     customer_day = ["customer_id", day]
     history = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last(day))
@@ -71,17 +80,18 @@ def _place_by_day(events: DataFrame, day: str, event_id: str, cutoffs: Cutoffs)
     # Without their ids, the events of unsplit days combine before the shuffle. There is at most
     # one split day per hot customer and view, which bounds the broadcast.
     split_days = F.broadcast(days.where("is_split").select(*customer_day, "is_split"))
+    counts = {"events": F.count("*")} | ({"new_ids": F.count_distinct("id")} if count_ids else {})
     blocks = materialize(
         join_null_safe(events, split_days, customer_day, "left")
-        .withColumn(event_id, F.when(F.col("is_split"), F.col(event_id)))
+        .withColumns({"id": F.col(event_id), event_id: F.when(F.col("is_split"), F.col(event_id))})
         .groupBy(*events.columns, "is_split")
-        .agg(F.count("*").alias("events"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
     )
     ordered = with_weight_before(blocks.where("is_split"), "events", [event_id], customer_day)
     unordered = blocks.where("is_split IS NULL").withColumn("weight_before", F.lit(0))
     return join_null_safe(stack([ordered, unordered]), days, customer_day).select(
         *events.columns,
-        "events",
+        *counts,
         F.expr("events_before + weight_before").alias("events_before"),
         "sizes",
     )

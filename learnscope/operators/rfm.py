@@ -51,11 +51,16 @@ STANDARD_SCALE = RfmScale()
 
 def buyer_totals(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each buyer's latest purchase date, number of purchases and spend."""
-    return purchases.groupBy(*by, "customer_id").agg(
+    return purchases.groupBy(*by, "customer_id").agg(*buyer_sums())
+
+
+def buyer_sums() -> list[Column]:
+    """The aggregates of ``buyer_totals``."""
+    return [
         F.max("purchase_date").alias("last_purchase_date"),
         F.count("purchase_id").alias("total_purchases"),
         F.sum("amount_paid").cast(MONEY).alias("total_spent"),
-    )
+    ]
 
 
 def with_recency(
@@ -82,14 +87,12 @@ def with_tiles(
     entries = totals.selectExpr("*", f"stack({len(scores)}, {listed}) AS (score, value)")
     order = [F.asc_nulls_last("value"), F.asc_nulls_last("customer_id")]
     buyer = [*by, "customer_id"]
-    return (
-        with_position(entries, order, [*by, "score"])
-        .withColumn("tile", tile(scale.tiles))
-        .groupBy(*buyer)
-        .agg(
-            *(F.expr(f"max({name}) AS {name}") for name in totals.columns if name not in buyer),
-            *(F.expr(f"max(tile) FILTER (WHERE score = '{name}') AS {name}") for name in scores),
-        )
+    tiled = with_position(entries, order, [*by, "score"]).withColumn("tile", tile(scale.tiles))
+    if len(scores) == 1:
+        return tiled.select(*totals.columns, F.col("tile").alias(*scores))
+    return tiled.groupBy(*buyer).agg(
+        *(F.expr(f"max({name}) AS {name}") for name in totals.columns if name not in buyer),
+        *(F.expr(f"max(tile) FILTER (WHERE score = '{name}') AS {name}") for name in scores),
     )
 
 
@@ -122,6 +125,11 @@ def rfm_scores(
     return known_buyers(score_totals(buyer_totals(purchases, by), as_of, by, scale))
 
 
+def rule_scores(purchases: DataFrame, as_of: date) -> DataFrame:
+    """``rfm_scores`` without m_score and the sum, which no segment rule uses; half the sorting."""
+    return known_buyers(with_recency(with_tiles(buyer_totals(purchases), ["f_score"]), as_of))
+
+
 def recency_table(scores: DataFrame) -> DataFrame:
     """The recency part of ``score_totals``, in customer order."""
     values = ("last_purchase_date", "days_since_last_purchase")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from learnscope.functions.exact import divide_half_up, from_hundredths
 from learnscope.operators import behavior
 from learnscope.operators.cutoffs import WHOLE_HISTORY, Cutoffs
-from learnscope.operators.rfm import RFM_COLUMNS, rfm_scores
+from learnscope.operators.measures import USAGE_PARTS
+from learnscope.operators.rfm import RFM_COLUMNS, rfm_scores, rule_scores
 from learnscope.session import in_parallel
 from learnscope.sources.storage import materialize
 
@@ -97,30 +98,49 @@ def _on_common_denominator(name: str) -> tuple[Column, Column, Column]:
 
 
 def customer_features(
-    purchases: DataFrame, assessments: DataFrame, logins: DataFrame, as_of: date
+    purchases: DataFrame,
+    assessments: DataFrame,
+    logins: DataFrame,
+    as_of: date,
+    rank_spend: bool = True,
 ) -> DataFrame:
     """One row per buyer: ``FEATURE_COLUMNS``, then the exact parts of the early and late means.
 
-    A feature is null for a buyer without the activity behind it.
+    A feature is null for a buyer without the activity behind it. Without ``rank_spend``, m_score
+    and rfm_score are left out.
     """
     scores, tables = in_parallel(
         purchases.sparkSession,
-        lambda: rfm_scores(purchases, as_of),
+        lambda: (rfm_scores if rank_spend else rule_scores)(purchases, as_of),
         lambda: behavior_tables(purchases, assessments, logins),
     )
     return attach_features(scores, *tables)
 
 
+def segments_and_usage(
+    purchases: DataFrame, assessments: DataFrame, logins: DataFrame, as_of: date
+) -> tuple[DataFrame, DataFrame]:
+    """A stored segmentation and ``measures.learner_usage``, from the same shuffle of logins."""
+    scores, (sessions, courses) = in_parallel(
+        purchases.sparkSession,
+        lambda: rule_scores(purchases, as_of),
+        lambda: behavior_tables(purchases, assessments, logins, with_usage=True),
+    )
+    features = attach_features(scores, sessions.drop(*USAGE_PARTS), courses)
+    return materialize(assign_segments(features)), sessions.select("customer_id", *USAGE_PARTS)
+
+
 def behavior_tables(
     purchases: DataFrame,
     assessments: DataFrame,
     logins: DataFrame,
     cutoffs: Cutoffs = WHOLE_HISTORY,
+    with_usage: bool = False,
 ) -> list[DataFrame]:
     """The features beyond RFM, in stored tables of one row per customer and view."""
     return in_parallel(
         purchases.sparkSession,
-        lambda: materialize(behavior.session_features(logins, cutoffs)),
+        lambda: materialize(behavior.session_features(logins, cutoffs, with_usage)),
         lambda: materialize(behavior.course_features(purchases, assessments, cutoffs)),
     )
 
@@ -129,7 +149,7 @@ def attach_features(scores: DataFrame, *features: DataFrame, by: Sequence[str] =
     """Join tables of one row per customer to the RFM scores."""
     for feature in features:
         scores = scores.join(feature, [*by, "customer_id"], "left")
-    leading = [*by, *FEATURE_COLUMNS]
+    leading = [*by, *(name for name in FEATURE_COLUMNS if name in scores.columns)]
     return scores.select(*leading, *(name for name in scores.columns if name not in leading))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from learnscope.operators.frames import join_null_safe, stack
@@ -18,10 +18,11 @@ from learnscope.sources.storage import materialize
 HOT_KEY_ROWS_SETTING = "spark.learnscope.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 
-# Only the largest keys are singled out, so any other holds under 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
+# Up to this many hot keys are written into the plan; any more stay in a table.
+_LISTED_KEYS = 1000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_SALTS = 64
 
 # 2**28 bits, which tell up to some 50 million keys apart well.
 _BIT_SET_WORDS = 2**22
@@ -31,25 +32,90 @@ Step = Callable[[DataFrame], DataFrame]
 log = logging.getLogger(__name__)
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A test for the rows of hot keys, null keys included; None if no key is hot."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    key_hash = f"xxhash64({', '.join(key)})"
-    hottest = (
-        rows.select(*key)
-        .sample(fraction, seed=0)
-        .groupBy(F.expr(key_hash))
-        .count()
-        .where(F.col("count") >= limit * fraction)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+class ListedKeys:
+    """A few keys as a filter. It names the values of their first column, which Parquet can use."""
+
+    def __init__(self, key: Sequence[str], firsts_and_hashes: Sequence[Row]) -> None:
+        firsts, hashes = map(set, zip(*firsts_and_hashes))
+        test = F.col(key[0]).isin(list(firsts - {None}))
+        test = test | F.isnull(key[0]) if None in firsts else test
+        self._test = test & F.xxhash64(*key).isin(list(hashes)) if key[1:] else test
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys."""
+        return rows.where(self._test)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """All rows that are not ``matching``."""
+        return rows.where(~self._test.eqNullSafe(True))
+
+
+class HashedKeys:
+    """A table of any number of keys as a bit set of fixed size, so that it can be broadcast."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        key_hash = f"xxhash64({', '.join(keys.columns)})"
+        word = F.expr(f"pmod(shiftright({key_hash}, 6), {_BIT_SET_WORDS})")
+        bit = F.expr(f"shiftleft(1L, int({key_hash} & 63))")
+        self._bits = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        self._is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys, and those of the few other keys that share their bits."""
+        return rows.join(F.broadcast(self._bits), self._is_set, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """All rows that are not ``matching``."""
+        return rows.join(F.broadcast(self._bits), self._is_set, "left_anti")
+
+
+HotKeys = ListedKeys | HashedKeys | None
+
+
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+    """All hot keys, null keys included; None if there are none."""
+    fraction, least = _sampling(rows)
+    counts = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
+    return _as_hot_keys(counts.where(F.col("count") >= least).select(*key))
+
+
+def totals_and_hot_keys(
+    rows: DataFrame, key: Sequence[str], by: Sequence[str], aggregates: Sequence[Column]
+) -> tuple[DataFrame, HotKeys]:
+    """Store exact ``aggregates`` per group, and ``find_hot_keys`` in the same pass over the rows.
+
+    A sampled row is entered a second time, under its key in place of its group.
+    """
+    fraction, least = _sampling(rows)
+    entries = F.expr(f"IF(rand(0) < {fraction}D, array(false, true), array(false))")
+    sampled_key = {f"_sampled_{name}": name for name in key}
+    groups = [f"IF(_sampled, NULL, {name}) AS {name}" for name in by]
+    groups += [f"IF(_sampled, {name}, NULL) AS {alias}" for alias, name in sampled_key.items()]
+    stored = materialize(
+        rows.withColumn("_sampled", F.explode(entries))
+        .groupBy("_sampled", *map(F.expr, groups))
+        .agg(F.count("*").alias("_rows"), *aggregates)
+        .where(f"NOT _sampled OR _rows >= {least}")
     )
-    if not hottest:
+    hot = _as_hot_keys(stored.where("_sampled").select(*sampled_key).toDF(*key))
+    return stored.where("NOT _sampled").drop("_sampled", "_rows", *sampled_key), hot
+
+
+def _sampling(rows: DataFrame) -> tuple[float, int]:
+    """The share of rows to sample, and how many of the sampled rows make a key hot."""
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    least = min(limit, _SAMPLED_ROWS_PER_HOT_KEY)
+    return least / limit, least
+
+
+def _as_hot_keys(keys: DataFrame) -> HotKeys:
+    listed = keys.select(keys.columns[0], F.xxhash64(*keys.columns)).take(_LISTED_KEYS + 1)
+    if not listed:
         return None
-    log.info("found %d hot values of %s", len(hottest), key)
-    hashes = ", ".join(f"{hot_hash}L" for hot_hash, _ in hottest)
-    return F.expr(f"{key_hash} IN ({hashes})")
+    log.info("found hot values of %s", keys.columns)
+    if len(listed) > _LISTED_KEYS:
+        return HashedKeys(materialize(keys))
+    return ListedKeys(keys.columns, listed)
 
 
 def per_customer(rows: DataFrame, summarize: Step) -> DataFrame:
@@ -59,11 +125,11 @@ def per_customer(rows: DataFrame, summarize: Step) -> DataFrame:
     shuffle. Hot customers skip that: for them each grouping combines rows before it shuffles on
     its own finer key. ``summarize`` must therefore reduce a customer's rows before any window.
     """
-    is_hot = find_hot_keys(rows, ["customer_id"])
-    if is_hot is None:
+    hot = find_hot_keys(rows, ["customer_id"])
+    if hot is None:
         return summarize(rows.repartition("customer_id"))
-    ordinary = summarize(rows.where(~is_hot).repartition("customer_id"))
-    return ordinary.unionByName(summarize(rows.where(is_hot)))
+    ordinary = summarize(hot.others(rows).repartition("customer_id"))
+    return ordinary.unionByName(summarize(hot.matching(rows)))
 
 
 def condense_hot(rows: DataFrame, condense: Step) -> DataFrame:
@@ -71,10 +137,8 @@ def condense_hot(rows: DataFrame, condense: Step) -> DataFrame:
 
     Ordinary customers have about one row a day anyway, so aggregating theirs would only cost time.
     """
-    is_hot = find_hot_keys(rows, ["customer_id"])
-    if is_hot is None:
-        return rows
-    return stack([rows.where(~is_hot), condense(rows.where(is_hot))])
+    hot = find_hot_keys(rows, ["customer_id"])
+    return rows if hot is None else stack([hot.others(rows), condense(hot.matching(rows))])
 
 
 def join_lookup(
@@ -85,37 +149,49 @@ def join_lookup(
     then: Step = lambda rows: rows,
     null_is_key: bool = False,
 ) -> DataFrame:
-    """Join raw fact rows to a ``lookup`` that has at most one row per key.
+    """Join raw fact rows to a ``lookup`` that has at most one row per key; see ``join_routes``."""
+    return join_routes(facts, lookup, on, how, find_hot_keys(facts, on), then, null_is_key)
+
+
+def join_routes(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    hot: HotKeys,
+    then: Step = lambda rows: rows,
+    null_is_key: bool = False,
+) -> DataFrame:
+    """``join_lookup`` for facts whose ``hot`` keys are known.
 
-    The rows of hot keys are not shuffled at all. They meet a broadcast of just their own lookup
-    rows, of which there are at most ``MAX_HOT_KEYS``. ``then`` runs on each route by itself, so
+    The rows of a few hot keys are not shuffled at all: they meet a broadcast of just their own
+    lookup rows. The rows of very many are salted instead. ``then`` runs on each route by itself, so
     groupings that include the key reuse the join's shuffle.
     """
 
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+    def join(left: DataFrame, right: DataFrame, *salt: str) -> DataFrame:
         if null_is_key:
-            return then(join_null_safe(left, right, on, how))
-        return then(left.join(right, list(on), how))
+            return then(join_null_safe(left, right, [*on, *salt], how).drop(*salt))
+        return then(left.join(right, [*on, *salt], how).drop(*salt))
 
-    is_hot = find_hot_keys(facts, on)
-    if is_hot is None:
+    if hot is None:
         return join(facts, lookup)
     lookup = materialize(lookup)
-    hot = join(facts.where(is_hot), F.broadcast(lookup.where(is_hot)))
-    return join(facts.where(~is_hot), lookup).unionByName(hot)
+    hot_facts, hot_lookup = hot.matching(facts), hot.matching(lookup)
+    if isinstance(hot, ListedKeys):
+        joined = join(hot_facts, F.broadcast(hot_lookup))
+    else:
+        salted = hot_facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(_SALTS)))
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+        joined = join(salted, hot_lookup.withColumn("_salt", every_salt), "_salt")
+    return join(hot.others(facts), lookup).unionByName(joined)
 
 
 def sharing_a_key(history: DataFrame, recent: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a long ``history`` whose key, null or not, occurs in the ``recent`` rows.
 
-    The recent keys may be too many to broadcast, so their hashes are first packed into a bit set of
-    fixed size. That is broadcast, and only the history rows that it lets through are shuffled.
+    The history is read once, and only the rows that the keys' bit set lets through are shuffled.
     """
-    key_hash = f"xxhash64({', '.join(key)})"
-    word = F.expr(f"pmod(shiftright({key_hash}, 6), {_BIT_SET_WORDS})")
-    bit = F.expr(f"shiftleft(1L, int({key_hash} & 63))")
-    keys = recent.select(*key).distinct()
-    bit_set = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    candidates = history.join(F.broadcast(bit_set), is_set, "left_semi")
-    return join_lookup(candidates, keys, key, "left_semi", null_is_key=True)
+    keys = recent.select(*key)
+    candidates = materialize(HashedKeys(keys).matching(history))
+    return join_lookup(candidates, keys.distinct(), key, "left_semi", null_is_key=True)

@@ -51,5 +51,5 @@ def segment_holdout_sample(
     segments_dir: str | None = None,
 ) -> DataFrame:
     """A seeded control group from every segment, against which a campaign can be measured."""
-    segmentation = segmentation_of(Shop(spark, data_dir), as_of, segments_dir)
+    segmentation = segmentation_of(Shop(spark, data_dir), as_of, segments_dir, rank_spend=True)
     return campaigns.holdout_sample(segmentation, share, seed)

@@ -15,6 +15,7 @@ from learnscope.operators.rfm import DEFAULT_AS_OF
 from learnscope.plans.steps import segmentation_of, write_rfm, write_segmentation
 from learnscope.sources.output import Output
 from learnscope.sources.shop import Shop
+from learnscope.sources.storage import scratch_scope
 
 
 def rfm_scoring(
@@ -88,10 +89,10 @@ def segment_customers(
 
     Writes the segmentation table that the reports read, and exports it as CSV.
     """
-    shop = Shop(spark, data_dir)
-    features = segments.customer_features(shop.purchases, shop.assessments, shop.logins, as_of)
-    out = Output.at(spark, out_dir, "segment_customers")
-    return write_segmentation(features, out).select(*segments.SEGMENTATION_COLUMNS)
+    shop, out = Shop(spark, data_dir), Output.at(spark, out_dir, "segment_customers")
+    with scratch_scope(spark):
+        features = segments.customer_features(shop.purchases, shop.assessments, shop.logins, as_of)
+        return write_segmentation(features, out).select(*segments.SEGMENTATION_COLUMNS)
 
 
 def segment_distribution(
@@ -102,9 +103,10 @@ def segment_distribution(
     segments_dir: str | None = None,
 ) -> DataFrame:
     """How the buyers divide among the segments; also exported as CSV."""
-    segmentation = segmentation_of(Shop(spark, data_dir), as_of, segments_dir)
     out = Output.at(spark, out_dir, "segment_distribution")
-    return out.export("segment_distribution", segments.segment_distribution(segmentation))
+    with scratch_scope(spark):
+        segmentation = segmentation_of(Shop(spark, data_dir), as_of, segments_dir)
+        return out.export("segment_distribution", segments.segment_distribution(segmentation))
 
 
 def segment_threshold_sweep(
