@@ -2,8 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType
+
+from learnscope.functions.csv_fields import split_record, typed
+from learnscope.operators.ranking import with_position
+from learnscope.sources import text_lines
+from learnscope.sources.storage import materialize, scratch_scope
 
 _DIALECT = {
     "header": True,
@@ -15,13 +24,19 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Quoted line breaks keep a file from being split among readers, so no file may grow large.
+# Most readers cannot split a file with quoted line breaks, so no file may grow large.
 _ROWS_PER_FILE = 5_000_000
 
 
-def write_csv(rows: DataFrame, folder: str, quote_all: bool = False, mode: str = "error") -> None:
+def write_csv(
+    rows: DataFrame,
+    folder: str,
+    quote_all: bool = False,
+    mode: str = "error",
+    rows_per_file: int = _ROWS_PER_FILE,
+) -> None:
     """Write a folder of headed files. Their name order keeps the order of ``rows``."""
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
     writer.csv(folder, mode=mode, quoteAll=quote_all, emptyValue="", lineSep="\n")
 
 
@@ -31,18 +46,75 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return reader.csv(folder, multiLine=True, lineSep="\n", mode="FAILFAST")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a file or folder from another tool as a typed table; an empty field is null.
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
+) -> DataFrame:
+    """Parse a file or folder from another tool, once, into a stored typed table.
 
-    Columns are found by their header, so their order is free and extra ones are ignored. A value
-    that does not fit its type stops the read; ``operators.deliveries`` handles untrusted files.
-    Text may hold line breaks, so each file is read by one task: split a large table over many.
+    Columns are found by their header, so their order is free, extra ones are ignored and missing
+    ``optional`` ones are null, as is an empty field. An unreadable record stops the read with its
+    file and line; ``operators.deliveries`` handles untrusted files.
+
+    Many tasks share even a single file. They read it as lines, and only the lines of records with
+    quoted line breaks are then brought together.
     """
+    with scratch_scope(spark) as scratch:
+        text = spark.read.text(path, lineSep="\n")
+        records = _join_quoted(text_lines.number_lines(text_lines.with_origin(text))).withColumn(
+            "fields", split_record(text_lines.without_return(F.col("line_text")))
+        )
+        header = _header_of(text, path, [name for name in schema.names if name not in optional])
+        values, is_sound = [], F.array_size("fields") == len(header)
+        for field in schema:
+            place = header.index(field.name) if field.name in header else len(header)
+            cell = F.nullif(F.get("fields", place), F.lit(""))
+            values.append(_value(cell, field.dataType).alias(field.name))
+            is_sound &= cell.isNull() | F.isnotnull(field.name)
+        is_header = (F.col("line_no") == 1) & F.col("fields").eqNullSafe(F.lit(header))
+        rows = records.where(~is_header & ~F.col("line_text").isin("", "\r")).select("*", *values)
+        origin = F.format_string("line %d of %s", "line_no", "path")
+        fault = F.when(is_sound & (F.col("line_no") > 1), None).otherwise(origin)
+        table = materialize(rows.select(*schema.names, fault.alias("_fault")))
+        if unreadable := table.select("_fault").dropna().first():
+            raise ValueError(f"{unreadable[0]} does not fit the columns {', '.join(header)}")
+        return scratch.keep(table).drop("_fault")
+
+
+def stream_csv(
+    reader: DataStreamReader, spark: SparkSession, path: str, schema: StructType
+) -> DataFrame:
+    """Arriving files with the header of those already there; an unreadable record stops it."""
+    declared = {field.name: field.dataType for field in schema}
+    header = _header_of(spark.read.text(path), path, schema.names)
+    layout = StructType([StructField(name, declared.get(name, StringType())) for name in header])
     options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
-    header = spark.read.options(**options).csv(path).columns
-    missing = [name for name in schema.names if name not in header]
+    return reader.schema(layout).options(**options).csv(path).select(*schema.names)
+
+
+def _header_of(text: DataFrame, path: str, required: Sequence[str]) -> list[str]:
+    first = text.limit(1).select(split_record(text_lines.without_return(F.col("value")))).first()
+    header = first and first[0] or []
+    missing = [name for name in required if name not in header]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    declared = {field.name: field.dataType for field in schema}
-    layout = StructType([StructField(name, declared.get(name, StringType())) for name in header])
-    return spark.read.schema(layout).options(**options).csv(path).select(*schema.names)
+    return header
+
+
+def _join_quoted(lines: DataFrame) -> DataFrame:
+    """In a sound file, the lines with an odd number of quotes open and close records in turn."""
+    odd = materialize(lines.where(text_lines.has_odd_quotes()).select("path", "line_id"))
+    if odd.isEmpty():
+        return lines
+    spans = (
+        with_position(odd, ["line_id"], ["path"])
+        .groupBy("path", F.expr("(position - 1) DIV 2"))
+        .agg(F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id"))
+        .select("first_id", "last_id")
+    )
+    return text_lines.with_records(lines, text_lines.spanned_records(lines, materialize(spans)))
+
+
+def _value(cell: Column, kind: DataType) -> Column:
+    """Other tools write floats, so decimals are rounded to their type and 45.0 is an integer."""
+    exact = typed(cell, kind)
+    return F.coalesce(cell.try_cast(kind), exact) if isinstance(kind, NumericType) else exact

@@ -2,40 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from learnscope.functions.csv_fields import split_record
+from learnscope.sources import text_lines
+from learnscope.sources.schemas import TABLES
 from learnscope.sources.storage import materialize
 
+DELIVERIES = "deliveries"
 
-def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``CSV_LINES`` of files named like ``<folder>/2025-01-04/purchases-001.csv``.
+_USUAL_NAME = r"(?i)^([0-9]{4}-[0-9]{2}-[0-9]{2})/([^-./]*)[^/]*\.csv(\.gz)?$"
 
-    Lines are numbered in the order in which their files arrived. Large files are read in several
-    blocks, so a line's number is its place in its block plus the lines of the blocks before it; the
-    windows see one row per block. A record must not span lines.
+
+def delivered_text(reader: DataFrameReader | DataStreamReader, data_dir: str) -> DataFrame:
+    """The lines of every file below ``deliveries/``, but for names that start with "." or "_"."""
+    text = reader.text(f"{data_dir}/{DELIVERIES}", recursiveFileLookup=True, lineSep="\n")
+    return text_lines.with_origin(text)
+
+
+def delivered_lines(text: DataFrame, ids_after: int = 0) -> DataFrame:
+    """The ``CSV_LINES`` of ``delivered_text``, numbered in the order in which its files arrived.
+
+    A name like ``2025-01-04/purchases-001.csv`` gives a file its export date and table. Any other
+    file is for no table, which sends its lines to the quarantine.
     """
-    lines = materialize(
-        spark.read.text(f"{folder}/????-??-??/*.csv").selectExpr(
-            "regexp_extract(_metadata.file_path, '[^/]+/[^/]+$', 0) AS file_name",
-            "_metadata.file_modification_time AS arrived",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
-        )
+    name = F.substring_index("path", f"/{DELIVERIES}/", -1)
+    exported = F.regexp_extract(name, _USUAL_NAME, 1).try_cast("date")
+    table = F.when(exported.isNotNull(), F.regexp_extract(name, _USUAL_NAME, 2)).otherwise("")
+    lines = text_lines.number_lines(text).select(
+        (F.col("line_id") + ids_after).alias("line_id"),
+        name.alias("file_name"),
+        table.alias("table_name"),
+        F.coalesce(exported, F.to_date("arrived")).alias("export_date"),
+        F.col("line_no").cast("int"),
+        "line_text",
     )
-    through_all = F.sum("size").over(Window.orderBy("arrived", "file_name", "block"))
-    through_file = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
-    blocks = materialize(
-        lines.groupBy("arrived", "file_name", "block")
-        .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
-        .withColumns({"last_line_id": through_all, "last_line_no": through_file})
+    return _join_titles(lines).withColumn("line_text", text_lines.without_return(F.col("line_text")))
+
+
+def _join_titles(lines: DataFrame) -> DataFrame:
+    """Join the lines of catalogue records whose quoted text holds line breaks.
+
+    Lines are joined only if together they are one sound record and none is one by itself, so a
+    quote that was left open by a broken upload swallows nothing.
+    """
+
+    def is_course(text: Column) -> Column:
+        fields = split_record(text_lines.without_return(text))
+        return F.array_size(fields).eqNullSafe(len(TABLES["courses"]))
+
+    in_file = Window.partitionBy("file_name").orderBy("first_id")
+    catalogue = lines.where("table_name = 'courses' AND line_no > 1")
+    spans = materialize(
+        catalogue.where(text_lines.has_odd_quotes())
+        .select("file_name", F.col("line_id").alias("first_id"))
+        .withColumn("last_id", F.lead("first_id").over(in_file))
+        .dropna()
     )
-    return lines.join(blocks, ["file_name", "block"]).selectExpr(
-        "last_line_id - (last_serial - serial) AS line_id",
-        "file_name",
-        "regexp_extract(file_name, '/([^-.]*)') AS table_name",
-        "date(substring_index(file_name, '/', 1)) AS export_date",
-        "int(last_line_no - (last_serial - serial)) AS line_no",
-        "line_text",
+    if spans.isEmpty():
+        return lines
+    records = (
+        text_lines.spanned_records(catalogue, spans)
+        .where(is_course(F.col("record")) & ~F.exists("parts", is_course))
+        .withColumn("taken_id", F.lag("last_id").over(in_file))
+        .where("NOT taken_id <=> first_id")
     )
+    return text_lines.with_records(lines, records)

@@ -16,6 +16,8 @@ DAY = DateType()
 PRICE = DecimalType(12, 2)
 MONEY = DecimalType(22, 2)
 
+FACT_TABLES = ("purchases", "assessments", "logins")
+
 # The fact tables meet on these two columns: one customer's place in one course.
 ENROLMENT = ["customer_id", "course_id"]
 
@@ -59,6 +61,17 @@ TABLES = {
     ),
 }
 
+# A dumped catalogue may also carry each course's margin and profit.
+PRICED_COURSES = _table(
+    course_id=TEXT,
+    course_name=TEXT,
+    course_category=TEXT,
+    course_price=PRICE,
+    margin_pct=DecimalType(16, 2),
+    profit_per_sale=DecimalType(13, 2),
+    cogs_per_sale=PRICE,
+)
+
 # One row per line of a delivered CSV file, before any parsing.
 CSV_LINES = _table(
     line_id=LongType(),

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from learnscope.sources import storage
 from learnscope.sources.csv_files import read_csv
-from learnscope.sources.delivery_files import read_delivery_files
+from learnscope.sources.delivery_files import DELIVERIES, delivered_lines, delivered_text
 from learnscope.sources.schemas import CSV_LINES, TABLES
 
 
@@ -52,8 +52,8 @@ class Shop:
     @cached_property
     def csv_lines(self) -> DataFrame:
         """The unparsed lines of the CSV files in ``deliveries/``, or else a table of such lines."""
-        if storage.exists(self.spark, f"{self.folder}/deliveries"):
-            return read_delivery_files(self.spark, f"{self.folder}/deliveries")
+        if storage.exists(self.spark, f"{self.folder}/{DELIVERIES}"):
+            return delivered_lines(delivered_text(self.spark.read, self.folder))
         return self._open("csv_lines", CSV_LINES)
 
     def tables(self) -> dict[str, DataFrame]:
