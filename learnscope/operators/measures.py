@@ -12,7 +12,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnscope.functions.exact import decimal_mean, difference, ratio
+from learnscope.functions.dates import month_of
+from learnscope.functions.exact import decimal_mean, difference, hundredths, ratio
 from learnscope.operators.skew import per_customer
 from learnscope.sources.schemas import MONEY
 
@@ -31,12 +32,32 @@ def total_profit() -> Column:
     return difference(F.sum("amount_paid"), F.sum("cogs_per_sale")).cast(MONEY)
 
 
-def sales_aggregates() -> list[Column]:
-    """Revenue, cost, profit, margin and purchases, over purchases ``with_course``."""
-    return _sales_figures(F.sum("amount_paid"), F.sum("cogs_per_sale"), F.count("*"))
+def sale_parts(sales: DataFrame) -> DataFrame:
+    """Purchases ``with_course``, with their month and additive revenue, cost and ``purchases``.
+
+    The sales measures take such rows as they are, or added up by ``merge_sales``.
+    """
+    figures = {"revenue": F.col("amount_paid"), "cost": F.col("cogs_per_sale")}
+    return purchase_counts(sales).withColumns(figures)
+
+
+def purchase_counts(purchases: DataFrame) -> DataFrame:
+    """The month and ``purchases`` of ``sale_parts``, which is all that buyer measures need."""
+    return purchases.withColumns({"month": month_of("purchase_date"), "purchases": F.lit(1)})
+
+
+def merge_sales(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``sale_parts`` up to one row per group."""
+    return parts.groupBy(*by).agg(
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum("cost").cast(MONEY).alias("cost"),
+        F.sum("purchases").alias("purchases"),
+    )
 
 
-def _sales_figures(revenue: Column, cost: Column, purchases: Column) -> list[Column]:
+def _sales_figures() -> list[Column]:
+    """Aggregates over ``sale_parts``."""
+    revenue, cost, purchases = F.sum("revenue"), F.sum("cost"), F.expr("coalesce(sum(purchases), 0)")
     profit = difference(revenue, cost)
     return [
         revenue.cast(MONEY).alias("total_revenue"),
@@ -58,47 +79,38 @@ def _buyer_figures() -> list[Column]:
     ]
 
 
-def sales_measures(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``sales_aggregates`` per group."""
-    return sales.groupBy(*by).agg(*sales_aggregates())
+def sales_measures(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Revenue, cost, profit, margin and purchases, from ``sale_parts``."""
+    return parts.groupBy(*by).agg(*_sales_figures())
 
 
-def buyer_measures(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Buyers, split into new (exactly one purchase in the group) and returning (more than one)."""
-    buyers = purchases.groupBy(*by, "customer_id").agg(F.count("*").alias("purchases"))
+def buyer_measures(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """From ``purchase_counts``: buyers, split into new (one purchase in the group) and returning."""
+    buyers = parts.groupBy(*by, "customer_id").agg(F.sum("purchases").alias("purchases"))
     return buyers.groupBy(*by).agg(*_buyer_figures())
 
 
-def buyer_sales(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each buyer's additive ``revenue``, ``cost`` and ``purchases`` per group."""
-    return sales.groupBy(*by, "customer_id").agg(
-        F.sum("amount_paid").alias("revenue"),
-        F.sum("cogs_per_sale").alias("cost"),
-        F.count("*").alias("purchases"),
-    )
+def sales_and_buyer_measures(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``sales_measures`` and ``buyer_measures`` from one aggregation of ``sale_parts``."""
+    buyers = merge_sales(parts, [*by, "customer_id"])
+    return buyers.groupBy(*by).agg(*_sales_figures(), *_buyer_figures())
 
 
-def merge_buyer_sales(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Roll ``buyer_sales`` of finer groups, or of several batches, up to the groups of ``by``."""
-    return parts.groupBy(*by, "customer_id").agg(
-        F.sum("revenue").cast(MONEY).alias("revenue"),
-        F.sum("cost").cast(MONEY).alias("cost"),
-        F.sum("purchases").alias("purchases"),
-    )
+def rating_parts(assessments: DataFrame, day: str = "completion_date") -> DataFrame:
+    """Assessments with the month of ``day``, and additive ``ratings`` and ``rating_total``."""
+    figures = {"ratings": F.isnotnull("rating").cast("int"), "rating_total": hundredths("rating")}
+    return assessments.withColumns({"month": month_of(day), **figures})
 
 
-def sales_and_buyer_measures(buyers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``sales_measures`` and ``buyer_measures`` from the ``buyer_sales`` of the same groups."""
-    purchases = F.expr("coalesce(sum(purchases), 0)")
-    sales = _sales_figures(F.sum("revenue"), F.sum("cost"), purchases)
-    return buyers.groupBy(*by).agg(*sales, *_buyer_figures())
+def merge_ratings(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``rating_parts`` up to one row per group."""
+    return parts.groupBy(*by).agg(*(F.sum(n).alias(n) for n in ("ratings", "rating_total")))
 
 
-def rating_measures(assessments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of ratings and their mean, with one weight per assessment."""
-    return assessments.groupBy(*by).agg(
-        F.count("rating").alias("ratings"), decimal_mean("rating").alias("average_rating")
-    )
+def rating_measures(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """From ``rating_parts``: the number of ratings and their mean, one weight per assessment."""
+    mean = ratio("rating_total", F.col("ratings") * 100).alias("average_rating")
+    return merge_ratings(parts, by).select(*by, "ratings", mean)
 
 
 def member_measures(segmentation: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from learnscope.functions import exact
 from learnscope.functions.dates import quarter_label, quarter_of
-from learnscope.operators.behavior import assessment_sums, learning_means
+from learnscope.operators.behavior import assessment_aggregates, learning_means
 from learnscope.operators.frames import checksum, side_by_side
 from learnscope.operators.ranking import sum_before
 
@@ -18,8 +18,19 @@ _QUARTILES = {"p25": 1, "p50": 2, "p75": 3}
 
 def course_quality(assessments: DataFrame, courses: DataFrame) -> DataFrame:
     """Each course's mean rating and completion, both among the customers who rated it."""
+    rated = assessments.where("rating IS NOT NULL")
+    return quality_of(rated.groupBy("course_id").agg(*rated_sums()), courses)
+
+
+def rated_sums() -> list[Column]:
+    """Aggregates: the ``behavior.assessment_sums`` of the assessments that have a rating."""
+    return assessment_aggregates(F.when(F.isnotnull("rating"), F.col("completion_rate")))
+
+
+def quality_of(course_sums: DataFrame, courses: DataFrame) -> DataFrame:
+    """``course_quality`` from each course's ``rated_sums``."""
     return (
-        assessment_sums(assessments.where("rating IS NOT NULL"), ["course_id"])
+        course_sums.where("rating_count > 0")
         .select("course_id", *learning_means())
         .join(courses, "course_id")
         .select("course_id", "course_name", "avg_rating", "avg_completion_rate")

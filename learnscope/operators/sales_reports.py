@@ -1,4 +1,8 @@
-"""The tables behind the executive dashboard."""
+"""The tables behind the executive dashboard.
+
+``sales`` are ``measures.sale_parts`` and ``ratings`` are ``measures.rating_parts``. They may be
+single rows, or sums per month and whatever else the report groups by, which reports can share.
+"""
 
 from __future__ import annotations
 
@@ -8,23 +12,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnscope.functions.dates import quarter_label, quarter_of
-from learnscope.functions.exact import difference, ratio
+from learnscope.functions.exact import ratio
 from learnscope.operators import measures
 from learnscope.operators.frames import side_by_side
-from learnscope.operators.periods import by_month, fill_months, with_previous_month
+from learnscope.operators.periods import fill_months, with_previous_month
 from learnscope.operators.ranking import tile, with_position
 from learnscope.operators.skew import join_lookup
 from learnscope.sources.schemas import ENROLMENT, MONEY
 from learnscope.sources.storage import materialize
 
 
-def platform_kpis(purchases: DataFrame, courses: DataFrame, assessments: DataFrame) -> DataFrame:
+def platform_kpis(sales: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row of headline figures. The monthly mean skips months in which nobody returns."""
-    buyers = measures.buyer_sales(measures.with_course(purchases, courses))
-    months = measures.buyer_measures(by_month(purchases, "purchase_date"), ["month"])
+    months = measures.buyer_measures(_dated(sales), ["month"])
     figures = [
-        measures.sales_and_buyer_measures(buyers),
-        measures.rating_measures(assessments),
+        measures.sales_and_buyer_measures(sales),
+        measures.rating_measures(ratings),
         months.agg(F.avg("repeat_purchase_rate").alias("avg_monthly_repeat_purchase_rate")),
     ]
     return side_by_side(figures).select(
@@ -39,46 +42,43 @@ def platform_kpis(purchases: DataFrame, courses: DataFrame, assessments: DataFra
     )
 
 
-def monthly_vs_target(
-    purchases: DataFrame, courses: DataFrame, growth: Decimal = measures.TARGET_GROWTH
-) -> DataFrame:
+def _dated(parts: DataFrame) -> DataFrame:
+    return parts.where("month IS NOT NULL")
+
+
+def monthly_vs_target(sales: DataFrame, growth: Decimal = measures.TARGET_GROWTH) -> DataFrame:
     """Each month's revenue, profit and purchases against ``growth`` times the month before."""
     names = ("revenue", "profit", "purchases")
     previous = {f"previous_month_{name}": f"total_{name}" for name in names}
-    sales = measures.with_course(by_month(purchases, "purchase_date"), courses)
-    months = measures.sales_measures(sales, ["month"]).select("month", *previous.values())
+    months = measures.sales_measures(_dated(sales), ["month"]).select("month", *previous.values())
     return measures.with_targets(with_previous_month(fill_months(months), previous), names, growth)
 
 
-def monthly_retention(purchases: DataFrame) -> DataFrame:
+def monthly_retention(sales: DataFrame) -> DataFrame:
     """One-time and returning buyers per month, and how the repeat rate moved, in points."""
-    months = measures.buyer_measures(by_month(purchases, "purchase_date"), ["month"])
+    months = measures.buyer_measures(_dated(sales), ["month"])
     tracked = ("new_customers", "repeat_purchase_rate")
     previous = {f"previous_month_{name}": name for name in tracked}
     change = F.expr("100 * (repeat_purchase_rate - previous_month_repeat_purchase_rate)")
     return with_previous_month(fill_months(months), previous).withColumn("change_points", change)
 
 
-def monthly_rating(assessments: DataFrame, purchases: DataFrame | None = None) -> DataFrame:
-    """The mean rating per month of completion, beside that of the month before.
+def ratings_by_purchase(assessments: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Ratings in the month in which their course was first bought, so unfinished ones count too."""
+    starts = purchases.groupBy(*ENROLMENT).agg(F.min("purchase_date").alias("start"))
+    return measures.rating_parts(join_lookup(assessments, starts, ENROLMENT, "inner"), "start")
+
 
-    With ``purchases``, a rating falls in the month in which its course was first bought instead,
-    which brings in the ratings of unfinished courses.
-    """
-    if purchases is None:
-        dated = by_month(assessments, "completion_date")
-    else:
-        starts = purchases.groupBy(*ENROLMENT).agg(F.min("purchase_date").alias("start"))
-        dated = by_month(join_lookup(assessments, starts, ENROLMENT, "inner"), "start")
-    months = measures.rating_measures(dated, ["month"])
+def monthly_rating(ratings: DataFrame) -> DataFrame:
+    """The mean rating per month, beside that of the month before."""
+    months = measures.rating_measures(_dated(ratings), ["month"])
     series = fill_months(months).fillna({"ratings": 0})
     return with_previous_month(series, {"previous_month_average_rating": "average_rating"})
 
 
-def new_vs_returning_by_quarter(purchases: DataFrame) -> DataFrame:
+def new_vs_returning_by_quarter(sales: DataFrame) -> DataFrame:
     """Each quarter's one-time and returning buyers, counted afresh since months do not add up."""
-    dated = purchases.where("purchase_date IS NOT NULL")
-    quarters = dated.withColumn("start", quarter_of("purchase_date"))
+    quarters = _dated(sales).withColumn("start", quarter_of("month"))
     return measures.buyer_measures(quarters, ["start"]).select(
         quarter_label("start").alias("quarter"),
         "new_customers",
@@ -88,21 +88,16 @@ def new_vs_returning_by_quarter(purchases: DataFrame) -> DataFrame:
     )
 
 
-def top_courses_by_profit(purchases: DataFrame, courses: DataFrame, size: int = 5) -> DataFrame:
+def top_courses_by_profit(sales: DataFrame, courses: DataFrame, size: int = 5) -> DataFrame:
     """The most profitable catalogue courses."""
-    sold = purchases.groupBy("course_id").agg(
-        F.sum("amount_paid").alias("revenue"), F.count("*").alias("sales")
-    )
-    profit = difference(F.col("revenue"), F.expr("sales * cogs_per_sale")).cast(MONEY)
-    candidates = sold.join(courses, "course_id").select(
-        "course_id", "course_name", profit.alias("total_profit")
-    )
+    sold = measures.sales_measures(sales, ["course_id"]).join(courses, "course_id")
+    candidates = sold.select("course_id", "course_name", "total_profit")
     return _leaders(candidates, F.desc_nulls_last("total_profit"), size)
 
 
-def top_courses_by_rating(assessments: DataFrame, courses: DataFrame, size: int = 5) -> DataFrame:
+def top_courses_by_rating(ratings: DataFrame, courses: DataFrame, size: int = 5) -> DataFrame:
     """The best-rated catalogue courses, however few ratings they have."""
-    rated = measures.rating_measures(assessments, ["course_id"]).join(courses, "course_id")
+    rated = measures.rating_measures(ratings, ["course_id"]).join(courses, "course_id")
     candidates = rated.select("course_id", "course_name", "ratings", "average_rating")
     return _leaders(candidates, F.desc_nulls_last("average_rating"), size)
 
@@ -114,13 +109,10 @@ def _leaders(courses: DataFrame, best_first: Column, size: int) -> DataFrame:
     return leaders.select(position.alias("position"), "*")
 
 
-def profit_by_category(purchases: DataFrame, courses: DataFrame) -> DataFrame:
+def profit_by_category(sales: DataFrame) -> DataFrame:
     """Profit and its share per category; purchases without a known category form one row."""
-    categories = materialize(
-        measures.with_course(purchases, courses)
-        .groupBy("course_category")
-        .agg(measures.total_profit().alias("total_profit"))
-    )
+    figures = measures.sales_measures(sales, ["course_category"])
+    categories = materialize(figures.select("course_category", "total_profit"))
     overall = categories.agg(F.sum("total_profit")).scalar()
     return categories.withColumn("profit_share", ratio("total_profit", overall))
 

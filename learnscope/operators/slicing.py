@@ -18,11 +18,12 @@ from learnscope.functions.dates import month_of, quarter_label
 from learnscope.functions.exact import ratio
 from learnscope.operators import measures
 from learnscope.operators.frames import join_null_safe, side_by_side
-from learnscope.operators.skew import join_lookup
 from learnscope.session import in_parallel
 from learnscope.sources.shop import Shop
+from learnscope.sources.storage import materialize
 
-DIMENSIONS = ("year", "quarter", "month", "course_id", "course_name", "course_category", "segment")
+_COURSE_DIMENSIONS = ("course_id", "course_name", "course_category")
+DIMENSIONS = ("year", "quarter", "month", *_COURSE_DIMENSIONS, "segment")
 
 
 @dataclass(frozen=True)
@@ -49,25 +50,36 @@ class Slice:
         if unknown:
             raise ValueError(f"unknown measures {unknown}; choose from {MEASURES}")
         families = [family for family in _FAMILIES if set(family.measures) & set(names)]
-        parts = in_parallel(self.shop.spark, *(partial(family.over, self) for family in families))
+        has_cells = any(set(self.by) <= set(family.dimensions) for family in families)
+        families += [] if has_cells else _FAMILIES[:1]
+        sources = {family.source: self.limited_to(family.dimensions) for family in families}
+        reads = (partial(source, cells) for source, cells in sources.items())
+        rows = dict(zip(sources, in_parallel(self.shop.spark, *reads)))
+        parts = [family.over(self, rows[family.source]) for family in families]
         exact = [part for part in parts if set(self.by) <= set(part.columns)]
         wider = [part for part in parts if not set(self.by) <= set(part.columns)]
-        report = reduce(_repeat_over, wider, side_by_side(exact or [_sales(self)], self.by))
-        return report.select(*self.by, *names)
+        return reduce(_repeat_over, wider, side_by_side(exact, self.by)).select(*self.by, *names)
 
-    def facts(self, table: str, day: str, months_later: int = 0) -> DataFrame:
-        """The rows of a fact table inside the filter, with their dimensions.
+    def condense(self, parts: DataFrame, merge: Callable[..., DataFrame]) -> DataFrame:
+        """Store a fact table's sums per customer, month and course dimension in use, with segments.
+
+        All measures of the table start from these, so it is read and shuffled once.
+        """
+        used = {*self.by, *self.where}
+        sums = merge(parts, ["customer_id", "month", *sorted(used.intersection(_COURSE_DIMENSIONS))])
+        if "segment" in used:
+            sums = sums.join(self.segmentation.select("customer_id", "segment"), "customer_id", "left")
+        return materialize(sums)
+
+    def within(self, rows: DataFrame, months_later: int = 0) -> DataFrame:
+        """Of rows with a ``month``, those inside the filter, with their year and quarter.
 
         Dating the rows a month later turns any measure into that of the previous month, even where
         that month lies outside the filter. Undated rows precede no month.
         """
-        rows = measures.with_course(getattr(self.shop, table), self.shop.courses)
         if months_later:
-            rows = rows.where(F.isnotnull(day))
-        if "segment" in (*self.by, *self.where):
-            segments = self.segmentation.select("customer_id", "segment")
-            rows = join_lookup(rows, segments, ["customer_id"], "left")
-        month = F.add_months(month_of(day), months_later)
+            rows = rows.where("month IS NOT NULL")
+        month = F.add_months("month", months_later)
         periods = {"year": F.year(month), "quarter": quarter_label(month), "month": month}
         return self.filter(rows.withColumns(periods))
 
@@ -95,13 +107,33 @@ def _repeat_over(report: DataFrame, figures: DataFrame) -> DataFrame:
     return report.withColumn("overall", overall).select(*report.columns, "overall.*")
 
 
-def _sales(cells: Slice, months_later: int = 0) -> DataFrame:
-    buyers = measures.buyer_sales(cells.facts("purchases", "purchase_date", months_later), cells.by)
-    return measures.sales_and_buyer_measures(buyers, cells.by)
+def _sale_sums(cells: Slice) -> DataFrame:
+    sales = measures.with_course(cells.shop.purchases, cells.shop.courses)
+    return cells.condense(measures.sale_parts(sales), measures.merge_sales)
+
+
+def _rating_sums(cells: Slice) -> DataFrame:
+    assessments = measures.with_course(cells.shop.assessments, cells.shop.courses)
+    return cells.condense(measures.rating_parts(assessments), measures.merge_ratings)
+
+
+def _segmentation(cells: Slice) -> DataFrame:
+    return cells.filter(cells.segmentation)
+
+
+def _usage(cells: Slice) -> DataFrame:
+    logins = cells.shop.logins.withColumn("month", month_of("login_date"))
+    if {*cells.by, *cells.where}.intersection(_COURSE_DIMENSIONS):
+        logins = measures.with_course(logins, cells.shop.courses)
+    return measures.learner_usage(cells.within(logins), cells.by)
+
+
+def _sales(cells: Slice, sums: DataFrame, months_later: int = 0) -> DataFrame:
+    return measures.sales_and_buyer_measures(cells.within(sums, months_later), cells.by)
 
 
-def _previous_sales(cells: Slice) -> DataFrame:
-    sales = _sales(cells, months_later=1)
+def _previous_sales(cells: Slice, sums: DataFrame) -> DataFrame:
+    sales = _sales(cells, sums, months_later=1)
     previous = sales.withColumnsRenamed(
         {
             name: f"previous_month_{name.removeprefix('total_')}"
@@ -112,29 +144,27 @@ def _previous_sales(cells: Slice) -> DataFrame:
     return previous.withColumns(measures.targets(["revenue", "profit", "purchases"]))
 
 
-def _monthly_repeat_rate(cells: Slice) -> DataFrame:
+def _monthly_repeat_rate(cells: Slice, sums: DataFrame) -> DataFrame:
     by_month = list(dict.fromkeys([*cells.by, "month"]))
-    months = measures.buyer_measures(cells.facts("purchases", "purchase_date"), by_month)
+    months = measures.buyer_measures(cells.within(sums), by_month)
     mean = F.avg("repeat_purchase_rate").alias("avg_monthly_repeat_purchase_rate")
     return months.where("month IS NOT NULL").groupBy(*cells.by).agg(mean)
 
 
-def _ratings(cells: Slice, months_later: int = 0) -> DataFrame:
-    rated = cells.facts("assessments", "completion_date", months_later)
-    return measures.rating_measures(rated, cells.by)
+def _ratings(cells: Slice, sums: DataFrame, months_later: int = 0) -> DataFrame:
+    return measures.rating_measures(cells.within(sums, months_later), cells.by)
 
 
-def _previous_ratings(cells: Slice) -> DataFrame:
-    ratings = _ratings(cells, months_later=1)
+def _previous_ratings(cells: Slice, sums: DataFrame) -> DataFrame:
+    ratings = _ratings(cells, sums, months_later=1)
     return ratings.withColumnRenamed("average_rating", "previous_month_average_rating")
 
 
-def _members(cells: Slice) -> DataFrame:
-    return measures.member_measures(cells.filter(cells.segmentation), cells.by)
+def _members(cells: Slice, segmentation: DataFrame) -> DataFrame:
+    return measures.member_measures(segmentation, cells.by)
 
 
-def _platform(cells: Slice) -> DataFrame:
-    usage = measures.learner_usage(cells.facts("logins", "login_date"), cells.by)
+def _platform(cells: Slice, usage: DataFrame) -> DataFrame:
     return usage.groupBy(*cells.by).agg(
         ratio(F.sum("minutes"), F.sum("sessions")).alias("platform_avg_session_duration"),
         ratio(F.sum("rows"), F.sum("learners")).alias("platform_avg_logins_per_user"),
@@ -142,19 +172,21 @@ def _platform(cells: Slice) -> DataFrame:
 
 
 class _Family(NamedTuple):
-    """Measures that come from one aggregation, and the dimensions that they respond to."""
+    """Measures that come from one aggregation of a source, and the dimensions they respond to."""
 
-    evaluate: Callable[[Slice], DataFrame]
+    source: Callable[[Slice], DataFrame]
+    evaluate: Callable[[Slice, DataFrame], DataFrame]
     measures: tuple[str, ...]
     dimensions: tuple[str, ...] = DIMENSIONS
 
-    def over(self, cells: Slice) -> DataFrame:
+    def over(self, cells: Slice, rows: DataFrame) -> DataFrame:
         cells = cells.limited_to(self.dimensions)
-        return self.evaluate(cells).select(*cells.by, *self.measures)
+        return self.evaluate(cells, rows).select(*cells.by, *self.measures)
 
 
 _FAMILIES = (
     _Family(
+        _sale_sums,
         _sales,
         (
             "total_revenue",
@@ -168,6 +200,7 @@ _FAMILIES = (
         ),
     ),
     _Family(
+        _sale_sums,
         _previous_sales,
         (
             "previous_month_revenue",
@@ -180,10 +213,11 @@ _FAMILIES = (
             "purchases_target",
         ),
     ),
-    _Family(_monthly_repeat_rate, ("avg_monthly_repeat_purchase_rate",)),
-    _Family(_ratings, ("average_rating",)),
-    _Family(_previous_ratings, ("previous_month_average_rating",)),
+    _Family(_sale_sums, _monthly_repeat_rate, ("avg_monthly_repeat_purchase_rate",)),
+    _Family(_rating_sums, _ratings, ("average_rating",)),
+    _Family(_rating_sums, _previous_ratings, ("previous_month_average_rating",)),
     _Family(
+        _segmentation,
         _members,
         (
             "avg_completion_rate",
@@ -196,6 +230,7 @@ _FAMILIES = (
         dimensions=("segment",),
     ),
     _Family(
+        _usage,
         _platform,
         ("platform_avg_session_duration", "platform_avg_logins_per_user"),
         dimensions=tuple(name for name in DIMENSIONS if name != "segment"),

@@ -5,16 +5,21 @@ Ids match only when exactly equal, and a null matches nothing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnscope.operators.frames import any_null, stack
-from learnscope.operators.skew import join_lookup
-from learnscope.sources.schemas import ENROLMENT, OPTIONAL_COLUMNS, id_column, required_columns
-
-FACT_TABLES = ("purchases", "assessments", "logins")
+from learnscope.operators.skew import HotKeys, join_lookup, join_routes, totals_and_hot_keys
+from learnscope.sources.schemas import (
+    ENROLMENT,
+    FACT_TABLES,
+    OPTIONAL_COLUMNS,
+    id_column,
+    required_columns,
+)
+from learnscope.sources.storage import materialize
 
 # Per table, each null check and the columns that it looks at.
 NULL_CHECKS = {
@@ -47,6 +52,10 @@ def premature_completions(purchases: DataFrame, assessments: DataFrame) -> DataF
     retaken.
     """
     bought = purchases.groupBy(*ENROLMENT, "purchase_date").agg(F.count("*").alias("bought"))
+    return _completed_before(bought, assessments)
+
+
+def _completed_before(bought: DataFrame, assessments: DataFrame) -> DataFrame:
     done = assessments.groupBy(*ENROLMENT, "completion_date").agg(F.count("*").alias("done"))
     return (
         bought.join(done, ENROLMENT)
@@ -75,30 +84,89 @@ def completions_before_purchase(purchases: DataFrame, assessments: DataFrame) ->
 def orphans(activity: DataFrame, purchases: DataFrame, row_id: str) -> DataFrame:
     """The logins or assessments for a course that their customer never bought."""
     enrolments = purchases.select(*ENROLMENT).distinct()
-    return join_lookup(activity, enrolments, ENROLMENT, "left_anti").select(
-        *ENROLMENT, row_id, F.lit(None).cast("string").alias("purchase_id")
-    )
+    return _as_orphans(join_lookup(activity, enrolments, ENROLMENT, "left_anti"), row_id)
+
+
+def _as_orphans(activity: DataFrame, row_id: str) -> DataFrame:
+    return activity.select(*ENROLMENT, row_id, F.lit(None).cast("string").alias("purchase_id"))
+
+
+def null_counts(table: str) -> list[Column]:
+    """Aggregates: for each of a table's ``NULL_CHECKS``, the rows with a null in its columns."""
+    return [F.count_if(any_null(names)).alias(check) for check, names in NULL_CHECKS[table].items()]
 
 
 def null_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each of ``NULL_CHECKS``, the rows with a null in its columns; one scan per table."""
+    """The ``null_counts`` of all tables, one row each; one scan per table."""
     return stack(
-        _tally(tables[table], {name: F.count_if(any_null(checks[name])) for name in checks})
+        tables[table].agg(*null_counts(table)).unpivot([], list(checks), "check_name", "row_count")
         for table, checks in NULL_CHECKS.items()
     )
 
 
+def survey_purchases(purchases: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All that the checks need of the purchases, stored after one pass.
+
+    The first table has, per enrolment and day, how often it was ``bought`` and the ``null_counts``.
+    The second has each enrolment once, with its last_purchase and its customer's joining_date.
+    """
+    counts = [F.count("*").alias("bought"), *null_counts("purchases")]
+    days = materialize(purchases.groupBy(*ENROLMENT, "purchase_date").agg(*counts))
+    enrolments = (
+        days.dropna(subset=ENROLMENT)
+        .groupBy(*ENROLMENT)
+        .agg(F.lit(True).alias("is_bought"), F.max("purchase_date").alias("last_purchase"))
+    )
+    return days, materialize(enrolments.join(customers, "customer_id", "left"))
+
+
+def survey_activity(
+    table: str, activity: DataFrame, aggregates: Sequence[Column] = ()
+) -> tuple[DataFrame, HotKeys]:
+    """From one pass: the ``null_counts`` and other aggregates per course, and the hot enrolments."""
+    return totals_and_hot_keys(activity, ENROLMENT, ["course_id"], [*null_counts(table), *aggregates])
+
+
+def faulty_logins(
+    logins: DataFrame, hot: HotKeys, enrolments: DataFrame, customers: DataFrame
+) -> dict[str, DataFrame]:
+    """``logins_before_joining`` and the ``orphans``, from one join with surveyed enrolments."""
+    joined = join_routes(logins, enrolments, ENROLMENT, "left", hot)
+    suspects = joined.where("is_bought IS NULL OR login_date < joining_date")
+    suspects = materialize(suspects.select(*ENROLMENT, "login_id", "login_date", "is_bought"))
+    return {
+        "logins_before_joining": logins_before_joining(customers, suspects),
+        "orphan_logins": _as_orphans(suspects.where("is_bought IS NULL"), "login_id"),
+    }
+
+
+def faulty_assessments(
+    assessments: DataFrame, hot: HotKeys, enrolments: DataFrame, purchase_days: DataFrame
+) -> dict[str, DataFrame]:
+    """``premature_completions`` and the ``orphans``, from one join with surveyed enrolments."""
+    joined = join_routes(assessments, enrolments, ENROLMENT, "left", hot)
+    suspects = joined.where("is_bought IS NULL OR completion_date < last_purchase")
+    suspects = suspects.select(*ENROLMENT, "assessment_id", "completion_date", "is_bought")
+    suspects = materialize(suspects)
+    return {
+        "completions_before_purchase": _completed_before(purchase_days, suspects),
+        "orphan_assessments": _as_orphans(suspects.where("is_bought IS NULL"), "assessment_id"),
+    }
+
+
 def validation_report(
-    tables: Mapping[str, DataFrame], offenders: Mapping[str, DataFrame]
+    tallies: Mapping[str, DataFrame], offenders: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """The count and verdict of every null check and of every named table of offending rows."""
+    """The count and verdict of every check, from each table's ``null_counts`` and the offenders."""
     counts = [
-        _tally(rows, {name: F.sum("pairs") if "pairs" in rows.columns else F.count("*")})
+        rows.selectExpr(f"{'pairs' if 'pairs' in rows.columns else 1} AS {name}")
         for name, rows in offenders.items()
     ]
+    parts = stack([*(tallies[table].select(*names) for table, names in NULL_CHECKS.items()), *counts])
+    report = _tally(parts, {name: F.sum(name) for name in parts.columns}).fillna(0)
     is_allowed = F.col("check_name").isin([f"{column}_nulls" for column in OPTIONAL_COLUMNS])
     status = F.when(is_allowed, "info").when(F.col("row_count") == 0, "pass").otherwise("fail")
-    return stack([null_audit(tables), *counts]).fillna(0).withColumn("status", status)
+    return report.withColumn("status", status)
 
 
 def key_integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,82 +13,100 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnscope.operators import periods, sales_reports, segment_reports
-from learnscope.operators.measures import TARGET_GROWTH, learner_usage
+from learnscope.operators import measures, periods, sales_reports, segment_reports, segments
+from learnscope.operators.measures import TARGET_GROWTH
 from learnscope.operators.rfm import DEFAULT_AS_OF
 from learnscope.operators.slicing import Slice
 from learnscope.plans.steps import segmentation_of, stored_segmentation_of
 from learnscope.session import in_parallel
 from learnscope.sources.output import Output
 from learnscope.sources.shop import Shop
-from learnscope.sources.storage import materialize
+from learnscope.sources.storage import materialize, scratch_scope
 
 
 def executive_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the nine tables of the executive dashboard and return its row of headline figures."""
-    shop = Shop(spark, data_dir)
-    reports = (
-        calendar_days,
-        monthly_vs_target,
-        monthly_retention,
-        monthly_rating,
-        new_vs_returning_by_quarter,
-        top_courses_by_profit,
-        top_courses_by_rating,
-        profit_by_category,
-    )
-    tables = {
-        "kpis": lambda: sales_reports.platform_kpis(shop.purchases, shop.courses, shop.assessments),
-        **{report.__name__: partial(report, spark, data_dir) for report in reports},
-    }
-    return Output.at(spark, out_dir, "executive_overview").write_all(tables)["kpis"]
+    """Rebuild the nine tables of the executive dashboard and return its row of headline figures.
+
+    All but the calendar come from monthly sums per buyer and per course.
+    """
+    shop, out = Shop(spark, data_dir), Output.at(spark, out_dir, "executive_overview")
+    sales, rated = _sales(shop), measures.rating_parts(shop.assessments)
+    course_month = ["month", "course_id"]
+    with scratch_scope(spark):
+        buyers, sold, ratings, _ = in_parallel(
+            spark,
+            lambda: materialize(measures.merge_sales(sales, ["month", "customer_id"])),
+            lambda: materialize(measures.merge_sales(sales, [*course_month, "course_category"])),
+            lambda: materialize(measures.merge_ratings(rated, course_month)),
+            lambda: out.write("calendar_days", _calendar(shop)),
+        )
+        reports = {
+            sales_reports.monthly_vs_target: [sold],
+            sales_reports.monthly_retention: [buyers],
+            sales_reports.monthly_rating: [ratings],
+            sales_reports.new_vs_returning_by_quarter: [buyers],
+            sales_reports.top_courses_by_profit: [sold, shop.courses],
+            sales_reports.top_courses_by_rating: [ratings, shop.courses],
+            sales_reports.profit_by_category: [sold],
+        }
+        tables = {report.__name__: partial(report, *inputs) for report, inputs in reports.items()}
+        tables["kpis"] = partial(sales_reports.platform_kpis, buyers, ratings)
+        return out.write_all(tables)["kpis"]
+
+
+def _sales(shop: Shop) -> DataFrame:
+    return measures.sale_parts(measures.with_course(shop.purchases, shop.courses))
+
+
+def _calendar(shop: Shop) -> DataFrame:
+    return periods.calendar_days([shop.customers, shop.purchases, shop.assessments, shop.logins])
 
 
 def calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """A date table for BI tools, covering every day between the first and the last activity."""
-    shop = Shop(spark, data_dir)
-    return periods.calendar_days([shop.customers, shop.purchases, shop.assessments, shop.logins])
+    return _calendar(Shop(spark, data_dir))
 
 
 def monthly_vs_target(
     spark: SparkSession, data_dir: str, growth: Decimal = TARGET_GROWTH
 ) -> DataFrame:
     """Whether sales grew enough: each month against ``growth`` times the month before it."""
-    shop = Shop(spark, data_dir)
-    return sales_reports.monthly_vs_target(shop.purchases, shop.courses, growth)
+    return sales_reports.monthly_vs_target(_sales(Shop(spark, data_dir)), growth)
 
 
 def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many buyers bought once or more often, and how the repeat rate moved."""
-    return sales_reports.monthly_retention(Shop(spark, data_dir).purchases)
+    counts = measures.purchase_counts(Shop(spark, data_dir).purchases)
+    return sales_reports.monthly_retention(counts)
 
 
 def monthly_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Satisfaction over time, by the month in which courses were finished."""
-    return sales_reports.monthly_rating(Shop(spark, data_dir).assessments)
+    return sales_reports.monthly_rating(measures.rating_parts(Shop(spark, data_dir).assessments))
 
 
 def new_vs_returning_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per quarter, the buyers who bought once and those who bought again within it."""
-    return sales_reports.new_vs_returning_by_quarter(Shop(spark, data_dir).purchases)
+    counts = measures.purchase_counts(Shop(spark, data_dir).purchases)
+    return sales_reports.new_vs_returning_by_quarter(counts)
 
 
 def top_courses_by_profit(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """The ``size`` courses that have earned the most."""
     shop = Shop(spark, data_dir)
-    return sales_reports.top_courses_by_profit(shop.purchases, shop.courses, size)
+    return sales_reports.top_courses_by_profit(_sales(shop), shop.courses, size)
 
 
 def top_courses_by_rating(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """The ``size`` courses with the highest mean rating."""
     shop = Shop(spark, data_dir)
-    return sales_reports.top_courses_by_rating(shop.assessments, shop.courses, size)
+    ratings = measures.rating_parts(shop.assessments)
+    return sales_reports.top_courses_by_rating(ratings, shop.courses, size)
 
 
 def profit_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each subject contributes to the profit."""
-    shop = Shop(spark, data_dir)
-    return sales_reports.profit_by_category(shop.purchases, shop.courses)
+    return sales_reports.profit_by_category(_sales(Shop(spark, data_dir)))
 
 
 def profit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,19 +126,21 @@ def segment_dashboard(
 
     Writes this table and the scorecard from one and the same segmentation.
     """
-    shop = Shop(spark, data_dir)
-    segmentation, usage = in_parallel(
-        spark,
-        lambda: stored_segmentation_of(shop, as_of, segments_dir),
-        lambda: materialize(learner_usage(shop.logins)),
-    )
-    tables = {
-        "segment_dashboard": segment_reports.segment_dashboard(
-            segmentation, shop.purchases, shop.courses, usage
-        ),
-        "segment_scorecard": segment_reports.segment_scorecard(segmentation),
-    }
-    return Output.at(spark, out_dir, "segment_dashboard").write_all(tables)["segment_dashboard"]
+    shop, out = Shop(spark, data_dir), Output.at(spark, out_dir, "segment_dashboard")
+    with scratch_scope(spark):
+        if segments_dir:
+            segmentation = segmentation_of(shop, as_of, segments_dir)
+            usage = measures.learner_usage(shop.logins)
+        else:
+            facts = (shop.purchases, shop.assessments, shop.logins)
+            segmentation, usage = segments.segments_and_usage(*facts, as_of)
+        tables = {
+            "segment_dashboard": segment_reports.segment_dashboard(
+                segmentation, shop.purchases, shop.courses, usage
+            ),
+            "segment_scorecard": segment_reports.segment_scorecard(segmentation),
+        }
+        return out.write_all(tables)["segment_dashboard"]
 
 
 def segment_scorecard(
@@ -153,6 +173,15 @@ def segment_monthly_targets(
     return segment_reports.segment_monthly_targets(segmentation, shop.purchases, year)
 
 
+def revenue_bridge(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, segments_dir: str | None = None
+) -> DataFrame:
+    """Why each segment's revenue moved each month: who began, came back, changed or stopped."""
+    shop = Shop(spark, data_dir)
+    segmentation = segmentation_of(shop, as_of, segments_dir)
+    return segment_reports.revenue_bridge(segmentation, shop.purchases)
+
+
 def segment_sessions_in_context(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, segments_dir: str | None = None
 ) -> DataFrame:

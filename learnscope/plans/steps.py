@@ -8,44 +8,67 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from learnscope.operators import profiling, rfm, segments, validation
+from learnscope.session import in_parallel
 from learnscope.sources.output import Output
 from learnscope.sources.shop import Shop
-from learnscope.sources.storage import materialize
+from learnscope.sources.storage import materialize, scratch_scope
 
 
 def write_validation(tables: Mapping[str, DataFrame], out: Output) -> DataFrame:
-    """Write the offending rows, four profiles and the report of all checks; return the report."""
+    """Write the offending rows, four profiles and the report of all checks; return the report.
+
+    The enrolments are built once. One join per activity table then finds all its faulty rows, and
+    every listing is cut from those.
+    """
     customers, courses, purchases = tables["customers"], tables["courses"], tables["purchases"]
     assessments, logins = tables["assessments"], tables["logins"]
-    checks = {
-        "logins_before_joining": lambda: validation.logins_before_joining(customers, logins),
-        "completions_before_purchase": lambda: validation.premature_completions(
-            purchases, assessments
-        ),
-        "orphan_logins": lambda: validation.orphans(logins, purchases, "login_id"),
-        "orphan_assessments": lambda: validation.orphans(assessments, purchases, "assessment_id"),
-    }
+
+    def check() -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+        (days, bought), (login_sums, hot_logins), (course_sums, hot_assessments) = in_parallel(
+            out.spark,
+            lambda: validation.survey_purchases(purchases, customers),
+            lambda: validation.survey_activity("logins", logins),
+            lambda: validation.survey_activity("assessments", assessments, profiling.rated_sums()),
+        )
+
+        def check_logins() -> dict[str, DataFrame]:
+            return out.write_all(validation.faulty_logins(logins, hot_logins, bought, customers))
+
+        def check_assessments() -> dict[str, DataFrame]:
+            faults = validation.faulty_assessments(assessments, hot_assessments, bought, days)
+            return out.write_all(faults)
+
+        in_logins, in_assessments, _ = in_parallel(
+            out.spark,
+            check_logins,
+            check_assessments,
+            lambda: out.write("course_quality", profiling.quality_of(course_sums, courses)),
+        )
+        tallies = {"purchases": days, "logins": login_sums, "assessments": course_sums}
+        return tallies, in_logins | in_assessments
+
     profiles = {
-        "course_quality": lambda: profiling.course_quality(assessments, courses),
         "signups_by_quarter": lambda: profiling.signups_by_quarter(customers),
         "purchase_summary": lambda: profiling.purchase_summary(purchases),
         "course_popularity": lambda: profiling.course_popularity(purchases, courses),
     }
-    written = out.write_all({**checks, **profiles})
-    report = validation.validation_report(tables, {name: written[name] for name in checks})
-    return out.write("validation_report", report)
+    with scratch_scope(out.spark):
+        (tallies, offenders), _ = in_parallel(out.spark, check, lambda: out.write_all(profiles))
+        tallies["customers"] = customers.agg(*validation.null_counts("customers"))
+        return out.write("validation_report", validation.validation_report(tallies, offenders))
 
 
 def write_rfm(purchases: DataFrame, as_of: date, out: Output) -> DataFrame:
     """Write the recency, frequency and monetary tables and the combined scores; return those."""
-    scores = materialize(rfm.score_totals(rfm.buyer_totals(purchases), as_of))
-    tables = {
-        "recency": rfm.recency_table(scores),
-        "frequency": rfm.frequency_table(scores),
-        "monetary": rfm.monetary_table(scores),
-        "rfm_scores": rfm.best_first(rfm.known_buyers(scores)),
-    }
-    return out.write_all(tables)["rfm_scores"]
+    with scratch_scope(out.spark):
+        scores = materialize(rfm.score_totals(rfm.buyer_totals(purchases), as_of))
+        tables = {
+            "recency": rfm.recency_table(scores),
+            "frequency": rfm.frequency_table(scores),
+            "monetary": rfm.monetary_table(scores),
+            "rfm_scores": rfm.best_first(rfm.known_buyers(scores)),
+        }
+        return out.write_all(tables)["rfm_scores"]
 
 
 def write_segmentation(features: DataFrame, out: Output) -> DataFrame:
@@ -55,12 +78,17 @@ def write_segmentation(features: DataFrame, out: Output) -> DataFrame:
     return segmentation
 
 
-def segmentation_of(shop: Shop, as_of: date, segments_dir: str | None) -> DataFrame:
-    """The segmentation stored in ``segments_dir`` by an earlier job, or else a fresh one."""
+def segmentation_of(
+    shop: Shop, as_of: date, segments_dir: str | None, rank_spend: bool = False
+) -> DataFrame:
+    """The segmentation stored in ``segments_dir`` by an earlier job, or else a fresh one.
+
+    A fresh one has m_score and rfm_score only with ``rank_spend``.
+    """
     if segments_dir:
         return Output(shop.spark, segments_dir).read("segmentation")
-    features = segments.customer_features(shop.purchases, shop.assessments, shop.logins, as_of)
-    return segments.assign_segments(features)
+    facts = (shop.purchases, shop.assessments, shop.logins)
+    return segments.assign_segments(segments.customer_features(*facts, as_of, rank_spend))
 
 
 def stored_segmentation_of(shop: Shop, as_of: date, segments_dir: str | None) -> DataFrame:
