@@ -11,9 +11,12 @@ import numpy as np
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from learnscope.functions.dates import quarter_of
 from learnscope.functions.exact import ratio
-from learnscope.operators.frames import literal_rows
+from learnscope.operators.frames import literal_rows, stack
+from learnscope.operators.measures import total_profit, with_course
 from learnscope.operators.segments import SEGMENTS
+from learnscope.sources.schemas import MONEY
 
 
 def _timeline(order: str) -> WindowSpec:
@@ -32,6 +35,41 @@ def segment_migration(snapshots: DataFrame) -> DataFrame:
     return counted.withColumn("share", ratio("customers", leaving))
 
 
+def segment_backtest(
+    snapshots: DataFrame, purchases: DataFrame, courses: DataFrame, logins: DataFrame
+) -> DataFrame:
+    """Per quarter end and segment: its members' buying, study and profit in the next quarter.
+
+    ``buyer_lift`` is the segment's share of buyers over that of the whole snapshot.
+    """
+    ended = F.date_sub(quarter_of(F.coalesce("purchase_date", "login_date")), 1).alias("as_of")
+    outcomes = (
+        stack([with_course(purchases, courses), logins])
+        .groupBy("customer_id", ended)
+        .agg(
+            F.max("purchase_date").alias("bought_on"),
+            F.max("login_date").alias("studied_on"),
+            total_profit().alias("profit"),
+        )
+    )
+    snapshot = Window.partitionBy("as_of")
+    overall = ratio(F.sum("buyers").over(snapshot), F.sum("customers").over(snapshot))
+    return (
+        snapshots.join(outcomes, ["as_of", "customer_id"], "left")
+        .groupBy("as_of", "segment")
+        .agg(
+            F.count("*").alias("customers"),
+            F.count("bought_on").alias("buyers"),
+            F.count("studied_on").alias("learners"),
+            F.coalesce(F.sum("profit"), F.lit(0)).cast(MONEY).alias("profit"),
+        )
+        .withColumn("buyer_rate", ratio("buyers", "customers"))
+        .withColumn("learner_rate", ratio("learners", "customers"))
+        .withColumn("profit_per_customer", ratio("profit", "customers"))
+        .withColumn("buyer_lift", ratio("buyer_rate", overall))
+    )
+
+
 def segment_projection(migration: DataFrame, start: date, quarters: int = 8) -> DataFrame:
     """Expected segment sizes from the ``start`` snapshot on, if the pooled migration rates hold.
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnscope.operators import deliveries
 from learnscope.operators.frames import checksum, fingerprint, latest, stack
-from learnscope.operators.rfm import buyer_totals
+from learnscope.operators.rfm import buyer_sums, buyer_totals
 from learnscope.sources.output import Output
 
+_OPENING = "totals/opening"
+
 
 class BuyerLedger:
     """The totals of the ``stored`` purchases under a series of deliveries.
@@ -26,13 +30,27 @@ class BuyerLedger:
         self._checksums: dict[str, int] = {}
 
     def open(self) -> None:
-        """Total the stored purchases."""
-        self._enter("opening", fingerprint(self._stored), buyer_totals(self._stored))
+        """Total the stored purchases, unless the opening entry was made from these very rows."""
+        if not self._out.has(_OPENING) or self._opening_checksum() != fingerprint(self._stored):
+            content = checksum(self._stored.columns).alias("checksum")
+            self._out.write(_OPENING, self._stored.groupBy("customer_id").agg(*buyer_sums(), content))
+        self._checksums["opening"] = self._opening_checksum()
+
+    def apply(self, lines: DataFrame, read_versions: Callable[[], DataFrame]) -> None:
+        """Enter each delivery in the unparsed ``lines``, oldest first.
+
+        ``read_versions`` gives their ``deliveries.purchase_versions``. It is called only if a
+        delivery has yet to be entered. One row per export date is collected.
+        """
+        versions = cache(read_versions)
 
-    def apply(self, versions: DataFrame) -> None:
-        """Enter each delivery in ``deliveries.purchase_versions``, oldest first."""
-        for day, content in self._deliveries_in(versions):
-            self._enter(str(day), content, deliveries.retotal_touched_buyers(versions, day))
+        def enter(day: date) -> None:
+            self._out.write(f"totals/{day}", deliveries.retotal_touched_buyers(versions(), day))
+
+        contents = lines.groupBy("export_date").agg(checksum(["line_id", "line_no", "line_text"]))
+        for day, content in sorted(contents.collect()):
+            self._checksums[str(day)] = int(content)
+            self._out.once(str(day), self._checksums, partial(enter, day))
 
     def totals(self) -> DataFrame:
         """The ``buyer_totals`` after the last delivery."""
@@ -44,12 +62,5 @@ class BuyerLedger:
         newest = latest(entries, ["customer_id"], ["entry"]).drop("entry")
         return newest.where("total_purchases > 0")
 
-    def _deliveries_in(self, versions: DataFrame) -> list[tuple[date, int]]:
-        """One collected row per export date."""
-        days = versions.dropna(subset="export_date").groupBy("export_date")
-        contents = days.agg(checksum(self._stored.columns)).collect()
-        return sorted((day, int(content)) for day, content in contents)
-
-    def _enter(self, name: str, content: int, totals: DataFrame) -> None:
-        self._checksums[name] = content
-        self._out.once(name, self._checksums, lambda: self._out.write(f"totals/{name}", totals))
+    def _opening_checksum(self) -> int:
+        return int(self._out.read(_OPENING).agg(F.sum("checksum")).first()[0] or 0)

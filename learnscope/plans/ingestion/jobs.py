@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnscope.operators import deliveries, profiling, rfm, segments
-from learnscope.operators.frames import fingerprint, latest, stack, use_all_cores
+from learnscope.operators.frames import fingerprint, latest, side_by_side, stack, use_all_cores
 from learnscope.operators.rfm import DEFAULT_AS_OF
 from learnscope.plans.ingestion.buyer_ledger import BuyerLedger
 from learnscope.plans.steps import write_rfm, write_segmentation, write_validation
 from learnscope.session import in_parallel
+from learnscope.sources.csv_files import read_csv
 from learnscope.sources.output import Output
-from learnscope.sources.schemas import TABLES
+from learnscope.sources.schemas import PRICED_COURSES, TABLES
 from learnscope.sources.shop import Shop
-from learnscope.sources.storage import materialize
+from learnscope.sources.storage import exists, materialize, scratch_scope
 
 
 def csv_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,6 +33,24 @@ def csv_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return deliveries.line_report(parsed)
 
 
+def csv_bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn a dump of one CSV file per table, however large, into the Parquet tables of a shop.
+
+    Afterwards ``out_dir`` serves as the data folder of any job. A missing file or an unreadable
+    record stops the load before any table is replaced. Returns all loaded rows with their table.
+    """
+    paths = {name: f"{data_dir}/{name}.csv" for name in TABLES}
+    if missing := [path for path in paths.values() if not exists(spark, path)]:
+        raise FileNotFoundError(f"the dump lacks {', '.join(missing)}")
+    out = Output.at(spark, out_dir, "csv_bulk_load")
+    schemas = TABLES | {"courses": PRICED_COURSES}
+    optional = set(PRICED_COURSES.names) - set(TABLES["courses"].names)
+    with scratch_scope(spark):
+        reads = (partial(read_csv, spark, paths[name], schemas[name], optional) for name in TABLES)
+        loaded = out.write_all(dict(zip(TABLES, in_parallel(spark, *reads))))
+    return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in loaded.items())
+
+
 def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hand the base tables to other tools as CSV, confirming by checksum that the files match.
 
@@ -135,9 +154,10 @@ def incremental_rfm_refresh(
         delivered = materialize(latest(lines, ["export_date", "purchase_id"], ["line_id"]))
         return materialize(deliveries.purchase_versions(shop.purchases, delivered))
 
-    _, versions = in_parallel(spark, ledger.open, read_deliveries)
-    ledger.apply(versions)
-    return out.write("rfm_scores", rfm.known_buyers(rfm.score_totals(ledger.totals(), as_of)))
+    with scratch_scope(spark):
+        ledger.open()
+        ledger.apply(_purchase_lines(shop), read_deliveries)
+        return out.write("rfm_scores", rfm.known_buyers(rfm.score_totals(ledger.totals(), as_of)))
 
 
 def monthly_kpi_restatement(
@@ -161,10 +181,16 @@ def monthly_kpi_restatement(
     )
     report = out.write("restatement", deliveries.restate_months(before, shop.purchases, delivered))
     after = report.selectExpr("month", "purchases_after AS purchases", "revenue_after AS revenue")
-    outdated = materialize(after.subtract(out.read("monthly_sales", after.schema)))
+    published = out.read("monthly_sales", after.schema)
+    every_month = side_by_side([after, published.select("month")], ["month"]).fillna(0)
+    outdated = materialize(every_month.subtract(published))
     out.replace_partitions("monthly_sales", outdated, "month")
     return report
 
 
+def _purchase_lines(shop: Shop) -> DataFrame:
+    return shop.csv_lines.where("table_name = 'purchases'")
+
+
 def _parse_purchases(shop: Shop) -> DataFrame:
-    return deliveries.parse_lines(shop.csv_lines.where("table_name = 'purchases'"))
+    return deliveries.parse_lines(_purchase_lines(shop))

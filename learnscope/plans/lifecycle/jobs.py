@@ -14,7 +14,7 @@ from learnscope.operators.rfm import DEFAULT_AS_OF
 from learnscope.plans.steps import segmentation_of
 from learnscope.sources.output import Output
 from learnscope.sources.shop import Shop
-from learnscope.sources.storage import materialize
+from learnscope.sources.storage import materialize, scratch_scope
 
 DEFAULT_SINCE = date(2022, 1, 1)
 
@@ -32,7 +32,9 @@ def segment_snapshots(
     """
     days = quarter_ends(since, as_of)
     out = Output.at(spark, out_dir, "segment_snapshots")
-    stored = out.replace_partitions("segment_snapshots", _snapshots(spark, data_dir, days), "as_of")
+    with scratch_scope(spark):
+        snapshots = _snapshots(spark, data_dir, days)
+        stored = out.replace_partitions("segment_snapshots", snapshots, "as_of", days)
     return stored.where(F.col("as_of").between(since, as_of))
 
 
@@ -47,10 +49,24 @@ def segment_migration(
 
     ``snapshots_dir`` names the ``out_dir`` of a ``segment_snapshots`` run to read them from.
     """
-    if snapshots_dir:
-        stored = Output(spark, snapshots_dir).read("segment_snapshots")
-        return history.segment_migration(stored.where(F.col("as_of").between(since, as_of)))
-    return history.segment_migration(_snapshots(spark, data_dir, quarter_ends(since, as_of)))
+    days = quarter_ends(since, as_of)
+    return history.segment_migration(_snapshots(spark, data_dir, days, snapshots_dir))
+
+
+def segment_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    since: date = DEFAULT_SINCE,
+    as_of: date = DEFAULT_AS_OF,
+    snapshots_dir: str | None = None,
+) -> DataFrame:
+    """Whether segments foretell anything: what their members did in the quarter that followed.
+
+    Only quarter ends whose next quarter is over by ``as_of`` are tested.
+    """
+    shop = Shop(spark, data_dir)
+    snapshots = _snapshots(spark, data_dir, quarter_ends(since, as_of)[:-1], snapshots_dir)
+    return history.segment_backtest(snapshots, shop.purchases, shop.courses, shop.logins)
 
 
 def segment_projection(
@@ -95,7 +111,12 @@ def segment_history(
     return out.write(f"history_{days[-1]}", merged)
 
 
-def _snapshots(spark: SparkSession, data_dir: str, days: Sequence[date]) -> DataFrame:
+def _snapshots(
+    spark: SparkSession, data_dir: str, days: Sequence[date], snapshots_dir: str | None = None
+) -> DataFrame:
+    if snapshots_dir:
+        stored = Output(spark, snapshots_dir).read("segment_snapshots")
+        return stored.withColumn("as_of", F.to_date("as_of")).where(F.col("as_of").isin(list(days)))
     shop = Shop(spark, data_dir)
     return segments.segment_snapshots(shop.purchases, shop.assessments, shop.logins, days)
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from learnscope.sources import storage
 from learnscope.sources.csv_files import read_export, write_csv
 
 _OWNER_MARKER = "_learnscope"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 log = logging.getLogger(__name__)
 
@@ -77,11 +79,29 @@ class Output:
         stored = in_parallel(self.spark, *(partial(write, name) for name in tables))
         return dict(zip(tables, stored))
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
-        """Replace just the partitions that occur in ``rows`` and return the whole table."""
+    def write_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows to a table that only grows; doing so again doubles nothing."""
+        storage.write_table(rows, f"{self._table(name)}/batch={batch_id}")
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition_by: str, days: Iterable[date | str | None] = ()
+    ) -> DataFrame:
+        """Replace the partitions that occur in ``rows`` and return the whole table.
+
+        The partitions of ``days`` are replaced in any case, so those without rows become empty.
+        """
+        table, prefix = self._table(name), f"{partition_by}="
+        folders = [f"{table}/{prefix}{day or _NULL_PARTITION}" for day in days]
+        before = {folder: storage.children(self.spark, folder) for folder in folders}
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._table(name), mode="overwrite", partitionBy=partition_by)
-        log.info("replaced partitions of %s", self._table(name))
+        writer.parquet(table, mode="overwrite", partitionBy=partition_by)
+        emptied = [f for f in folders if before[f] and before[f] == storage.children(self.spark, f)]
+        if not any(child.startswith(prefix) for child in storage.children(self.spark, table)):
+            # Readers take the columns from a file, so even an empty table needs one.
+            emptied = [f"{table}/{prefix}{_NULL_PARTITION}"]
+        for folder in emptied:
+            storage.write_table(rows.drop(partition_by).limit(0), folder)
+        log.info("replaced partitions of %s", table)
         return self.read(name, rows.schema)
 
     def export(self, name: str, rows: DataFrame, quote_all: bool = True) -> DataFrame:

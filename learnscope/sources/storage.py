@@ -42,7 +42,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this very run has written."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, rows_per_page: int = 20_000
+) -> None:
     """Write or rewrite a Parquet table, ending with the marker that ``is_complete`` looks for."""
     file_system, location = _locate(rows.sparkSession, path)
     if file_system.exists(location):
@@ -50,6 +58,7 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
         if any(urlsplit(file).path.startswith(inside) for file in rows.inputFiles()):
             raise ValueError(f"{path} cannot be replaced by rows that are read from it")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer = writer.option("parquet.page.row.count.limit", rows_per_page)
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
@@ -103,7 +112,7 @@ class ScratchScope:
         self.tables: dict[str, DataFrame] = {}
 
     def keep(self, table: DataFrame) -> DataFrame:
-        """Let a table that ``materialize`` returned live on as if it were made outside the block."""
+        """Let a table from ``materialize`` live on as if it were made outside the block."""
         (path,) = (path for path, made in self.tables.items() if made is table)
         return _track(path, self.tables.pop(path), self.outer)
 
@@ -118,8 +127,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[ScratchScope]:
     finally:
         _current_scope.reset(token)
         for path in scope.tables:
-            file_system, location = _locate(spark, path)
-            file_system.delete(location, True)
+            remove_own(spark, path)
 
 
 def _track(path: str, table: DataFrame, scope: ScratchScope | None) -> DataFrame:
