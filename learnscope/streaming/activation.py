@@ -9,7 +9,8 @@ from learnscope.operators.frames import stack
 from learnscope.operators.skew import condense_hot, join_lookup
 from learnscope.sources.output import Output
 from learnscope.sources.schemas import ENROLMENT
-from learnscope.streaming.batch_table import BatchTable
+from learnscope.sources.storage import materialize
+from learnscope.streaming.batch_table import BatchTable, MonthlyTable
 from learnscope.streaming.runner import rows_of
 
 ACTIVATION_DAYS = 180
@@ -21,55 +22,54 @@ class PurchaseActivation:
     """The table ``purchase_activation``; a batch reworks only the enrolments that it touches.
 
     Spark's own stream-stream join would keep all logins of an enrolment in one task's state. Here
-    purchases and logins share a timeline, in which those of hot customers are counted per day.
+    purchases and logins share a timeline, in which the logins are counted per day.
     """
 
     def __init__(self, out: Output, days: int = ACTIVATION_DAYS) -> None:
         self._days = days
-        self._timeline = BatchTable(
-            out,
-            "state/timeline",
-            "customer_id string, course_id string, day date, purchase_id string, login_id string",
-        )
-        self._activation = BatchTable(
+        self._seen = BatchTable(out, "login_ids", "login_id string", ["login_id"])
+        event = "customer_id string, course_id string, day date, purchase_id string, studied long"
+        self._timeline = BatchTable(out, "timeline", event, ENROLMENT, _per_day)
+        self._activation = MonthlyTable(
             out,
             "purchase_activation",
-            "purchase_id string, sessions long, first_login_date date, days_to_start int",
-            _furthest,
+            "purchase_id string, month date, sessions long, first_login_date date, days_to_start int",
+            combine=_furthest,
         )
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Take in a batch of purchases and logins."""
-        bought = rows_of(events, "purchases").withColumnRenamed("purchase_date", "day")
+        bought = rows_of(events, "purchases").selectExpr("*", "purchase_date AS day", "0 AS studied")
         logins = rows_of(events, "logins").selectExpr(*ENROLMENT, "login_date AS day", "login_id")
-        resent = self._timeline.earlier_rows_for(logins, ["login_id"], batch_id)
-        sessions = logins.dropna().distinct().join(resent, "login_id", "left_anti")
-        fresh = self._timeline.append(stack([bought, sessions]), batch_id)
+        resent = self._seen.earlier_rows_for(logins, batch_id)
+        sessions = materialize(logins.dropna().distinct().join(resent, "login_id", "left_anti"))
+        self._seen.append(sessions, batch_id)
+        days = sessions.groupBy(*_ENROLMENT_DAY).agg(F.count("*").alias("studied"))
+        fresh = self._timeline.append(stack([bought, days]), batch_id)
 
         touched = fresh.dropna(subset=ENROLMENT)
-        timeline = fresh.unionByName(self._timeline.earlier_rows_for(touched, ENROLMENT, batch_id))
+        timeline = fresh.unionByName(self._timeline.earlier_rows_for(touched, batch_id))
         purchases = timeline.where("purchase_id IS NOT NULL")
         ahead = self._look_ahead(timeline.dropna(subset=_ENROLMENT_DAY))
         activation = join_lookup(purchases, ahead, _ENROLMENT_DAY, "left").selectExpr(
             "purchase_id",
+            "trunc(day, 'month') AS month",
             "coalesce(sessions, 0) AS sessions",
             "first_login_date",
             "datediff(first_login_date, day) AS days_to_start",
         )
-        self._activation.append(activation, batch_id)
+        self._activation.publish(self._activation.append(activation, batch_id), batch_id)
 
     def current(self) -> DataFrame:
         """One row per purchase after the latest batch."""
-        return self._activation.current()
+        return self._activation.current().drop("month")
 
     def _look_ahead(self, timeline: DataFrame) -> DataFrame:
         """For each day with a purchase, the sessions from then until the period ends.
 
         Going back in time, they are the difference of two running sums, which takes a single sweep.
         """
-        marks = timeline.selectExpr(
-            *_ENROLMENT_DAY, "login_id IS NULL AS bought", "int(login_id IS NOT NULL) AS studied"
-        )
+        marks = timeline.selectExpr(*_ENROLMENT_DAY, "purchase_id IS NOT NULL AS bought", "studied")
         per_day = F.sum("studied").alias("studied")
         backwards = Window.partitionBy(*ENROLMENT).orderBy("days_back")
         from_day = backwards.rangeBetween(Window.unboundedPreceding, 0)
@@ -88,9 +88,13 @@ class PurchaseActivation:
         )
 
 
+def _per_day(timeline: DataFrame) -> DataFrame:
+    return timeline.groupBy(*_ENROLMENT_DAY, "purchase_id").agg(F.sum("studied").alias("studied"))
+
+
 def _furthest(versions: DataFrame) -> DataFrame:
     """Sessions only ever grow and the start only ever moves earlier."""
-    return versions.groupBy("purchase_id").agg(
+    return versions.groupBy("purchase_id", "month").agg(
         F.max("sessions").alias("sessions"),
         F.min("first_login_date").alias("first_login_date"),
         F.min("days_to_start").alias("days_to_start"),

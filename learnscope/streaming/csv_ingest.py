@@ -6,13 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from learnscope.operators import deliveries
 from learnscope.operators.frames import stack
 from learnscope.session import in_parallel
 from learnscope.sources.output import Output
-from learnscope.sources.schemas import CSV_LINES, TABLES, id_column
+from learnscope.sources.schemas import TABLES
 from learnscope.streaming.batch_table import BatchTable
 
 _FILE = ["table_name", "file_name"]
@@ -31,48 +30,33 @@ class CsvIngest:
     """The tables in ``tables/``, which a ``Shop`` can read, the quarantine and ``file_tally``."""
 
     def __init__(self, out: Output) -> None:
-        origin = [CSV_LINES[name] for name in _ORIGIN]
-        self._tables = {
-            name: BatchTable(out, f"tables/{name}", StructType([*origin, *schema]))
-            for name, schema in TABLES.items()
-        }
+        self._out = out
         file = "table_name string, file_name string"
-        self._quarantine = BatchTable(
-            out, "quarantine", f"line_id long, {file}, line_no int, line_text string, status string"
-        )
         counts = ", ".join(f"{name} long" for name in _COUNTS)
-        self._tally = BatchTable(out, "file_tally", f"{file}, {counts}", _add_up)
+        self._ids = BatchTable(out, "file_ids", f"{file}, row_id string", _FILE)
+        self._tally = BatchTable(out, "file_tally", f"{file}, {counts}", combine=_add_up)
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Take in a batch of lines."""
         parsed = deliveries.parse_lines(lines)
-        additions = {
-            table: deliveries.loaded_rows(parsed, name, *_ORIGIN)
-            for name, table in self._tables.items()
-        }
-        additions[self._quarantine] = deliveries.rejected_lines(parsed)
-        additions[self._tally] = self._count(parsed, batch_id)
-        writes = (partial(table.append, rows, batch_id) for table, rows in additions.items())
-        in_parallel(parsed.sparkSession, *writes)
+        added = {f"tables/{name}": deliveries.loaded_rows(parsed, name, *_ORIGIN) for name in TABLES}
+        added["quarantine"] = deliveries.rejected_lines(parsed)
+        writes = (partial(self._out.write_batch, *table, batch_id) for table in added.items())
+        in_parallel(parsed.sparkSession, partial(self._count, parsed, batch_id), *writes)
 
     def current(self) -> DataFrame:
         """The tally after the latest batch."""
         return self._tally.current()
 
-    def _count(self, parsed: DataFrame, batch_id: int) -> DataFrame:
-        """What the batch adds to the tally. Only a file seen before needs its ids looked up."""
-        resent = self._tally.earlier_rows_for(parsed, _FILE, batch_id)
-        known_ids = stack(
-            table.before(batch_id).select(
-                F.lit(name).alias("table_name"), "file_name", F.col(id_column(name)).alias("row_id")
-            )
-            for name, table in self._tables.items()
-        ).join(resent, _FILE, "left_semi")
-        ids = parsed.where("status = 'loaded'").select(*_FILE, "row_id").distinct()
-        new_ids = ids.join(known_ids, ids.columns, "left_anti")
+    def _count(self, parsed: DataFrame, batch_id: int) -> None:
+        """Add the batch to the tally. Only a file seen before has ids to be looked up."""
+        ids = parsed.where("status = 'loaded'").select(*_FILE, "row_id")
+        known = self._ids.earlier_rows_for(ids, batch_id)
+        new_ids = self._ids.append(ids.distinct().join(known, ids.columns, "left_anti"), batch_id)
         marks = (f"int(status = '{status}') AS {name}" for name, status in _COUNTED_STATUS.items())
         ones = [parsed.selectExpr(*_FILE, *marks), new_ids.selectExpr(*_FILE, "1 AS distinct_ids")]
-        return _add_up(stack(ones).fillna(0))
+        self._tally.append(_add_up(stack(ones).fillna(0)), batch_id)
+        self._out.write("file_tally", self._tally.current(batch_id))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from learnscope.operators.periods import by_month
 from learnscope.sources.output import Output
-from learnscope.streaming.batch_table import BatchTable
+from learnscope.streaming.batch_table import MonthlyTable
 from learnscope.streaming.runner import first_sightings
 
 _CELL = ["login_date", "course_id"]
@@ -30,13 +30,9 @@ class DailyEngagement:
     """The table ``daily_engagement``, of which a batch rewrites the months that it changes."""
 
     def __init__(self, out: Output) -> None:
-        self._out = out
-        self._increments = BatchTable(
-            out,
-            "state/daily_increments",
-            "login_date date, course_id string, sessions long, learners long, total_minutes long",
-            _add_up,
-        )
+        cell = "month date, login_date date, course_id string"
+        figures = "sessions long, learners long, total_minutes long"
+        self._days = MonthlyTable(out, "daily_engagement", f"{cell}, {figures}", combine=_add_up)
 
     def apply(self, sightings: DataFrame, batch_id: int) -> None:
         """Take in a batch of ``new_sessions_and_learners``."""
@@ -45,16 +41,14 @@ class DailyEngagement:
             F.expr("count_if(NOT is_session) AS learners"),
             F.sum("minutes").alias("total_minutes"),
         )
-        changed = by_month(self._increments.append(increments, batch_id), "login_date")
-        days = by_month(self._increments.current(batch_id), "login_date")
-        months = days.join(changed.select("month").distinct(), "month", "left_semi")
-        self._out.replace_partitions("daily_engagement", months.hint("rebalance", "month"), "month")
+        changed = self._days.append(by_month(increments, "login_date"), batch_id)
+        self._days.publish(changed, batch_id)
 
     def current(self) -> DataFrame:
         """The figures after the latest batch."""
-        return self._increments.current()
+        return self._days.current().drop("month")
 
 
 def _add_up(increments: DataFrame) -> DataFrame:
     figures = ("sessions", "learners", "total_minutes")
-    return increments.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in figures))
+    return increments.groupBy("month", *_CELL).agg(*(F.sum(name).alias(name) for name in figures))

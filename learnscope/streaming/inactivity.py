@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from learnscope.functions.dates import month_of
 from learnscope.operators.frames import stack
 from learnscope.sources.output import Output
-from learnscope.sources.storage import materialize
-from learnscope.streaming.batch_table import BatchTable
+from learnscope.streaming.batch_table import BatchTable, MonthlyTable, net
 
 SILENCE_DAYS = 30
 
@@ -18,33 +20,53 @@ class InactivityAlerts:
 
     All that is remembered of a learner is their spells: stretches of study without such a silence.
     A late login can lengthen, join or add spells, and the alerts are just the gaps after them.
+    A batch withdraws the old gaps of its own learners and enters their new ones.
     """
 
     def __init__(self, out: Output, days: int = SILENCE_DAYS) -> None:
         self._days = days
-        gap = "customer_id string, last_login_date date, returned_on date"
-        self._spells = BatchTable(out, "state/spells", f"{gap}, first_login_date date")
-        self._alerts = BatchTable(out, "inactivity_alerts", f"{gap}, silent_days int")
+        end = "customer_id string, last_login_date date"
+        spell = f"{end}, first_login_date date"
+        self._spells = BatchTable(out, "spells", spell, ["customer_id"], self._merge)
+        gap = f"{end}, returned_on date, month date, copies long"
+        self._gaps = MonthlyTable(out, "inactivity_alerts", gap, combine=net)
+        self._latest = BatchTable(out, "latest_login", "day date", combine=_latest)
 
     def apply(self, study_days: DataFrame, batch_id: int) -> None:
         """Take in a batch of ``activity.study_days``."""
         # No silence fits between two days of the same short block, so a block is already a spell.
         block = F.floor(F.unix_date("day") / (self._days + 1))
-        fresh = materialize(_span(study_days.groupBy("customer_id", block), "day", "day"))
-        touched = self._spells.earlier_rows_for(fresh, ["customer_id"], batch_id)
-        untouched = self._spells.before(batch_id).join(fresh, "customer_id", "left_anti")
-        spells = untouched.unionByName(self._merge(stack([fresh, touched])))
-        spells = self._spells.replace(spells, batch_id)
-
-        # Open silences are measured to the newest login of anyone, so they grow without new rows.
-        today = spells.agg(F.max("last_login_date")).scalar()
-        silent_days = F.datediff(F.coalesce("returned_on", today), "last_login_date")
-        silences = spells.withColumn("silent_days", silent_days)
-        self._alerts.replace(silences.where(F.col("silent_days") > self._days), batch_id)
+        blocks = _span(study_days.groupBy("customer_id", block), "day", "day")
+        fresh = self._spells.append(blocks, batch_id)
+        earlier = self._spells.earlier_rows_for(fresh, batch_id)
+        gaps = [self._gaps_after(stack([fresh, earlier]), 1), self._gaps_after(earlier, -1)]
+        changed = self._gaps.append(net(stack(gaps)), batch_id)
+
+        # Open silences are measured to the newest login of anyone, so they all grow with a new day.
+        self._latest.append(_latest(fresh.selectExpr("last_login_date AS day")), batch_id)
+        today = _day_number(self._latest.current(batch_id))
+        if today != _day_number(self._latest.before(batch_id)):
+            changed = changed.union(self._gaps.before(batch_id).where("returned_on IS NULL"))
+        self._gaps.publish(changed, batch_id, partial(self._alerts, today))
 
     def current(self) -> DataFrame:
         """The alerts after the latest batch."""
-        return self._alerts.current()
+        return self._alerts(_day_number(self._latest.current()), self._gaps.current()).drop("month")
+
+    def _alerts(self, today: int | None, gaps: DataFrame) -> DataFrame:
+        until = F.coalesce(F.unix_date("returned_on"), F.lit(today))
+        silences = gaps.withColumn("silent_days", until - F.unix_date("last_login_date"))
+        return silences.where(F.col("silent_days") > self._days).drop("copies")
+
+    def _gaps_after(self, spells: DataFrame, copies: int) -> DataFrame:
+        in_order = Window.partitionBy("customer_id").orderBy("first_login_date")
+        return self._merge(spells).select(
+            "customer_id",
+            "last_login_date",
+            F.lead("first_login_date").over(in_order).alias("returned_on"),
+            month_of("last_login_date").alias("month"),
+            F.lit(copies).alias("copies"),
+        )
 
     def _merge(self, spells: DataFrame) -> DataFrame:
         """Join the spells that overlap or lie within ``days`` of each other."""
@@ -56,8 +78,15 @@ class InactivityAlerts:
             .withColumn("spell", F.count_if("starts_anew").over(in_order))
             .groupBy("customer_id", "spell")
         )
-        merged = _span(together, "first_login_date", "last_login_date")
-        return merged.withColumn("returned_on", F.lead("first_login_date").over(in_order))
+        return _span(together, "first_login_date", "last_login_date")
+
+
+def _latest(days: DataFrame) -> DataFrame:
+    return days.agg(F.max("day").alias("day"))
+
+
+def _day_number(days: DataFrame) -> int | None:
+    return _latest(days).select(F.unix_date("day")).first()[0]
 
 
 def _span(groups: GroupedData, first: str, last: str) -> DataFrame:

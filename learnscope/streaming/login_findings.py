@@ -5,35 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnscope.functions.dates import month_of
 from learnscope.operators.frames import any_null
 from learnscope.operators.skew import join_lookup
 from learnscope.sources.output import Output
 from learnscope.sources.schemas import ENROLMENT
 from learnscope.sources.storage import materialize
-from learnscope.streaming.batch_table import BatchTable
+from learnscope.streaming.batch_table import BatchTable, MonthlyTable
 from learnscope.streaming.runner import rows_of
 
 _IS_FAULTY = "has_null OR before_joining OR orphan"
 
 
 class LoginFindings:
-    """The table ``login_findings``. Sound logins leave no trace, so only faults are kept."""
+    """The table ``login_findings``, by month of login. Sound logins leave no trace."""
 
     def __init__(self, out: Output, customers: DataFrame) -> None:
         self._customers = customers
         enrolment = "customer_id string, course_id string"
-        self._bought = BatchTable(out, "state/enrolments", enrolment, lambda rows: rows.distinct())
+        self._bought = BatchTable(out, "enrolments", enrolment, ENROLMENT, lambda r: r.distinct())
         flags = "has_null boolean, before_joining boolean, orphan boolean"
-        self._findings = BatchTable(
-            out, "login_findings", f"login_id string, {enrolment}, {flags}", _settle
-        )
+        finding = f"login_id string, {enrolment}, month date, {flags}"
+        self._findings = MonthlyTable(out, "login_findings", finding, ENROLMENT, _settle)
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Take in a batch of logins and purchases."""
         logins = rows_of(events, "logins")
         enrolments = rows_of(events, "purchases").select(*ENROLMENT).dropna().distinct()
         just_bought = self._bought.append(enrolments, batch_id)
-        bought = just_bought.union(self._bought.earlier_rows_for(logins, ENROLMENT, batch_id))
+        bought = just_bought.union(self._bought.earlier_rows_for(logins, batch_id))
 
         context = materialize(
             logins.select(*ENROLMENT)
@@ -44,21 +44,26 @@ class LoginFindings:
         found = join_lookup(logins, context, ENROLMENT, "left", null_is_key=True).select(
             "login_id",
             *ENROLMENT,
+            month_of("login_date").alias("month"),
             any_null(logins.columns).alias("has_null"),
             F.expr("(login_date < joining_date) IS TRUE AS before_joining"),
             F.isnull("is_bought").alias("orphan"),
         )
-        waiting = self._findings.before(batch_id).where("orphan")
-        cleared = join_lookup(waiting, just_bought, ENROLMENT, "left_semi")
-        changes = found.where(_IS_FAULTY).unionByName(cleared.withColumn("orphan", F.lit(False)))
-        self._findings.append(changes.distinct(), batch_id)
+        waiting = self._findings.earlier_rows_for(just_bought, batch_id).where("orphan")
+        changes = found.where(_IS_FAULTY).unionByName(waiting.withColumn("orphan", F.lit(False)))
+        changed = self._findings.append(changes.distinct(), batch_id)
+        self._findings.publish(changed, batch_id, _standing)
 
     def current(self) -> DataFrame:
         """The findings that stand after the latest batch."""
-        return self._findings.current().drop(*ENROLMENT)
+        return _standing(self._findings.current()).drop("month")
 
 
 def _settle(findings: DataFrame) -> DataFrame:
     """A login is an orphan only while no row says otherwise."""
-    fixed = [name for name in findings.columns if name != "orphan"]
-    return findings.groupBy(*fixed).agg(F.bool_and("orphan").alias("orphan")).where(_IS_FAULTY)
+    flags = (F.bool_and(name).alias(name) for name in ("has_null", "before_joining", "orphan"))
+    return findings.groupBy("login_id", *ENROLMENT, "month").agg(*flags)
+
+
+def _standing(findings: DataFrame) -> DataFrame:
+    return findings.where(_IS_FAULTY).drop(*ENROLMENT)

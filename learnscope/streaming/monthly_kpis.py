@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnscope.functions.exact import difference
 from learnscope.operators import measures
 from learnscope.operators.frames import stack
-from learnscope.operators.periods import by_month
 from learnscope.sources.output import Output
 from learnscope.sources.schemas import MONEY
-from learnscope.streaming.batch_table import BatchTable
+from learnscope.sources.storage import materialize
+from learnscope.streaming.batch_table import BatchTable, MonthlyTable, net
 
+_BUYER = ["month", "customer_id"]
 _SALES = "revenue decimal(22,2), cost decimal(22,2), purchases long"
 
 
@@ -24,43 +27,33 @@ class MonthlyKpis:
     """
 
     def __init__(self, out: Output, courses: DataFrame) -> None:
-        self._out = out
         self._courses = courses
-        self._buyers = BatchTable(
-            out,
-            "state/buyer_sales",
-            f"month date, customer_id string, {_SALES}",
-            lambda parts: measures.merge_buyer_sales(parts, ["month"]),
-        )
-        self._increments = BatchTable(
-            out,
-            "state/monthly_increments",
-            f"month date, {_SALES}, buyers long, repeaters long",
-            _add_up,
-        )
+        purchases = "month date, customer_id string, purchases long"
+        add_up = partial(net, figures=["purchases"])
+        self._buyers = BatchTable(out, "buyer_purchases", purchases, _BUYER, add_up)
+        increments = f"month date, {_SALES}, buyers long, repeaters long"
+        self._months = MonthlyTable(out, "monthly_kpis", increments, combine=_add_up)
 
     def apply(self, purchases: DataFrame, batch_id: int) -> None:
         """Take in a batch of purchases."""
-        sales = measures.with_course(by_month(purchases, "purchase_date"), self._courses)
-        fresh = self._buyers.append(measures.buyer_sales(sales, ["month"]), batch_id)
-        buyer = ["month", "customer_id"]
-        earlier = self._buyers.earlier_rows_for(fresh, buyer, batch_id)
+        sales = measures.sale_parts(measures.with_course(purchases, self._courses))
+        fresh = materialize(measures.merge_sales(sales.where("month IS NOT NULL"), _BUYER))
+        self._buyers.append(fresh, batch_id)
+        earlier = self._buyers.earlier_rows_for(fresh, batch_id)
         steps = (
-            stack([fresh, earlier.selectExpr(*buyer, "purchases AS had")])
-            .groupBy(*buyer)
+            stack([fresh, earlier.selectExpr(*_BUYER, "purchases AS had")])
+            .groupBy(*_BUYER)
             .agg(
                 *(F.sum(name).alias(name) for name in ("revenue", "cost", "purchases")),
                 F.expr("int(count(had) = 0) AS buyers"),
                 F.expr("int(IF(count(had) = 0, sum(purchases) > 1, sum(had) = 1)) AS repeaters"),
             )
         )
-        changed = self._increments.append(_add_up(steps), batch_id)
-        months = self._increments.current(batch_id).join(changed, "month", "left_semi")
-        self._out.replace_partitions("monthly_kpis", _as_kpis(months), "month")
+        self._months.publish(self._months.append(_add_up(steps), batch_id), batch_id, _as_kpis)
 
     def current(self) -> DataFrame:
         """The figures after the latest batch."""
-        return _as_kpis(self._increments.current())
+        return _as_kpis(self._months.current())
 
 
 def _add_up(increments: DataFrame) -> DataFrame:

@@ -9,11 +9,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from learnscope.operators.frames import stack
+from learnscope.sources.csv_files import stream_csv
+from learnscope.sources.delivery_files import DELIVERIES, delivered_lines, delivered_text
 from learnscope.sources.output import Output
 from learnscope.sources.schemas import CSV_LINES, TABLES
-from learnscope.sources.storage import scratch_scope
+from learnscope.sources.storage import exists, scratch_scope
 
 FILES_PER_BATCH_SETTING = "spark.learnscope.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
@@ -21,19 +24,47 @@ DEFAULT_FILES_PER_BATCH = 10_000
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
+_LINE_IDS_PER_BATCH = 10**12
+
+ApplyBatch = Callable[[DataFrame, int], None]
 
 log = logging.getLogger(__name__)
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet files of one table as they arrive, under its declared schema."""
+    """The Parquet or CSV files of one table as they arrive; a missing table is an error."""
     schema = CSV_LINES if name == "csv_lines" else TABLES[name]
-    files = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
     # As a pattern, the path may be a single file as well as a folder.
-    path = f"{data_dir}/{{{name}.parquet}}"
+    stem, pattern = f"{data_dir}/{name}", f"{data_dir}/{{{name}}}"
+    if exists(spark, f"{stem}.parquet"):
+        return _reader(spark).schema(schema).parquet(f"{pattern}.parquet", recursiveFileLookup=True)
+    if exists(spark, f"{stem}.csv"):
+        return stream_csv(_reader(spark), spark, f"{pattern}.csv", schema)
+    raise FileNotFoundError(f"neither {stem}.parquet nor {stem}.csv exists")
+
+
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that arrive in ``deliveries/``, or else the table csv_lines; see ``on_lines``."""
+    if exists(spark, f"{data_dir}/{DELIVERIES}"):
+        return delivered_text(_reader(spark), data_dir)
+    return read_stream(spark, data_dir, "csv_lines")
+
+
+def on_lines(apply_batch: ApplyBatch) -> ApplyBatch:
+    """Hand each batch of ``read_deliveries`` on as ``CSV_LINES``, numbered after earlier ones."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if "line_id" not in batch.columns:
+            batch = delivered_lines(batch, ids_after=batch_id * _LINE_IDS_PER_BATCH)
+        apply_batch(batch, batch_id)
+
+    return apply
+
+
+def _reader(spark: SparkSession) -> DataStreamReader:
+    files = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
     # By default Spark would skip a file that is dated a week before the newest one.
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files, maxFileAge="36500d")
-    return reader.parquet(path, recursiveFileLookup=True)
+    return spark.readStream.options(maxFilesPerTrigger=files, maxFileAge="36500d")
 
 
 def read_streams(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
@@ -62,9 +93,7 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return seen.where("first_seen = last_seen").select(*rows.columns)
 
 
-def run_batches(
-    stream: DataFrame, out: Output, apply_batch: Callable[[DataFrame, int], None], every: str | None
-) -> None:
+def run_batches(stream: DataFrame, out: Output, apply_batch: ApplyBatch, every: str | None) -> None:
     """Feed the stream to ``apply_batch``, resuming from the checkpoint in ``out``.
 
     It ends once all files that have arrived are processed or, with ``every`` such as "5 minutes",
