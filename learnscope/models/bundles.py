@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnscope.operators.frames import literal_rows
+from learnscope.operators.frames import stack
 from learnscope.sources.schemas import ENROLMENT
-from learnscope.sources.storage import materialize
+from learnscope.sources.storage import materialize, scratch_scope
 
 
 def frequent_bundles(
@@ -19,35 +19,56 @@ def frequent_bundles(
 ) -> DataFrame:
     """All sets of two or more courses owned by ``min_share`` of buyers and by ``min_buyers``.
 
-    FP-growth finds them without listing the subsets of any basket. Baskets hold only the courses
-    that are frequent by themselves, and only baskets that can contain a bundle are mined.
+    Baskets hold only the courses that are frequent by themselves, rarest first, and equal baskets
+    are one row with their number of ``buyers``. Neither baskets nor bundles are limited in size.
     """
-    owned = materialize(purchases.select(*ENROLMENT).dropna().distinct())
-    everyone = owned.select("customer_id").distinct().count()
-    needed = max(min_buyers, math.ceil(everyone * min_share))
-    singles = materialize(owned.groupBy("course_id").count().where(F.col("count") >= needed))
-    baskets = materialize(
-        owned.join(singles, "course_id", "left_semi")
-        .groupBy("customer_id")
-        .agg(F.collect_list("course_id").alias("items"))
-        .where("size(items) >= 2")
-    )
-    support = F.col("buyers") / everyone
-    by_chance = F.product(F.col("count") / everyone)
-    return (
-        _frequent_sets(baskets, needed)
-        .where("size(items) >= 2")
-        .selectExpr("array_sort(items) AS course_ids", "freq AS buyers")
-        .withColumn("course_id", F.explode("course_ids"))
-        .join(singles, "course_id")
-        .groupBy("course_ids", "buyers")
-        .agg(support.alias("support"), (support / by_chance).alias("lift"))
+    with scratch_scope(purchases.sparkSession) as scratch:
+        owned = materialize(purchases.select(*ENROLMENT).dropna().distinct())
+        everyone = owned.select("customer_id").distinct().count()
+        needed = max(min_buyers, math.ceil(everyone * min_share))
+        singles = materialize(owned.groupBy("course_id").count().where(F.col("count") >= needed))
+        rarest_first = F.sort_array(F.collect_list(F.struct("count", "course_id")))["course_id"]
+        baskets = (
+            owned.join(singles, "course_id")
+            .groupBy("customer_id")
+            .agg(rarest_first.alias("rest"))
+            .selectExpr("slice(rest, 1, 0) AS bundle", "rest", "1 AS buyers")
+        )
+        support = F.col("buyers") / everyone
+        by_chance = F.product(F.col("count") / everyone)
+        bundles = (
+            stack(_frequent_sets(extend_bundles(baskets), needed))
+            .selectExpr("array_sort(bundle) AS course_ids", "buyers")
+            .withColumn("course_id", F.explode("course_ids"))
+            .join(singles, "course_id")
+            .groupBy("course_ids", "buyers")
+            .agg(support.alias("support"), (support / by_chance).alias("lift"))
+        )
+        return scratch.keep(materialize(bundles))
+
+
+def extend_bundles(holders: DataFrame) -> DataFrame:
+    """Add to each row's ``bundle``, in turn, each course of the ``rest`` of its basket."""
+    return holders.selectExpr("*", "posexplode(rest) AS (place, course_id)").selectExpr(
+        "array_append(bundle, course_id) AS bundle",
+        "slice(rest, place + 2, size(rest)) AS rest",
+        "buyers",
     )
 
 
-def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
-    available = baskets.count()
-    if available < needed:
-        return literal_rows(baskets.sparkSession, [], "items array<string>, freq long")
-    # FP-growth takes the ceiling of share * baskets; half a basket less makes that ``needed``.
-    return FPGrowth(minSupport=(needed - 0.5) / available).fit(baskets).freqItemsets
+def merge_holders(holders: DataFrame) -> DataFrame:
+    """Join equal rows that can still grow. This spreads a popular bundle's rows over all tasks."""
+    growing = holders.where("size(rest) > 0")
+    return growing.groupBy("bundle", "rest").agg(F.sum("buyers").alias("buyers"))
+
+
+def _frequent_sets(holders: DataFrame, needed: int) -> Iterator[DataFrame]:
+    """The frequent bundles of each size, from two up; only frequent ones are extended."""
+    while True:
+        longer = extend_bundles(materialize(merge_holders(holders)))
+        counted = longer.groupBy("bundle").agg(F.sum("buyers").alias("buyers"))
+        frequent = materialize(counted.where(F.col("buyers") >= needed))
+        yield frequent
+        if frequent.isEmpty():
+            return
+        holders = longer.join(frequent, "bundle", "left_semi")

@@ -1,15 +1,14 @@
 """Whether buyers will lapse and what they will spend, learned from how earlier periods turned out.
 
-The model is trained on the same features as they stood at several earlier cutoffs, each paired with
+The model is trained on the same features as they stood at every earlier cutoff, each paired with
 the period that followed it. Rows after the real cutoff are removed first, so they cannot leak in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnscope.functions.dates import month_end, months_from
@@ -21,7 +20,6 @@ from learnscope.sources.schemas import MONEY
 from learnscope.sources.storage import materialize
 
 _RECENT_MONTHS = (1, 3, 6, 12)
-_TRAINING_PERIODS = 4
 
 _LAPSE_FEATURES = (
     "ln(1 + days_since_purchase)",
@@ -101,9 +99,8 @@ def _training_and_present(
         by_month(rows.where(F.col(day) <= cutoff), day).where("customer_id IS NOT NULL")
         for rows, day in ((purchases, "purchase_date"), (logins, "login_date"))
     )
-    cutoffs = [month_end(cutoff, -months * back) for back in range(_TRAINING_PERIODS + 1)]
     histories = materialize(
-        per_customer(past, lambda rows: _buyer_histories(_monthly_activity(rows), cutoffs, months))
+        per_customer(past, lambda rows: _buyer_histories(_monthly_activity(rows), cutoff, months))
     )
     return histories.where(F.col("as_of") < cutoff), histories.where(F.col("as_of") == cutoff)
 
@@ -119,8 +116,8 @@ def _monthly_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def _buyer_histories(activity: DataFrame, cutoffs: Sequence[date], months: int) -> DataFrame:
-    """Per cutoff and buyer by then: their past, and what they bought in the next months."""
+def _buyer_histories(activity: DataFrame, cutoff: date, months: int) -> DataFrame:
+    """Per buyer and period back to their first purchase: their past, and what they bought next."""
 
     def total(figure: str, newest: int, oldest: int) -> str:
         return f"coalesce(sum({figure}) FILTER (WHERE age BETWEEN {newest} AND {oldest}), 0)"
@@ -140,8 +137,11 @@ def _buyer_histories(activity: DataFrame, cutoffs: Sequence[date], months: int)
         *(f"{total('spend', 0, span - 1)} AS spend_{span}m" for span in (6, 12)),
         *(f"{total(figure, -months, -1)} AS next_{figure}" for figure in ("purchases", "spend")),
     ]
+    began = F.min("first_purchase").over(Window.partitionBy("customer_id"))
     return (
-        activity.withColumn("as_of", F.explode(F.lit(list(cutoffs))))
+        activity.withColumn("tenure", months_from(began, F.lit(cutoff)))
+        .withColumn("back", F.explode(F.sequence(F.lit(0), "tenure", F.lit(months))))
+        .withColumn("as_of", F.last_day(F.add_months(F.lit(cutoff), -F.col("back"))))
         .withColumn("age", months_from("month", "as_of"))
         .groupBy("customer_id", "as_of")
         .agg(*map(F.expr, figures))

@@ -15,7 +15,7 @@ from learnscope.functions.exact import hundredths, ratio
 from learnscope.operators.frames import stack
 from learnscope.session import cached
 from learnscope.sources.schemas import ENROLMENT
-from learnscope.sources.storage import materialize
+from learnscope.sources.storage import materialize, scratch_scope
 
 _MAX_PASSES = 500
 _RESIDUAL_REDUCTION = 1e-9
@@ -29,9 +29,9 @@ def adjusted_ratings(assessments: DataFrame, penalty: float = 5.0) -> DataFrame:
         .agg(F.count("*").alias("times"), F.sum(hundredths("rating")).alias("total"))
         .withColumn("pull", F.col("times") / (F.sum("times").over(_customer()) + penalty))
     )
-    with cached(rated):
+    with cached(rated), scratch_scope(rated.sparkSession) as scratch:
         mean = rated.agg(ratio(F.sum("total"), F.sum("times") * 100)).first()[0] or 0.0
-        courses = _solve(rated, _starting_point(rated, mean, penalty))
+        courses = scratch.keep(materialize(_solve(rated, _starting_point(rated, mean, penalty))))
     adjusted = (F.col("effect") + mean).alias("adjusted_rating")
     return courses.select("course_id", "ratings", "average_rating", adjusted)
 

@@ -4,26 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnscope.functions.dates import month_label, quarter_label, year_label
 from learnscope.operators.periods import by_month
 from learnscope.operators.ranking import with_weight_before
-
-# Ranks are off by at most 1 / accuracy of the rows.
-_RANK_ACCURACY = 10_000
+from learnscope.sources.storage import materialize
 
 # 2**14 registers: at most 16 kB a sketch, with a standard error of 0.8%.
 _SKETCH_PRECISION = 14
 
 
 def quintile_cuts(totals: DataFrame) -> DataFrame:
-    """One row with four approximate cut points each for the frequency and spend of buyers."""
-    fifths = [0.2, 0.4, 0.6, 0.8]
-    return _one_task_per_core(totals).agg(
-        F.percentile_approx("total_purchases", fifths, _RANK_ACCURACY).alias("f_cuts"),
-        F.percentile_approx("total_spent", fifths, _RANK_ACCURACY).alias("m_cuts"),
+    """One row with four cut points each for the frequency and spend of buyers.
+
+    Every task reduces its buyers to a histogram of counts and of cents, and only those are ranked.
+    """
+    values = "stack(2, 'f', CAST(total_purchases AS DECIMAL(22,2)), 'm', total_spent) AS (axis, value)"
+    histogram = totals.selectExpr(values).dropna().groupBy("axis", "value").count()
+
+    def cuts(axis: str) -> Column:
+        reached = f"axis = '{axis}' AND weight_before * 5 < group_size"
+        fifths = [F.expr(f"max(value) FILTER (WHERE {reached} * {k})") for k in range(1, 5)]
+        return F.when(fifths[0].isNotNull(), F.array(*fifths))
+
+    return with_weight_before(histogram, "count", ["value"], ["axis"]).agg(
+        cuts("f").cast("array<long>").alias("f_cuts"), cuts("m").alias("m_cuts")
     )
 
 
@@ -86,21 +93,11 @@ def session_quantiles(logins: DataFrame, percents: Sequence[int] = (50, 90, 99))
 def heavy_accounts(logins: DataFrame, share: float = 0.001) -> DataFrame:
     """The customers with at least ``share`` of all logins that have a customer.
 
-    A first pass keeps a frequent-items summary of 2 / share candidates, which cannot miss such a
-    customer and bounds the broadcast. A second pass counts the candidates and everyone else as one.
+    Every task counts its own customers before the shuffle, so the figures are exact.
     """
-    known = logins.select("customer_id").dropna()
-    summary = _one_task_per_core(known).freqItems(["customer_id"], share / 2)
-    candidates = summary.select(F.explode("customer_id_freqItems").alias("candidate"))
+    counts = materialize(logins.dropna(subset="customer_id").groupBy("customer_id").count())
     return (
-        known.join(F.broadcast(candidates), F.expr("customer_id = candidate"), "left")
-        .groupBy(F.col("candidate").alias("customer_id"))
-        .agg(F.count("*").alias("estimated_logins"))
-        .withColumn("total_logins", F.sum("estimated_logins").over(Window.partitionBy()))
-        .where(F.isnotnull("customer_id") & (F.expr("estimated_logins / total_logins") >= share))
+        counts.withColumnRenamed("count", "estimated_logins")
+        .withColumn("total_logins", counts.agg(F.sum("count")).scalar())
+        .where(F.expr("estimated_logins / total_logins") >= share)
     )
-
-
-def _one_task_per_core(rows: DataFrame) -> DataFrame:
-    """One task merges the summaries of all others, so their number must not grow with the data."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)

@@ -11,7 +11,7 @@ from learnscope.sources.storage import materialize
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Frequency and spend scores from sketched quintile borders, which never split a tie.
+    """Frequency and spend scores from stored quintile borders, which never split a tie.
 
     Writes the cut points, with which later buyers can be scored without ranking anyone again.
     """
