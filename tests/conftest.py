@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from learnscope import build_session
+from learnscope.session import session_settings
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, settings, write_shop
+from tests.support import AS_IF_LARGE, write_shop
 
 
 @pytest.fixture(scope="session")
@@ -30,14 +31,20 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -52,5 +59,5 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import re
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
@@ -17,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from learnscope.definitions import definition
 from learnscope.operators.skew import HOT_KEY_ROWS_SETTING
+from learnscope.session import session_settings
 from learnscope.sources.schemas import CSV_LINES, TABLES
 
 SCHEMAS = {**TABLES, "csv_lines": CSV_LINES}
@@ -118,16 +121,38 @@ def assert_matches_definition(result: DataFrame | pa.Table, name: str, data_dir:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
+def rows_read(spark: SparkSession) -> Iterator[Callable[[str], int]]:
+    """After the block, tells how many rows its scans took from the paths that contain a text."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def newest_query() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        newest = store.executionsList().lastOption()
+        return newest.get().executionId() if newest.isDefined() else -1
+
+    scans: list[tuple[str, int]] = []
+    first = newest_query() + 1
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        yield lambda text: sum(rows for scan, rows in scans if text in scan)
+    for query in range(first, newest_query() + 1):
+        figures = store.executionMetrics(query).mkString("\n")
+        for node in as_java(store.planGraph(query).allNodes()):
+            if node.name().startswith("Scan"):
+                metric = re.search(r"number of output rows,(\d+)", node.metrics().toString())[1]
+                rows = re.search(rf"^{metric} -> ([\d,]+)", figures, re.MULTILINE)
+                scans.append((node.desc(), int(rows[1].replace(",", "")) if rows else 0))
+
+
+def widest_stage(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The most tasks that any stage of the work has."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield
+        work()
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    ids = [n for job in tracker.getJobIdsForGroup(group) for n in tracker.getJobInfo(job).stageIds]
+    return max(stage.numTasks for stage in map(tracker.getStageInfo, ids) if stage)

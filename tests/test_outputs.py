@@ -234,6 +234,25 @@ def test_restatement_rewrites_only_the_restated_months(spark, out, tmp_path):
     assert files_of(out, "monthly_sales.parquet/month=2024-01-01") == january
 
 
+def test_restatement_clears_a_month_that_only_an_earlier_delivery_filled(spark, out, tmp_path):
+    write_shop(tmp_path / "shop", purchases=[("P1", "U1", "C1", "2024-01-05", 10)])
+    for line_id, day in enumerate(("2025-03-05", "2024-01-07")):
+        line = purchase_line(line_id, "2025-01-04", f"P9,U1,C1,{day},50")
+        data_dir = write_shop(tmp_path / "shop", csv_lines=[line])
+        ingestion.monthly_kpi_restatement(spark, data_dir, out.folder)
+    published = out.read("monthly_sales").select("month", "revenue")
+    assert_same_rows(published, [(date(2024, 1, 1), 60), (date(2025, 3, 1), 0)])
+
+
+def test_a_snapshot_that_has_become_empty_is_cleared(spark, out, tmp_path):
+    period = {"since": date(2024, 3, 31), "as_of": date(2024, 6, 30)}
+    for day in ("2024-01-05", "2024-05-05"):
+        data_dir = write_shop(tmp_path / day, purchases=[("P1", "U1", "C1", day, 10)])
+        result = lifecycle.segment_snapshots(spark, data_dir, out.folder, **period)
+    for rows in (result, out.read("segment_snapshots")):
+        assert rows_of(rows.select("as_of", "customer_id")) == [(date(2024, 6, 30), "U1")]
+
+
 def test_redoing_one_snapshot_replaces_only_that_one(spark, awkward_dir, out):
     schema = lifecycle.segment_snapshots(spark, awkward_dir, out.folder).schema
     before = files_of(out, "segment_snapshots.parquet")

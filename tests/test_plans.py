@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnscope import Shop
+from learnscope.cli import jobs
 from learnscope.operators import activity, behavior, segments, skew, validation
 from learnscope.operators.rfm import DEFAULT_AS_OF
 from learnscope.plans.dashboards.jobs import segment_monthly_targets
-from tests.support import settings
+from learnscope.session import session_settings
+from tests.support import assert_matches_definition, assert_same_rows
 
 
 @pytest.fixture
@@ -58,9 +60,29 @@ def test_columns_and_filters_reach_the_scan(spark, small_dir, plan_of):
 
 def test_a_sample_finds_the_hot_key_and_only_that(spark, skewed_logins):
     assert skew.find_hot_keys(skewed_logins, ["customer_id"]) is None
-    with settings(spark, {skew.HOT_KEY_ROWS_SETTING: 2000}):
-        is_hot = skew.find_hot_keys(skewed_logins, ["customer_id"])
-    assert skewed_logins.where(is_hot != (F.col("customer_id") == "hot")).isEmpty()
+    with session_settings(spark, {skew.HOT_KEY_ROWS_SETTING: 2000}):
+        hot = skew.find_hot_keys(skewed_logins, ["customer_id"])
+    assert_same_rows(hot.matching(skewed_logins), skewed_logins.where("customer_id = 'hot'"))
+    assert_same_rows(hot.others(skewed_logins), skewed_logins.where("customer_id != 'hot'"))
+
+
+def test_the_hot_keys_reach_the_scan(spark, awkward_dir, plan_of):
+    logins = Shop(spark, awkward_dir).logins
+    with session_settings(spark, {skew.HOT_KEY_ROWS_SETTING: 200}):
+        hot = skew.find_hot_keys(logins, ["customer_id"])
+    assert "EqualTo(customer_id,school)" in plan_of(hot.matching(logins))
+
+
+def test_no_hot_key_is_left_out_when_they_are_too_many_to_list(
+    spark, awkward_dir, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(skew, "_LISTED_KEYS", 1)
+    rows = spark.range(3000).selectExpr("IF(id < 2000, id % 50, id) AS key")
+    hot = skew.find_hot_keys(rows, ["key"])
+    assert_same_rows(hot.matching(rows), rows.where("key < 50"))
+    assert_same_rows(hot.others(rows), rows.where("key >= 50"))
+    for name in ("logins_before_joining", "session_trend"):
+        assert_matches_definition(jobs()[name](spark, awkward_dir), name, awkward_dir)
 
 
 def test_no_task_receives_a_whole_hot_key(spark, small_dir, skewed_logins, as_if_large):

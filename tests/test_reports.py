@@ -9,7 +9,7 @@ from functools import partial
 import pytest
 
 from learnscope import Shop
-from learnscope.operators.sales_reports import monthly_rating
+from learnscope.operators.sales_reports import monthly_rating, ratings_by_purchase
 from learnscope.plans.dashboards import jobs as dashboards
 from learnscope.plans.profiles import jobs as profiles
 from learnscope.plans.quality import jobs as quality
@@ -55,8 +55,8 @@ def test_months_without_returning_buyers_are_left_out_of_the_mean(spark, four_mo
 def test_ratings_can_be_dated_by_the_first_purchase(spark, four_months):
     assessments = [("A1", "u1", "C1", 1, 5, "2024-04-01"), ("A2", "u2", "C1", 0, 2, None)]
     purchases = Shop(spark, four_months).purchases
-    months = monthly_rating(table(spark, "assessments", assessments), purchases)
-    assert rows_of(months) == [(date(2024, 1, 1), 2, 3.5, None)]
+    ratings = ratings_by_purchase(table(spark, "assessments", assessments), purchases)
+    assert rows_of(monthly_rating(ratings)) == [(date(2024, 1, 1), 2, 3.5, None)]
 
 
 def test_the_previous_month_may_lie_outside_the_filter(report):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import random
 from datetime import date
@@ -13,10 +14,13 @@ from urllib.parse import urlsplit
 import pytest
 
 from learnscope import Shop
-from learnscope.session import in_parallel
+from learnscope.plans.ingestion.jobs import csv_bulk_load, csv_import
+from learnscope.session import in_parallel, session_settings
 from learnscope.sources import storage
 from learnscope.sources.output import Output
-from tests.support import assert_same_rows, rows_of, settings, table
+from learnscope.sources.schemas import TABLES
+from tests.awkward import awkward_tables
+from tests.support import arrow_table, assert_same_rows, rows_of, table
 
 
 def test_csv_columns_are_found_by_their_header(spark, tmp_path):
@@ -33,6 +37,51 @@ def test_csv_columns_are_found_by_their_header(spark, tmp_path):
         shop.logins.count()
 
 
+def test_a_dump_loads_exactly_when_records_span_lines_and_blocks(spark, tmp_path):
+    tables, dump = awkward_tables(), tmp_path / "dump"
+    # Made-up titles that look like several records, long enough to cross block borders.
+    tables["courses"] += [(f"X{n}", 'C9,"a",b,1,1\r\n\n' * n, "\n", 1, 1) for n in range(1, 90, 8)]
+    dump.mkdir()
+    for name, schema in TABLES.items():
+        with (dump / f"{name}.csv").open("w", encoding="utf-8", newline="") as file:
+            csv.writer(file).writerows(row[::-1] for row in [schema.names, *tables[name]])
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        csv_bulk_load(spark, str(dump), str(tmp_path / "out"))
+    for name, loaded in Shop(spark, str(tmp_path / "out")).tables().items():
+        expected = [[None if value == "" else value for value in row] for row in tables[name]]
+        assert_same_rows(loaded, arrow_table(name, expected))
+
+
+@pytest.mark.parametrize("line", ["U2", "U2,2024-02-30", 'U2,"2024-01-01', "U2,,"])
+def test_an_unreadable_record_is_reported_with_its_line(spark, tmp_path, line):
+    (tmp_path / "customers.csv").write_text(f"customer_id,joining_date\nU1,\n{line}\nU3,\n")
+    with pytest.raises(ValueError, match="line 3 of .*customers.csv"):
+        Shop(spark, str(tmp_path)).customers.count()
+
+
+def test_every_delivered_file_is_loaded_or_quarantined(spark, tmp_path):
+    files = {
+        "2025-01-04/customers-002.CSV": "header\r\nU1,2024-01-01\r\n",
+        "2025-01-04/customers.txt": "header\nU2,",
+        "2025-13-40/customers.csv": "header\nU3,",
+        "customers.csv": "header\nU4,",
+        "2025-01-04/courses.csv": 'header\nC1,"open\nC2,Oil,Art,1,1\nC3,"two\r\n\nlines",Art,1,1\n',
+    }
+    for name, text in files.items():
+        path = tmp_path / "deliveries" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+    out = Output(spark, str(tmp_path / "out"))
+    csv_import(spark, str(tmp_path), out.folder)
+
+    assert rows_of(out.read("tables/customers")) == [("U1", date(2024, 1, 1))]
+    titles = out.read("tables/courses").select("course_id", "course_name")
+    assert_same_rows(titles, [("C2", "Oil"), ("C3", "two\r\n\nlines")])
+    set_aside = [(text,) for text in ("U2,", "U3,", "U4,", 'C1,"open')]
+    assert_same_rows(out.read("quarantine").select("line_text"), set_aside)
+
+
 def test_views_serve_plain_sql(spark, small_dir):
     shop = Shop(spark, small_dir)
     shop.create_views()
@@ -69,7 +118,7 @@ def test_delivered_files_are_numbered_across_blocks_in_arrival_order(spark, tmp_
         origin = (f"{day}/{name}{ending}", name, date.fromisoformat(day))
         expected += [(*origin, *line) for line in enumerate(texts, 1)]
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         lines = Shop(spark, str(tmp_path)).csv_lines
     assert_same_rows(lines, [(line_id, *line) for line_id, line in enumerate(expected, 1)])
 
@@ -85,6 +134,14 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert outer.exists() and not inner.exists()
 
 
+def test_a_kept_table_lives_as_long_as_the_scope_around_its_own(spark):
+    with storage.scratch_scope(spark):
+        with storage.scratch_scope(spark) as inner:
+            kept = inner.keep(storage.materialize(spark.range(3)))
+        assert kept.count() == 3
+    assert not storage.exists(spark, kept.inputFiles()[0])
+
+
 def test_a_cluster_uses_its_configured_folder_and_never_a_local_one():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
