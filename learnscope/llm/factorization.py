@@ -20,8 +20,8 @@ _FACTOR_RATE = 0.1
 class FactorizationMachine:
     """Log odds are a bias, a weight per feature, and the product of the factors of every pair.
 
-    ``values`` says how strongly each feature counts when it is present. ``factors`` has one row per
-    latent dimension.
+    ``values`` scales each feature's weight, so that those with larger values are learned first.
+    ``factors`` has one row per latent dimension.
     """
 
     values: np.ndarray
@@ -38,20 +38,20 @@ class FactorizationMachine:
     ) -> list[np.ndarray]:
         """The derivatives of the weighted log loss by bias, weights and factors."""
         row, feature = _entries(rows)
-        chances, scaled, sums = self._forward(row, feature, len(rows))
+        chances, factors, sums = self._forward(row, feature, len(rows))
         errors = (chances - labels) * importance
-        pull, size = errors[row] * self.values[feature], len(self.values)
-        by_factors = [np.bincount(feature, pull * rest, size) for rest in sums[:, row] - scaled]
-        return [errors.sum(keepdims=True), np.bincount(feature, pull, size), np.array(by_factors)]
+        pull, size = errors[row], len(self.values)
+        by_weights = np.bincount(feature, pull, size) * self.values
+        by_factors = [np.bincount(feature, pull * rest, size) for rest in sums[:, row] - factors]
+        return [errors.sum(keepdims=True), by_weights, np.array(by_factors)]
 
     def _forward(self, row: np.ndarray, feature: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
         """All pairs' products are half the square of the sum less the sum of the squares."""
-        value = self.values[feature]
-        scaled = self.factors[:, feature] * value
-        sums = np.array([np.bincount(row, dimension, size) for dimension in scaled])
-        own = self.weights[feature] * value - 0.5 * (scaled**2).sum(axis=0)
+        factors = self.factors.take(feature, axis=1)
+        sums = np.array([np.bincount(row, dimension, size) for dimension in factors])
+        own = (self.weights * self.values - 0.5 * (self.factors**2).sum(axis=0))[feature]
         log_odds = self.bias + np.bincount(row, own, size) + 0.5 * (sums**2).sum(axis=0)
-        return 0.5 + 0.5 * np.tanh(log_odds / 2), scaled, sums
+        return 0.5 + 0.5 * np.tanh(log_odds / 2), factors, sums
 
 
 def fit_machine(
@@ -62,7 +62,7 @@ def fit_machine(
     rank: int = 4,
     epochs: int = 8,
     lasso: float = 0.05,
-    ridge: float = 1.0,
+    ridge: float = 3.0,
     dropout: float = 0.5,
     seed: int = 0,
 ) -> FactorizationMachine:

@@ -36,7 +36,7 @@ _BATCH_BYTES = 2**22
 _LEAST_EVIDENCE = 10.83
 
 # The commonest terms stay without evidence of their own, as they may matter in pairs.
-_COMMON_TERMS = 64
+_COMMON_TERMS = 256
 _NEUTRAL_VALUE = 0.1
 
 
@@ -108,9 +108,8 @@ def _examples(
     """The sampled texts, and for each class the weight that undoes the sampling."""
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").dropna()
     by_hash = [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
-    clean, toxic = (
-        labels.where(F.col("toxic") == label).orderBy(*by_hash).limit(limit // 2) for label in (0, 1)
-    )
+    classes = (labels.where(F.col("toxic") == label) for label in (0, 1))
+    clean, toxic = (members.orderBy(*by_hash).limit(limit // 2) for members in classes)
     examples = (
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(clean.union(toxic)), "doc_id")
