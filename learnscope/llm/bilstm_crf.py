@@ -16,6 +16,8 @@ OUTSIDE = 0
 _BATCH_SEQUENCES = 40
 _LEARNING_RATE = 0.04
 _GRADIENT_LIMIT = 20.0
+
+# Bounded transition scores keep the test in ``may_be_tagged`` sharp.
 _TRANSITION_LIMIT = 2.0
 
 
@@ -94,15 +96,15 @@ class BiLstmCrf:
         """The negative log likelihood of the tags, and its derivative by every weight."""
         traces, emissions = [], 0
         for direction, way in enumerate((1, -1)):
-            steps = [[part.copy() for part in step] for step in self._run(direction, symbols[::way])]
+            steps = [list(map(np.copy, step)) for step in self._run(direction, symbols[::way])]
             traces.append([np.stack(part) for part in zip(*steps)])
             emissions = emissions + (self.readout[direction] @ traces[-1][0])[::way]
         loss, by_emissions, by_transitions = _crf_gradients(emissions, self.transitions, tags)
         gradient = BiLstmCrf(*(np.zeros_like(values) for values in self.weights()))
         gradient.transitions[...] = by_transitions
         by_emissions = by_emissions.astype(self.gates.dtype)
-        for direction, way in enumerate((1, -1)):
-            self._unroll(direction, symbols[::way], traces[direction], by_emissions[::way], gradient)
+        for direction, (way, trace) in enumerate(zip((1, -1), traces)):
+            self._unroll(direction, symbols[::way], trace, by_emissions[::way], gradient)
         return loss, gradient
 
     def _run(self, direction: int, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

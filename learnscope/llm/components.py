@@ -40,7 +40,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """From ``LINKS``, each ``node`` with the smallest node it reaches, unless that is itself."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return as_stars((np.array([rows["node"], rows["root"]]) for rows in batches), links_per_task)
+        ends = (np.array([batch["node"], batch["root"]]) for batch in batches)
+        return as_stars(ends, links_per_task)
 
     while True:
         links = materialize(links)

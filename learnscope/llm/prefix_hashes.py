@@ -164,7 +164,7 @@ def _raised(exponents: Sequence[int]) -> np.ndarray:
 
 
 def _reduced(values: np.ndarray, modulus: int) -> np.ndarray:
-    """``values % modulus`` in place; NumPy divides by a constant faster than it takes remainders."""
+    """``values % modulus`` in place; in NumPy, dividing is faster than taking remainders."""
     multiples = values // modulus
     multiples *= modulus
     values -= multiples

@@ -6,6 +6,7 @@ import random
 import re
 import string
 from collections.abc import Iterable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ CLASHING = (
 )
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_VOCABULARY = [a + b + c for a in ("ka", "Lo", "mi", "ñu", "re") for b in "bdgnst" for c in "aeioué"]
+_VOCABULARY = list(map("".join, product(("ka", "Lo", "mi", "ñu", "re"), "bdgnst", "aeioué")))
 
 
 def prose(words: int, seed: int) -> str:

@@ -57,7 +57,8 @@ def tagger(spark) -> BiLstmCrf:
 
 def test_plain_spans_equal_the_patterns_applied_directly():
     rng, kinds = random.Random(0), set()
-    pieces = [*"@@..+- (aé_٣", "a.b", "1", "0255", "256", "1.2.3", "4111 1111", "11111111", "+49 30"]
+    pieces = [*"@@..+- (aé_٣", "a.b", "1", "0255", "256", "1.2.3"]
+    pieces += ["4111 1111", "11111111", "+49 30"]
     for _ in range(20_000):
         text = "".join(rng.choices(pieces, k=rng.randrange(14)))
         found = ((kind, match) for kind in PATTERNS for match in re.finditer(PATTERNS[kind], text))
