@@ -39,7 +39,8 @@ def delivered_lines(text: DataFrame, ids_after: int = 0) -> DataFrame:
         F.col("line_no").cast("int"),
         "line_text",
     )
-    return _join_titles(lines).withColumn("line_text", text_lines.without_return(F.col("line_text")))
+    records = _join_titles(lines)
+    return records.withColumn("line_text", text_lines.without_return(F.col("line_text")))
 
 
 def _join_titles(lines: DataFrame) -> DataFrame:

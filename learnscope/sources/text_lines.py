@@ -55,7 +55,8 @@ def spanned_records(lines: DataFrame, spans: DataFrame) -> DataFrame:
     members = _members(spans.where(F.expr("last_id - first_id") < MOST_LINES_PER_RECORD))
     parts = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
     return (
-        lines.join(members, "line_id")
+        lines.select("line_id", "line_text")
+        .join(members, "line_id")
         .groupBy(*spans.columns)
         .agg(parts.alias("parts"))
         .withColumn("record", F.array_join("parts", "\n"))
