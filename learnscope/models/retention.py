@@ -28,13 +28,17 @@ _SETTLED_STEP = 1e-7
 def first_weeks(
     purchases: DataFrame, assessments: DataFrame, logins: DataFrame, as_of: date, days: int = 90
 ) -> DataFrame:
-    """Per buyer whose first ``days`` ended before ``as_of``: the ``FACTORS`` of those days, whether
-    they ``repurchased`` afterwards, and how many days they ``waited``, or have waited so far."""
+    """Per buyer whose first ``days`` ended before ``as_of``, the ``FACTORS`` of those days.
+
+    Also whether they ``repurchased`` afterwards, and how many days they ``waited``, or have so far.
+    """
     events = stack(
         [
             purchases.selectExpr("customer_id", "purchase_date AS day", "purchase_id"),
             logins.selectExpr("customer_id", "login_date AS day", "login_id", "login_duration"),
-            assessments.selectExpr("customer_id", "completion_date AS day", "assessment_id", "rating"),
+            assessments.selectExpr(
+                "customer_id", "completion_date AS day", "assessment_id", "rating"
+            ),
         ]
     )
     windows = (

@@ -57,14 +57,14 @@ def merge_sales(parts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _sales_figures() -> list[Column]:
     """Aggregates over ``sale_parts``."""
-    revenue, cost, purchases = F.sum("revenue"), F.sum("cost"), F.expr("coalesce(sum(purchases), 0)")
+    revenue, cost = F.sum("revenue"), F.sum("cost")
     profit = difference(revenue, cost)
     return [
         revenue.cast(MONEY).alias("total_revenue"),
         cost.cast(MONEY).alias("total_cost"),
         profit.cast(MONEY).alias("total_profit"),
         ratio(profit, revenue).alias("profit_margin"),
-        purchases.alias("total_purchases"),
+        F.expr("coalesce(sum(purchases), 0) AS total_purchases"),
     ]
 
 
@@ -85,7 +85,7 @@ def sales_measures(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def buyer_measures(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """From ``purchase_counts``: buyers, split into new (one purchase in the group) and returning."""
+    """From ``purchase_counts``: buyers, as new (one purchase in the group) and returning."""
     buyers = parts.groupBy(*by, "customer_id").agg(F.sum("purchases").alias("purchases"))
     return buyers.groupBy(*by).agg(*_buyer_figures())
 

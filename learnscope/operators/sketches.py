@@ -21,8 +21,9 @@ def quintile_cuts(totals: DataFrame) -> DataFrame:
 
     Every task reduces its buyers to a histogram of counts and of cents, and only those are ranked.
     """
-    values = "stack(2, 'f', CAST(total_purchases AS DECIMAL(22,2)), 'm', total_spent) AS (axis, value)"
-    histogram = totals.selectExpr(values).dropna().groupBy("axis", "value").count()
+    values = "stack(2, 'f', CAST(total_purchases AS DECIMAL(22,2)), 'm', total_spent)"
+    known = totals.selectExpr(f"{values} AS (axis, value)").dropna()
+    histogram = known.groupBy("axis", "value").count()
 
     def cuts(axis: str) -> Column:
         reached = f"axis = '{axis}' AND weight_before * 5 < group_size"

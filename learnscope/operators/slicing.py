@@ -18,6 +18,7 @@ from learnscope.functions.dates import month_of, quarter_label
 from learnscope.functions.exact import ratio
 from learnscope.operators import measures
 from learnscope.operators.frames import join_null_safe, side_by_side
+from learnscope.operators.segment_reports import with_segment
 from learnscope.session import in_parallel
 from learnscope.sources.shop import Shop
 from learnscope.sources.storage import materialize
@@ -66,9 +67,9 @@ class Slice:
         All measures of the table start from these, so it is read and shuffled once.
         """
         used = {*self.by, *self.where}
-        sums = merge(parts, ["customer_id", "month", *sorted(used.intersection(_COURSE_DIMENSIONS))])
+        sums = merge(parts, ["customer_id", "month", *sorted(used & {*_COURSE_DIMENSIONS})])
         if "segment" in used:
-            sums = sums.join(self.segmentation.select("customer_id", "segment"), "customer_id", "left")
+            sums = with_segment(sums, self.segmentation, "left")
         return materialize(sums)
 
     def within(self, rows: DataFrame, months_later: int = 0) -> DataFrame:

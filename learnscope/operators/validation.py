@@ -123,8 +123,9 @@ def survey_purchases(purchases: DataFrame, customers: DataFrame) -> tuple[DataFr
 def survey_activity(
     table: str, activity: DataFrame, aggregates: Sequence[Column] = ()
 ) -> tuple[DataFrame, HotKeys]:
-    """From one pass: the ``null_counts`` and other aggregates per course, and the hot enrolments."""
-    return totals_and_hot_keys(activity, ENROLMENT, ["course_id"], [*null_counts(table), *aggregates])
+    """From one pass: ``null_counts`` and other aggregates per course, and the hot enrolments."""
+    per_course = [*null_counts(table), *aggregates]
+    return totals_and_hot_keys(activity, ENROLMENT, ["course_id"], per_course)
 
 
 def faulty_logins(
@@ -162,7 +163,7 @@ def validation_report(
         rows.selectExpr(f"{'pairs' if 'pairs' in rows.columns else 1} AS {name}")
         for name, rows in offenders.items()
     ]
-    parts = stack([*(tallies[table].select(*names) for table, names in NULL_CHECKS.items()), *counts])
+    parts = stack([tallies[table].select(*names) for table, names in NULL_CHECKS.items()] + counts)
     report = _tally(parts, {name: F.sum(name) for name in parts.columns}).fillna(0)
     is_allowed = F.col("check_name").isin([f"{column}_nulls" for column in OPTIONAL_COLUMNS])
     status = F.when(is_allowed, "info").when(F.col("row_count") == 0, "pass").otherwise("fail")

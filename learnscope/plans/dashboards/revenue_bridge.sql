@@ -3,7 +3,8 @@ WITH spend AS (
            coalesce(sum(amount_paid), 0) AS spent
     FROM purchases WHERE customer_id IS NOT NULL AND purchase_date IS NOT NULL GROUP BY ALL
 ), months AS (
-    SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM spend
+    SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+    FROM spend
 ), steps AS (
     SELECT segment, month, spent, lag(spent) OVER life AS before,
            count(spent) OVER life AS active_months,

@@ -32,8 +32,8 @@ class BuyerLedger:
     def open(self) -> None:
         """Total the stored purchases, unless the opening entry was made from these very rows."""
         if not self._out.has(_OPENING) or self._opening_checksum() != fingerprint(self._stored):
-            content = checksum(self._stored.columns).alias("checksum")
-            self._out.write(_OPENING, self._stored.groupBy("customer_id").agg(*buyer_sums(), content))
+            sums = [*buyer_sums(), checksum(self._stored.columns).alias("checksum")]
+            self._out.write(_OPENING, self._stored.groupBy("customer_id").agg(*sums))
         self._checksums["opening"] = self._opening_checksum()
 
     def apply(self, lines: DataFrame, read_versions: Callable[[], DataFrame]) -> None:

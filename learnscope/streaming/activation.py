@@ -30,22 +30,20 @@ class PurchaseActivation:
         self._seen = BatchTable(out, "login_ids", "login_id string", ["login_id"])
         event = "customer_id string, course_id string, day date, purchase_id string, studied long"
         self._timeline = BatchTable(out, "timeline", event, ENROLMENT, _per_day)
+        start = "sessions long, first_login_date date, days_to_start int"
         self._activation = MonthlyTable(
-            out,
-            "purchase_activation",
-            "purchase_id string, month date, sessions long, first_login_date date, days_to_start int",
-            combine=_furthest,
+            out, "purchase_activation", f"purchase_id string, month date, {start}", (), _furthest
         )
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Take in a batch of purchases and logins."""
-        bought = rows_of(events, "purchases").selectExpr("*", "purchase_date AS day", "0 AS studied")
+        bought = rows_of(events, "purchases").withColumnRenamed("purchase_date", "day")
         logins = rows_of(events, "logins").selectExpr(*ENROLMENT, "login_date AS day", "login_id")
         resent = self._seen.earlier_rows_for(logins, batch_id)
         sessions = materialize(logins.dropna().distinct().join(resent, "login_id", "left_anti"))
         self._seen.append(sessions, batch_id)
         days = sessions.groupBy(*_ENROLMENT_DAY).agg(F.count("*").alias("studied"))
-        fresh = self._timeline.append(stack([bought, days]), batch_id)
+        fresh = self._timeline.append(stack([bought, days]).fillna({"studied": 0}), batch_id)
 
         touched = fresh.dropna(subset=ENROLMENT)
         timeline = fresh.unionByName(self._timeline.earlier_rows_for(touched, batch_id))

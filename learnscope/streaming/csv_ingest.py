@@ -39,7 +39,7 @@ class CsvIngest:
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Take in a batch of lines."""
         parsed = deliveries.parse_lines(lines)
-        added = {f"tables/{name}": deliveries.loaded_rows(parsed, name, *_ORIGIN) for name in TABLES}
+        added = {f"tables/{n}": deliveries.loaded_rows(parsed, n, *_ORIGIN) for n in TABLES}
         added["quarantine"] = deliveries.rejected_lines(parsed)
         writes = (partial(self._out.write_batch, *table, batch_id) for table in added.items())
         in_parallel(parsed.sparkSession, partial(self._count, parsed, batch_id), *writes)

@@ -20,7 +20,7 @@ def numbered(prefix: str, rows: list[tuple]) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def run(spark, tmp_path_factory):
-    """Nobody buys in February. By the end of the year, a is At Risk and b is Hibernating."""
+    """Nobody buys in February. With frequency scores of 2 and 1, a and b are Hibernating."""
     data_dir = write_shop(
         tmp_path_factory.mktemp("by_hand"),
         customers=[("a", "2024-01-20"), ("b", "2024-01-01"), ("c", "2024-03-01"), ("d", None)],
@@ -136,7 +136,7 @@ def test_course_funnel(run):
 
 
 def test_engagement_decay(run):
-    expected = [("At Risk", 0, 3, 1, 15.0), ("At Risk", 1, 1, 1, 30.0)]
+    expected = [("Hibernating", 0, 3, 1, 15.0), ("Hibernating", 1, 1, 1, 30.0)]
     assert_same_rows(run("engagement_decay"), expected)
 
 
@@ -158,11 +158,8 @@ def test_revenue_bridge(run):
     assert_same_rows(
         run("revenue_bridge"),
         [
-            ("At Risk", JAN, 0, 150, 0, 0, 0, 0, 150),
-            ("At Risk", FEB, 150, 0, 0, 0, 0, -150, 0),
-            ("At Risk", MAR, 0, 0, 0, 0, 0, 0, 0),
-            ("Hibernating", JAN, 0, 55, 0, 0, 0, 0, 55),
-            ("Hibernating", FEB, 55, 0, 0, 0, 0, -55, 0),
+            ("Hibernating", JAN, 0, 205, 0, 0, 0, 0, 205),
+            ("Hibernating", FEB, 205, 0, 0, 0, 0, -205, 0),
             ("Hibernating", MAR, 0, 0, 0, 0, 0, 0, 0),
         ],
     )
@@ -187,7 +184,7 @@ def test_a_segment_that_nobody_has_left_keeps_its_members(spark):
 
 def test_bundles_need_five_buyers_and_count_a_course_once(spark, tmp_path):
     baskets = [*["xyzz"] * 5, "xy", *["xw"] * 4]
-    purchases = [(f"U{n}", course, None, 1) for n, basket in enumerate(baskets) for course in basket]
+    purchases = [(f"U{n}", course, None, 1) for n, owned in enumerate(baskets) for course in owned]
     data_dir = write_shop(tmp_path, purchases=numbered("P", purchases))
     assert_same_rows(
         jobs()["frequent_course_bundles"](spark, data_dir),

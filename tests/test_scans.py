@@ -1,4 +1,4 @@
-"""How often whole jobs read their tables, with a hot key, as counted by Spark's own scan metrics."""
+"""How often whole jobs read their tables, with a hot key, as counted by Spark's scan metrics."""
 
 from __future__ import annotations
 
@@ -62,7 +62,9 @@ def test_a_refresh_with_nothing_new_only_compares_checksums(scans_of, tmp_path):
 @pytest.mark.parametrize("summarize", [sketches.heavy_accounts, sketches.quintile_cuts])
 def test_scan_tasks_follow_the_input(spark, summarize):
     rows = spark.range(0, 5000, numPartitions=50).selectExpr(
-        "string(id % 70) AS customer_id", "id % 9 AS total_purchases", "id * 0.01 AS total_spent"
+        "string(id % 70) AS customer_id",
+        "id % 9 AS total_purchases",
+        "CAST(id AS DECIMAL(22,2)) AS total_spent",
     )
     assert widest_stage(spark, lambda: summarize(rows).collect()) == 50
 

@@ -22,7 +22,8 @@ CATALOGUE = [(f"C{n:02d}", f"Course {n}", f"Subject {n % 3}", 20 + 5 * n, 10) fo
 @pytest.fixture(scope="module")
 def shop(spark, tmp_path_factory) -> Shop:
     out = Output(spark, str(tmp_path_factory.mktemp("generated")))
-    accounts, courses = synthetic.numbered_accounts(spark, ACCOUNTS), table(spark, "courses", CATALOGUE)
+    accounts = synthetic.numbered_accounts(spark, ACCOUNTS)
+    courses = table(spark, "courses", CATALOGUE)
     out.write_all(synthetic.generate_shop(accounts, courses, synthetic.Scenario()))
     return Shop(spark, out.folder)
 
