@@ -91,7 +91,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/learnscope/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **writer_options: object) -> DataFrame:
     """Compute ``rows`` once, into a scratch table in the shared folder, and read that instead.
 
     The table cuts the lineage and outlives any executor. It also gives the planner a measured
@@ -100,7 +100,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.options(**writer_options).parquet(path)
     return _track(path, spark.read.schema(rows.schema).parquet(path), _current_scope.get())
 
 
