@@ -27,6 +27,16 @@ def is_held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
 
 
+def hash_sample(rows: DataFrame, limit: int, seed: int) -> DataFrame:
+    """At most ``limit`` distinct rows, picked and ordered by hash, whatever the partitioning.
+
+    The rows are first thinned to a few times as many, so the task that picks them gets no more.
+    """
+    lot = F.abs(F.xxhash64(*rows.columns, F.lit(seed)) / 2.0**63)
+    thinned = rows.where(lot * rows.count() <= 4 * limit)
+    return thinned.distinct().orderBy(lot).limit(limit)
+
+
 def row_key(*columns: str) -> Column:
     """16 bytes that stand for a row's text and ``columns``, also where ids repeat or are null."""
     return F.unhex(F.md5(F.to_json(F.struct(*columns, F.xxhash64(text_or_empty())))))

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from learnscope.llm.batches import bounded, offsets_of, run_starts, schema_after
 from learnscope.llm.bilstm_crf import OUTSIDE, BiLstmCrf, fit
-from learnscope.llm.corpus import text_or_empty
+from learnscope.llm.corpus import hash_sample, text_or_empty
 from learnscope.llm.pii_examples import SPANS
 from learnscope.llm.pii_patterns import KINDS, Span, is_credible, plain_spans
 
@@ -50,7 +50,7 @@ def train_tagger(
     lead = f"pmod(xxhash64(text, s), greatest({_TRAINING_CHARS} - (s.end - s.start), 1))"
     elsewhere = f"pmod(xxhash64(text), greatest(length(text) - {_TRAINING_CHARS // 2}, 1))"
     origins = f"transform(spans, s -> greatest(s.start - {lead}, 0)) || array({elsewhere})"
-    windows = (
+    candidates = (
         labelled.select(text_or_empty().alias("text"), "spans")
         .withColumn("spans", F.expr(f"coalesce(filter(spans, s -> {is_usable}), array())"))
         .withColumn("origin", F.explode(F.expr(origins)))
@@ -59,9 +59,8 @@ def train_tagger(
             f"filter(spans, s -> s.end > origin AND s.start < origin + {_TRAINING_CHARS}) AS spans",
             "origin",
         )
-        .orderBy(F.xxhash64("text", F.lit(seed)), "text", "spans")
-        .take(max_windows)
-    ) or [("", [], 0)]
+    )
+    windows = hash_sample(candidates, max_windows, seed).collect() or [("", [], 0)]
     symbols = np.array([_symbols(text.ljust(_TRAINING_CHARS, _PADDING)) for text, _, _ in windows])
     tags = np.array([_tags(spans, origin) for _, spans, origin in windows])
     tagger = BiLstmCrf.untrained(symbols=128, tags=_TAGS, width=8, hidden=hidden, seed=seed)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from learnscope.llm.corpus import text_or_empty
+from learnscope.llm.corpus import hash_sample, text_or_empty
 from learnscope.llm.pii_patterns import Span, plain_spans
+from learnscope.sources.storage import materialize
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -80,7 +81,7 @@ _PASSAGE_CHARS = 120
 
 
 def label_passages(docs: DataFrame, max_passages: int = 4096, seed: int = 0) -> DataFrame:
-    """About ``max_passages`` rows of text and spans, from one passage each of hash-picked texts.
+    """Up to ``max_passages`` rows of text and spans, from one passage each of hash-picked texts.
 
     A passage lies around its text's first digit, if there is one. A small corpus gives each passage
     several times with other values, and an empty one gives nothing.
@@ -90,8 +91,8 @@ def label_passages(docs: DataFrame, max_passages: int = 4096, seed: int = 0) ->
     digit = F.regexp_instr(text, F.lit("[0-9]"))
     start = F.when(digit > 0, F.greatest(digit - _PASSAGE_CHARS // 3, F.lit(1))).otherwise(anywhere)
     passages = docs.select(F.substr(text, start.cast("int"), F.lit(_PASSAGE_CHARS)).alias("text"))
-    picked = passages.orderBy(F.xxhash64("text", F.lit(seed)), "text").limit(max_passages)
-    variants = max(max_passages // max(docs.count(), 1), 1)
+    picked = materialize(hash_sample(passages, max_passages, seed))
+    variants = max_passages // max(picked.count(), 1)
     schema = StructType.fromDDL(f"text string, spans {SPANS}")
     arrow_schema = to_arrow_schema(schema)
 

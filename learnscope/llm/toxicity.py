@@ -25,7 +25,7 @@ from learnscope.llm.batches import (
     offsets_of,
     run_starts,
 )
-from learnscope.llm.corpus import text_or_empty
+from learnscope.llm.corpus import hash_sample, text_or_empty
 from learnscope.llm.factorization import FactorizationMachine, fit_machine
 from learnscope.sources.storage import materialize
 
@@ -107,9 +107,8 @@ def _examples(
 ) -> tuple[DataFrame, np.ndarray]:
     """The sampled texts, and for each class the weight that undoes the sampling."""
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").dropna()
-    by_hash = [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
     classes = (labels.where(F.col("toxic") == label) for label in (0, 1))
-    clean, toxic = (members.orderBy(*by_hash).limit(limit // 2) for members in classes)
+    clean, toxic = (hash_sample(members, limit // 2, seed) for members in classes)
     examples = (
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(clean.union(toxic)), "doc_id")
