@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from learnscope.llm.batches import bounded, schema_after
 from learnscope.llm.corpus import text_or_empty
 from learnscope.llm.ngrams import TokenBlock, extend
-from learnscope.llm.packed_tables import Arrays, combine, deal, each_row, look_up, store, unpack
+from learnscope.llm.packed_tables import (
+    Arrays,
+    combine,
+    deal,
+    each_row,
+    look_up,
+    shard_of,
+    store,
+    unpack,
+)
 from learnscope.operators.frames import stack
 from learnscope.sources.storage import scratch_scope
 
@@ -134,27 +143,31 @@ class KatzModel:
         return look_up(blocks, needed, table, shards, evaluate, schema)
 
 
-def train_katz(docs: DataFrame, order: int = 2, block_bytes: int = 6_000_000) -> KatzModel:
+def train_katz(
+    docs: DataFrame, order: int = 2, block_bytes: int = 6_000_000, passes: int = 2
+) -> KatzModel:
     """Count all n-grams of up to ``order`` tokens in all texts, and derive the model's tables.
 
-    A task works on about ``block_bytes`` of text, or the n-grams of as much, at a time. Repeated
-    rows count each time. A model of no rows knows no word and gives every text probability 1.
+    A task works on about ``block_bytes`` of text, or the n-grams of as much, at a time. The shards
+    are dealt over ``passes`` that run in turn: more need less disk but read the texts more often.
+    Repeated rows count each time. A model of no rows gives every text probability 1.
     """
     if order < 1:
         raise ValueError("the order of a model is at least 1")
     texts = docs.select(text_or_empty().alias("text"))
     shards = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // block_bytes + 1
-    counts = store(_count_grams(texts, order, shards, block_bytes))
+    turns = (np.arange(shards) % passes == turn for turn in range(min(passes, shards)))
+    parts = [store(_count_grams(texts, order, block_bytes, is_due)) for is_due in turns]
+    counts = stack(parts)
     spectrum = F.array(*(F.sum(F.col("spectrum")[c]) for c in range(GOOD_TURING_LIMIT + 2)))
     summaries = counts.groupBy("n").agg(F.sum("tokens"), F.sum("types"), spectrum).collect()
     by_length = {n: summary for n, *summary in summaries}
     nothing = (0, 0, [0] * (GOOD_TURING_LIMIT + 2))
     levels: list[Level] = []
     for n in range(1, order + 1):
-        grams, discounts = counts.where(F.col("n") == n), good_turing(by_length.get(n, nothing)[2])
-        sums = _context_sums(grams, discounts, levels[-1] if levels else None, shards)
-        contexts = store(sums.groupBy("shard").applyInArrow(_normalise, _CONTEXTS))
-        levels.append(Level(grams, contexts, discounts))
+        grams = [part.where(F.col("n") == n) for part in parts]
+        discounts = good_turing(by_length.get(n, nothing)[2])
+        levels.append(_level(grams, discounts, levels[-1] if levels else None, shards))
     return KatzModel(levels, *by_length.get(1, nothing)[:2], shards, block_bytes)
 
 
@@ -193,8 +206,9 @@ def _discounted(count: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return count * discounts.take(count, mode="clip")
 
 
-def _count_grams(texts: DataFrame, order: int, shards: int, block_bytes: int) -> DataFrame:
-    """One row per shard and length. Each block adds up its own n-grams before the shuffle."""
+def _count_grams(texts: DataFrame, order: int, block_bytes: int, is_due: np.ndarray) -> DataFrame:
+    """One row per length and shard that is due. A block adds up its n-grams before the shuffle."""
+    shards = len(is_due)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, block_bytes):
@@ -202,9 +216,11 @@ def _count_grams(texts: DataFrame, order: int, shards: int, block_bytes: int) ->
             keys = block.keys(order)
             words = block.at_tokens(keys[1])
             for n in range(1, order + 1):
+                grams = block.at_tokens(keys[n])
+                due = np.flatnonzero(is_due[shard_of(grams, shards)])
                 contexts = map(block.before_tokens, (keys[n - 1], keys[max(n - 2, 0)]))
-                parts, once = dict(zip(_GRAM, (*contexts, words))), {"count": np.ones_like(words)}
-                yield deal(*combine(block.at_tokens(keys[n]), once, parts), shards, n=n)
+                parts = {name: part[due] for name, part in zip(_GRAM, (*contexts, words))}
+                yield deal(*combine(grams[due], {"count": np.ones_like(due)}, parts), shards, n=n)
 
     def merge(rows: pa.Table) -> pa.Table:
         parts = {name: unpack(rows, name) for name in _GRAM}
@@ -222,11 +238,24 @@ def _count_grams(texts: DataFrame, order: int, shards: int, block_bytes: int) ->
     return texts.mapInArrow(count, _COUNTS).groupBy("shard", "n").applyInArrow(merge, merged)
 
 
+def _level(
+    grams: Sequence[DataFrame], discounts: np.ndarray, lower: Level | None, shards: int
+) -> Level:
+    """Add up the contexts of each pass's n-grams in turn, and then normalise them together."""
+    with scratch_scope(grams[0].sparkSession) as scratch:
+        sums = [_context_sums(part, discounts, lower, shards) for part in grams]
+        sums[:-1] = [store(part.groupBy("shard").applyInArrow(_merge, _SUMS)) for part in sums[:-1]]
+        contexts = store(stack(sums).groupBy("shard").applyInArrow(_normalise, _CONTEXTS))
+        return Level(stack(grams), scratch.keep(contexts), discounts)
+
+
 def _context_sums(
     grams: DataFrame, discounts: np.ndarray, lower: Level | None, shards: int
 ) -> DataFrame:
-    """Partial sums per context: its count, the part that discounts free, and the probability that
-    the next shorter context gives to the words seen after it."""
+    """Partial sums per context: its ``total`` count and the part ``freed`` by discounts.
+
+    ``covered`` is the probability that the next shorter context gives to the words seen after it.
+    """
     lower_discounts = lower.discounts if lower else None
 
     def needed(row: pa.Table) -> np.ndarray:
@@ -247,12 +276,19 @@ def _context_sums(
     return look_up(parcels, needed, lower.entries(shards), shards, add_up, _SUMS)
 
 
-def _normalise(rows: pa.Table) -> pa.Table:
-    """A context in which nothing is discounted counts one more token, to leave room for others."""
+def _merge(rows: pa.Table) -> pa.Table:
+    """Add up a shard's partial sums."""
     parts = {name: unpack(rows, name) for name in ("total", "freed", "covered")}
     keys, sums = combine(unpack(rows, "key"), parts, {})
-    is_full = sums["freed"] == 0
-    total = sums["total"] + is_full
-    backoff = np.log10((sums["freed"] + is_full) / total / (1 - sums["covered"]))
-    columns = {"key": [keys], "total": [total], "backoff": [backoff]}
-    return pa.table({"shard": rows["shard"][:1]} | columns)
+    columns = {name: [values] for name, values in sums.items()}
+    return pa.table({"shard": rows["shard"][:1], "key": [keys]} | columns)
+
+
+def _normalise(rows: pa.Table) -> pa.Table:
+    """A context in which nothing is discounted counts one more token, to leave room for others."""
+    sums = _merge(rows)
+    total, freed, covered = (unpack(sums, name) for name in ("total", "freed", "covered"))
+    total, freed = total + (freed == 0), freed + (freed == 0)
+    backoff = np.log10(freed / total / (1 - covered))
+    weights = {"total": [total], "backoff": [backoff]}
+    return pa.table({"shard": sums["shard"], "key": sums["key"]} | weights)

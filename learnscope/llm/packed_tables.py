@@ -21,6 +21,8 @@ from learnscope.sources.storage import materialize
 
 Arrays = dict[str, np.ndarray]
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def store(rows: DataFrame, rows_per_file: int = 4) -> DataFrame:
     """Keep rows in the shared folder, each with its own number as ``parcel``.
@@ -28,12 +30,9 @@ def store(rows: DataFrame, rows_per_file: int = 4) -> DataFrame:
     Packed rows are large, so a file holds few; 0 sets no limit. The shuffle files that led to the
     table are freed as soon as it is stored.
     """
-    settings = {
-        "spark.sql.files.maxRecordsPerFile": rows_per_file,
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    }
-    with session_settings(rows.sparkSession, settings):
-        return materialize(rows.withColumn("parcel", F.monotonically_increasing_id()))
+    numbered = rows.withColumn("parcel", F.monotonically_increasing_id())
+    with session_settings(rows.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        return materialize(numbered, compression="zstd", maxRecordsPerFile=rows_per_file)
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -48,9 +47,14 @@ def unpack(rows: pa.Table, name: str) -> np.ndarray:
     return rows[name].combine_chunks().flatten().to_numpy()
 
 
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Which of that many equal ranges each key lies in."""
+    return ((keys >> 32) + 2**31) * shards >> 32
+
+
 def deal(keys: np.ndarray, columns: Arrays, shards: int, **labels: int) -> pa.RecordBatch:
     """Cut entries with sorted ``keys`` into one row per shard: shard, the labels, the columns."""
-    shard = ((keys >> 32) + 2**31) * shards >> 32
+    shard = shard_of(keys, shards)
     starts = run_starts(shard)
     edges = np.append(starts, len(keys))
     return pa.record_batch(
@@ -114,7 +118,8 @@ def look_up(
     answered = ", ".join(["shard long, parcel long", *map(" ".join, fields.items())])
     at_shards = requests.groupBy("shard").cogroup(table.groupBy("shard"))
     answers = at_shards.applyInArrow(answer, answered)
-    return parcels.groupBy("parcel").cogroup(answers.groupBy("parcel")).applyInArrow(deliver, schema)
+    at_parcels = parcels.groupBy("parcel").cogroup(answers.groupBy("parcel"))
+    return at_parcels.applyInArrow(deliver, schema)
 
 
 def _find(asked: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:

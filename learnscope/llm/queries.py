@@ -16,6 +16,7 @@ from learnscope.llm.pii_examples import label_passages
 from learnscope.llm.pii_patterns import KINDS
 from learnscope.llm.simhash import SimHash
 from learnscope.llm.toxicity import ToxicityModel, train_toxicity
+from learnscope.sources.storage import materialize, scratch_scope
 
 # One document in this many is held out from each model's training.
 LANGUAGE_MODEL_FOLDS = 10
@@ -63,8 +64,10 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a Katz model of the documents that are not held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(LANGUAGE_MODEL_FOLDS)
-    model = train_katz(docs.where(~held_out))
-    return model.score(docs).select(
+    with scratch_scope(spark) as scratch:
+        model = train_katz(docs.where(~held_out))
+        scores = scratch.keep(materialize(model.score(docs)))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
