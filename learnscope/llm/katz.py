@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnscope.llm.batches import bounded, schema_after
@@ -32,7 +32,7 @@ from learnscope.llm.packed_tables import (
     store,
     unpack,
 )
-from learnscope.operators.frames import stack
+from learnscope.operators.frames import literal_rows, stack
 from learnscope.sources.storage import scratch_scope
 
 # Counts above this are taken as reliable and are not discounted.
@@ -48,6 +48,7 @@ _COUNTS = (
 )
 _SUMS = "shard long, key array<long>, total array<long>, freed array<double>, covered array<double>"
 _CONTEXTS = "shard long, key array<long>, total array<long>, backoff array<double>"
+_SUMMARY = "discounts array<array<double>>, tokens long, types long, shards long, block_bytes long"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -92,6 +93,30 @@ class KatzModel:
     shards: int
     block_bytes: int
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, as Parquet tables that are partitioned by shard."""
+        for n, level in enumerate(self.levels, 1):
+            for name, table in (("grams", level.grams), ("contexts", level.contexts)):
+                table.write.parquet(f"{folder}/{name}_{n}", partitionBy="shard", compression="zstd")
+        discounts = [level.discounts.tolist() for level in self.levels]
+        summary = (discounts, self.tokens, self.types, self.shards, self.block_bytes)
+        spark = self.levels[0].grams.sparkSession
+        literal_rows(spark, [summary], _SUMMARY).write.parquet(f"{folder}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> KatzModel:
+        """The model that ``save`` wrote."""
+        discounts, *sizes = spark.read.parquet(f"{folder}/summary").first()
+        levels = [
+            Level(
+                spark.read.schema(_COUNTS).parquet(f"{folder}/grams_{n}"),
+                spark.read.schema(_CONTEXTS).parquet(f"{folder}/contexts_{n}"),
+                np.array(by_count),
+            )
+            for n, by_count in enumerate(discounts, 1)
+        ]
+        return cls(levels, *sizes)
+
     def score(self, docs: DataFrame, passes: int = 4) -> DataFrame:
         """Per input row: doc_id, n_tokens, n_known, base_score and score.
 

@@ -9,7 +9,7 @@ from functools import cache
 
 import pytest
 
-from learnscope.llm.katz import good_turing, train_katz
+from learnscope.llm.katz import KatzModel, good_turing, train_katz
 from tests.llm.corpora import ODD_ROWS, corpus, numbered, words_of
 from tests.support import assert_same_rows
 
@@ -74,9 +74,11 @@ HELD_OUT = numbered(map(long_tailed, range(300, 340)), start=1000)
 
 
 @pytest.mark.parametrize(("order", "passes"), [(2, 2), (3, 1)])
-def test_scores_equal_the_textbook_and_beat_unigrams(spark, order, passes):
+def test_scores_equal_the_textbook_and_beat_unigrams(spark, tmp_path, order, passes):
     textbook = TextbookKatz([text for _, text, _ in TRAINING], order)
-    model = train_katz(corpus(spark, TRAINING), order, block_bytes=50_000, passes=passes)
+    trained = train_katz(corpus(spark, TRAINING), order, block_bytes=50_000, passes=passes)
+    trained.save(str(tmp_path))
+    model = KatzModel.load(spark, str(tmp_path))
     scores = model.score(corpus(spark, ODD_ROWS + HELD_OUT), passes)
     expected = [(doc_id, *textbook.scores(text)) for doc_id, text, _ in ODD_ROWS + HELD_OUT]
     assert_same_rows(scores, expected)
