@@ -104,7 +104,7 @@ def null_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def survey_purchases(purchases: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def tally_purchases(purchases: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All that the checks need of the purchases, stored after one pass.
 
     The first table has, per enrolment and day, how often it was ``bought`` and the ``null_counts``.
@@ -120,7 +120,7 @@ def survey_purchases(purchases: DataFrame, customers: DataFrame) -> tuple[DataFr
     return days, materialize(enrolments.join(customers, "customer_id", "left"))
 
 
-def survey_activity(
+def tally_activity(
     table: str, activity: DataFrame, aggregates: Sequence[Column] = ()
 ) -> tuple[DataFrame, HotKeys]:
     """From one pass: ``null_counts`` and other aggregates per course, and the hot enrolments."""
@@ -131,7 +131,7 @@ def survey_activity(
 def faulty_logins(
     logins: DataFrame, hot: HotKeys, enrolments: DataFrame, customers: DataFrame
 ) -> dict[str, DataFrame]:
-    """``logins_before_joining`` and the ``orphans``, from one join with surveyed enrolments."""
+    """``logins_before_joining`` and the ``orphans``, from one join with the stored enrolments."""
     joined = join_routes(logins, enrolments, ENROLMENT, "left", hot)
     suspects = joined.where("is_bought IS NULL OR login_date < joining_date")
     suspects = materialize(suspects.select(*ENROLMENT, "login_id", "login_date", "is_bought"))
@@ -144,7 +144,7 @@ def faulty_logins(
 def faulty_assessments(
     assessments: DataFrame, hot: HotKeys, enrolments: DataFrame, purchase_days: DataFrame
 ) -> dict[str, DataFrame]:
-    """``premature_completions`` and the ``orphans``, from one join with surveyed enrolments."""
+    """``premature_completions`` and the ``orphans``, from one join with the stored enrolments."""
     joined = join_routes(assessments, enrolments, ENROLMENT, "left", hot)
     suspects = joined.where("is_bought IS NULL OR completion_date < last_purchase")
     suspects = suspects.select(*ENROLMENT, "assessment_id", "completion_date", "is_bought")
@@ -158,7 +158,7 @@ def faulty_assessments(
 def validation_report(
     tallies: Mapping[str, DataFrame], offenders: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """The count and verdict of every check, from each table's ``null_counts`` and the offenders."""
+    """The count and status of every check, from each table's ``null_counts`` and the offenders."""
     counts = [
         rows.selectExpr(f"{'pairs' if 'pairs' in rows.columns else 1} AS {name}")
         for name, rows in offenders.items()

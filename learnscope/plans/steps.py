@@ -26,9 +26,9 @@ def write_validation(tables: Mapping[str, DataFrame], out: Output) -> DataFrame:
     def check() -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
         (days, bought), (login_sums, hot_logins), (course_sums, hot_assessments) = in_parallel(
             out.spark,
-            lambda: validation.survey_purchases(purchases, customers),
-            lambda: validation.survey_activity("logins", logins),
-            lambda: validation.survey_activity("assessments", assessments, profiling.rated_sums()),
+            lambda: validation.tally_purchases(purchases, customers),
+            lambda: validation.tally_activity("logins", logins),
+            lambda: validation.tally_activity("assessments", assessments, profiling.rated_sums()),
         )
 
         def check_logins() -> dict[str, DataFrame]:
