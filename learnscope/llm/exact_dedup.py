@@ -27,7 +27,7 @@ def find_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> Da
     """One row per input row: doc_id, keep_id, group_size, kept and text_sha256.
 
     Of equal texts the smallest doc_id stays; a null id does only if the group has no other.
-    Repeated rows all count in group_size and share one verdict. Other columns are ignored, and no
+    Repeated rows all count in group_size and share one outcome. Other columns are ignored, and no
     rows give no rows. A smaller filter shuffles more rows for the same result.
     """
     digests = materialize(docs.select("doc_id", text_digest().alias("text_sha256")))

@@ -43,7 +43,7 @@ def train_tagger(
     """Learn from rows of text and ``spans`` (kind, start, end), such as ``label_passages`` gives.
 
     Spark cuts a window around each span and one more from each text. At most ``max_windows`` of
-    them, chosen by hash, come to the driver. Null texts are empty, and spans with a null or of an
+    them, chosen by hash, are collected. Null texts are empty, and spans with a null or of an
     unknown kind are ignored. Without any rows the tagger learns to tag nothing.
     """
     is_usable = f"s.kind IN {KINDS} AND s.start >= 0 AND s.start < s.end"

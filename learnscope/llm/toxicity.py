@@ -83,7 +83,7 @@ def train_toxicity(
 
     At most ``max_examples`` labelled rows are used, up to half from each class, chosen by hash and
     weighted back to the classes' true shares. Spark picks the ``max_terms`` terms that tell the
-    classes apart best, and only their numbers come to the driver. Copies of a text count once, as
+    classes apart best, and only their numbers are collected. Copies of a text count once, as
     toxic if any of them is. Without labels every text scores below 0.5.
     """
     examples, class_weights = _examples(docs, labels, max_examples, seed)
