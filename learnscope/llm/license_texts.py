@@ -99,6 +99,30 @@ LICENSE_TEXTS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+# The canonical digests of the published texts of long licences, as ``license_digests`` gives them.
+# A licence's second entry is its text without the appendix on how to apply it.
+FULL_TEXT_DIGESTS = (
+    ("Apache-2.0", "4a712624b3705569a8558d99b4839b4a0edc6061a3bcbe7b028bebfdc917c54c"),
+    ("Apache-2.0", "6fddf50c27abd1cb98fdccfcd9640e9f9e1f234d436731d4f4de5cbd5ca85065"),
+    ("Artistic-1.0-Perl", "b5efe3c027861de6f55be43adafd8d3d361ccfc9eed96a3a493f8194b3e76183"),
+    ("CC0-1.0", "d9bede14bc6733252a6af0f8346469b64bd8b813a3c2c22eef6459a3ab2ecf51"),
+    ("GFDL-1.2-only", "36d8a9ba6ebde75829eeb68479cee60fc31508accc3ffca1e1f6f641ded41bb8"),
+    ("GFDL-1.3-only", "e47d235df6dc06143105300749e675db64aa2420fc9e0a6ca601f9ca5f48bd4c"),
+    ("GPL-1.0-only", "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8"),
+    ("GPL-1.0-only", "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b"),
+    ("GPL-2.0-only", "407decb22ba94fbbc37da9481860da349a53d60beb6b90f48ff75499eb72e828"),
+    ("GPL-2.0-only", "a1ad96afc027ea82dfd0000b872f603f198851e0033e9bc6a8aec36a1c64e3bf"),
+    ("GPL-3.0-only", "bf4f77f0445559a9552c2b282f25ffba2eae5feb83d584d3f60eaf6ff4f9f760"),
+    ("GPL-3.0-only", "e49d1a26a7e2b597fc41294cf98527ab50e5e88c55161cb479532142670e1526"),
+    ("LGPL-2.0-only", "b780298611310bbb4ba38346cec960bfa86e127e4577cab0a1660ad36cad552b"),
+    ("LGPL-2.0-only", "eff24922f55be1faa58a98afdfa9b7c91ab2215e4aaad3578c50d39d2173f0bf"),
+    ("LGPL-2.1-only", "a6d981c18f082a695785c8293aac543589f520ad2eaca421d20ee13e6f2351cc"),
+    ("LGPL-2.1-only", "9ac52e88bf050dcaca58525d9a4baebfef7fbff141ff30c4e22ebba19951f3cf"),
+    ("LGPL-3.0-only", "bfdad35e57a565fe81e4acf8b50dfd9379877ecce3394adbda9d9fa0f7754ed8"),
+    ("MPL-1.1", "91e09df310e3fff550628ba6a7e7e8499ead804dd962ab4751bfdce889d80412"),
+    ("MPL-2.0", "536d3a2612f67ea67200d12b8e8e31d02b8bc5007168fb6bce02f9de8f1f823c"),
+)
+
 # What licences are called in titles and notices, besides their identifiers.
 LICENSE_NAMES = {
     "MIT": ["MIT License", "MIT License (MIT)"],

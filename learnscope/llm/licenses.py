@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnscope.llm.corpus import text_or_empty
-from learnscope.llm.license_texts import known_texts
+from learnscope.llm.license_texts import FULL_TEXT_DIGESTS, known_texts
 from learnscope.operators.frames import literal_rows
 
 # Parts of words and the form to which they are reduced, so that variant spellings coincide.
@@ -42,23 +42,30 @@ _IGNORED_LINE_START = rf"(?m)^[ \t#/*;%!<-]*+(?:{_COPYRIGHT_CLAIM}|{_LIST_MARKER
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in licences and notices as rows of license and text."""
-    return literal_rows(spark, known_texts(), "license string, text string")
+    """The built-in licences and notices as rows of license and digest."""
+    worded = license_digests(literal_rows(spark, known_texts(), "license string, text string"))
+    return worded.union(literal_rows(spark, FULL_TEXT_DIGESTS, "license string, digest string"))
+
+
+def license_digests(texts: DataFrame) -> DataFrame:
+    """From rows of license and text, rows of license and canonical digest."""
+    return texts.select("license", _digest(_canonical_lines()).alias("digest"))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per document: doc_id, canonical_sha256, license and notices.
 
     ``license`` names the licence that the entire text is, or is null. ``notices`` lists, sorted,
-    those that make up an entire line of it. ``known`` has the columns license and text, and is
-    broadcast only if Spark finds it small. Of several names for one text the first is its license.
+    those that make up an entire line of it. ``known`` has the columns license and either text or
+    digest, and is broadcast only if Spark finds it small. Of several names for one text the first
+    is its license.
 
     Null, empty and copyright-only texts match nothing, and known rows without a name or wording
     are ignored. Long texts are hashed whole. Rows with the same id and digest become one, other
     columns are ignored, and no rows give no rows. Only digests are shuffled.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    digests = known.select("license", _digest(_canonical_lines()).alias("digest"))
+    digests = license_digests(known) if "text" in known.columns else known["license", "digest"]
     each_line = F.transform(F.array_remove(F.split("lines", "\n"), ""), lambda x: F.sha2(x, 256))
     units = F.posexplode(F.concat(F.array("canonical_sha256"), each_line))
     is_whole = F.col("unit") == 0

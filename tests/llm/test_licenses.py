@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from learnscope.llm.license_texts import LICENSE_TEXTS
-from learnscope.llm.licenses import scan_licenses
+from learnscope.llm.licenses import known_licenses, license_digests, scan_licenses
 from learnscope.operators.frames import literal_rows
 from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose
 from tests.support import rows_of
 
 MIT, BSD = LICENSE_TEXTS["MIT"], LICENSE_TEXTS["BSD-3-Clause"]
 
+# Where Debian systems keep the published texts of common licences.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def scan(spark, texts, known=None) -> list[tuple]:
     found = scan_licenses(corpus(spark, numbered(texts)), known)
@@ -37,6 +43,25 @@ def test_every_known_text_is_told_from_the_others(spark):
     assert [name for name, _ in scan(spark, LICENSE_TEXTS.values())] == list(LICENSE_TEXTS)
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no licence files")
+def test_entire_files_of_long_licences_are_known(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "MPL-2.0": "MPL-2.0"}
+    variants = {}
+    for file, name in files.items():
+        text = (SYSTEM_LICENSES / file).read_text()
+        variants[text] = name
+        variants[textwrap.indent(text.upper().replace("LICENSE", "LICENCE"), "# ")] = name
+        variants["".join(text.partition("END OF TERMS AND CONDITIONS")[:2])] = name
+        variants[text.replace("royalty-free", "paid", 1)] = None
+    assert [name for name, _ in scan(spark, variants)] == list(variants.values())
+
+
+def test_own_digests_extend_the_built_in_ones(spark):
+    own = literal_rows(spark, [("Own", "Do as you like.")], "license string, text string")
+    known = known_licenses(spark).union(license_digests(own))
+    assert [name for name, _ in scan(spark, ["do as you like", MIT], known)] == ["Own", "MIT"]
+
+
 def test_notices_count_where_they_are_entire_lines(spark):
     notice = "Released under the MIT License."
     long = f"{prose(30_000, 0)}\n// {notice}\nlicenced under CC BY-NC 4.0"
