@@ -29,6 +29,9 @@ Weights = Mapping[str | None, float] | Sequence[float]
 _GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 _LEAST_CELLS = 2**16
 
+# Some 50 MB of prose.
+WORDS_PER_PARTITION = 8_000_000
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -49,16 +52,30 @@ class Mix:
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
         )
 
-    def documents(self) -> DataFrame:
-        """The input rows, once for each time they are taken.
+    def documents(self, words_per_partition: int = WORDS_PER_PARTITION) -> DataFrame:
+        """The input rows, once for each time they are taken, in the order of the schedule.
 
-        Texts stay whole: the one in which a source's target ends counts if half of it is taken.
+        Texts stay whole: each stands where its first word is due, and the one in which a source's
+        target ends counts if half of it is taken. Every partition, and so every file written from
+        it, is one stretch of slots with at most about ``words_per_partition`` words. Slots are
+        equally large, so these stretches are cut evenly without a sampling pass over the texts.
         """
-        taken = self.pieces.groupBy("key").agg(
-            F.round(F.sum("words") / F.max("size")).cast("int").alias("times")
+        readings = self.pieces.groupBy("key", "epoch").agg(
+            F.min("slot").alias("slot"),
+            F.min_by("place", "slot").alias("place"),
+            F.sum("words").alias("words"),
+            F.max("size").alias("size"),
+        )
+        readings = materialize(readings.where("2 * words >= size"))
+        slots, words = readings.agg(F.max("slot") + 1, F.sum("size")).first()
+        cores = self.docs.sparkSession.sparkContext.defaultParallelism
+        stretches = max(cores, (words or 0) // words_per_partition + 1)
+        return (
+            chosen_rows(self.docs, _document_key(), readings)
+            .repartitionById(stretches, F.expr(f"int(slot * {stretches} DIV {slots or 1})"))
+            .sortWithinPartitions("slot", "place")
+            .select("row.*")
         )
-        rows = chosen_rows(self.docs, _document_key(), taken)
-        return rows.select("row", F.explode(F.array_repeat(F.lit(0), "times"))).select("row.*")
 
 
 def plan_mix(

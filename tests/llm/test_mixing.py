@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from learnscope.llm.mixing import golden_stride, plan_mix
@@ -53,6 +54,22 @@ def test_documents_repeat_whole(mix):
     assert Counter(row[2] for row in rows) == {name: words // 50 for name, words in TARGETS.items()}
 
 
+def test_documents_come_in_the_order_of_the_schedule(mix):
+    due = mix.pieces.where("first_word = 0").orderBy("slot", "place").collect()
+    assert [row.doc_id for row in mix.documents().collect()] == [row.doc_id for row in due]
+
+
+def test_every_written_file_has_the_target_shares(spark, tmp_path, as_if_large):
+    mix = plan_mix(corpus(spark, ROWS), (3, 1, 2), volume=1.5, block_words=50)
+    mix.documents(words_per_partition=1400).write.parquet(str(tmp_path / "mix"))
+    files = list((tmp_path / "mix").glob("*.parquet"))
+    assert len(files) > 10
+    for file in files:
+        sources = Counter(pq.read_table(file)["source"].to_pylist())
+        for source, target in TARGETS.items():
+            assert abs(sources[source] - sources.total() * target / 15_000) < 2
+
+
 def test_the_mix_does_not_depend_on_the_layout(spark, mix):
     with session_settings(spark, AS_IF_LARGE):
         again = plan_mix(corpus(spark, ROWS[::-1]), (3, 1, 2), volume=1.5, block_words=20)
