@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from learnscope.operators.skew import HashedKeys
+from learnscope.sources.storage import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -44,6 +47,28 @@ def row_key(*columns: str) -> Column:
 
 def chosen_rows(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
     """Add to each row of ``chosen`` one document with its ``key``, as the struct ``row``."""
+    return _one_per_key(_keyed(docs, key)).join(chosen, "key")
+
+
+def kept_rows(docs: DataFrame, key: Column, all_keys: DataFrame, kept_keys: DataFrame) -> DataFrame:
+    """One document for each ``key`` in ``kept_keys``, for a filter that keeps most rows.
+
+    ``all_keys`` has every row's key. Those of which some row must go are put in a bit set of fixed
+    size. Rows outside it pass straight through, and a join decides the others exactly.
+    """
+    kept_keys = materialize(kept_keys.select("key"))
+    balance = all_keys.selectExpr("key", "1 AS rows").union(kept_keys.selectExpr("key", "-1"))
+    surplus = balance.groupBy("key").agg(F.sum("rows").alias("rows")).where("rows > 0")
+    doubtful, keyed = HashedKeys(materialize(surplus.select("key"))), _keyed(docs, key)
+    decided = _one_per_key(doubtful.matching(keyed)).join(kept_keys, "key", "left_semi")
+    return doubtful.others(keyed).unionByName(decided).select("row.*")
+
+
+def _keyed(docs: DataFrame, key: Column) -> DataFrame:
+    return docs.select(F.struct("*").alias("row"), key.alias("key"))
+
+
+def _one_per_key(keyed: DataFrame) -> DataFrame:
+    """Spark applies a rank limit in each task first, so a much repeated row is no hot key."""
     repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.isnull("row.text")))
-    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    return keyed.withColumn("repeat", repeat).where("repeat = 1").drop("repeat").join(chosen, "key")
+    return keyed.withColumn("repeat", repeat).where("repeat = 1").drop("repeat")

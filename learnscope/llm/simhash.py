@@ -28,7 +28,7 @@ from learnscope.llm.batches import (
     schema_after,
 )
 from learnscope.llm.components import LINKS, as_stars, connected_components
-from learnscope.llm.corpus import chosen_rows, row_key, text_or_empty
+from learnscope.llm.corpus import kept_rows, row_key, text_or_empty
 from learnscope.llm.gray_index import SHIFTS, GrayIndex, cut_groups, gray_rank, shared_bits
 from learnscope.operators.skew import join_lookup
 from learnscope.sources.storage import materialize
@@ -66,12 +66,15 @@ class SimHash:
         )
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
-        """Exactly one row of each group, with all its columns: the least doc_id, null last."""
+        """Exactly one row of each group, with all its columns: the least doc_id, null last.
+
+        Only the texts of rows that may have to go are shuffled.
+        """
         key = row_key("doc_id")
         members = self._members(docs, F.col("doc_id"), key.alias("key"))
         first = F.min_by("key", F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("key")
         keepers = members.groupBy("root").agg(first).select("key")
-        return chosen_rows(docs, key, keepers).select("row.*")
+        return kept_rows(docs, key, members, keepers)
 
     def _members(self, docs: DataFrame, *carried: Column) -> DataFrame:
         """The carried columns, each row's fingerprint as ``node``, and its group as ``root``."""
