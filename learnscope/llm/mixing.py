@@ -68,8 +68,8 @@ class Mix:
         )
         readings = materialize(readings.where("2 * words >= size"))
         slots, words = readings.agg(F.max("slot") + 1, F.sum("size")).first()
-        cores = self.docs.sparkSession.sparkContext.defaultParallelism
-        stretches = max(cores, (words or 0) // words_per_partition + 1)
+        fewest = int(self.docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        stretches = max(fewest, (words or 0) // words_per_partition + 1)
         return (
             chosen_rows(self.docs, _document_key(), readings)
             .repartitionById(stretches, F.expr(f"int(slot * {stretches} DIV {slots or 1})"))
