@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it, up to twice; one without words never."""
+    """Give the documents in the order of the mix, each up to twice; one without words never."""
     return standard_mix(docs).documents()
 
 
