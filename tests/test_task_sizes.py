@@ -84,3 +84,10 @@ def test_the_live_tables_add_up_only_repeated_and_corrected_ids(spark, shop, tmp
     kept = [(row[0], row[-1]) for row in LOGINS[1:] + LOGINS[1:2]]
     assert_same_rows(merged.select("login_id", "login_duration"), [*kept, ("L0", 5), ("L1000", 6)])
     assert max(added_up) < 10
+
+
+def test_the_state_of_daily_engagement_is_dealt_by_the_size_of_the_logins(spark, shop, tmp_path):
+    with session_settings(spark, {TASK_BYTES_SETTING: shop.stored_bytes("logins") // 3}):
+        result = jobs()["stream_daily_engagement"](spark, shop.folder, str(tmp_path))
+    assert_matches_definition(result, "stream_daily_engagement", shop.folder)
+    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) >= 12
