@@ -20,8 +20,10 @@ from learnscope.operators.slicing import Slice
 from learnscope.plans.steps import segmentation_of, stored_segmentation_of
 from learnscope.session import in_parallel
 from learnscope.sources.output import Output
+from learnscope.sources.schemas import FACT_TABLES
 from learnscope.sources.shop import Shop
 from learnscope.sources.storage import materialize, scratch_scope
+from learnscope.task_sizes import bounded_tasks
 
 
 def executive_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -156,7 +158,8 @@ def kpi_cube(
 ) -> DataFrame:
     """Sales measures by quarter, category and segment with all subtotals, ready for a BI tool."""
     shop = Shop(spark, data_dir)
-    segmentation = segmentation_of(shop, as_of, segments_dir)
+    with bounded_tasks(spark, shop.stored_bytes(*FACT_TABLES)):
+        segmentation = stored_segmentation_of(shop, as_of, segments_dir)
     return segment_reports.kpi_cube(segmentation, shop.purchases, shop.courses)
 
 

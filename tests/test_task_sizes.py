@@ -13,7 +13,7 @@ from learnscope.sources.storage import input_bytes
 from learnscope.streaming import live_dashboard
 from learnscope.streaming.batch_table import net
 from learnscope.task_sizes import TASK_BYTES_SETTING, bounded_tasks
-from tests.support import assert_matches_definition, assert_same_rows, write_shop
+from tests.support import assert_matches_definition, assert_same_rows, widest_stage, write_shop
 
 PARTITIONS, SPLIT = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
 
@@ -91,3 +91,18 @@ def test_the_state_of_daily_engagement_is_dealt_by_the_size_of_the_logins(spark,
         result = jobs()["stream_daily_engagement"](spark, shop.folder, str(tmp_path))
     assert_matches_definition(result, "stream_daily_engagement", shop.folder)
     assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) >= 12
+
+
+def run_with_task_bytes(shop: Shop, name: str, task_bytes: int):
+    """A job's widest stage and its result. The session has 8 shuffle partitions."""
+    spark, results = shop.spark, []
+    with session_settings(spark, {TASK_BYTES_SETTING: task_bytes}):
+        job = jobs()[name]
+        tasks = widest_stage(spark, lambda: results.append(job(spark, shop.folder).toArrow()))
+    return tasks, results[0]
+
+
+def test_the_cube_is_dealt_by_its_eightfold_rows(shop, as_if_large):
+    tasks, cube = run_with_task_bytes(shop, "kpi_cube", shop.stored_bytes("purchases") // 5)
+    assert tasks >= 40
+    assert_matches_definition(cube, "kpi_cube", shop.folder)
