@@ -106,3 +106,10 @@ def test_the_cube_is_dealt_by_its_eightfold_rows(shop, as_if_large):
     tasks, cube = run_with_task_bytes(shop, "kpi_cube", shop.stored_bytes("purchases") // 5)
     assert tasks >= 40
     assert_matches_definition(cube, "kpi_cube", shop.folder)
+
+
+def test_recommendations_are_dealt_by_their_candidates(shop, as_if_large):
+    name = "course_recommendations"
+    tasks, lists = run_with_task_bytes(shop, name, shop.stored_bytes("purchases") // 5)
+    assert tasks >= 40
+    assert_same_rows(jobs()[name](shop.spark, shop.folder), lists)
