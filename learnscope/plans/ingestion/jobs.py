@@ -19,6 +19,7 @@ from learnscope.sources.output import Output
 from learnscope.sources.schemas import PRICED_COURSES, TABLES
 from learnscope.sources.shop import Shop
 from learnscope.sources.storage import exists, materialize, scratch_scope
+from learnscope.task_sizes import bounded_tasks
 
 
 def csv_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,9 +119,8 @@ def delivery_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     simply run again.
     """
     shop, out = Shop(spark, data_dir), Output.at(spark, out_dir, "delivery_upsert")
-    parsed = deliveries.parse_lines(shop.csv_lines)
 
-    def merge(name: str, stored: DataFrame) -> DataFrame:
+    def merge(parsed: DataFrame, name: str, stored: DataFrame) -> DataFrame:
         delivered = materialize(deliveries.winners(parsed, name))
         tables = {
             f"merged/{name}": partial(deliveries.upsert, stored, delivered),
@@ -128,11 +128,13 @@ def delivery_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
         }
         return out.write_all(tables)[f"changes/{name}"].select(F.lit(name).alias("table_name"), "*")
 
-    _, *reports = in_parallel(
-        spark,
-        lambda: out.write("quarantine", deliveries.rejected_lines(parsed)),
-        *(partial(merge, *table) for table in shop.tables().items()),
-    )
+    with bounded_tasks(spark, shop.stored_bytes(*TABLES, "csv_lines")):
+        parsed = deliveries.parse_lines(shop.csv_lines)
+        _, *reports = in_parallel(
+            spark,
+            lambda: out.write("quarantine", deliveries.rejected_lines(parsed)),
+            *(partial(merge, parsed, *table) for table in shop.tables().items()),
+        )
     return stack(reports)
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from learnscope import Shop
 from learnscope.cli import jobs
+from learnscope.operators import deliveries
 from learnscope.session import session_settings
 from learnscope.sources.storage import input_bytes
 from learnscope.streaming import live_dashboard
@@ -113,3 +114,12 @@ def test_recommendations_are_dealt_by_their_candidates(shop, as_if_large):
     tasks, lists = run_with_task_bytes(shop, name, shop.stored_bytes("purchases") // 5)
     assert tasks >= 40
     assert_same_rows(jobs()[name](shop.spark, shop.folder), lists)
+
+
+@pytest.mark.parametrize("key", ["login_id", "purchase_id"])
+def test_an_upsert_leaves_untouched_rows_in_their_task(spark, as_if_large, key):
+    stored = spark.range(0, 2000, numPartitions=1).selectExpr(f"string(nullif(id, 0)) {key}", "0 n")
+    delivered = spark.range(1998, 2002).selectExpr(f"string(id) {key}", "1 n")
+    merged = deliveries.upsert(stored, delivered)
+    assert_same_rows(merged, [(str(n) if n else None, int(n >= 1998)) for n in range(2002)])
+    assert merged.where("n = 0").selectExpr("spark_partition_id()").distinct().count() == 1
