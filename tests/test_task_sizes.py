@@ -123,3 +123,11 @@ def test_an_upsert_leaves_untouched_rows_in_their_task(spark, as_if_large, key):
     merged = deliveries.upsert(stored, delivered)
     assert_same_rows(merged, [(str(n) if n else None, int(n >= 1998)) for n in range(2002)])
     assert merged.where("n = 0").selectExpr("spark_partition_id()").distinct().count() == 1
+
+
+def test_the_live_segmentation_is_dealt_by_the_size_of_the_facts(shop, tmp_path, as_if_large):
+    facts = shop.stored_bytes("purchases", "assessments", "logins")
+    with session_settings(shop.spark, {TASK_BYTES_SETTING: facts // 10}):
+        result = jobs()["stream_segment_refresh"](shop.spark, shop.folder, str(tmp_path))
+    assert_matches_definition(result, "stream_segment_refresh", shop.folder)
+    assert len(list(tmp_path.glob("state/login_days/0-0/part-*"))) >= 10
