@@ -17,7 +17,8 @@ from learnscope.operators.frames import stack
 from learnscope.operators.periods import by_month
 from learnscope.operators.skew import per_customer
 from learnscope.sources.schemas import MONEY
-from learnscope.sources.storage import materialize
+from learnscope.sources.storage import input_bytes, materialize
+from learnscope.task_sizes import bounded_tasks
 
 _RECENT_MONTHS = (1, 3, 6, 12)
 
@@ -99,9 +100,12 @@ def _training_and_present(
         by_month(rows.where(F.col(day) <= cutoff), day).where("customer_id IS NOT NULL")
         for rows, day in ((purchases, "purchase_date"), (logins, "login_date"))
     )
-    histories = materialize(
-        per_customer(past, lambda rows: _buyer_histories(_monthly_activity(rows), cutoff, months))
-    )
+
+    def histories_of(rows: DataFrame) -> DataFrame:
+        return _buyer_histories(_monthly_activity(rows), cutoff, months)
+
+    with bounded_tasks(purchases.sparkSession, input_bytes(purchases, logins)):
+        histories = materialize(per_customer(past, histories_of))
     return histories.where(F.col("as_of") < cutoff), histories.where(F.col("as_of") == cutoff)
 
 

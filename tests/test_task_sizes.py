@@ -131,3 +131,10 @@ def test_the_live_segmentation_is_dealt_by_the_size_of_the_facts(shop, tmp_path,
         result = jobs()["stream_segment_refresh"](shop.spark, shop.folder, str(tmp_path))
     assert_matches_definition(result, "stream_segment_refresh", shop.folder)
     assert len(list(tmp_path.glob("state/login_days/0-0/part-*"))) >= 10
+
+
+def test_buyer_histories_are_dealt_by_the_size_of_the_facts(shop, as_if_large):
+    name = "churn_prediction"
+    tasks, risks = run_with_task_bytes(shop, name, shop.stored_bytes("purchases", "logins") // 20)
+    assert tasks >= 20
+    assert_same_rows(jobs()[name](shop.spark, shop.folder), risks)
