@@ -72,8 +72,11 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
             raise RuntimeError(f"the CSV files of {name} in {out.folder} differ from the table")
         return profile.select(F.lit(name).alias("table_name"), "*").drop("checksum")
 
-    tables = Shop(spark, data_dir).tables()
-    return stack(in_parallel(spark, *(partial(export, *table) for table in tables.items())))
+    shop = Shop(spark, data_dir)
+    exports = [partial(export, *table) for table in shop.tables().items()]
+    # A task's share becomes one file, whose distinct values one task holds when reading it back.
+    with bounded_tasks(spark, max(map(shop.stored_bytes, TABLES)), growth=2):
+        return stack(in_parallel(spark, *exports))
 
 
 def csv_to_segments(

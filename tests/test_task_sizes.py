@@ -138,3 +138,9 @@ def test_buyer_histories_are_dealt_by_the_size_of_the_facts(shop, as_if_large):
     tasks, risks = run_with_task_bytes(shop, name, shop.stored_bytes("purchases", "logins") // 20)
     assert tasks >= 20
     assert_same_rows(jobs()[name](shop.spark, shop.folder), risks)
+
+
+def test_the_check_of_an_export_is_dealt_by_the_size_of_the_tables(shop, as_if_large):
+    tasks, profile = run_with_task_bytes(shop, "csv_export", shop.stored_bytes("logins") // 8)
+    assert tasks >= 16
+    assert_matches_definition(profile, "csv_export", shop.folder)
