@@ -19,7 +19,8 @@ from learnscope.sources.schemas import (
     id_column,
     required_columns,
 )
-from learnscope.sources.storage import materialize
+from learnscope.sources.storage import input_bytes, materialize
+from learnscope.task_sizes import bounded_tasks
 
 # Per table, each null check and the columns that it looks at.
 NULL_CHECKS = {
@@ -37,12 +38,13 @@ _COPIES_PER_CHUNK = 10_000
 
 
 def logins_before_joining(customers: DataFrame, logins: DataFrame) -> DataFrame:
-    """One row per login dated before its customer joined."""
-    return (
-        join_lookup(logins, customers, ["customer_id"], "inner")
-        .where("login_date < joining_date")
-        .select("login_date", "joining_date", "customer_id")
-    )
+    """One row per login dated before its customer joined, stored by tasks of bounded size."""
+    with bounded_tasks(logins.sparkSession, input_bytes(customers, logins)):
+        return materialize(
+            join_lookup(logins, customers, ["customer_id"], "inner")
+            .where("login_date < joining_date")
+            .select("login_date", "joining_date", "customer_id")
+        )
 
 
 def premature_completions(purchases: DataFrame, assessments: DataFrame) -> DataFrame:

@@ -144,3 +144,10 @@ def test_the_check_of_an_export_is_dealt_by_the_size_of_the_tables(shop, as_if_l
     tasks, profile = run_with_task_bytes(shop, "csv_export", shop.stored_bytes("logins") // 8)
     assert tasks >= 16
     assert_matches_definition(profile, "csv_export", shop.folder)
+
+
+def test_logins_meet_their_customers_in_tasks_that_follow_their_size(shop, as_if_large):
+    name = "logins_before_joining"
+    tasks, early = run_with_task_bytes(shop, name, shop.stored_bytes("logins") // 16)
+    assert tasks >= 16
+    assert_matches_definition(early, name, shop.folder)
