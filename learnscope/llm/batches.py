@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -87,8 +88,8 @@ def flat_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
     """The unsigned XXH64 of each string."""
-    data, offsets = flat_bytes(strings)
-    return hash_spans(data, offsets[:-1], offsets[1:], seed)
+    pieces = strings.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, pieces, repeat(seed)), np.uint64, len(pieces))
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:

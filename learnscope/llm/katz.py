@@ -147,14 +147,15 @@ class KatzModel:
                 yield TokenBlock.of(batch["text"]).to_row(batch["doc_id"])
 
         def needed(row: pa.Table) -> np.ndarray:
-            return TokenBlock.from_row(row).keys(order)
+            block = TokenBlock.from_row(row)
+            return np.concatenate([block.paddings(order), block.words, *block.keys(order)])
 
         def evaluate(row: pa.Table, found: Arrays) -> pa.RecordBatch:
             block = TokenBlock.from_row(row)
-            unigram = block.at_tokens(found["count"][1])
+            unigram = found["count"][order : order + len(block.words)]
             per_token = (
-                unigram > 0,
-                np.log10((unigram + BASELINE_PRIOR) / baseline_total),
+                block.at_tokens(unigram > 0),
+                block.at_tokens(np.log10((unigram + BASELINE_PRIOR) / baseline_total)),
                 _log_probabilities(block, found, discounts),
             )
             ids = row["doc_ids"].combine_chunks().flatten()
@@ -215,18 +216,34 @@ def good_turing(spectrum: Sequence[int]) -> np.ndarray:
 def _log_probabilities(
     block: TokenBlock, found: Arrays, discounts: Sequence[np.ndarray]
 ) -> np.ndarray:
-    """The back-off recursion for every token of a block. An unseen context has weight 1."""
-    if not discounts:
-        return np.zeros(block.sizes.sum())
-    n = len(discounts)
-    count, total = block.at_tokens(found["count"][n]), block.before_tokens(found["total"][n - 1])
-    result = _log_probabilities(block, found, discounts[:-1])
-    result += block.before_tokens(found["backoff"][n - 1])
-    seen = count > 0
-    result[seen] = np.log10(_discounted(count[seen], discounts[-1]) / total[seen])
+    """The back-off recursion for every token of a block. An unseen context has weight 1.
+
+    ``found`` has the values of the block's paddings, its distinct words and its longer n-grams.
+    """
+    order = len(discounts)
+    ends = np.cumsum([order, len(block.words), *[block.sizes.sum()] * (order - 1)])
+    counts, totals, backoffs = (np.split(found[x], ends) for x in ("count", "total", "backoff"))
+    by_word = np.full(len(block.words), backoffs[0][0])
+    result = block.at_tokens(_unless_seen(by_word, counts[1], totals[0][0], discounts[0]))
+    for n in range(1, order):
+        total, backoff = (
+            block.before_tokens(block.at_tokens(values[1]) if n == 1 else values[n], values[0][n])
+            for values in (totals, backoffs)
+        )
+        result += backoff
+        result = _unless_seen(result, counts[n + 1], total, discounts[n])
     return result
 
 
+def _unless_seen(
+    backed_off: np.ndarray, count: np.ndarray, total: np.ndarray, discounts: np.ndarray
+) -> np.ndarray:
+    """Overwrite the backed-off log10 probabilities of the n-grams that have a count."""
+    seen, share = count > 0, _discounted(count, discounts)
+    np.divide(share, total, out=share, where=seen)
+    return np.log10(share, out=backed_off, where=seen)
+
+
 def _discounted(count: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return count * discounts.take(count, mode="clip")
 
@@ -238,14 +255,18 @@ def _count_grams(texts: DataFrame, order: int, block_bytes: int, is_due: np.ndar
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, block_bytes):
             block = TokenBlock.of(batch["text"])
-            keys = block.keys(order)
-            words = block.at_tokens(keys[1])
-            for n in range(1, order + 1):
-                grams = block.at_tokens(keys[n])
+            counts, words = block.word_counts(), block.words
+            due = np.flatnonzero(is_due[shard_of(words, shards)] & (counts > 0))
+            parts = dict(zip(_GRAM, (np.zeros_like(due), np.zeros_like(due), words[due])))
+            yield deal(*combine(words[due], {"count": counts[due]}, parts), shards, n=1)
+            words, paddings = block.at_tokens(words), block.paddings(order)
+            keys, context = [words, *block.keys(order)], np.zeros(len(words), np.int64)
+            for n, grams in enumerate(keys[1:], 2):
+                shorter, context = context, block.before_tokens(keys[n - 2], paddings[n - 1])
                 due = np.flatnonzero(is_due[shard_of(grams, shards)])
-                contexts = map(block.before_tokens, (keys[n - 1], keys[max(n - 2, 0)]))
-                parts = {name: part[due] for name, part in zip(_GRAM, (*contexts, words))}
-                yield deal(*combine(grams[due], {"count": np.ones_like(due)}, parts), shards, n=n)
+                distinct, sums = combine(grams[due], {"count": np.ones_like(due)}, {"at": due})
+                parts = {name: x[sums["at"]] for name, x in zip(_GRAM, (context, shorter, words))}
+                yield deal(distinct, parts | {"count": sums["count"]}, shards, n=n)
 
     def merge(rows: pa.Table) -> pa.Table:
         parts = {name: unpack(rows, name) for name in _GRAM}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 
@@ -16,9 +18,12 @@ _MARK_HASHES = (1, 2)
 def extend(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """The key of a context followed by a word, by SplitMix64's mixer. The empty context is 0."""
     mixed = context.view(np.uint64)
-    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
-    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
-    return (mixed ^ mixed >> 31).view(np.int64) + word
+    mixed = mixed ^ mixed >> 30
+    mixed *= 0xBF58476D1CE4E5B9
+    mixed ^= mixed >> 27
+    mixed *= 0x94D049BB133111EB
+    mixed ^= mixed >> 31
+    return mixed.view(np.int64) + word
 
 
 class TokenBlock:
@@ -28,9 +33,8 @@ class TokenBlock:
     """
 
     def __init__(self, words: np.ndarray, codes: np.ndarray) -> None:
-        self._words, self._codes = words, codes
+        self.words, self._codes = words, codes
         self._starts = np.flatnonzero(codes == _START)
-        self._tokens = np.flatnonzero(codes != _START)
         self.sizes = np.diff(self._starts, append=len(codes)) - 1
 
     @classmethod
@@ -55,28 +59,45 @@ class TokenBlock:
 
     def to_row(self, doc_ids: pa.Array) -> pa.RecordBatch:
         """The block and the ids of its texts as a single row."""
-        columns = {"doc_ids": doc_ids, "words": self._words, "codes": self._codes}
+        columns = {"doc_ids": doc_ids, "words": self.words, "codes": self._codes}
         return pa.record_batch({name: as_lists([0, len(x)], x) for name, x in columns.items()})
 
-    def keys(self, order: int) -> np.ndarray:
-        """Row n has the key of the n tokens up to each position, padded with start marks."""
-        words = self._words[self._codes]
-        keys = np.zeros((order + 1, len(words)), np.int64)
-        keys[1] = words
-        for n in range(2, order + 1):
-            context = np.roll(keys[n - 1], 1)
-            context[self._starts] = keys[n - 1, self._starts]
-            keys[n] = extend(context, words)
+    def keys(self, order: int) -> list[np.ndarray]:
+        """For each n from 2 to ``order``, the key of the n tokens up to each token.
+
+        Texts are padded with start marks.
+        """
+        words = self.at_tokens(self.words)
+        keys = [words]
+        for padding in self.paddings(order)[1:]:
+            keys.append(extend(self.before_tokens(keys[-1], padding), words))
+        return keys[1:]
+
+    def paddings(self, order: int) -> np.ndarray:
+        """The keys of the contexts of 0 to ``order`` - 1 start marks."""
+        keys = np.zeros(order, np.int64)
+        for n in range(1, order):
+            keys[n : n + 1] = extend(keys[n - 1 : n], self.words[_START])
         return keys
 
+    def word_counts(self) -> np.ndarray:
+        """How many tokens each of the ``words`` has."""
+        return np.bincount(self._tokens, minlength=len(self.words))
+
     def at_tokens(self, values: np.ndarray) -> np.ndarray:
-        """From a value per position, that of each token."""
-        return values[self._tokens]
+        """From a value for each of the ``words``, that of each token."""
+        return values.take(self._tokens)
 
-    def before_tokens(self, values: np.ndarray) -> np.ndarray:
-        """From a value per position, that of the position before each token."""
-        return values[self._tokens - 1]
+    def before_tokens(self, values: np.ndarray, first: np.generic) -> np.ndarray:
+        """From a value per token, that of the token before each, or ``first`` at a text's start."""
+        before = np.roll(values, 1)
+        before[offsets_of(self.sizes)[:-1]] = first
+        return before
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         """From a value per token, the sum for each text."""
         return np.add.reduceat(values, offsets_of(self.sizes)[:-1])
+
+    @cached_property
+    def _tokens(self) -> np.ndarray:
+        return self._codes[self._codes != _START].astype(np.intp)

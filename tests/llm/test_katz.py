@@ -9,7 +9,9 @@ from functools import cache
 
 import pytest
 
+from learnscope.llm import katz
 from learnscope.llm.katz import KatzModel, good_turing, train_katz
+from learnscope.llm.packed_tables import each_row, look_up
 from tests.llm.corpora import ODD_ROWS, corpus, numbered, words_of
 from tests.support import assert_same_rows
 
@@ -87,6 +89,21 @@ def test_scores_equal_the_textbook_and_beat_unigrams(spark, tmp_path, order, pas
     assert katz > baseline
 
 
+def test_a_block_looks_each_word_up_once(spark, monkeypatch):
+    text, asked = "a b c " * 500, []
+    docs = corpus(spark, numbered([text]))
+    model = train_katz(docs)
+
+    def counting_look_up(parcels, keys_of, *rest):
+        asked.extend(keys_of(row).size for row in each_row(parcels.toArrow().to_batches()))
+        return look_up(parcels, keys_of, *rest)
+
+    monkeypatch.setattr(katz, "look_up", counting_look_up)
+    assert_same_rows(model.score(docs, passes=1), [(100, *TextbookKatz([text], 2).scores(text))])
+    bigrams, words_and_marks, paddings = 1501, 5, 2
+    assert asked == [bigrams + words_and_marks + paddings]
+
+
 def test_every_context_of_the_textbook_model_sums_to_one():
     textbook = TextbookKatz([text for _, text, _ in TRAINING], order=3)
     words = [*textbook.following[()], "an unknown word"]
