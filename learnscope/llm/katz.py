@@ -23,14 +23,17 @@ from learnscope.llm.batches import bounded, schema_after
 from learnscope.llm.corpus import text_or_empty
 from learnscope.llm.ngrams import TokenBlock, extend
 from learnscope.llm.packed_tables import (
+    PACKED,
     Arrays,
     combine,
     deal,
     each_row,
     look_up,
+    pack,
     shard_of,
     store,
     unpack,
+    with_arrays,
 )
 from learnscope.operators.frames import literal_rows, stack
 from learnscope.sources.storage import scratch_scope
@@ -42,12 +45,17 @@ GOOD_TURING_LIMIT = 5
 BASELINE_PRIOR = 0.1
 
 _GRAM = ("context", "shorter", "word")
-_COUNTS = (
+_SUMMED = {"total": np.int64, "freed": np.float64, "covered": np.float64}
+_WEIGHTS = {"total": np.int64, "backoff": np.float64}
+_VALUES = {"count": np.int64} | _WEIGHTS
+_COUNTS = f"shard long, n long, context {PACKED}, shorter {PACKED}, word {PACKED}, count {PACKED}"
+_SUMS = f"shard long, key {PACKED}, total {PACKED}, freed {PACKED}, covered {PACKED}"
+_CONTEXTS = f"shard long, key {PACKED}, total {PACKED}, backoff {PACKED}"
+_SAVED_COUNTS = (
     "shard long, n long, context array<long>, shorter array<long>, word array<long>, "
     "count array<long>"
 )
-_SUMS = "shard long, key array<long>, total array<long>, freed array<double>, covered array<double>"
-_CONTEXTS = "shard long, key array<long>, total array<long>, backoff array<double>"
+_SAVED_CONTEXTS = "shard long, key array<long>, total array<long>, backoff array<double>"
 _SUMMARY = "discounts array<array<double>>, tokens long, types long, shards long, block_bytes long"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
@@ -75,11 +83,12 @@ class Level:
 
         def weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in each_row(batches):
-                columns = {name: unpack(row, name) for name in ("key", "total", "backoff")}
-                yield deal(columns["key"], columns, shards)
+                keys = unpack(row, "key")
+                columns = {name: unpack(row, name, dtype) for name, dtype in _WEIGHTS.items()}
+                yield deal(keys, {"key": keys} | columns, shards)
 
         grams = self.grams.select("context", "word", "count")
-        counted = grams.mapInArrow(counts, "shard long, key array<long>, count array<long>")
+        counted = grams.mapInArrow(counts, f"shard long, key {PACKED}, count {PACKED}")
         return stack([counted, self.contexts.mapInArrow(weights, _CONTEXTS)])
 
 
@@ -97,7 +106,8 @@ class KatzModel:
         """Write the model to a new folder, as Parquet tables that are partitioned by shard."""
         for n, level in enumerate(self.levels, 1):
             for name, table in (("grams", level.grams), ("contexts", level.contexts)):
-                table.write.parquet(f"{folder}/{name}_{n}", partitionBy="shard", compression="zstd")
+                saved = with_arrays(table, _VALUES)
+                saved.write.parquet(f"{folder}/{name}_{n}", partitionBy="shard", compression="zstd")
         discounts = [level.discounts.tolist() for level in self.levels]
         summary = (discounts, self.tokens, self.types, self.shards, self.block_bytes)
         spark = self.levels[0].grams.sparkSession
@@ -109,8 +119,8 @@ class KatzModel:
         discounts, *sizes = spark.read.parquet(f"{folder}/summary").first()
         levels = [
             Level(
-                spark.read.schema(_COUNTS).parquet(f"{folder}/grams_{n}"),
-                spark.read.schema(_CONTEXTS).parquet(f"{folder}/contexts_{n}"),
+                spark.read.schema(_SAVED_COUNTS).parquet(f"{folder}/grams_{n}"),
+                spark.read.schema(_SAVED_CONTEXTS).parquet(f"{folder}/contexts_{n}"),
                 np.array(by_count),
             )
             for n, by_count in enumerate(discounts, 1)
@@ -166,7 +176,7 @@ class KatzModel:
         blocks = store(texts.mapInArrow(tokenize, TokenBlock.row_schema(id_type)))
         shards = max(self.shards, blocks.count())
         table = stack(level.entries(shards) for level in self.levels)
-        return look_up(blocks, needed, table, shards, evaluate, schema)
+        return look_up(blocks, needed, table, _VALUES, shards, evaluate, schema)
 
 
 def train_katz(
@@ -319,22 +329,22 @@ def _context_sums(
     parcels = grams.select("parcel", *_GRAM, "count")
     if lower is None:
         return parcels.mapInArrow(lambda batches: map(add_up, each_row(batches)), _SUMS)
-    return look_up(parcels, needed, lower.entries(shards), shards, add_up, _SUMS)
+    return look_up(parcels, needed, lower.entries(shards), _VALUES, shards, add_up, _SUMS)
 
 
 def _merge(rows: pa.Table) -> pa.Table:
     """Add up a shard's partial sums."""
-    parts = {name: unpack(rows, name) for name in ("total", "freed", "covered")}
+    parts = {name: unpack(rows, name, dtype) for name, dtype in _SUMMED.items()}
     keys, sums = combine(unpack(rows, "key"), parts, {})
-    columns = {name: [values] for name, values in sums.items()}
-    return pa.table({"shard": rows["shard"][:1], "key": [keys]} | columns)
+    columns = {name: pack(values) for name, values in sums.items()}
+    return pa.table({"shard": rows["shard"][:1], "key": pack(keys)} | columns)
 
 
 def _normalise(rows: pa.Table) -> pa.Table:
     """A context in which nothing is discounted counts one more token, to leave room for others."""
     sums = _merge(rows)
-    total, freed, covered = (unpack(sums, name) for name in ("total", "freed", "covered"))
+    total, freed, covered = (unpack(sums, name, dtype) for name, dtype in _SUMMED.items())
     total, freed = total + (freed == 0), freed + (freed == 0)
     backoff = np.log10(freed / total / (1 - covered))
-    weights = {"total": [total], "backoff": [backoff]}
+    weights = {"total": pack(total), "backoff": pack(backoff)}
     return pa.table({"shard": sums["shard"], "key": sums["key"]} | weights)

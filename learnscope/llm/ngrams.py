@@ -8,22 +8,28 @@ import numpy as np
 import pyarrow as pa
 
 from learnscope.llm.batches import as_lists, flat_words, hash_strings, offsets_of
-from learnscope.llm.packed_tables import unpack
+from learnscope.llm.packed_tables import PACKED, pack, unpack
 
 # The codes of the marks around each text, and the hashes that stand for them.
 _START, _END = 0, 1
 _MARK_HASHES = (1, 2)
 
+# So many keys stay in the processor's cache through all steps of mixing them.
+_MIXED_AT_ONCE = 2**14
+
 
 def extend(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """The key of a context followed by a word, by SplitMix64's mixer. The empty context is 0."""
-    mixed = context.view(np.uint64)
-    mixed = mixed ^ mixed >> 30
-    mixed *= 0xBF58476D1CE4E5B9
-    mixed ^= mixed >> 27
-    mixed *= 0x94D049BB133111EB
-    mixed ^= mixed >> 31
-    return mixed.view(np.int64) + word
+    keys = context.copy()
+    for start in range(0, len(keys), _MIXED_AT_ONCE):
+        mixed = keys[start : start + _MIXED_AT_ONCE].view(np.uint64)
+        mixed ^= mixed >> 30
+        mixed *= 0xBF58476D1CE4E5B9
+        mixed ^= mixed >> 27
+        mixed *= 0x94D049BB133111EB
+        mixed ^= mixed >> 31
+    keys += word
+    return keys
 
 
 class TokenBlock:
@@ -50,17 +56,17 @@ class TokenBlock:
     @classmethod
     def from_row(cls, row: pa.Table) -> TokenBlock:
         """The block that ``to_row`` stored."""
-        return cls(unpack(row, "words"), unpack(row, "codes"))
+        return cls(unpack(row, "words"), unpack(row, "codes", np.int32))
 
     @staticmethod
     def row_schema(id_type: str) -> str:
         """The columns of ``to_row``."""
-        return f"doc_ids array<{id_type}>, words array<long>, codes array<int>"
+        return f"doc_ids array<{id_type}>, words {PACKED}, codes {PACKED}"
 
     def to_row(self, doc_ids: pa.Array) -> pa.RecordBatch:
         """The block and the ids of its texts as a single row."""
-        columns = {"doc_ids": doc_ids, "words": self.words, "codes": self._codes}
-        return pa.record_batch({name: as_lists([0, len(x)], x) for name, x in columns.items()})
+        packed = {"words": pack(self.words), "codes": pack(self._codes)}
+        return pa.record_batch({"doc_ids": as_lists([0, len(doc_ids)], doc_ids)} | packed)
 
     def keys(self, order: int) -> list[np.ndarray]:
         """For each n from 2 to ``order``, the key of the n tokens up to each token.

@@ -104,6 +104,31 @@ def test_a_block_looks_each_word_up_once(spark, monkeypatch):
     assert asked == [bigrams + words_and_marks + paddings]
 
 
+def values_in(item: object) -> int:
+    return sum(map(values_in, item)) if isinstance(item, list | tuple) else 1
+
+
+def test_spark_moves_the_model_in_pieces_and_not_number_by_number(spark):
+    text = " ".join(f"w{n}" for n in range(20_000))
+    docs = corpus(spark, numbered([text]))
+    model = train_katz(docs)
+    bigrams = model.levels[1]
+    for table in (bigrams.grams, bigrams.contexts, bigrams.entries(model.shards)):
+        assert 0 < values_in(table.collect()) < 50
+    assert_same_rows(model.score(docs, passes=1), [(100, *TextbookKatz([text], 2).scores(text))])
+
+
+def test_a_saved_model_holds_plain_arrays(spark, tmp_path):
+    train_katz(corpus(spark, numbered(["a b a"]))).save(f"{tmp_path}/trained")
+    KatzModel.load(spark, f"{tmp_path}/trained").save(f"{tmp_path}/loaded")
+    for folder in (f"{tmp_path}/trained", f"{tmp_path}/loaded"):
+        (grams,) = spark.read.parquet(f"{folder}/grams_1").collect()
+        (context,) = spark.read.parquet(f"{folder}/contexts_1").collect()
+        assert (grams.context, sorted(grams["count"])) == ([0, 0, 0], [1, 1, 2])
+        assert (context.key, context.total) == ([0], [5])
+        assert context.backoff == pytest.approx([math.log10(1 / 5)])
+
+
 def test_every_context_of_the_textbook_model_sums_to_one():
     textbook = TextbookKatz([text for _, text, _ in TRAINING], order=3)
     words = [*textbook.following[()], "an unknown word"]
